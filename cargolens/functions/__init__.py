@@ -1 +1,6 @@
-"""Column expressions shared by the operators."""
+"""Column expressions shared by the operators.
+
+Most take their operand as a column name or SQL expression, and are written as one SQL expression
+themselves. PySpark makes several calls to the JVM for each Column operation, which adds up to
+seconds of planning on tables this wide.
+"""

@@ -5,27 +5,30 @@ import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cargolens.functions.sql_text import literal
+
 _YEAR = r"((?!0000)[0-9]{4})"
 _END_OF_DATE = r"(?:[ T+]|\z)"
-_ISO_DATE = rf"^ *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_END_OF_DATE}"
-_MONTH_FIRST_DATE = rf"(?s)^ *([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}{_END_OF_DATE}.*"
+_ISO_DATE = literal(rf"^ *{_YEAR}-[0-9]{{2}}-[0-9]{{2}}{_END_OF_DATE}")
+_MONTH_FIRST = literal(rf"(?s)^ *([0-9]{{1,2}})/([0-9]{{1,2}})/{_YEAR}{_END_OF_DATE}.*")
 
 
-def written_date(text: Column) -> Column:
+def written_date(text: str) -> Column:
     """The day that a text starts with, written yyyy-MM-dd or M/d/yyyy; otherwise null.
 
     A time or offset after the day is ignored, so it can never move the date.
     """
-    return (
-        F.when(text.rlike(_ISO_DATE), F.substring(F.ltrim(text), 1, 10))
-        .when(text.rlike(_MONTH_FIRST_DATE), F.regexp_replace(text, _MONTH_FIRST_DATE, "$3-$1-$2"))
-        .try_cast("date")
-    )
+    return F.expr(f"""
+        try_cast(CASE
+            WHEN {text} RLIKE {_ISO_DATE} THEN left(ltrim({text}), 10)
+            WHEN {text} RLIKE {_MONTH_FIRST} THEN regexp_replace({text}, {_MONTH_FIRST}, '$3-$1-$2')
+        END AS DATE)
+    """)
 
 
-def date_key(day: Column) -> Column:
+def date_key(day: str) -> Column:
     """The date as the number yyyyMMdd."""
-    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
 
 
 def date_key_of(day: datetime.date) -> int:
@@ -33,16 +36,16 @@ def date_key_of(day: datetime.date) -> int:
     return day.year * 10000 + day.month * 100 + day.day
 
 
-def key_date(key: Column) -> Column:
+def key_date(key: str) -> Column:
     """The date that a yyyyMMdd number stands for."""
-    return F.make_date((key / 10000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    return F.expr(f"make_date(int({key} / 10000), int({key} / 100) % 100, {key} % 100)")
 
 
-def month_text(day: Column) -> Column:
+def month_text(day: str) -> Column:
     """The date's month, written yyyy-MM."""
-    return F.substring(day.cast("string"), 1, 7)
+    return F.expr(f"left(string({day}), 7)")
 
 
-def utc_date(instant: Column) -> Column:
+def utc_date(instant: str) -> Column:
     """The day on which a timestamp falls in UTC."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / 86400)))")

@@ -4,33 +4,38 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cargolens.functions.numbers import finite
+from cargolens.functions.sql_text import literal
 
 
-def json_object(text: Column) -> Column:
+def json_object(text: str) -> Column:
     """The text as a variant if it is exactly one well-formed JSON object; otherwise null.
 
     Spark's parser stops at the end of the first value and overlooks anything after it. So the
     text is parsed inside a list that ends with the text's own hash: that hash is the list's
-    second element only if the object took up the whole text.
+    second element only if the object took up the whole text. An object that repeats a key is
+    accepted only under `spark.sql.variant.allowDuplicateKeys`.
     """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(
-        F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    )
-    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == seal
-    return F.when(is_whole & text.rlike(r"^\s*\{"), F.try_variant_get(sealed, "$[0]", "variant"))
+    seal = f"xxhash64({text})"
+    sealed = f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))"
+    is_whole = f"{_value_at(sealed, '$[1]', 'bigint')} = {seal}"
+    is_object = f"{text} RLIKE " + literal(r"^\s*\{")
+    return F.expr(f"if({is_whole} AND {is_object}, {_value_at(sealed, '$[0]', 'variant')}, NULL)")
 
 
-def json_number(document: Column, path: str) -> Column:
+def json_number(document: str, path: str) -> Column:
     """The JSON number at a path, as a double; null for a value of any other type."""
     is_number = _type_at(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return finite(F.when(is_number, F.try_variant_get(document, path, "double")))
+    return F.when(is_number, finite(_value_at(document, path, "double")))
 
 
-def json_string(document: Column, path: str) -> Column:
+def json_string(document: str, path: str) -> Column:
     """The JSON string at a path; null for a value of any other type."""
-    return F.when(_type_at(document, path) == "STRING", F.try_variant_get(document, path, "string"))
+    return F.when(_type_at(document, path) == "STRING", F.expr(_value_at(document, path, "string")))
 
 
-def _type_at(document: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(document, path, "variant"))
+def _value_at(document: str, path: str, data_type: str) -> str:
+    return f"try_variant_get({document}, {literal(path)}, {literal(data_type)})"
+
+
+def _type_at(document: str, path: str) -> Column:
+    return F.expr(f"schema_of_variant({_value_at(document, path, 'variant')})")

@@ -3,51 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BIGINT_LIMIT = 2.0**63
+from cargolens.functions.sql_text import quoted
 
 
-def finite(value: Column) -> Column:
-    """The value, or null if it is NaN or infinite. Spark orders NaN above infinity."""
-    return F.when(F.abs(value) < float("inf"), value)
+def finite(value: str) -> Column:
+    """The value, or null if it is NaN or infinite."""
+    return F.expr(_finite_or(value, "NULL"))
 
 
-def null_non_finite(rows: DataFrame) -> DataFrame:
-    """Apply `finite` to every double column."""
-    infinity = "double('inf')"
-    return rows.selectExpr(
-        *[
-            f"if(abs(`{name}`) < {infinity}, `{name}`, null) AS `{name}`"
-            if data_type == "double"
-            else f"`{name}`"
-            for name, data_type in rows.dtypes
-        ]
-    )
+def or_zero(value: str) -> Column:
+    """The value as a double, or 0 if it is null, NaN or infinite."""
+    return F.expr(_finite_or(value, "0D"))
 
 
-def or_zero(value: Column) -> Column:
-    """The value, or 0.0 if it is null, NaN or infinite."""
-    return F.coalesce(finite(value), F.lit(0.0))
+def null_non_finite(rows: DataFrame) -> DataFrame:
+    """Apply `finite` to every double column."""
+    columns = []
+    for name, data_type in rows.dtypes:
+        column = quoted(name)
+        columns.append(f"{_finite_or(column, 'NULL')} {column}" if data_type == "double" else column)
+    return rows.selectExpr(*columns)
 
 
-def whole_number(value: Column) -> Column:
+def whole_number(value: str) -> Column:
     """The value cut toward zero, as a bigint; null if it is missing or beyond 64 bits."""
-    return F.when((value >= -BIGINT_LIMIT) & (value < BIGINT_LIMIT), value.cast("bigint"))
+    return F.expr(_whole_number(value))
 
 
-def integer_text(value: Column) -> Column:
+def integer_text(value: str) -> Column:
     """The standard form of an id: its whole number as plain text, so 10.7 becomes '10'."""
-    return whole_number(value).cast("string")
+    return F.expr(f"string({_whole_number(value)})")
 
 
-def round_half_even(value: Column, digits: int) -> Column:
+def round_half_even(value: str, digits: int) -> Column:
     """Scale, round half to even and scale back, all in doubles. Negative zero becomes zero."""
-    scale = 10.0**digits
-    return finite(F.rint(value * scale) / scale + 0.0)
+    return finite(f"rint(({value}) * 1e{digits}) / 1e{digits} + 0D")
+
+
+def money_sum(value: str) -> Column:
+    """Sum of the values at four decimals, independent of the order in which they are added.
 
+    Amounts too large to add up as decimals have no fraction, and are added as doubles.
+    """
+    fits = f"abs({value}) < 1e20"
+    exact = f"sum(CAST(if({fits}, {value}, 0D) AS DECIMAL(28, 4)))"
+    return F.expr(f"double({exact}) + sum(if({fits}, 0D, {value}))")
 
-def flag(condition: Column) -> Column:
+
+def flag(condition: str) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
-    return F.when(condition, 1).otherwise(0)
+    return F.expr(f"if({condition}, 1, 0)")
 
 
 def is_true(condition: Column) -> Column:
@@ -55,11 +60,10 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def money_sum(value: Column) -> Column:
-    """Sum of the values at four decimals, independent of the order in which they are added.
+def _finite_or(value: str, fallback: str) -> str:
+    """Spark orders NaN above infinity, so one comparison excludes both."""
+    return f"if(abs(double({value})) < double('inf'), {value}, {fallback})"
 
-    Amounts too large to add up as decimals have no fraction, and are added as doubles.
-    """
-    fits = F.abs(value) < 1e20
-    exact = F.sum(F.when(fits, value).otherwise(0.0).cast("decimal(28,4)"))
-    return exact.cast("double") + F.sum(F.when(~fits, value).otherwise(0.0))
+
+def _whole_number(value: str) -> str:
+    return f"if({value} >= -pow(2, 63) AND {value} < pow(2, 63), bigint({value}), NULL)"

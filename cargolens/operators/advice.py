@@ -17,7 +17,7 @@ SLOWEST_MODE = "Standard Class"
 def actions(predicted: Column) -> Column:
     """The ordered action codes for a shipment, or null without a prediction."""
     when_delayed = F.array(
-        F.when(finite(F.col("discount_percent")) > HIGH_DISCOUNT, "reduce_discount"),
+        F.when(finite("discount_percent") > HIGH_DISCOUNT, "reduce_discount"),
         F.when(F.col("shipping_mode") == SLOWEST_MODE, "faster_shipping"),
         F.when(F.col("order_item_quantity") > LARGE_QUANTITY, "split_order"),
         F.lit("expedite_processing"),

@@ -6,14 +6,13 @@ dropped even if a later copy is sound.
 """
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import written_date
-from cargolens.functions.numbers import integer_text, is_true, null_non_finite, whole_number
+from cargolens.functions.numbers import integer_text, null_non_finite, whole_number
+from cargolens.functions.sql_text import derive, literal, one_of
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.ordering import first_per_key
 from cargolens.operators.quantiles import exact_quantiles
@@ -33,6 +32,18 @@ PROFIT_REASONS = ("missing_profit", "profit_outlier", "bad_margin")
 DATE_REASONS = ("unparsed_date", "shipped_before_order")
 RULE_REASONS = ("missing_required", *PROFIT_REASONS, *DATE_REASONS)
 
+# The cleaned layer's derived values, as SQL over a raw row with parsed dates. A payment type is
+# not trimmed, and the status keeps any whole label: 1 delayed, 0 on time, -1 early.
+DATES_VALID = "coalesce(shipping_date_parsed >= order_date_parsed, false)"
+DELIVERY_TIME = f"if({DATES_VALID}, datediff(shipping_date_parsed, order_date_parsed), NULL)"
+DELIVERY_STATUS = "if(label = rint(label), try_cast(label AS INT), NULL)"
+WEATHER_JOIN_KEY = "concat(string(shipping_date_parsed), '_', order_state)"
+ACCEPTED_PAYMENT_TYPE = (
+    f"if({one_of('upper(payment_type)', PAYMENT_TYPES)}, upper(payment_type), NULL)"
+)
+
+_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
+
 
 @dataclass(frozen=True)
 class ProfitFences:
@@ -52,7 +63,7 @@ class ProfitFences:
 
 def standard_ids(rows: DataFrame) -> DataFrame:
     """Write the three ids of an order line as integer text, and non-finite numbers as null."""
-    ids = {name: integer_text(F.col(name)) for name in ORDER_LINE_KEY}
+    ids = {name: integer_text(name) for name in ORDER_LINE_KEY}
     return null_non_finite(rows.withColumns(ids))
 
 
@@ -71,37 +82,12 @@ def dedup_order_lines(raw: DataFrame) -> DataFrame:
 
 
 def parse_dates(rows: DataFrame) -> DataFrame:
-    """Add both dates as parsed days, and `dates_valid`: both parse and shipping is not earlier."""
-    parsed = rows.withColumns(
-        {
-            "order_date_parsed": written_date(F.col("order_date")),
-            "shipping_date_parsed": written_date(F.col("shipping_date")),
-        }
+    """Add the order and shipping dates as parsed days."""
+    return derive(
+        rows,
+        order_date_parsed=written_date("order_date"),
+        shipping_date_parsed=written_date("shipping_date"),
     )
-    in_order = F.col("shipping_date_parsed") >= F.col("order_date_parsed")
-    return parsed.withColumn("dates_valid", is_true(in_order))
-
-
-def delivery_time() -> Column:
-    """Whole days from order to shipping, for rows with valid dates."""
-    return F.when(F.col("dates_valid"), F.datediff("shipping_date_parsed", "order_date_parsed"))
-
-
-def weather_join_key() -> Column:
-    """`<shipping day>_<destination state>`, or null if either is unknown."""
-    return F.concat(F.col("shipping_date_parsed").cast("string"), F.lit("_"), "order_state")
-
-
-def accepted_payment_type() -> Column:
-    """The payment type in upper case if it is an accepted one, else null. It is not trimmed."""
-    payment_type = F.upper("payment_type")
-    return F.when(payment_type.isin(*PAYMENT_TYPES), payment_type)
-
-
-def delivery_status() -> Column:
-    """The label as an int (1 delayed, 0 on time, -1 early); null unless it is a whole number."""
-    label = F.col("label")
-    return F.when(label == F.rint(label), label.try_cast("int"))
 
 
 def profit_population(raw: DataFrame) -> DataFrame:
@@ -109,12 +95,10 @@ def profit_population(raw: DataFrame) -> DataFrame:
 
     These are the first rows that have a profit and all required columns.
     """
-    lines = _numeric_ids(raw).withColumn("incomplete", _lacks_required_value())
-    return (
-        first_per_key(lines, ORDER_LINE_KEY)
-        .where(~F.col("incomplete") & F.col("profit_per_order").isNotNull())
-        .select("profit_per_order", "sales")
-    )
+    used = raw.select("row_id", *ORDER_LINE_KEY, *REQUIRED_COLUMNS, "profit_per_order")
+    lines = derive(_numeric_ids(used), profit_per_order=f"if({_INCOMPLETE}, NULL, profit_per_order)")
+    firsts = first_per_key(lines, ORDER_LINE_KEY)
+    return firsts.where("profit_per_order IS NOT NULL").select("profit_per_order", "sales")
 
 
 def exact_fences(population: DataFrame) -> ProfitFences:
@@ -158,18 +142,18 @@ def fence_report(population: DataFrame, fences: ProfitFences) -> DataFrame:
 
 def judge_rows(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     """Every raw row with bigint ids, parsed dates and `reason`, the first rule that it breaks."""
-    profit = F.col("profit_per_order")
-    plausible = profit.between(_double(fences.lower_bound), _double(fences.upper_bound))
-    unparsed = F.col("order_date_parsed").isNull() | F.col("shipping_date_parsed").isNull()
-    reason = (
-        F.when(_lacks_required_value(), "missing_required")
-        .when(profit.isNull(), "missing_profit")
-        .when(~is_true(plausible), "profit_outlier")
-        .when(profit >= F.col("sales"), "bad_margin")
-        .when(unparsed, "unparsed_date")
-        .when(~F.col("dates_valid"), "shipped_before_order")
-    )
-    return parse_dates(_numeric_ids(raw)).withColumn("reason", reason)
+    lower, upper = literal(fences.lower_bound), literal(fences.upper_bound)
+    reason = f"""
+        CASE
+            WHEN {_INCOMPLETE} THEN 'missing_required'
+            WHEN profit_per_order IS NULL THEN 'missing_profit'
+            WHEN profit_per_order < {lower} OR profit_per_order > {upper} THEN 'profit_outlier'
+            WHEN profit_per_order >= sales THEN 'bad_margin'
+            WHEN order_date_parsed IS NULL OR shipping_date_parsed IS NULL THEN 'unparsed_date'
+            WHEN NOT {DATES_VALID} THEN 'shipped_before_order'
+        END
+    """
+    return derive(parse_dates(_numeric_ids(raw)), reason=reason)
 
 
 def judge_order_lines(raw: DataFrame, fences: ProfitFences) -> DataFrame:
@@ -179,19 +163,19 @@ def judge_order_lines(raw: DataFrame, fences: ProfitFences) -> DataFrame:
 
 def conform(judged: DataFrame) -> DataFrame:
     """Give judged rows the columns of the cleaned layer, keeping `reason`."""
-    derived = {
-        **{name: F.col(name).cast("string") for name in ORDER_LINE_KEY},
-        "payment_type": accepted_payment_type(),
-        "delivery_status_binary": delivery_status(),
-        "delivery_time": delivery_time(),
-        "weather_join_key": weather_join_key(),
-    }
-    return judged.withColumns(derived).drop("order_date", "shipping_date", "dates_valid")
+    return derive(
+        judged.drop("order_date", "shipping_date"),
+        **{name: f"string({name})" for name in ORDER_LINE_KEY},
+        payment_type=ACCEPTED_PAYMENT_TYPE,
+        delivery_status_binary=DELIVERY_STATUS,
+        delivery_time=DELIVERY_TIME,
+        weather_join_key=WEATHER_JOIN_KEY,
+    )
 
 
 def survivors(judged: DataFrame) -> DataFrame:
     """The judged rows that break no rule."""
-    return judged.where(F.col("reason").isNull()).drop("reason")
+    return judged.where("reason IS NULL").drop("reason")
 
 
 def clean_shipments(raw: DataFrame, fences: ProfitFences | None = None) -> DataFrame:
@@ -215,7 +199,7 @@ def rejected_shipments(raw: DataFrame, fences: ProfitFences) -> DataFrame:
         .where((F.col("copies") > 1) | F.col("reason").isNotNull())
         .drop("copies")
     )
-    line_key = {f"_{name}": whole_number(F.col(name)) for name in ORDER_LINE_KEY}
+    line_key = {f"_{name}": whole_number(name) for name in ORDER_LINE_KEY}
     is_duplicate = F.col("row_id") != F.col("first_row_id")
     return (
         attach(raw.withColumns(line_key), Lookup(verdicts, list(line_key)))
@@ -244,7 +228,7 @@ def cleaning_audit(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     def at_date_stage(value: Column) -> Column:
         return F.when(dates_checked, value)
 
-    accepted_types = F.collect_set(at_date_stage(accepted_payment_type()))
+    accepted_types = F.collect_set(at_date_stage(F.expr(ACCEPTED_PAYMENT_TYPE)))
     return lines.agg(
         rows_in.alias("rows_in"),
         (rows_in - F.count("*")).alias("duplicates"),
@@ -262,13 +246,9 @@ def cleaning_audit(raw: DataFrame, fences: ProfitFences) -> DataFrame:
 
 def _numeric_ids(raw: DataFrame) -> DataFrame:
     """As `standard_ids` but with bigint ids, which are cheaper to shuffle and sort than text."""
-    ids = {name: whole_number(F.col(name)) for name in ORDER_LINE_KEY}
+    ids = {name: whole_number(name) for name in ORDER_LINE_KEY}
     return null_non_finite(raw.withColumns(ids))
 
 
-def _lacks_required_value() -> Column:
-    return reduce(or_, [F.col(name).isNull() for name in REQUIRED_COLUMNS])
-
-
 def _double(value: float | None) -> Column:
     return F.lit(value).cast("double")

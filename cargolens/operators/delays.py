@@ -63,8 +63,8 @@ def top_products(cleaned: DataFrame, top: int = 5) -> DataFrame:
             F.min(F.struct("row_id", "department_name", "product_name")).alias("first"),
             F.count("*").alias("shipments"),
             _delayed().alias("delayed"),
-            money_sum(F.col("sales")).alias("total_sales"),
-            money_sum(F.col("profit_per_order")).alias("total_profit"),
+            money_sum("sales").alias("total_sales"),
+            money_sum("profit_per_order").alias("total_profit"),
         )
         .select("*", "first.*")
         .where(F.col("department_name").isNotNull())

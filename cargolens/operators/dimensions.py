@@ -50,7 +50,7 @@ class Dimension:
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """What each row says about its member, with id attributes as integer text."""
-        ids = {name: integer_text(F.col(name)) for name in self.id_attributes}
+        ids = {name: integer_text(name) for name in self.id_attributes}
         return rows.select("row_id", *self.columns).withColumns(ids)
 
     def members(self, rows: DataFrame) -> DataFrame:
@@ -144,12 +144,12 @@ def time_dimension(rows: DataFrame) -> DataFrame:
 def estimate_sizes(raw: DataFrame) -> DataFrame:
     """Estimate how many order lines and members a raw table holds, in one pass and no sort."""
     entities = {
-        "order_lines": [whole_number(F.col(name)) for name in ORDER_LINE_KEY],
-        "customers": [whole_number(F.col("customer_id"))],
-        "products": [whole_number(F.col("product_card_id"))],
+        "order_lines": [whole_number(name) for name in ORDER_LINE_KEY],
+        "customers": [whole_number("customer_id")],
+        "products": [whole_number("product_card_id")],
         "lanes": [F.col(name) for name in SHIPPING.natural_key],
-        "weather_keys": [cleaning.weather_join_key()],
-        "coordinates": [weather.rounded_coordinate(F.col(name)) for name in COORDINATES],
+        "weather_keys": [F.expr(cleaning.WEATHER_JOIN_KEY)],
+        "coordinates": [weather.rounded_coordinate(name) for name in COORDINATES],
     }
     estimates = [_distinct_estimate(parts).alias(entity) for entity, parts in entities.items()]
     counted = cleaning.parse_dates(raw).agg(*estimates)
@@ -167,7 +167,7 @@ def _distinct_estimate(parts: list[Column]) -> Column:
 def _calendar(days: DataFrame) -> DataFrame:
     day = F.col("order_date")
     return days.select(
-        date_key(day).alias("date_key"),
+        date_key("order_date").alias("date_key"),
         day,
         F.year(day).alias("year"),
         F.month(day).alias("month"),

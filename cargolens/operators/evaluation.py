@@ -32,11 +32,11 @@ def distinct_predictions(log: DataFrame) -> DataFrame:
 
 def logged_outcomes(log: DataFrame) -> DataFrame:
     """Each logged prediction once. `score` and `actual` are null unless both are usable."""
-    actual = F.when(F.col("score").between(0, 1), delay_target(F.col("label")))
+    actual = F.when(F.col("score").between(0, 1), delay_target("label"))
     outcomes = log.select(
         "prediction_id",
         "model_version",
-        utc_date(F.col("scored_at")).alias("day"),
+        utc_date("scored_at").alias("day"),
         F.when(actual.isNotNull(), F.col("score")).alias("score"),
         actual.alias("actual"),
     )
@@ -45,7 +45,7 @@ def logged_outcomes(log: DataFrame) -> DataFrame:
 
 def usable_outcomes(log: DataFrame) -> DataFrame:
     """The logged predictions that have a probability and a known outcome, each once."""
-    actual = delay_target(F.col("label"))
+    actual = delay_target("label")
     usable = log.where(F.col("score").between(0, 1) & actual.isNotNull())
     return usable.select("prediction_id", "model_version", "score", actual.alias("actual")).distinct()
 

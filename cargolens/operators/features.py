@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cargolens.errors import MissingDataError
 from cargolens.functions.dates import key_date
 from cargolens.functions.numbers import finite, flag, is_true, or_zero
+from cargolens.functions.sql_text import derive, literal
 from cargolens.operators.delays import COLD_UP_TO, HOT_FROM, market_delay_rate
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.star import Facts
@@ -78,34 +79,40 @@ REQUEST_RANGES = {
 }
 SHIPPING_MODES = ("Standard Class", "Second Class", "First Class", "Same Day")
 
+_EFFECTIVE_DISCOUNT = "order_item_discount_rate * order_item_quantity"
 
-def delay_target(status: Column) -> Column:
+
+def delay_target(status: str) -> Column:
     """1 for a delayed shipment, 0 for one on time or early, and null for any other status."""
-    return F.when(status == 1, 1).when(status.isin(-1, 0), 0)
+    return F.expr(f"CASE WHEN {status} = 1 THEN 1 WHEN {status} IN (-1, 0) THEN 0 END")
 
 
 def modelling_extract(star: Facts) -> DataFrame:
     """Every fact row with member attributes, unit ratios, calendar parts and its market's rate."""
-    rates = market_delay_rate(star.facts("market").where(F.col("market").isNotNull()))
+    rates = market_delay_rate(star.facts("market").where("market IS NOT NULL"))
     rows = star.facts(*CATEGORY_FEATURES, "product_price", "temp", "humidity")
     rated = attach(rows, Lookup(rates.select("market", "market_delayed_rate"), ["market"]))
-    day = F.col("order_date")
-    return rated.withColumn("order_date", key_date(F.col("date_key"))).select(
+    return derive(
+        rated,
+        order_date=key_date("date_key"),
+        sales_per_quantity=_per_unit("sales"),
+        profit_per_quantity=_per_unit("profit_per_order"),
+    ).selectExpr(
         "row_id",
-        F.col("delivery_status_binary").alias(TARGET),
+        f"delivery_status_binary AS {TARGET}",
         "order_item_quantity",
         "order_item_discount_rate",
         "order_item_profit_ratio",
         "sales",
         "profit_per_order",
         "order_item_product_price",
-        _per_unit("sales").alias("sales_per_quantity"),
-        _per_unit("profit_per_order").alias("profit_per_quantity"),
-        F.year(day).alias("order_year"),
-        F.month(day).alias("order_month"),
-        F.dayofmonth(day).alias("order_day"),
-        day,
-        flag(F.month(day).isin(*PEAK_MONTHS)).alias("is_peak_month"),
+        "sales_per_quantity",
+        "profit_per_quantity",
+        "year(order_date) AS order_year",
+        "month(order_date) AS order_month",
+        "day(order_date) AS order_day",
+        "order_date",
+        f"if(month(order_date) IN {PEAK_MONTHS}, 1, 0) AS is_peak_month",
         "customer_segment",
         "product_price",
         "department_name",
@@ -123,42 +130,42 @@ def modelling_features(extract: DataFrame) -> DataFrame:
 
     Temperature flags are set after the gaps are filled, so unknown weather counts as cold.
     """
-    total_value = F.col("order_item_product_price") * F.col("order_item_quantity")
-    derived = extract.withColumns(
-        {
-            TARGET: delay_target(F.col(TARGET)),
-            "is_weekend": flag(F.weekday("order_date") >= 5),
-            "total_value": total_value,
-            "effective_discount": _effective_discount(),
-            "price_ratio_vs_total": F.try_divide("order_item_product_price", total_value),
-        }
+    total_value = "order_item_product_price * order_item_quantity"
+    derived = derive(
+        labelled(extract.withColumn(TARGET, delay_target(TARGET))),
+        is_weekend=flag("weekday(order_date) >= 5"),
+        total_value=total_value,
+        effective_discount=_EFFECTIVE_DISCOUNT,
+        price_ratio_vs_total=f"try_divide(order_item_product_price, {total_value})",
     )
-    gaps = {name: or_zero(F.col(name)) for name, kind in derived.dtypes if kind == "double"}
-    temp = F.col("temp")
-    return (
-        derived.where(F.col(TARGET).isNotNull())
-        .withColumns(gaps)
-        .withColumns({"is_hot": flag(temp >= HOT_FROM), "is_cold": flag(temp <= COLD_UP_TO)})
-        .drop("order_date")
+    gaps = {name: or_zero(name) for name, kind in derived.dtypes if kind == "double"}
+    return derive(
+        derived.withColumns(gaps).drop("order_date"),
+        is_hot=flag(f"temp >= {HOT_FROM}"),
+        is_cold=flag(f"temp <= {COLD_UP_TO}"),
     )
 
 
 def shipment_features(cleaned: DataFrame) -> DataFrame:
-    """Add the target, null where the outcome is unusable, and the model's inputs to cleaned rows."""
-    shipped = F.col("shipping_date_parsed")
-    base = {
-        TARGET: delay_target(F.col("delivery_status_binary")),
-        "profit_per_quantity": _per_unit("profit_per_order"),
-        "effective_discount": _effective_discount(),
-        "order_day": F.dayofmonth(shipped),
-        "order_month": F.month(shipped),
-    }
-    return model_inputs(encode_modes(cleaned.withColumns(base)))
+    """Add the model's inputs to cleaned rows, and the target where the outcome is usable."""
+    base = derive(
+        cleaned.withColumn(TARGET, delay_target("delivery_status_binary")),
+        profit_per_quantity=_per_unit("profit_per_order"),
+        effective_discount=_EFFECTIVE_DISCOUNT,
+        order_day="day(shipping_date_parsed)",
+        order_month="month(shipping_date_parsed)",
+    )
+    return model_inputs(encode_modes(base))
+
+
+def labelled(rows: DataFrame) -> DataFrame:
+    """The rows that have a target."""
+    return rows.where(f"{TARGET} IS NOT NULL")
 
 
 def feature_matrix(rows: DataFrame) -> DataFrame:
-    """The identity, target and ordered model inputs of those rows that have a target."""
-    return rows.where(F.col(TARGET).isNotNull()).select("row_id", TARGET, *MODEL_FEATURES)
+    """The identity, target and ordered model inputs of the labelled rows."""
+    return labelled(rows).select("row_id", TARGET, *MODEL_FEATURES)
 
 
 def request_features(requests: DataFrame) -> DataFrame:
@@ -166,53 +173,44 @@ def request_features(requests: DataFrame) -> DataFrame:
 
     An invalid request has null inputs. One without a shipping date is placed on 1 January.
     """
-    checks = {name: finite(F.col(name)).between(*ends) for name, ends in REQUEST_RANGES.items()}
+    checks = {name: finite(name).between(*ends) for name, ends in REQUEST_RANGES.items()}
     checks["shipping_mode"] = F.col("shipping_mode").isin(*SHIPPING_MODES)
     problem = F.coalesce(*[F.when(~is_true(holds), name) for name, holds in checks.items()])
 
-    profit = F.col("profit_per_order")
-    base = requests.withColumns(
-        {
-            "valid": problem.isNull(),
-            "problem": problem,
-            "order_item_discount_rate": F.col("discount_percent") / 100,
-            "order_item_profit_ratio": _damped_ratio(profit, F.col("sales")),
-            "profit_per_quantity": _damped_ratio(profit, F.col("order_item_quantity")),
-            "order_day": F.coalesce(F.dayofmonth("ship_date"), F.lit(1)),
-            "order_month": F.coalesce(F.month("ship_date"), F.lit(1)),
-        }
-    ).withColumn("effective_discount", _effective_discount())
-    only_if_valid = {name: F.when(F.col("valid"), F.col(name)) for name in MODEL_FEATURES}
-    return model_inputs(encode_modes(base)).withColumns(only_if_valid)
+    base = derive(
+        derive(requests, problem=problem, order_item_discount_rate="discount_percent / 100"),
+        valid="problem IS NULL",
+        order_item_profit_ratio=_damped_ratio("profit_per_order", "sales"),
+        profit_per_quantity=_damped_ratio("profit_per_order", "order_item_quantity"),
+        effective_discount=_EFFECTIVE_DISCOUNT,
+        order_day="coalesce(day(ship_date), 1)",
+        order_month="coalesce(month(ship_date), 1)",
+    )
+    only_if_valid = {name: f"if(valid, {name}, NULL)" for name in MODEL_FEATURES}
+    return derive(model_inputs(encode_modes(base)), **only_if_valid)
 
 
 def encode_modes(rows: DataFrame) -> DataFrame:
     """Add the shipping mode indicators. Training and scoring share this one encoding."""
-    mode = F.col("shipping_mode")
-    return rows.withColumns({name: flag(mode == value) for name, value in MODE_FEATURES.items()})
+    return rows.withColumns(
+        {name: flag(f"shipping_mode = {literal(mode)}") for name, mode in MODE_FEATURES.items()}
+    )
 
 
 def model_inputs(rows: DataFrame) -> DataFrame:
     """Turn the ten base features into the model's twelve inputs: doubles, with gaps as 0."""
-    if absent := [name for name in BASE_FEATURES if name not in rows.columns]:
+    if absent := sorted(set(BASE_FEATURES) - set(rows.columns)):
         raise MissingDataError(f"missing model features: {', '.join(absent)}")
-    filled = rows.withColumns({name: or_zero(F.col(name).cast("double")) for name in BASE_FEATURES})
-    ratios = {
-        "profit_over_quantity": ("profit_per_order", "profit_per_quantity"),
-        "discount_ratio": ("effective_discount", "order_item_discount_rate"),
-    }
-    return filled.withColumns(
-        {name: _damped_ratio(F.col(top), F.col(bottom)) for name, (top, bottom) in ratios.items()}
+    return derive(
+        rows.withColumns({name: or_zero(name) for name in BASE_FEATURES}),
+        profit_over_quantity=_damped_ratio("profit_per_order", "profit_per_quantity"),
+        discount_ratio=_damped_ratio("effective_discount", "order_item_discount_rate"),
     )
 
 
 def _per_unit(amount: str) -> Column:
-    return finite(F.try_divide(amount, "order_item_quantity"))
-
-
-def _effective_discount() -> Column:
-    return F.col("order_item_discount_rate") * F.col("order_item_quantity")
+    return finite(f"try_divide({amount}, order_item_quantity)")
 
 
-def _damped_ratio(dividend: Column, divisor: Column) -> Column:
-    return or_zero(F.try_divide(dividend, divisor + EPSILON))
+def _damped_ratio(dividend: str, divisor: str) -> Column:
+    return or_zero(f"try_divide({dividend}, {divisor} + {literal(EPSILON)})")

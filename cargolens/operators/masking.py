@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.errors import ConfigurationError
-from cargolens.functions.numbers import finite, whole_number
+from cargolens.functions.numbers import integer_text, round_half_even, whole_number
 
 MIN_SECRET_LENGTH = 16
 
@@ -32,24 +32,23 @@ def mask(rows: DataFrame, secret: str) -> DataFrame:
     if len(secret) < MIN_SECRET_LENGTH:
         raise ConfigurationError(f"the masking secret needs {MIN_SECRET_LENGTH} or more characters")
     maskers = {
-        "id_pseudonym": lambda value: _id_pseudonym(value, secret),
-        "name_pseudonym": lambda value: F.concat(F.lit("place-"), _digest(value, secret, 16)),
-        "postal_area": lambda value: whole_number(value / 1000) * 1000.0,
-        "whole_degrees": lambda value: F.rint(finite(value)) + 0.0,
+        "id_pseudonym": lambda name: _id_pseudonym(name, secret),
+        "name_pseudonym": lambda name: F.concat(F.lit("place-"), _digest(F.col(name), secret, 16)),
+        "postal_area": lambda name: whole_number(f"{name} / 1000") * 1000.0,
+        "whole_degrees": lambda name: round_half_even(name, 0),
     }
     return rows.withColumns(
         {
-            name: maskers[MASKING_RULES[name]](F.col(name)).cast(data_type)
+            name: maskers[MASKING_RULES[name]](name).cast(data_type)
             for name, data_type in rows.dtypes
             if name in MASKING_RULES
         }
     )
 
 
-def _id_pseudonym(identifier: Column, secret: str) -> Column:
+def _id_pseudonym(name: str, secret: str) -> Column:
     """A 52-bit number, which a double holds exactly. 10.7 and '10' are the same id."""
-    standard = whole_number(identifier.cast("double")).cast("string")
-    return F.conv(_digest(standard, secret, 13), 16, 10)
+    return F.conv(_digest(integer_text(f"double({name})"), secret, 13), 16, 10)
 
 
 def _digest(text: Column, secret: str, hex_digits: int) -> Column:

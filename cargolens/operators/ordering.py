@@ -22,7 +22,7 @@ def top_per_key(
     to a key however frequent that key is.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn(rank_name, rank).where(F.col(rank_name) <= limit)
+    return rows.withColumn(rank_name, rank).where(f"{rank_name} <= {limit}")
 
 
 def first_per_key(
@@ -65,4 +65,4 @@ def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, start: int
         schema = schema_of(**{key: rows.schema[key].dataType for key in run_keys}, _shift=BIGINT)
         table = small_table(rows.sparkSession, shifts, schema)
         shifted = attach(placed, Lookup(table, run_keys), identity="_place")
-    return shifted.withColumn(name, F.col("_place") + F.col("_shift")).drop("_place", "_shift")
+    return shifted.withColumn(name, F.expr("_place + _shift")).drop("_place", "_shift")

@@ -125,14 +125,14 @@ def export_verdicts(lines: DataFrame) -> DataFrame:
 def limit_violations(raw: DataFrame) -> DataFrame:
     """One row for each raw value that a relational table with the declared limits would refuse."""
     checks = [
-        (name, "too_long", F.length(name) > TEXT_LIMITS.get(name, DEFAULT_TEXT_LIMIT))
+        (name, "too_long", f"length({name}) > {TEXT_LIMITS.get(name, DEFAULT_TEXT_LIMIT)}")
         for name, kind in SOURCE_TYPES.items()
         if kind == TEXT
     ]
-    checks += [(name, "too_large", F.abs(name) >= most) for name, most in MAGNITUDE_LIMITS.items()]
-    checks += [(name, "missing", F.col(name).isNull()) for name in NOT_NULL_COLUMNS]
+    checks += [(name, "too_large", f"abs({name}) >= {x}D") for name, x in MAGNITUDE_LIMITS.items()]
+    checks += [(name, "missing", f"{name} IS NULL") for name in NOT_NULL_COLUMNS]
     names, problems, tests = zip(*checks)
-    failed = F.array(*[F.when(test, index) for index, test in enumerate(tests)])
+    failed = F.array(*[F.expr(f"if({test}, {index}, NULL)") for index, test in enumerate(tests)])
     return (
         null_non_finite(raw)
         .select("row_id", F.explode(failed).alias("check"))
@@ -146,8 +146,7 @@ def limit_violations(raw: DataFrame) -> DataFrame:
 
 
 def _is_filled(name: str) -> Column:
-    value = F.col(name)
-    return is_true(value != "") if SOURCE_TYPES[name] == TEXT else finite(value).isNotNull()
+    return is_true(F.col(name) != "") if SOURCE_TYPES[name] == TEXT else finite(name).isNotNull()
 
 
 def _validity_rules() -> dict[str, Column]:
@@ -161,7 +160,7 @@ def _validity_rules() -> dict[str, Column]:
         "order_date_format": readable("order_date", F.col("order_date_parsed")),
         "shipping_date_format": readable("shipping_date", F.col("shipping_date_parsed")),
         "date_order": F.col("shipping_date_parsed") >= F.col("order_date_parsed"),
-        "payment_type": readable("payment_type", cleaning.accepted_payment_type()),
+        "payment_type": readable("payment_type", F.expr(cleaning.ACCEPTED_PAYMENT_TYPE)),
     }
 
 

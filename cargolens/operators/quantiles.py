@@ -7,14 +7,15 @@ normally take two passes, and arbitrary doubles at most five.
 """
 
 import math
+import sys
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.numbers import finite
+from cargolens.functions.sql_text import literal
 
 BINS_PER_DOUBLING = 64
 BINS_PER_REFINEMENT = 2**14
@@ -45,8 +46,7 @@ def exact_quantiles(
     Null, NaN and infinite values are ignored, and a column without values gives None. `rows` is
     read once per pass, so it should be stored or cached.
     """
-    values = rows.unpivot([], list(columns), "column", "value")
-    values = values.where(finite(F.col("value")).isNotNull())
+    values = rows.unpivot([], list(columns), "name", "value")
     bins = _bins_by_magnitude(values, columns)
     counts = {column: sum(b.size for b in bins if b.column == column) for column in columns}
     wanted = {
@@ -87,44 +87,40 @@ def _select(
 
 def _bins_by_magnitude(values: DataFrame, columns: Sequence[str]) -> list[_Bin]:
     """Logarithmic bins, which cover any range of values without knowing it beforehand."""
-    value = F.col("value")
-    magnitude = F.floor((F.log2(F.abs(value)) - _LEAST_EXPONENT) * BINS_PER_DOUBLING)
-    step = F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
-    return _count_bins(values, [(column, 0, F.col("column") == column, step) for column in columns])
+    magnitude = f"floor((log2(abs(value)) - ({_LEAST_EXPONENT})) * {BINS_PER_DOUBLING})"
+    step = f"if(value = 0, 0, int(sign(value)) * {magnitude})"
+    whole = [_Bin(column, 0, 0, -sys.float_info.max, sys.float_info.max) for column in columns]
+    return _divide(values, dict.fromkeys(whole, step))
 
 
 def _refined_bins(values: DataFrame, parents: Sequence[_Bin]) -> list[_Bin]:
-    """Divide each parent into bins of equal width."""
-    value = F.col("value")
-    ranges = []
-    for column, start, _, low, high in parents:
-        inside = (F.col("column") == column) & value.between(low, high)
-        step = F.floor((value - low) / (high - low) * BINS_PER_REFINEMENT)
-        ranges.append((column, start, inside, step))
-    return _count_bins(values, ranges)
+    """Bins of equal width within each parent."""
 
+    def step(parent: _Bin) -> str:
+        share = f"(value - {literal(parent.low)}) / {literal(parent.high - parent.low)}"
+        return f"floor({share} * {BINS_PER_REFINEMENT})"
 
-def _count_bins(values: DataFrame, ranges: Sequence[tuple[str, int, Column, Column]]) -> list[_Bin]:
-    """Bin several value ranges in one pass.
+    return _divide(values, {parent: step(parent) for parent in parents})
 
-    A range is given as its column, its first position, the test for membership and a bin number
-    that never decreases with the value.
-    """
-    place = F.coalesce(
-        *[
-            F.when(inside, F.struct(F.lit(index).alias("range"), step.alias("step")))
-            for index, (_, _, inside, step) in enumerate(ranges)
-        ]
+
+def _divide(values: DataFrame, steps: Mapping[_Bin, str]) -> list[_Bin]:
+    """Divide bins in one pass, each by a SQL expression that never decreases with the value."""
+    cases = " ".join(
+        f"WHEN name = {literal(parent.column)} "
+        f"AND value >= {literal(parent.low)} AND value <= {literal(parent.high)} "
+        f"THEN named_struct('parent', {index}, 'step', {step})"
+        for index, (parent, step) in enumerate(steps.items())
     )
     counted = (
-        values.select("value", place.alias("place"))
-        .where(F.col("place").isNotNull())
-        .groupBy("place.range", "place.step")
+        values.selectExpr("value", f"CASE {cases} END AS place")
+        .where("place IS NOT NULL")
+        .groupBy("place.parent", "place.step")
         .agg(F.count("*"), F.min("value"), F.max("value"))
     )
+    parents = list(steps)
     bins, seen = [], defaultdict(int)
     for index, _, size, low, high in sorted(counted.collect()):
-        column, start, _, _ = ranges[index]
-        bins.append(_Bin(column, start + seen[index], size, low, high))
+        parent = parents[index]
+        bins.append(_Bin(parent.column, parent.start + seen[index], size, low, high))
         seen[index] += size
     return bins

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.dates import date_key_of, key_date, month_text
 from cargolens.functions.numbers import round_half_even
+from cargolens.functions.sql_text import derive, literal
 from cargolens.operators.quantiles import exact_quantiles
 from cargolens.operators.star import Facts
 from cargolens.schemas import DOUBLE, INT, TEXT, schema_of
@@ -47,12 +48,10 @@ class Selection:
 
 def reporting_table(star: Facts, attributes: Sequence[str] = REPORT_ATTRIBUTES) -> DataFrame:
     """The wide table behind the dashboard: fact rows, member attributes and a real date."""
-    status = F.col("delivery_status_binary")
-    return star.facts(*attributes).withColumns(
-        {
-            "delivery_status_binary": F.when(status != -1, status).otherwise(0),
-            "order_date": key_date(F.col("date_key")),
-        }
+    return derive(
+        star.facts(*attributes),
+        delivery_status_binary="if(delivery_status_binary <> -1, delivery_status_binary, 0)",
+        order_date=key_date("date_key"),
     )
 
 
@@ -88,7 +87,7 @@ def kpi_cube(report: DataFrame) -> DataFrame:
     """
     axes = (*FILTER_ATTRIBUTES, "month")
     totals = ("total_orders", "total_sales", "total_profit", "delayed")
-    monthly = report.withColumn("month", month_text(F.col("order_date")))
+    monthly = report.withColumn("month", month_text("order_date"))
     cube = (
         delivery_kpis(monthly, *axes, "customer_key")
         .cube(*axes)
@@ -115,14 +114,13 @@ def segment_summary(report: DataFrame) -> DataFrame:
 
 def market_summary(report: DataFrame) -> DataFrame:
     """Sales, profit, orders and the delay rate per market."""
-    delay_rate = F.avg("delivery_status_binary")
-    return _groups(report, "market").agg(
+    markets = _groups(report, "market").agg(
         *_money_totals(),
         _order_count(),
         F.sum("delivery_status_binary").alias("delayed_count"),
-        delay_rate.alias("delay_rate"),
-        round_half_even(delay_rate, 2).alias("delay_rate_rounded"),
+        F.avg("delivery_status_binary").alias("delay_rate"),
     )
+    return markets.withColumn("delay_rate_rounded", round_half_even("delay_rate", 2))
 
 
 def shipping_summary(report: DataFrame) -> DataFrame:
@@ -137,7 +135,7 @@ def shipping_summary(report: DataFrame) -> DataFrame:
 
 def monthly_trend(report: DataFrame) -> DataFrame:
     """Sales, profit, the delay rate and orders for each month that has shipments."""
-    return _groups(report.withColumn("month", month_text(F.col("order_date"))), "month").agg(
+    return _groups(report.withColumn("month", month_text("order_date")), "month").agg(
         *_money_totals(), F.avg("delivery_status_binary").alias("delay_rate"), _order_count()
     )
 
@@ -190,8 +188,8 @@ def histogram(rows: DataFrame, measures: Sequence[str], bins: int = 20) -> DataF
     edges = {measure: _bin_edges(low, high, bins) for measure, low, high in extremes}
 
     def bin_of(measure: str) -> Column:
-        passed = [(F.col("value") >= edge).cast("int") for edge in edges[measure][1:-1]]
-        return F.when(F.col("measure") == measure, sum(passed, F.lit(0)))
+        passed = [f"int(value >= {literal(edge)})" for edge in edges[measure][1:-1]]
+        return F.when(F.col("measure") == measure, F.expr(" + ".join(["0", *passed])))
 
     bin_number = F.coalesce(*map(bin_of, edges), F.lit(0)).alias("bin")
     counts = values.groupBy("measure", bin_number).agg(F.count("*").alias("frequency"))

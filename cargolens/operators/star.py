@@ -107,8 +107,8 @@ class VirtualStar:
                 lookups.append(Lookup(members, dimension.natural_key))
         natural_keys = [name for dimension in DIMENSIONS for name in dimension.natural_key]
         own = self.rows.select("row_id", *natural_keys, _shipping_date_key(), *MEASURES)
-        keys = [F.struct(*dimension.natural_key).alias(dimension.key) for dimension in DIMENSIONS]
-        return attach(own, *lookups).select("row_id", *keys, "date_key", *MEASURES, *attributes)
+        keys = [f"struct({', '.join(d.natural_key)}) AS {d.key}" for d in DIMENSIONS]
+        return attach(own, *lookups).selectExpr("row_id", *keys, "date_key", *MEASURES, *attributes)
 
 
 def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
@@ -117,4 +117,4 @@ def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
 
 
 def _shipping_date_key() -> Column:
-    return date_key(F.col("shipping_date_parsed")).alias("date_key")
+    return date_key("shipping_date_parsed").alias("date_key")

@@ -142,7 +142,8 @@ def backtest(labelled: DataFrame, cutoff: datetime.date, settings: BoostingSetti
     shipped = F.col("shipping_date_parsed")
     model = fit_delay_model(labelled.where(shipped < cutoff), settings)
     later = model.outcomes(labelled.where(shipped >= cutoff))
-    outcomes = materialize(later.select(month_text(shipped).alias("month"), "score", "actual"))
+    month = month_text("shipping_date_parsed").alias("month")
+    outcomes = materialize(later.select(month, "score", "actual"))
     return (
         classification_metrics(outcomes, ["month"])
         .join(roc_auc(outcomes, ["month"]), "month")

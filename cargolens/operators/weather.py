@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import utc_date
 from cargolens.functions.json_values import json_number, json_object, json_string
 from cargolens.functions.numbers import null_non_finite, round_half_even
+from cargolens.functions.sql_text import derive
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.ordering import first_per_key, number_rows
 from cargolens.schemas import COORDINATES, READINGS, WEATHER_CACHE
@@ -15,13 +16,13 @@ LOOKUP_BATCH_SIZE = 50
 HTTP_OK = 200
 
 
-def rounded_coordinate(degrees: Column) -> Column:
+def rounded_coordinate(degrees: str) -> Column:
     return round_half_even(degrees, COORDINATE_DIGITS)
 
 
 def round_coordinates(rows: DataFrame) -> DataFrame:
     """Round latitude and longitude to the precision at which weather is looked up."""
-    return rows.withColumns({name: rounded_coordinate(F.col(name)) for name in COORDINATES})
+    return rows.withColumns({name: rounded_coordinate(name) for name in COORDINATES})
 
 
 def wanted_coordinates(cleaned: DataFrame) -> DataFrame:
@@ -46,20 +47,16 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is ok if it has status 200 and its body is one JSON object. A field that is absent
     or of the wrong type is null on its own; a response that is not ok has no readings at all.
     """
-    document = F.col("_document")
-    parsed = F.when(F.col("status") == HTTP_OK, json_object(F.col("body")))
-    return (
-        responses.withColumn("_document", parsed)
-        .withColumns(
-            {
-                "ok": document.isNotNull(),
-                "temp": json_number(document, "$.main.temp"),
-                "humidity": json_number(document, "$.main.humidity"),
-                "weather": json_string(document, "$.weather[0].main"),
-            }
-        )
-        .drop("_document", "status", "body")
-    )
+    document = F.when(F.col("status") == HTTP_OK, json_object("body"))
+    # No filter is pushed through a generator, so a filter on the readings cannot parse a body again.
+    parsed = responses.withColumn("document", F.explode(F.array(document)))
+    return derive(
+        parsed,
+        ok="document IS NOT NULL",
+        temp=json_number("document", "$.main.temp"),
+        humidity=json_number("document", "$.main.humidity"),
+        weather=json_string("document", "$.weather[0].main"),
+    ).drop("document", "status", "body")
 
 
 def first_success(coordinates: DataFrame, attempts: DataFrame, max_attempts: int) -> DataFrame:
@@ -142,7 +139,7 @@ def weather_at_ship_date(cleaned: DataFrame, responses: DataFrame) -> DataFrame:
     shipments = round_coordinates(cleaned).select(
         "row_id", *COORDINATES, F.col("shipping_date_parsed").alias("day")
     )
-    dated = good_readings(responses).withColumn("day", utc_date(F.col("requested_at")))
+    dated = good_readings(responses).withColumn("day", utc_date("requested_at"))
     readings = first_per_key(dated, place_day, newest_first()).select(
         *place_day, F.struct("response_id", *READINGS, "day").alias("reading")
     )

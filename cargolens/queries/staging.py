@@ -37,13 +37,13 @@ def dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_shipment_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each raw row's dates are read, and the delivery time and weather key that follow."""
-    return cleaning.parse_dates(inputs.raw_rows(spark, data_dir)).select(
+    return cleaning.parse_dates(inputs.raw_rows(spark, data_dir)).selectExpr(
         "row_id",
         "order_date_parsed",
         "shipping_date_parsed",
-        "dates_valid",
-        cleaning.delivery_time().alias("delivery_time"),
-        cleaning.weather_join_key().alias("weather_join_key"),
+        f"{cleaning.DATES_VALID} AS dates_valid",
+        f"{cleaning.DELIVERY_TIME} AS delivery_time",
+        f"{cleaning.WEATHER_JOIN_KEY} AS weather_join_key",
     )
 
 

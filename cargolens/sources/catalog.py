@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cargolens.functions.sql_text import literal, quoted
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -16,11 +18,11 @@ class Namespace:
 
     def create(self) -> None:
         """Create the database if it is absent."""
-        database = _identifier(self.name)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {_literal(self.path)}")
+        database = quoted(self.name)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(self.path)}")
 
     def qualified(self, table: str) -> str:
-        return f"{_identifier(self.name)}.{_identifier(table)}"
+        return f"{quoted(self.name)}.{quoted(table)}"
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
@@ -30,23 +32,15 @@ class Namespace:
         name = self.qualified(table)
         exists = self.spark.catalog.tableExists(name)
         if exists and self.read(table).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
             return
         if exists:
             self.drop(table)
-        columns = ", ".join(f"{_identifier(c.name)} {c.dataType.simpleString()}" for c in schema)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {_literal(location)}")
+        columns = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(location)}")
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
 
     def define_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
-
-
-def _identifier(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
