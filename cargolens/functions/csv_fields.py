@@ -1,7 +1,7 @@
-"""Strict splitting of CSV lines.
+"""Strict reading of CSV lines.
 
 Spark's CSV reader repairs stray quotes and accepts numbers such as ' 12' or '1f'. An export line
-like that must be set aside instead, so lines are checked against a pattern before they are split.
+like that must be set aside instead, so lines are checked against a pattern before they are parsed.
 Fields may be double-quoted, with inner quotes doubled; a backslash is an ordinary character.
 """
 
@@ -9,6 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cargolens.functions.sql_text import one_of
 
 # The words that an export uses for a missing value, besides the empty field.
 NULL_WORDS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -19,7 +22,7 @@ DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # Possessive quantifiers keep matching linear, and off the stack, for fields of any length.
 _ANY_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _NUMBER_OR_NULL = f"(?:{DECIMAL}|{'|'.join(NULL_WORDS)}|)"
-_NUMBER_FIELD = f'"{_NUMBER_OR_NULL}"|{_NUMBER_OR_NULL}'
+_NUMBER_FIELD = f'{_NUMBER_OR_NULL}|"{_NUMBER_OR_NULL}"'
 
 
 def is_record(line: Column, numeric: Sequence[bool]) -> Column:
@@ -32,14 +35,10 @@ def is_record(line: Column, numeric: Sequence[bool]) -> Column:
     return line.rlike(rf"^{leading}(?:{last})\z")
 
 
-def split_fields(line: Column) -> Column:
-    """The unquoted fields of a well-quoted line, with null words as null."""
-    written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_ANY_FIELD}),"))
-    unquoted = F.transform(written, _unquote)
-    fields = F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
-    return F.transform(fields, lambda field: F.when(~field.isin("", *NULL_WORDS), field))
+def parse_record(line: Column, schema: StructType) -> Column:
+    """The fields of a line that `is_record`, as a struct. Fields left out are null."""
+    return F.from_csv(line, schema.simpleString(), {"escape": '"'})
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def without_null_words(text: str) -> Column:
+    return F.expr(f"if({one_of(text, ('', *NULL_WORDS))}, NULL, {text})")

@@ -1,14 +1,14 @@
 """Strict reading of untrusted JSON: no text is taken for a number, and no input raises."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.numbers import finite
 from cargolens.functions.sql_text import literal
 
 
-def json_object(text: str) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON object; otherwise null.
+def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
+    """Add a text as a variant column if it is exactly one well-formed JSON object, else null.
 
     Spark's parser stops at the end of the first value and overlooks anything after it. So the
     text is parsed inside a list that ends with the text's own hash: that hash is the list's
@@ -16,10 +16,12 @@ def json_object(text: str) -> Column:
     accepted only under `spark.sql.variant.allowDuplicateKeys`.
     """
     seal = f"xxhash64({text})"
-    sealed = f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))"
-    is_whole = f"{_value_at(sealed, '$[1]', 'bigint')} = {seal}"
     is_object = f"{text} RLIKE " + literal(r"^\s*\{")
-    return F.expr(f"if({is_whole} AND {is_object}, {_value_at(sealed, '$[0]', 'variant')}, NULL)")
+    sealed = f"try_parse_json(if({is_object}, concat('[', {text}, ',', string({seal}), ']'), NULL))"
+    is_whole = f"{_value_at(name, '$[1]', 'bigint')} = {seal}"
+    # No expression is pushed through a generator, so later filters cannot repeat the parsing.
+    parsed = rows.withColumn(name, F.expr(f"explode(array({sealed}))"))
+    return parsed.withColumn(name, F.expr(f"if({is_whole}, {_value_at(name, '$[0]')}, NULL)"))
 
 
 def json_number(document: str, path: str) -> Column:
@@ -33,9 +35,9 @@ def json_string(document: str, path: str) -> Column:
     return F.when(_type_at(document, path) == "STRING", F.expr(_value_at(document, path, "string")))
 
 
-def _value_at(document: str, path: str, data_type: str) -> str:
+def _value_at(document: str, path: str, data_type: str = "variant") -> str:
     return f"try_variant_get({document}, {literal(path)}, {literal(data_type)})"
 
 
 def _type_at(document: str, path: str) -> Column:
-    return F.expr(f"schema_of_variant({_value_at(document, path, 'variant')})")
+    return F.expr(f"schema_of_variant({_value_at(document, path)})")

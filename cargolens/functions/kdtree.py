@@ -23,7 +23,7 @@ def median_cuts(points: np.ndarray, ids: np.ndarray, levels: int, node: int = 1)
     """
     if levels == 0 or len(ids) < 2:
         return
-    axis = int(np.abs(points - points.mean(axis=0)).mean(axis=0).argmax())
+    axis = _widest_axis(points)
     order = np.lexsort((ids, points[:, axis]))
     lower, upper = np.array_split(order, 2)
     yield node, axis, float(points[lower[-1], axis]), int(ids[lower[-1]])
@@ -31,6 +31,13 @@ def median_cuts(points: np.ndarray, ids: np.ndarray, levels: int, node: int = 1)
     yield from median_cuts(points[upper], ids[upper], levels - 1, 2 * node + 1)
 
 
+def _widest_axis(points: np.ndarray) -> int:
+    """Judged by the middle 80% of the values: cutting where only outliers spread separates nothing."""
+    ordered, tail = np.sort(points, axis=0), len(points) // 10
+    spread = ordered[-1 - tail] - ordered[tail]
+    return int((spread if spread.any() else ordered[-1] - ordered[0]).argmax())
+
+
 def cut_table(cuts: Iterable[Cut], depth: int) -> np.ndarray:
     """The cuts as a plain array indexed by node. A node without a cut sends everything left."""
     table = np.zeros(2**depth, [("axis", np.int32), ("value", np.float64), ("id", np.int64)])

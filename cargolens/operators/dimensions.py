@@ -50,7 +50,7 @@ class Dimension:
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """What each row says about its member, with id attributes as integer text."""
-        ids = {name: integer_text(name) for name in self.id_attributes}
+        ids = {name: integer_text(name) for name in self.attributes if name in self.id_attributes}
         return rows.select("row_id", *self.columns).withColumns(ids)
 
     def members(self, rows: DataFrame) -> DataFrame:

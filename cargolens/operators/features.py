@@ -65,6 +65,17 @@ CATEGORY_FEATURES = (
     "order_region",
 )
 
+# What `modelling_extract` reads from the star.
+EXTRACT_ATTRIBUTES = (*CATEGORY_FEATURES, "product_price", "temp", "humidity")
+EXTRACT_MEASURES = (
+    "order_item_quantity",
+    "order_item_discount_rate",
+    "order_item_profit_ratio",
+    "sales",
+    "profit_per_order",
+    "order_item_product_price",
+)
+
 # Added to the divisors of the model's ratios.
 EPSILON = 0.00001
 PEAK_MONTHS = (11, 12)
@@ -90,7 +101,7 @@ def delay_target(status: str) -> Column:
 def modelling_extract(star: Facts) -> DataFrame:
     """Every fact row with member attributes, unit ratios, calendar parts and its market's rate."""
     rates = market_delay_rate(star.facts("market").where("market IS NOT NULL"))
-    rows = star.facts(*CATEGORY_FEATURES, "product_price", "temp", "humidity")
+    rows = star.facts(*EXTRACT_ATTRIBUTES)
     rated = attach(rows, Lookup(rates.select("market", "market_delayed_rate"), ["market"]))
     return derive(
         rated,
@@ -100,12 +111,7 @@ def modelling_extract(star: Facts) -> DataFrame:
     ).selectExpr(
         "row_id",
         f"delivery_status_binary AS {TARGET}",
-        "order_item_quantity",
-        "order_item_discount_rate",
-        "order_item_profit_ratio",
-        "sales",
-        "profit_per_order",
-        "order_item_product_price",
+        *EXTRACT_MEASURES,
         "sales_per_quantity",
         "profit_per_quantity",
         "year(order_date) AS order_year",

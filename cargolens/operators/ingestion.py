@@ -6,7 +6,13 @@ Everything but `infer_types` works row by row, and so applies to batches and str
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.csv_fields import DECIMAL, INTEGER, is_record, split_fields
+from cargolens.functions.csv_fields import (
+    DECIMAL,
+    INTEGER,
+    is_record,
+    parse_record,
+    without_null_words,
+)
 from cargolens.functions.numbers import null_non_finite
 from cargolens.schemas import DOUBLE, INT, SOURCE_COLUMNS, SOURCE_TYPES, TEXT, schema_of
 from cargolens.session import small_table
@@ -28,19 +34,17 @@ def accepted_lines(lines: DataFrame) -> DataFrame:
     return lines.where(holds_data() & fits_schema())
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(holds_data() & ~fits_schema()).select("file_name", "line_text")
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """The lines that hold data, with `rejected` telling those that do not fit the schema."""
+    return lines.where(holds_data()).withColumn("rejected", ~fits_schema())
 
 
 def parse_lines(accepted: DataFrame) -> DataFrame:
     """Replace `line_text` by the typed source columns. A null line gives null in all of them."""
-    kept = [name for name in accepted.columns if name != "line_text"]
-    typed = [
-        f"cast(get(fields, {index}) AS {kind.simpleString()}) AS {name}"
-        for index, (name, kind) in enumerate(SOURCE_TYPES.items())
-    ]
-    fields = accepted.withColumn("fields", split_fields(F.col("line_text")))
-    return null_non_finite(fields.selectExpr(*kept, *typed))
+    record = parse_record(F.col("line_text"), schema_of(**SOURCE_TYPES))
+    rows = accepted.select("*", F.inline(F.array(record))).drop("line_text")
+    texts = {name: without_null_words(name) for name, kind in SOURCE_TYPES.items() if kind == TEXT}
+    return null_non_finite(rows.withColumns(texts))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -50,14 +54,14 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """
     width = len(SOURCE_COLUMNS)
     line, value, kind = F.col("line_text"), F.col("value"), F.col("kind")
-    padding = F.array_repeat(F.lit(None).cast("string"), width)
-    fields = F.slice(F.concat(split_fields(line), padding), 1, width)
+    record = parse_record(line, schema_of(**dict.fromkeys(SOURCE_COLUMNS, TEXT)))
     kinds = (
         lines.where(holds_data() & is_record(line, [False] * width))
-        .select(F.posexplode(fields).alias("index", "value"))
+        .select(F.inline(F.array(record)))
+        .select(F.posexplode(F.array(*SOURCE_COLUMNS)).alias("index", "value"))
         .select(
             "index",
-            F.when(value.isNull(), "nulls")
+            F.when(without_null_words("value").isNull(), "nulls")
             .when(value.rlike(rf"^{INTEGER}\z"), "integers")
             .when(value.rlike(rf"^{DECIMAL}\z"), "decimals")
             .otherwise("texts")

@@ -1,7 +1,7 @@
 """The shipment fact table, and two ways of reading it together with dimension attributes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from cargolens.functions.dates import date_key
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, TIME_TYPES, Dimension
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.schemas import BIGINT, DERIVED_TYPES, INT, SOURCE_TYPES
+from cargolens.sources.scratch import materialize
 
 FACT = "fact_shipments"
 STAR_TABLES = (FACT, *KEY_COLUMNS)
@@ -99,16 +100,26 @@ class VirtualStar:
 
     rows: DataFrame
 
+    def stored(self, attributes: Sequence[str], measures: Sequence[str]) -> "VirtualStar":
+        """The same star over a stored copy of just the columns that the given ones depend on."""
+        keys = [name for dimension in _by_dimension(attributes) for name in dimension.natural_key]
+        needed = dict.fromkeys(["row_id", "shipping_date_parsed", *keys, *attributes, *measures])
+        return VirtualStar(materialize(self.rows.select(*needed)))
+
     def facts(self, *attributes: str) -> DataFrame:
         lookups = []
         for dimension, names in _by_dimension(attributes).items():
-            if described := [name for name in names if name in dimension.attributes]:
-                members = dimension.members(self.rows).select(*dimension.natural_key, *described)
-                lookups.append(Lookup(members, dimension.natural_key))
-        natural_keys = [name for dimension in DIMENSIONS for name in dimension.natural_key]
-        own = self.rows.select("row_id", *natural_keys, _shipping_date_key(), *MEASURES)
-        keys = [f"struct({', '.join(d.natural_key)}) AS {d.key}" for d in DIMENSIONS]
-        return attach(own, *lookups).selectExpr("row_id", *keys, "date_key", *MEASURES, *attributes)
+            if described := tuple(name for name in names if name in dimension.attributes):
+                members = replace(dimension, attributes=described).members(self.rows)
+                lookups.append(Lookup(members.drop("row_id"), dimension.natural_key))
+
+        present = set(self.rows.columns)
+        keyed = [d for d in DIMENSIONS if present.issuperset(d.natural_key)]
+        measures = [name for name in MEASURES if name in present]
+        natural_keys = [name for dimension in keyed for name in dimension.natural_key]
+        own = self.rows.select("row_id", *natural_keys, _shipping_date_key(), *measures)
+        keys = [f"struct({', '.join(d.natural_key)}) AS {d.key}" for d in keyed]
+        return attach(own, *lookups).selectExpr("row_id", *keys, "date_key", *measures, *attributes)
 
 
 def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import utc_date
-from cargolens.functions.json_values import json_number, json_object, json_string
+from cargolens.functions.json_values import json_number, json_string, with_json_object
 from cargolens.functions.numbers import null_non_finite, round_half_even
 from cargolens.functions.sql_text import derive
 from cargolens.operators.lookups import Lookup, attach
@@ -47,11 +47,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is ok if it has status 200 and its body is one JSON object. A field that is absent
     or of the wrong type is null on its own; a response that is not ok has no readings at all.
     """
-    document = F.when(F.col("status") == HTTP_OK, json_object("body"))
-    # No filter is pushed through a generator, so a filter on the readings cannot parse a body again.
-    parsed = responses.withColumn("document", F.explode(F.array(document)))
     return derive(
-        parsed,
+        with_json_object(responses, f"if(status = {HTTP_OK}, body, NULL)", "document"),
         ok="document IS NOT NULL",
         temp=json_number("document", "$.main.temp"),
         humidity=json_number("document", "$.main.humidity"),

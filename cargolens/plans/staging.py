@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
 from cargolens.functions.numbers import null_non_finite
-from cargolens.operators import cleaning, ingestion, weather
+from cargolens.operators import cleaning, weather
 from cargolens.operators.lookups import without_keys
 from cargolens.operators.ordering import last_row_id
 from cargolens.plans.workspace import Workspace
@@ -119,11 +119,12 @@ def extend_weather_cache(cache: Dataset, cleaned: DataFrame, service: WeatherSer
 
 
 def _add_lines(draft: Draft, files: DataFrame, lines: DataFrame, first_row_id: int) -> DataFrame:
+    rows, rejected = exports.numbered_rows(lines, first_row_id)
     raw, _, _ = concurrently(
         lines.sparkSession,
         [
-            lambda: draft.append("raw", exports.numbered_rows(lines, first_row_id)),
-            lambda: draft.append("rejected_lines", ingestion.rejected_lines(lines)),
+            lambda: draft.append("raw", rows),
+            lambda: draft.append("rejected_lines", rejected),
             lambda: draft.append("loaded_files", files.select("file_name").distinct()),
         ],
     )

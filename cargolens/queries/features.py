@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import advice, encoding, features, sampling
 from cargolens.operators.features import CATEGORY_FEATURES, MODEL_FEATURES, TARGET
-from cargolens.operators.star import VirtualStar, star_inputs
+from cargolens.operators.star import VirtualStar
 from cargolens.plans import dataset, training, warehouse
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs
@@ -13,11 +13,14 @@ from cargolens.session import small_table
 from cargolens.sources.scratch import materialize
 from cargolens.sources.tables import read_table
 
+_STATUS = "delivery_status_binary"
+
 
 def ml_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling rows: facts with attributes, unit ratios and their market's delay rate."""
-    enriched = materialize(star_inputs(inputs.enriched_rows(spark, data_dir)))
-    return features.modelling_extract(VirtualStar(enriched))
+    star = VirtualStar(inputs.enriched_rows(spark, data_dir))
+    measures = [*features.EXTRACT_MEASURES, _STATUS]
+    return features.modelling_extract(star.stored(features.EXTRACT_ATTRIBUTES, measures))
 
 
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +30,9 @@ def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled row's indicators, under a vocabulary that is learnt from them and stored."""
-    rows = materialize(ml_features(spark, data_dir).select("row_id", *CATEGORY_FEATURES))
+    star = VirtualStar(inputs.cleaned_rows(spark, data_dir)).stored(CATEGORY_FEATURES, [_STATUS])
+    labelled = star.facts(*CATEGORY_FEATURES).where(features.delay_target(_STATUS).isNotNull())
+    rows = materialize(labelled.select("row_id", *CATEGORY_FEATURES))
     learnt = encoding.learn_vocabulary(rows, CATEGORY_FEATURES)
     vocabulary = Workspace.temporary(spark).training_data.store("vocabulary", learnt)
     size = F.lit(vocabulary.count()).alias("indicator_count")

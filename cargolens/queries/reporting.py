@@ -41,7 +41,7 @@ def slice_shipments(
     spark: SparkSession, data_dir: str, selection: Selection = WINTER_SELECTION
 ) -> DataFrame:
     """The shipments of chosen markets, modes and dates."""
-    return selection.apply(_report(spark, data_dir, "customer_segment")).select(
+    return selection.apply(_report_with_segments(spark, data_dir)).select(
         "row_id",
         *reporting.REPORT_ATTRIBUTES,
         "order_date",
@@ -57,7 +57,7 @@ def delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, profit and order volume per customer segment."""
-    return reporting.segment_summary(_opening_view(spark, data_dir, "customer_segment"))
+    return reporting.segment_summary(reporting.opening_view(_report_with_segments(spark, data_dir)))
 
 
 def summary_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,9 @@ def market_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay rate and delivery time by weather condition and temperature band."""
-    return delays.weather_delays(VirtualStar(inputs.enriched_rows(spark, data_dir)))
+    star = VirtualStar(inputs.enriched_rows(spark, data_dir))
+    measures = ["delivery_time", "delivery_status_binary"]
+    return delays.weather_delays(star.stored(["weather", "temp"], measures))
 
 
 def worst_shipping_lanes(spark: SparkSession, data_dir: str, min_known: int = 10) -> DataFrame:
@@ -132,10 +134,17 @@ def _warehouse(spark: SparkSession, data_dir: str) -> Workspace:
     return inputs.loaded_workspace(weather.without_weather(inputs.cleaned_rows(spark, data_dir)))
 
 
-def _report(spark: SparkSession, data_dir: str, *more_attributes: str) -> DataFrame:
+def _report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting table without the segment, which makes it a single pass with no join."""
     star = VirtualStar(inputs.cleaned_rows(spark, data_dir))
-    return reporting.reporting_table(star, [*FILTER_ATTRIBUTES, *more_attributes])
+    return reporting.reporting_table(star, FILTER_ATTRIBUTES)
 
 
-def _opening_view(spark: SparkSession, data_dir: str, *more_attributes: str) -> DataFrame:
-    return reporting.opening_view(_report(spark, data_dir, *more_attributes))
+def _report_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    star = VirtualStar(inputs.cleaned_rows(spark, data_dir))
+    measures = [*DESCRIBED_MEASURES, "delivery_status_binary"]
+    return reporting.reporting_table(star.stored(reporting.REPORT_ATTRIBUTES, measures))
+
+
+def _opening_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reporting.opening_view(_report(spark, data_dir))

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from cargolens.errors import MissingDataError
 from cargolens.operators import ingestion
 from cargolens.operators.ordering import number_runs
-from cargolens.schemas import SOURCE_COLUMNS
 from cargolens.sources.files import Folder
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
@@ -22,13 +21,16 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 def land_exports(lines: DataFrame, folder: str) -> None:
     """Deliver a table of (`file_name`, `line_id`, `line_text`) to a landing folder as CSV text."""
+    line = F.col("line_text")
+    # A reader takes a final carriage return for part of the line end, so a real one is doubled.
+    protected = F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line)
     (
         lines.repartitionByRange("file_name", "line_id")
         .sortWithinPartitions("file_name", "line_id")
-        .select("file_name", "line_text")
+        .select("file_name", protected)
         .write.mode("append")
         .partitionBy("file_name")
-        .text(folder, lineSep="\r\n")
+        .text(folder, lineSep="\n")
     )
 
 
@@ -55,14 +57,21 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return spark.readStream.format("text").options(**options).load(folder).select(*_line_columns())
 
 
-def numbered_rows(lines: DataFrame, first_row_id: int = 1) -> DataFrame:
-    """The accepted lines of `read_lines` as raw rows, numbered by export name and file order.
+def numbered_rows(lines: DataFrame, first_row_id: int = 1) -> tuple[DataFrame, DataFrame]:
+    """Divide `read_lines` into raw rows, numbered by export name and file order, and rejects.
 
-    Each split is read in order by one task, so the numbering needs no sort and no shuffle.
+    Each split is read once and in order by one task, so the numbering needs no shuffle. Rejected
+    lines are moved to the end, where they take no number from an accepted one.
     """
-    accepted = ingestion.accepted_lines(lines)
-    numbered = number_runs(accepted, ["file_name", "split"], "row_id", first_row_id)
-    return ingestion.parse_lines(numbered).select("row_id", *SOURCE_COLUMNS)
+    ordered = (
+        ingestion.classify_lines(lines)
+        .withColumn("position", F.monotonically_increasing_id())
+        .sortWithinPartitions("rejected", "position")
+        .drop("position")
+    )
+    numbered = number_runs(ordered, ["rejected", "file_name", "split"], "row_id", first_row_id)
+    rows = ingestion.parse_lines(numbered.where("NOT rejected").select("row_id", "line_text"))
+    return rows, numbered.where("rejected").select("file_name", "line_text")
 
 
 def _line_columns() -> list[Column]:
@@ -76,9 +85,8 @@ def _export_name() -> Column:
     # The path is a URI, and within it a partition value is escaped once more.
     folder_name = _unescape(_unescape(F.regexp_extract(path, _PART_PATH, 1)))
     own_name = _unescape(F.substring_index(path, "/", -1))
-    return F.when(path.rlike(_PART_PATH), F.replace(folder_name, F.lit(_EMPTY_NAME))).otherwise(
-        own_name
-    )
+    is_part = path.rlike(_PART_PATH)
+    return F.when(is_part, F.replace(folder_name, F.lit(_EMPTY_NAME))).otherwise(own_name)
 
 
 def _unescape(text: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.numbers import null_non_finite
+from cargolens.functions.sql_text import derive
 from cargolens.operators import cleaning, ingestion, weather
 from cargolens.operators.ordering import first_per_key
 from cargolens.plans.workspace import Workspace
@@ -22,21 +23,25 @@ def ingest_exports(workspace: Workspace, lines: DataFrame) -> StreamJob:
 
     Both go to one sink, in separate partitions, so they are committed together.
     """
-    accepted, line = F.col("accepted"), F.col("line_text")
-    classed = lines.where(ingestion.holds_data()).withColumn("accepted", ingestion.fits_schema())
-    routed = classed.withColumns(
-        {"rejected_text": F.when(~accepted, line), "line_text": F.when(accepted, line)}
+    routed = derive(
+        ingestion.classify_lines(lines),
+        rejected_text="if(rejected, line_text, NULL)",
+        line_text="if(rejected, NULL, line_text)",
     )
     folder = f"{workspace.root}/{_EXPORT_LINES}"
-    job = appending(ingestion.parse_lines(routed), folder, partition_by=("accepted",))
-    return replace(job, read=lambda: job.read().where(accepted).drop("accepted", "rejected_text"))
+    job = appending(ingestion.parse_lines(routed), folder, partition_by=("rejected",))
+
+    def accepted_rows() -> DataFrame:
+        return job.read().where("NOT rejected").drop("rejected", "rejected_text")
+
+    return replace(job, read=accepted_rows)
 
 
 def rejected_export_lines(workspace: Workspace) -> DataFrame:
     """The lines that `ingest_exports` has kept aside."""
-    schema = schema_of(file_name=TEXT, rejected_text=TEXT, accepted=BOOLEAN)
+    schema = schema_of(file_name=TEXT, rejected_text=TEXT, rejected=BOOLEAN)
     lines = workspace.spark.read.schema(schema).parquet(f"{workspace.root}/{_EXPORT_LINES}/table")
-    return lines.where(~F.col("accepted")).selectExpr("file_name", "rejected_text AS line_text")
+    return lines.where("rejected").selectExpr("file_name", "rejected_text AS line_text")
 
 
 def first_order_lines(workspace: Workspace, raw: DataFrame) -> StreamJob:
