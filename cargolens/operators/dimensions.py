@@ -16,16 +16,7 @@ from cargolens.functions.numbers import integer_text, whole_number
 from cargolens.operators import cleaning, weather
 from cargolens.operators.lookups import without_keys
 from cargolens.operators.ordering import first_per_key, number_rows
-from cargolens.schemas import (
-    BIGINT,
-    COORDINATES,
-    DATE,
-    DERIVED_TYPES,
-    INT,
-    ORDER_LINE_KEY,
-    SOURCE_TYPES,
-    TEXT,
-)
+from cargolens.schemas import BIGINT, COORDINATES, DATE, ENRICHED_TYPES, INT, ORDER_LINE_KEY, TEXT
 
 
 @dataclass(frozen=True)
@@ -45,7 +36,7 @@ class Dimension:
     @property
     def types(self) -> dict[str, DataType]:
         """The declared type of each column of the dimension table."""
-        known = SOURCE_TYPES | DERIVED_TYPES | dict.fromkeys(self.id_attributes, TEXT)
+        known = ENRICHED_TYPES | dict.fromkeys(self.id_attributes, TEXT)
         return {self.key: BIGINT} | {name: known[name] for name in self.columns}
 
     def describe(self, rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import join_on
 from cargolens.schemas import BIGINT, schema_of
 from cargolens.session import small_table
 from cargolens.sources.scratch import materialize
@@ -48,8 +48,8 @@ def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, start: int
 
     A run is an unbroken stretch of rows within one partition, such as a file split or a sorted
     range; the non-null `run_keys` identify the runs and order them. Each row's place in its
-    partition is stored first, so that a retried task cannot change it. Only one count per run is
-    collected.
+    partition is stored first, so that a retried task cannot change it. Only one number per run is
+    collected and broadcast, which is less than Spark itself keeps about each split or task.
     """
     placed = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     runs = placed.groupBy(*run_keys).agg(F.min("_place"), F.count("*")).collect()
@@ -64,5 +64,5 @@ def number_runs(rows: DataFrame, run_keys: Sequence[str], name: str, start: int
     else:
         schema = schema_of(**{key: rows.schema[key].dataType for key in run_keys}, _shift=BIGINT)
         table = small_table(rows.sparkSession, shifts, schema)
-        shifted = attach(placed, Lookup(table, run_keys), identity="_place")
+        shifted = join_on(placed, F.broadcast(table), run_keys, "left")
     return shifted.withColumn(name, F.expr("_place + _shift")).drop("_place", "_shift")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import date_key
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, TIME_TYPES, Dimension
 from cargolens.operators.lookups import Lookup, attach
-from cargolens.schemas import BIGINT, DERIVED_TYPES, INT, SOURCE_TYPES
+from cargolens.schemas import BIGINT, ENRICHED_TYPES, INT
 from cargolens.sources.scratch import materialize
 
 FACT = "fact_shipments"
@@ -37,7 +37,7 @@ STAR_TYPES = {
         "row_id": BIGINT,
         **{dimension.key: BIGINT for dimension in DIMENSIONS},
         "date_key": INT,
-        **{name: (SOURCE_TYPES | DERIVED_TYPES)[name] for name in MEASURES},
+        **{name: ENRICHED_TYPES[name] for name in MEASURES},
     },
     **{dimension.name: dimension.types for dimension in DIMENSIONS},
     TIME: TIME_TYPES,

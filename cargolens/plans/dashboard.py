@@ -67,7 +67,7 @@ def dashboard_figures(workspace: Workspace, selection: Selection = Selection())
 def store_kpi_cube(workspace: Workspace, report: DataFrame) -> DataFrame:
     """Publish the headline figures for every choice of filters, so none needs to read the fact."""
     cube = reporting.kpi_cube(reporting.opening_view(report))
-    return workspace.dataset("dashboard/kpi_cube", workspace.dw).store("kpi_cube", cube)
+    return workspace.kpi_cube.store("kpi_cube", cube)
 
 
 def _reporting_star(workspace: Workspace) -> Star:

@@ -18,6 +18,8 @@ from cargolens.sources.weather_service import WeatherService
 
 log = logging.getLogger(__name__)
 
+STAGE_NAMES = ("ingest", "clean", "enrich", "load", "prepare")
+
 
 class Stage(NamedTuple):
     """A step that reads what the previous one published, and publishes to `output`."""
@@ -29,19 +31,15 @@ class Stage(NamedTuple):
 def stages(workspace: Workspace, export_folder: str, service: WeatherService) -> dict[str, Stage]:
     """The stages of a refresh in order. They share only stored data, so each can run alone."""
     raw, cleaned, enriched = workspace.raw, workspace.cleaned, workspace.enriched
-    star = workspace.warehouse
-    return {
-        "ingest": Stage(raw, lambda: staging.ingest(workspace, export_folder)),
-        "clean": Stage(cleaned, lambda: staging.clean(workspace, raw.read("raw"))),
-        "enrich": Stage(
-            enriched, lambda: staging.enrich(workspace, cleaned.read("cleaned"), service)
-        ),
-        "load": Stage(star, lambda: warehouse.load(workspace, enriched.read("enriched"))),
-        "prepare": Stage(
-            workspace.training_data,
-            lambda: dataset.prepare_dataset(workspace, warehouse.read_star(star)),
-        ),
-    }
+    star, prepared = workspace.warehouse, workspace.training_data
+    in_order = [
+        Stage(raw, lambda: staging.ingest(workspace, export_folder)),
+        Stage(cleaned, lambda: staging.clean(workspace, raw.read("raw"))),
+        Stage(enriched, lambda: staging.enrich(workspace, cleaned.read("cleaned"), service)),
+        Stage(star, lambda: warehouse.load(workspace, enriched.read("enriched"))),
+        Stage(prepared, lambda: dataset.prepare_dataset(workspace, warehouse.read_star(star))),
+    ]
+    return dict(zip(STAGE_NAMES, in_order, strict=True))
 
 
 def refresh(

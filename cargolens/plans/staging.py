@@ -47,7 +47,7 @@ def append_exports(workspace: Workspace, export_folder: str) -> DataFrame:
         log.info("no new export in %s", export_folder)
         return draft.read("raw")
     last = last_row_id(draft.read("raw")) if "raw" in draft.folders else None
-    lines = exports.read_lines(workspace.spark, new_paths)
+    lines = exports.read_lines(workspace.spark, *new_paths)
     return _add_lines(draft, files, lines, first_row_id=(last or 0) + 1)
 
 

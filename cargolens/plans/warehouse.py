@@ -104,6 +104,16 @@ def define_modelling_view(workspace: Workspace) -> None:
     workspace.dw.define_view(MODELLING_VIEW, MODELLING_VIEW_SQL.format(**tables))
 
 
+def register_tables(workspace: Workspace) -> None:
+    """Give a new session's catalog the names of what is already published."""
+    staging = (workspace.raw, workspace.cleaned, workspace.quarantine, workspace.enriched)
+    for dataset in (*staging, workspace.warehouse, workspace.kpi_cube):
+        if release := dataset.latest():
+            dataset.expose(release)
+    if workspace.warehouse.latest():
+        define_modelling_view(workspace)
+
+
 def declared_schema(table: str) -> StructType:
     """The columns and types of a stored warehouse table."""
     load_time = {} if table == FACT else {"created_at": TimestampNTZType()}

@@ -42,12 +42,6 @@ class Workspace:
         """The backup of 'enriched' or 'warehouse', or None if this workspace keeps no backups."""
         return Dataset(self.spark, f"{self.backup_root}/{name}") if self.backup_root else None
 
-    def register_tables(self) -> None:
-        """Give a new session's catalog the names of what is already published."""
-        for dataset in (self.raw, self.cleaned, self.quarantine, self.enriched, self.warehouse):
-            if release := dataset.latest():
-                dataset.expose(release)
-
     @property
     def staging(self) -> Namespace:
         return self._namespace("staging")
@@ -76,6 +70,10 @@ class Workspace:
     def warehouse(self) -> Dataset:
         return self.dataset("warehouse", self.dw)
 
+    @property
+    def kpi_cube(self) -> Dataset:
+        return self.dataset("dashboard/kpi_cube", self.dw)
+
     @property
     def training_data(self) -> Dataset:
         return self.dataset("ml/dataset")

@@ -1,7 +1,5 @@
 """Building, refreshing and publishing the star warehouse."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import dimensions, weather
@@ -10,7 +8,7 @@ from cargolens.plans import incremental, refresh, staging, warehouse
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs
 from cargolens.session import concurrently
-from cargolens.sources.database import Database
+from cargolens.sources.database import Database, embedded_url
 
 JDBC_URL_SETTING = "spark.cargolens.jdbc.url"
 
@@ -60,7 +58,7 @@ def publish_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFra
     The database is the one that `spark.cargolens.jdbc.url` names. Without that setting it is an
     embedded one, which only a session whose tasks run in its own process can use.
     """
-    database = Database(spark, spark.conf.get(JDBC_URL_SETTING, None) or _embedded_url(spark))
+    database = Database(spark, spark.conf.get(JDBC_URL_SETTING, None) or embedded_url(spark))
     workspace = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir))
     warehouse.publish_to_database(workspace, database)
     warehouse.publish_to_database(workspace, database)
@@ -118,10 +116,3 @@ def _stored(members: DataFrame) -> DataFrame:
     """Store one dimension on its own, with its load time, and return its other columns."""
     dataset = Workspace.temporary(members.sparkSession).dataset("dimension")
     return dataset.store("members", warehouse.with_load_time(members)).drop("created_at")
-
-
-def _embedded_url(spark: SparkSession) -> str:
-    """A new database of the Derby engine that comes with Spark. It opens no port and logs nothing."""
-    silence = "java.io.OutputStream.nullOutputStream"
-    spark.sparkContext.setSystemProperty("derby.stream.error.method", silence)
-    return f"jdbc:derby:memory:warehouse_{uuid.uuid4().hex};create=true"

@@ -77,21 +77,22 @@ ORDER_LINE_KEY = ("order_id", "customer_id", "product_card_id")
 COORDINATES = ("latitude", "longitude")
 READINGS = ("temp", "humidity", "weather")
 
-# The columns of the enriched layer that cleaning and enrichment add or give another type.
-DERIVED_TYPES = {
+CLEANED_TYPES = {
+    "row_id": BIGINT,
+    **{name: kind for name, kind in SOURCE_TYPES.items() if not name.endswith("_date")},
     **dict.fromkeys(ORDER_LINE_KEY, TEXT),
     "order_date_parsed": DATE,
     "shipping_date_parsed": DATE,
     "delivery_status_binary": INT,
     "delivery_time": INT,
     "weather_join_key": TEXT,
-    "temp": DOUBLE,
-    "humidity": DOUBLE,
-    "weather": TEXT,
 }
+ENRICHED_TYPES = {**CLEANED_TYPES, "temp": DOUBLE, "humidity": DOUBLE, "weather": TEXT}
 
 RAW_SHIPMENTS = schema_of(row_id=BIGINT, **SOURCE_TYPES)
 
+CLEANED_SHIPMENTS = schema_of(**CLEANED_TYPES)
+
 EXPORT_LINES = schema_of(line_id=BIGINT, file_name=TEXT, line_text=TEXT)
 
 WEATHER_RESPONSES = schema_of(

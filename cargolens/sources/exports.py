@@ -4,7 +4,7 @@ An export is either one file, or a folder `file_name=<name>` whose numbered part
 order. The second form lets a very large export be written in parallel.
 """
 
-from collections.abc import Sequence
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from cargolens.sources.files import Folder
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 _PART_PATH = r"/file_name=([^/]*)/[^/]*\z"
+_GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -42,12 +43,13 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", _export_name().alias("file_name"))
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     """The exports' lines. `split` tells which stretch of which part a line was read from."""
     part = F.col("_metadata.file_name")
     # Ordering by length first keeps part 100000 after part 99999.
     split = F.struct(F.length(part).alias("length"), part, F.col("_metadata.file_block_start"))
-    text = spark.read.format("text").options(**_READ_OPTIONS).load(paths)
+    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
+    text = spark.read.format("text").options(**_READ_OPTIONS).load(literal_paths)
     return text.select(*_line_columns(), split.alias("split"))
 
 

@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from urllib.error import HTTPError
+from urllib.request import urlopen
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -94,6 +96,20 @@ class LiveWeather(WeatherService):
         return spark.read.schema(schema).parquet(path)
 
 
+def http_fetch(url_template: str, timeout_seconds: float = 10.0) -> Fetch:
+    """A `fetch` that requests a URL with `{latitude}` and `{longitude}` filled in."""
+
+    def fetch(latitude: float, longitude: float) -> tuple[int, str]:
+        url = url_template.format(latitude=f"{latitude:f}", longitude=f"{longitude:f}")
+        try:
+            with urlopen(url, timeout=timeout_seconds) as response:
+                return response.status, response.read().decode(errors="replace")
+        except HTTPError as refusal:
+            return refusal.code, ""
+
+    return fetch
+
+
 def _paced_caller(
     fetch: Fetch, seconds_per_call: float
 ) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -1,10 +1,13 @@
 """Comparing results with each other and with their SQL statements."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from cargolens.queries.specifications import specification
@@ -54,3 +57,15 @@ def _same_value(value: object, wanted: object) -> bool:
     if isinstance(value, float) and isinstance(wanted, float):
         return math.isclose(value, wanted, rel_tol=1e-9, abs_tol=1e-12)
     return value == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def auc_of_all_pairs(scores: Sequence[float], actual: Sequence[int]) -> float:
+    """The area under the ROC curve by its definition."""
+    values, is_positive = np.asarray(scores), np.asarray(actual) == 1
+    return (np.sign(np.subtract.outer(values[is_positive], values[~is_positive])).mean() + 1) / 2
