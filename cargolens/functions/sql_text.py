@@ -1,5 +1,6 @@
 """Writing names and values into SQL text safely, and adding columns from such text."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ def quoted(name: str) -> str:
 def literal(value: str | float | None) -> str:
     """A text or a double as a literal with exactly that value. None is a null double."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # The brace is escaped because Spark substitutes ${...} anywhere in SQL text.
+        return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 

@@ -4,12 +4,13 @@ A row's encoding is the list of its indicators that are 1, which works for a voc
 size. It is only spread into one column per indicator where a file format calls for that.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.errors import ConfigurationError
+from cargolens.functions.sql_text import literal
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.sources.scratch import materialize
 
@@ -58,10 +59,10 @@ def indicator_names(vocabulary: DataFrame) -> list[str]:
 
 def indicator_flags(names: Sequence[str]) -> list[Column]:
     """One 0/1 value per name, from a row's `indicators`."""
-    return [F.array_contains("indicators", name).cast("int") for name in names]
+    return [F.expr(f"int(array_contains(indicators, {literal(name)}))") for name in names]
 
 
-def indicator_list(names: Sequence[str], flags: Sequence[Column]) -> Column:
-    """The inverse of `indicator_flags`."""
-    chosen = F.array(*[F.when(is_set == 1, name) for name, is_set in zip(names, flags)])
-    return F.array_compact(chosen.cast("array<string>"))
+def indicator_list(names: Sequence[str], flags: Iterable[str]) -> Column:
+    """The inverse of `indicator_flags`, from the named 0/1 columns."""
+    chosen = [F.expr(f"if({flag} = 1, {literal(name)}, NULL)") for name, flag in zip(names, flags)]
+    return F.array_compact(F.array(*chosen).cast("array<string>"))

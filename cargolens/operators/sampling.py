@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.draws import DEFAULT_SEED, random_choice, random_fraction, random_order
+from cargolens.functions.sql_text import derive
 from cargolens.operators.features import TARGET
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.neighbours import nearest_neighbours
@@ -157,11 +158,8 @@ def synthetic_rows(
         F.col("row_id").alias("neighbour_row_id"), F.struct(*interpolated).alias("neighbour")
     )
     lines = attach(pairs, Lookup(far_ends, ["neighbour_row_id"]), identity="sample_no")
-
-    def between(name: str) -> Column:
-        return F.col(name) + F.col("gap") * (F.col("neighbour")[name] - F.col(name))
-
-    return lines.withColumns({name: between(name) for name in interpolated}).select(
+    points = {name: f"{name} + gap * (neighbour.{name} - {name})" for name in interpolated}
+    return derive(lines, **points).select(
         "sample_no",
         TARGET,
         F.col("row_id").alias("parent_row_id"),

@@ -76,14 +76,14 @@ def read_export(release: Release) -> DataFrame:
         schema_of(**EXPORT_TYPES, **flags),
         multi_line=any("\n" in name or "\r" in name for name in names),
     )
-    indicators = encoding.indicator_list(names, [F.col(flag) for flag in flags])
+    indicators = encoding.indicator_list(names, flags)
     return rows.select(*EXPORT_TYPES, indicators.alias("indicators"))
 
 
 def _balance(encoded: DataFrame, names: list[str], real_rows: int) -> DataFrame:
     """The real rows numbered by `row_id`, followed by the synthetic ones."""
-    numbers = [F.col(name).cast("double") for name in NUMERIC_FEATURES]
-    examples = encoded.select("row_id", TARGET, *numbers, "indicators")
+    numbers = [f"double({name}) AS {name}" for name in NUMERIC_FEATURES]
+    examples = encoded.selectExpr("row_id", TARGET, *numbers, "indicators")
     real = number_rows(examples, ["row_id"], "dataset_row")
     space = [*NUMERIC_FEATURES, *encoding.indicator_flags(names)]
     added = synthetic_rows(real.drop("dataset_row"), space, NUMERIC_FEATURES).select(

@@ -91,13 +91,12 @@ def enrich(workspace: Workspace, cleaned: DataFrame, service: WeatherService) ->
     Each distinct coordinate is looked up once. The answers, failures included, are stored as
     `weather_answers` before they are used.
     """
-    answers = service.look_up(weather.wanted_coordinates(cleaned))
-    if answers.isEmpty() and cleaned.isEmpty():
+    if cleaned.isEmpty():
         log.warning("there are no cleaned rows to enrich")
         return weather.without_weather(cleaned)
     draft = workspace.enriched.rebuild()
-    stored_answers = draft.write("weather_answers", answers)
-    enriched = draft.write("enriched", weather.add_weather(cleaned, stored_answers))
+    answers = draft.write("weather_answers", service.look_up(weather.wanted_coordinates(cleaned)))
+    enriched = draft.write("enriched", weather.add_weather(cleaned, answers))
     draft.publish_with_copy(workspace.backup("enriched"))
     return enriched
 

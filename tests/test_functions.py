@@ -84,7 +84,7 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_literals_and_names_survive_sql(spark):
-    values = ["it's", "a\\b\\'", "", 0.1 + 0.2, 5e-324, INF, None]
+    values = ["it's", "a\\b\\'", "${spark.master}", "a\nb\\u0041", "", 0.1 + 0.2, 5e-324, INF, None]
     row = spark.range(1).selectExpr(*map(literal, values), f"1 AS {quoted('a`.b')}").first()
     assert list(row)[:-1] == values
     assert row["a`.b"] == 1
