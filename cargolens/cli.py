@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cargolens import schemas
 from cargolens.errors import CargolensError, ConfigurationError
@@ -18,7 +19,12 @@ from cargolens.plans.workspace import Workspace
 from cargolens.session import build_session
 from cargolens.sources import exports
 from cargolens.sources.database import Database
-from cargolens.sources.weather_service import LiveWeather, RecordedWeather, WeatherService, http_fetch
+from cargolens.sources.weather_service import (
+    LiveWeather,
+    RecordedWeather,
+    WeatherService,
+    http_fetch,
+)
 from cargolens.streaming import monitoring, scoring
 from cargolens.streaming import staging as streamed
 from cargolens.streaming.jobs import StreamJob
@@ -163,6 +169,13 @@ def _mask(workspace: Workspace, args: Arguments) -> DataFrame:
     return masking.masking_report(target)
 
 
+def _obsolete(workspace: Workspace, args: Arguments) -> None:
+    """Print the folders that no recent release uses. Nothing is deleted."""
+    for dataset in workspace.datasets():
+        for folder in dataset.obsolete_folders(args.keep):
+            print(folder)
+
+
 def _stream(workspace: Workspace, args: Arguments) -> DataFrame | None:
     """Run a streaming job over the files that land in a folder."""
     job = _stream_job(workspace, args.job, args.source)
@@ -173,20 +186,23 @@ def _stream(workspace: Workspace, args: Arguments) -> DataFrame | None:
 
 
 def _stream_job(workspace: Workspace, name: str, folder: str) -> StreamJob:
-    def rows(schema: schemas.StructType) -> DataFrame:
-        return workspace.spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+    spark = workspace.spark
+
+    def rows(schema: StructType) -> DataFrame:
+        return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
     match name:
         case "ingest":
-            return streamed.ingest_exports(workspace, exports.stream_lines(workspace.spark, folder))
+            return streamed.ingest_exports(workspace, exports.stream_lines(spark, folder))
         case "export-quality":
-            return monitoring.export_quality(workspace, exports.stream_lines(workspace.spark, folder))
+            return monitoring.export_quality(workspace, exports.stream_lines(spark, folder))
         case "order-lines":
             return streamed.first_order_lines(workspace, rows(schemas.RAW_SHIPMENTS))
         case "enrich":
             fences = cleaning.ProfitFences(**workspace.cleaned.current().notes["fences"])
             answers = workspace.enriched.read("weather_answers")
-            return streamed.clean_and_enrich(workspace, rows(schemas.RAW_SHIPMENTS), fences, answers)
+            raw = rows(schemas.RAW_SHIPMENTS)
+            return streamed.clean_and_enrich(workspace, raw, fences, answers)
         case "daily-kpis":
             return monitoring.daily_kpis(workspace, rows(schemas.CLEANED_SHIPMENTS))
         case "weather-cache":
@@ -229,7 +245,8 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--stage", choices=refresh.STAGE_NAMES)
     for job in (full, increment):
         job.add_argument("--weather-log", help="recorded responses to use instead of the service")
-    for job in (full, increment, command("merge-lines", _merge_lines), command("backfill", _backfill)):
+    merges = command("merge-lines", _merge_lines), command("backfill", _backfill)
+    for job in (full, increment, *merges):
         job.add_argument("--exports", required=job is not full, help="the folder of CSV exports")
 
     command("gate", _gate).add_argument("gate", choices=["completeness", "validity", "consistency"])
@@ -254,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("--target-prefix", default="masked_")
     command("restore", _restore)
     command("reset", _reset)
+    command("obsolete", _obsolete).add_argument("--keep", type=int, default=2, metavar="RELEASES")
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)

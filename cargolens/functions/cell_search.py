@@ -3,6 +3,7 @@
 import math
 import sys
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,30 @@ class Cell:
         return np.partition(distances, self._k, axis=1)[:, self._k]
 
 
+def answer_visits(
+    visits: Iterator[pa.RecordBatch], k: int, slack: float
+) -> Iterator[pa.RecordBatch]:
+    """Answer visits that arrive ordered by `cell`, each cell's `resident` ones first."""
+    home, cell = None, None
+    for (number, are_residents), run in groupby(_uniform_slices(visits), _cell_and_role):
+        batches = list(run) if are_residents else run
+        if are_residents:
+            home, cell = number, Cell(pa.Table.from_batches(batches), k)
+        if number == home:
+            yield from (cell.nearest(batch, slack) for batch in batches)
+
+
+def _uniform_slices(visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in visits:
+        labels = 2 * np.asarray(batch["cell"]) + ~np.array(batch["resident"])
+        for _, positions in _group(labels):
+            yield batch.slice(positions[0], len(positions))
+
+
+def _cell_and_role(visits: pa.RecordBatch) -> tuple[int, bool]:
+    return visits["cell"][0].as_py(), visits["resident"][0].as_py()
+
+
 def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Euclidean distances. Squares are added in column order, so that ties are exact."""
     total = np.zeros((len(left), len(right)))

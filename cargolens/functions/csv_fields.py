@@ -25,6 +25,11 @@ _NUMBER_OR_NULL = f"(?:{DECIMAL}|{'|'.join(NULL_WORDS)}|)"
 _NUMBER_FIELD = f'{_NUMBER_OR_NULL}|"{_NUMBER_OR_NULL}"'
 
 
+def is_well_quoted(line: Column) -> Column:
+    """Whether a line has no stray or unclosed quote."""
+    return line.rlike(rf"^(?>{_ANY_FIELD})(?:,(?>{_ANY_FIELD}))*+\z")
+
+
 def is_record(line: Column, numeric: Sequence[bool]) -> Column:
     """Whether a line is well quoted and fits a layout; trailing fields may be left out.
 

@@ -32,7 +32,7 @@ def median_cuts(points: np.ndarray, ids: np.ndarray, levels: int, node: int = 1)
 
 
 def _widest_axis(points: np.ndarray) -> int:
-    """Judged by the middle 80% of the values: cutting where only outliers spread separates nothing."""
+    """Goes by the middle 80% of the values: a cut where only outliers spread separates nothing."""
     ordered, tail = np.sort(points, axis=0), len(points) // 10
     spread = ordered[-1 - tail] - ordered[tail]
     return int((spread if spread.any() else ordered[-1] - ordered[0]).argmax())

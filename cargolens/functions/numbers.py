@@ -21,7 +21,8 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     columns = []
     for name, data_type in rows.dtypes:
         column = quoted(name)
-        columns.append(f"{_finite_or(column, 'NULL')} {column}" if data_type == "double" else column)
+        replacement = f"{_finite_or(column, 'NULL')} AS {column}"
+        columns.append(replacement if data_type == "double" else column)
     return rows.selectExpr(*columns)
 
 

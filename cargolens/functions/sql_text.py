@@ -28,5 +28,5 @@ def one_of(value: str, choices: Iterable[str]) -> str:
 def derive(rows: DataFrame, **columns: Column | str) -> DataFrame:
     """Add or replace columns, each given as a Column or a SQL expression over the input."""
     return rows.withColumns(
-        {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
+        {name: F.expr(rule) if isinstance(rule, str) else rule for name, rule in columns.items()}
     )

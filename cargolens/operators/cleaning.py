@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import written_date
 from cargolens.functions.numbers import integer_text, null_non_finite, whole_number
 from cargolens.functions.sql_text import derive, literal, one_of
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.ordering import first_per_key
 from cargolens.operators.quantiles import exact_quantiles
 from cargolens.schemas import ORDER_LINE_KEY
@@ -23,11 +23,6 @@ REQUIRED_COLUMNS = ("order_date", "shipping_date", "sales", "order_item_product_
 # The payment types that the business accepts.
 PAYMENT_TYPES = ("CASH", "DEBIT", "PAYMENT", "TRANSFER")
 
-# Interquartile ranges by which a plausible profit may lie below the first quartile and above the
-# third. Large losses are real far more often than large gains.
-LOWER_FENCE_WIDTH = 100
-UPPER_FENCE_WIDTH = 10
-
 PROFIT_REASONS = ("missing_profit", "profit_outlier", "bad_margin")
 DATE_REASONS = ("unparsed_date", "shipped_before_order")
 RULE_REASONS = ("missing_required", *PROFIT_REASONS, *DATE_REASONS)
@@ -47,18 +42,24 @@ _INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
 
 @dataclass(frozen=True)
 class ProfitFences:
-    """The profit quartiles and the inclusive bounds that follow. All are None without data."""
+    """The profit quartiles and the inclusive bounds that follow. All are None without data.
+
+    The widths are the interquartile ranges by which a plausible profit may lie below the first
+    quartile and above the third. Large losses are real far more often than large gains.
+    """
 
     q1: float | None
     q3: float | None
+    lower_width: float = 100
+    upper_width: float = 10
 
     @property
     def lower_bound(self) -> float | None:
-        return None if self.q1 is None else self.q1 - LOWER_FENCE_WIDTH * (self.q3 - self.q1)
+        return None if self.q1 is None else self.q1 - self.lower_width * (self.q3 - self.q1)
 
     @property
     def upper_bound(self) -> float | None:
-        return None if self.q1 is None else self.q3 + UPPER_FENCE_WIDTH * (self.q3 - self.q1)
+        return None if self.q1 is None else self.q3 + self.upper_width * (self.q3 - self.q1)
 
 
 def standard_ids(rows: DataFrame) -> DataFrame:
@@ -96,7 +97,8 @@ def profit_population(raw: DataFrame) -> DataFrame:
     These are the first rows that have a profit and all required columns.
     """
     used = raw.select("row_id", *ORDER_LINE_KEY, *REQUIRED_COLUMNS, "profit_per_order")
-    lines = derive(_numeric_ids(used), profit_per_order=f"if({_INCOMPLETE}, NULL, profit_per_order)")
+    counted_profit = f"if({_INCOMPLETE}, NULL, profit_per_order)"
+    lines = derive(_numeric_ids(used), profit_per_order=counted_profit)
     firsts = first_per_key(lines, ORDER_LINE_KEY)
     return firsts.where("profit_per_order IS NOT NULL").select("profit_per_order", "sales")
 
@@ -140,7 +142,7 @@ def fence_report(population: DataFrame, fences: ProfitFences) -> DataFrame:
     )
 
 
-def judge_rows(raw: DataFrame, fences: ProfitFences) -> DataFrame:
+def assess_rows(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     """Every raw row with bigint ids, parsed dates and `reason`, the first rule that it breaks."""
     lower, upper = literal(fences.lower_bound), literal(fences.upper_bound)
     reason = f"""
@@ -156,15 +158,15 @@ def judge_rows(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     return derive(parse_dates(_numeric_ids(raw)), reason=reason)
 
 
-def judge_order_lines(raw: DataFrame, fences: ProfitFences) -> DataFrame:
-    """`judge_rows` for only the first row of every order line."""
-    return first_per_key(judge_rows(raw, fences), ORDER_LINE_KEY)
+def assess_order_lines(raw: DataFrame, fences: ProfitFences) -> DataFrame:
+    """`assess_rows` for only the first row of every order line."""
+    return first_per_key(assess_rows(raw, fences), ORDER_LINE_KEY)
 
 
-def conform(judged: DataFrame) -> DataFrame:
-    """Give judged rows the columns of the cleaned layer, keeping `reason`."""
+def conform(assessed: DataFrame) -> DataFrame:
+    """Give assessed rows the columns of the cleaned layer, keeping `reason`."""
     return derive(
-        judged.drop("order_date", "shipping_date"),
+        assessed.drop("order_date", "shipping_date"),
         **{name: f"string({name})" for name in ORDER_LINE_KEY},
         payment_type=ACCEPTED_PAYMENT_TYPE,
         delivery_status_binary=DELIVERY_STATUS,
@@ -173,14 +175,14 @@ def conform(judged: DataFrame) -> DataFrame:
     )
 
 
-def survivors(judged: DataFrame) -> DataFrame:
-    """The judged rows that break no rule."""
-    return judged.where("reason IS NULL").drop("reason")
+def survivors(assessed: DataFrame) -> DataFrame:
+    """The assessed rows that break no rule."""
+    return assessed.where("reason IS NULL").drop("reason")
 
 
 def clean_shipments(raw: DataFrame, fences: ProfitFences | None = None) -> DataFrame:
     """The cleaned layer: one sound row per order line. Fences default to those of `raw` itself."""
-    return survivors(conform(judge_order_lines(raw, fences or measure_fences(raw))))
+    return survivors(conform(assess_order_lines(raw, fences or measure_fences(raw))))
 
 
 def rejected_shipments(raw: DataFrame, fences: ProfitFences) -> DataFrame:
@@ -189,7 +191,7 @@ def rejected_shipments(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     A duplicate also names the row that was considered in its place, in `first_row_id`.
     """
     verdicts = (
-        judge_rows(raw, fences)
+        assess_rows(raw, fences)
         .groupBy(*[F.col(name).alias(f"_{name}") for name in ORDER_LINE_KEY])
         .agg(
             F.min("row_id").alias("first_row_id"),
@@ -202,7 +204,7 @@ def rejected_shipments(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     line_key = {f"_{name}": whole_number(name) for name in ORDER_LINE_KEY}
     is_duplicate = F.col("row_id") != F.col("first_row_id")
     return (
-        attach(raw.withColumns(line_key), Lookup(verdicts, list(line_key)))
+        attach(raw.withColumns(line_key), Lookup(measured(verdicts), list(line_key)))
         .select(
             *raw.columns,
             F.when(is_duplicate, "duplicate").otherwise(F.col("reason")).alias("reason"),
@@ -216,7 +218,7 @@ def cleaning_audit(raw: DataFrame, fences: ProfitFences) -> DataFrame:
     """One row that counts what each stage of cleaning sees and removes."""
     audited = F.struct("reason", "order_date_parsed", "shipping_date_parsed", "payment_type")
     lines = (
-        judge_rows(raw, fences)
+        assess_rows(raw, fences)
         .groupBy(*ORDER_LINE_KEY)
         .agg(F.min_by(audited, "row_id").alias("first"), F.count("*").alias("copies"))
         .select("first.*", "copies")

@@ -105,7 +105,8 @@ def delivery_times(cleaned: DataFrame) -> DataFrame:
     percentiles = _delivery_days(0.5, 0.9, 0.99)
     return (
         cleaned.where(F.col("shipping_mode").isNotNull())
-        .groupBy("shipping_mode", F.year(shipped).alias("year"), F.quarter(shipped).alias("quarter"))
+        .withColumns({"year": F.year(shipped), "quarter": F.quarter(shipped)})
+        .groupBy("shipping_mode", "year", "quarter")
         .agg(
             F.count("*").alias("shipments"),
             _delayed().alias("delayed"),

@@ -19,6 +19,8 @@ DELAY_THRESHOLD = 0.5
 # The cells of a confusion matrix as (actual, predicted).
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
+_TALLIES = ("positives", "negatives", "ordered", "doubtful")
+
 
 def predicted_class(score: Column) -> Column:
     """1 if the probability of delay is above one half, 0 if not, and null without a score."""
@@ -47,7 +49,8 @@ def usable_outcomes(log: DataFrame) -> DataFrame:
     """The logged predictions that have a probability and a known outcome, each once."""
     actual = delay_target("label")
     usable = log.where(F.col("score").between(0, 1) & actual.isNotNull())
-    return usable.select("prediction_id", "model_version", "score", actual.alias("actual")).distinct()
+    outcomes = usable.select("prediction_id", "model_version", "score", actual.alias("actual"))
+    return outcomes.distinct()
 
 
 def classification_metrics(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -117,7 +120,7 @@ def estimated_roc_auc(
 ) -> DataFrame:
     """`roc_auc` to within `tolerance`, from a histogram of the scores in place of sorting them.
 
-    Only pairs that share a bin of unequal scores can be misjudged, which bounds the error. A group
+    Only pairs that share a bin of unequal scores can be miscounted, which bounds the error. A group
     whose scores are too close together to meet the tolerance is computed exactly.
     """
     tallies = _tally(outcomes, by, F.floor(F.col("score") * bins))
@@ -127,7 +130,8 @@ def estimated_roc_auc(
     vague_groups = totals.where(too_vague).select(*by)
     if vague_groups.isEmpty():
         return estimates
-    return estimates.unionByName(roc_auc(join_on(outcomes, vague_groups, by, "left_semi"), by))
+    crowded = join_on(outcomes, vague_groups, by, "left_semi") if by else outcomes
+    return estimates.unionByName(roc_auc(crowded, by))
 
 
 def _pairs() -> Column:
@@ -155,7 +159,7 @@ def _merge_tallies(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.min("level").alias("level"),
-            *[F.sum(name).alias(name) for name in ("positives", "negatives", "ordered", "doubtful")],
+            *[F.sum(name).alias(name) for name in _TALLIES],
         )
     )
 

@@ -11,7 +11,7 @@ from cargolens.functions.dates import key_date
 from cargolens.functions.numbers import finite, flag, is_true, or_zero
 from cargolens.functions.sql_text import derive, literal
 from cargolens.operators.delays import COLD_UP_TO, HOT_FROM, market_delay_rate
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.star import Facts
 
 TARGET = "is_delayed"
@@ -100,7 +100,7 @@ def delay_target(status: str) -> Column:
 
 def modelling_extract(star: Facts) -> DataFrame:
     """Every fact row with member attributes, unit ratios, calendar parts and its market's rate."""
-    rates = market_delay_rate(star.facts("market").where("market IS NOT NULL"))
+    rates = measured(market_delay_rate(star.facts("market").where("market IS NOT NULL")))
     rows = star.facts(*EXTRACT_ATTRIBUTES)
     rated = attach(rows, Lookup(rates.select("market", "market_delayed_rate"), ["market"]))
     return derive(

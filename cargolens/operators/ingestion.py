@@ -10,6 +10,7 @@ from cargolens.functions.csv_fields import (
     DECIMAL,
     INTEGER,
     is_record,
+    is_well_quoted,
     parse_record,
     without_null_words,
 )
@@ -39,6 +40,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     return lines.where(holds_data()).withColumn("rejected", ~fits_schema())
 
 
+def explain_rejections(lines: DataFrame) -> DataFrame:
+    """The lines that do not fit the schema, each with the first `fault` found in it."""
+    line = F.col("line_text")
+    fault = (
+        F.when(~is_well_quoted(line), "bad_quote")
+        .when(~_has_source_layout(), "too_many_fields")
+        .otherwise("text_in_number_field")
+    )
+    return lines.where(holds_data() & ~fits_schema()).withColumn("fault", fault)
+
+
 def parse_lines(accepted: DataFrame) -> DataFrame:
     """Replace `line_text` by the typed source columns. A null line gives null in all of them."""
     record = parse_record(F.col("line_text"), schema_of(**SOURCE_TYPES))
@@ -56,7 +68,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     line, value, kind = F.col("line_text"), F.col("value"), F.col("kind")
     record = parse_record(line, schema_of(**dict.fromkeys(SOURCE_COLUMNS, TEXT)))
     kinds = (
-        lines.where(holds_data() & is_record(line, [False] * width))
+        lines.where(holds_data() & _has_source_layout())
         .select(F.inline(F.array(record)))
         .select(F.posexplode(F.array(*SOURCE_COLUMNS)).alias("index", "value"))
         .select(
@@ -87,3 +99,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
             .alias("inferred_type"),
         )
     )
+
+
+def _has_source_layout() -> Column:
+    """As `fits_schema`, but with any text allowed in any field."""
+    return is_record(F.col("line_text"), [False] * len(SOURCE_COLUMNS))

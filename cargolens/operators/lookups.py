@@ -1,13 +1,12 @@
 """Joins in which null matches null, and which stay balanced when one key dominates."""
 
 from collections.abc import Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.session import concurrently
+from cargolens.functions.sql_text import quoted
 from cargolens.sources.scratch import materialize
 
 HOT_KEYS_PER_PARTITION = 10
@@ -24,7 +23,7 @@ class Lookup(NamedTuple):
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Equi-join in which null matches null. The key columns are those of `rows`."""
     aliases = {key: f"_other_{key}" for key in keys}
-    matches = " AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items())
+    matches = " AND ".join(f"{quoted(key)} <=> {quoted(alias)}" for key, alias in aliases.items())
     joined = rows.join(other.withColumnsRenamed(aliases), F.expr(matches), how)
     return joined.drop(*aliases.values())
 
@@ -45,6 +44,14 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size_in_bytes(table) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """Prepare an aggregate for use in a lookup, by storing it unless it is sure to be small.
+
+    The optimizer takes an aggregate to be as large as its input. Once stored, it has its real size.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def attach(rows: DataFrame, *lookups: Lookup, identity: str = "row_id") -> DataFrame:
     """Add each lookup table's other columns to `rows`. No row is lost or repeated.
 
@@ -52,9 +59,8 @@ def attach(rows: DataFrame, *lookups: Lookup, identity: str = "row_id") -> DataF
     by shuffle, with the rows of the most frequent keys spread evenly by `identity`, a column that
     differs from row to row. Finding those keys takes one more pass over the key columns.
     """
-    tables = concurrently(rows.sparkSession, [partial(_measured, table) for table, _ in lookups])
     result = rows
-    for table, (_, keys) in zip(tables, lookups):
+    for table, keys in lookups:
         if fits_broadcast(table):
             result = join_on(result, F.broadcast(table), keys, "left")
         else:
@@ -62,11 +68,6 @@ def attach(rows: DataFrame, *lookups: Lookup, identity: str = "row_id") -> DataF
     return result
 
 
-def _measured(table: DataFrame) -> DataFrame:
-    """Store a table that looks too large: the estimate for an aggregate is usually far too high."""
-    return table if fits_broadcast(table) else materialize(table)
-
-
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The n most frequent keys. Every other key holds less than 1/n of the rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -20,7 +20,8 @@ def changed_order_lines(current: DataFrame, export: DataFrame) -> DataFrame:
     latest = materialize(_last_per_order_line(export).select(*SOURCE_COLUMNS))
     touched = join_on(current, latest.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
     before = touched.select(*ORDER_LINE_KEY, values.alias("before"))
-    outcome = F.when(F.col("before").isNull(), "inserted").when(F.col("before") != values, "updated")
+    stored = F.col("before")
+    outcome = F.when(stored.isNull(), "inserted").when(stored != values, "updated")
     return (
         join_on(latest, before, ORDER_LINE_KEY, "left")
         .select(*SOURCE_COLUMNS, outcome.alias("outcome"))

@@ -18,10 +18,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.cell_search import Cell, as_points
+from cargolens.functions.cell_search import Cell, answer_visits, as_points
 from cargolens.functions.draws import DEFAULT_SEED, random_fraction
 from cargolens.functions.kdtree import KdTree, cut_table, median_cuts
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.ordering import top_per_key
 from cargolens.sources.scratch import materialize
 
@@ -32,7 +32,6 @@ MIN_CELL_POINTS = 256
 MAX_DEPTH = 20
 LEVELS_PER_PASS = 8
 SAMPLE_PER_CELL = 64
-VISITORS_PER_BATCH = 8192
 
 _CELL_ROWS = "row_id bigint, vector array<double>, cell bigint"
 _SAME_VECTOR = ("fingerprint", "vector")
@@ -124,15 +123,10 @@ def _plan_visits(placed: DataFrame, cells: Broadcast, k: int, slack: float) -> D
 
 
 def _answer_visits(visits: DataFrame, k: int, slack: float) -> DataFrame:
-    def answer(visitors: pa.Table) -> pa.Table:
-        residents = visitors.filter(visitors["resident"])
-        if not residents:
-            return pa.table({})
-        cell, batches = Cell(residents, k), visitors.to_batches(VISITORS_PER_BATCH)
-        return pa.Table.from_batches([cell.nearest(batch, slack) for batch in batches])
-
+    """A task holds only a cell's residents. Its visitors stream past, however many there are."""
+    residents_first = visits.repartition("cell").sortWithinPartitions("cell", F.desc("resident"))
     answers = "row_id bigint, neighbour_row_id bigint, distance double"
-    return visits.groupBy("cell").applyInArrow(answer, answers)
+    return residents_first.mapInArrow(lambda batches: answer_visits(batches, k, slack), answers)
 
 
 def _for_later_copies(points: DataFrame, last_copies: DataFrame, nearest: DataFrame) -> DataFrame:
@@ -144,7 +138,7 @@ def _for_later_copies(points: DataFrame, last_copies: DataFrame, nearest: DataFr
         .agg(F.max("row_id").alias("last_searched"), F.collect_list(neighbour).alias("neighbours"))
     )
     return (
-        attach(points, Lookup(shared, _SAME_VECTOR))
+        attach(points, Lookup(measured(shared), _SAME_VECTOR))
         .where(F.col("row_id") > F.col("last_searched"))
         .select("row_id", F.inline("neighbours"))
     )

@@ -95,7 +95,9 @@ def consistency(star: Star, enriched: DataFrame, minimum: float = MIN_CONSISTENC
 def export_verdicts(lines: DataFrame) -> DataFrame:
     """Completeness and validity of every export file. Also runs on a stream of lines."""
     classed = lines.select(
-        "file_name", "line_text", F.when(ingestion.holds_data(), ingestion.fits_schema()).alias("ok")
+        "file_name",
+        "line_text",
+        F.when(ingestion.holds_data(), ingestion.fits_schema()).alias("ok"),
     )
     readable = classed.withColumn("line_text", F.when(F.col("ok"), F.col("line_text")))
     complete = reduce(and_, map(_is_filled, CRITICAL_COLUMNS))

@@ -141,7 +141,7 @@ def synthetic_rows(
     parents, neighbours = concurrently(
         spark,
         [
-            lambda: number_rows(minority, shuffled, "turn", start=0),
+            lambda: number_rows(minority.select("row_id"), shuffled, "turn", start=0),
             lambda: materialize(nearest_neighbours(_points(minority, space), k, slack)),
         ],
     )
@@ -153,11 +153,14 @@ def synthetic_rows(
         (random_choice(sample_no, seed, "neighbour", choices) + 1).alias("neighbour_rank"),
         random_fraction(sample_no, seed, "gap").alias("gap"),
     )
-    pairs = draws.join(parents, "turn").join(neighbours, ["row_id", "neighbour_rank"])
+    pairs = draws.join(parents.where(F.col("turn") < wanted), "turn").join(
+        neighbours, ["row_id", "neighbour_rank"]
+    )
     far_ends = minority.select(
         F.col("row_id").alias("neighbour_row_id"), F.struct(*interpolated).alias("neighbour")
     )
-    lines = attach(pairs, Lookup(far_ends, ["neighbour_row_id"]), identity="sample_no")
+    reached = attach(pairs, Lookup(far_ends, ["neighbour_row_id"]), identity="sample_no")
+    lines = reached.join(minority, "row_id")
     points = {name: f"{name} + gap * (neighbour.{name} - {name})" for name in interpolated}
     return derive(lines, **points).select(
         "sample_no",

@@ -2,15 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cargolens.functions.dates import date_key
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, TIME_TYPES, Dimension
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.schemas import BIGINT, ENRICHED_TYPES, INT
+from cargolens.session import concurrently
 from cargolens.sources.scratch import materialize
 
 FACT = "fact_shipments"
@@ -107,11 +108,13 @@ class VirtualStar:
         return VirtualStar(materialize(self.rows.select(*needed)))
 
     def facts(self, *attributes: str) -> DataFrame:
-        lookups = []
-        for dimension, names in _by_dimension(attributes).items():
-            if described := tuple(name for name in names if name in dimension.attributes):
-                members = replace(dimension, attributes=described).members(self.rows)
-                lookups.append(Lookup(members.drop("row_id"), dimension.natural_key))
+        described = [
+            replace(dimension, attributes=wanted)
+            for dimension, names in _by_dimension(attributes).items()
+            if (wanted := tuple(name for name in names if name in dimension.attributes))
+        ]
+        finders = [partial(self._lookup, dimension) for dimension in described]
+        lookups = concurrently(self.rows.sparkSession, finders)
 
         present = set(self.rows.columns)
         keyed = [d for d in DIMENSIONS if present.issuperset(d.natural_key)]
@@ -121,6 +124,9 @@ class VirtualStar:
         keys = [f"struct({', '.join(d.natural_key)}) AS {d.key}" for d in keyed]
         return attach(own, *lookups).selectExpr("row_id", *keys, "date_key", *measures, *attributes)
 
+    def _lookup(self, dimension: Dimension) -> Lookup:
+        return Lookup(measured(dimension.members(self.rows).drop("row_id")), dimension.natural_key)
+
 
 def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
     grouped = {d: [name for name in attributes if name in d.columns] for d in DIMENSIONS}

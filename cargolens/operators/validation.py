@@ -1,4 +1,4 @@
-"""Judging model settings on rows that the model has not seen."""
+"""Testing model settings on rows that the model has not seen."""
 
 import datetime
 import itertools
@@ -27,7 +27,6 @@ SEARCH_SPACE = {
     "learning_rate": (0.01, 0.03, 0.05),
     "subsample": (0.5, 0.6, 0.7),
     "feature_share": (0.3, 0.4),
-    "min_leaf_rows": (1, 3),
 }
 REPORTED_SETTINGS = {
     "trees": INT,
@@ -104,8 +103,8 @@ def trial_table(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:
     """One row per candidate and fold."""
     best = best_trial(trials)
     rows = [
-        (number, fold, *reported_settings(trial.settings).values(), f1, trial.mean_f1, trial is best)
-        for number, trial in enumerate(trials)
+        (index, fold, *reported_settings(trial.settings).values(), f1, trial.mean_f1, trial is best)
+        for index, trial in enumerate(trials)
         for fold, f1 in enumerate(trial.f1_by_fold)
     ]
     schema = schema_of(

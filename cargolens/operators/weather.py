@@ -7,7 +7,7 @@ from cargolens.functions.dates import utc_date
 from cargolens.functions.json_values import json_number, json_string, with_json_object
 from cargolens.functions.numbers import null_non_finite, round_half_even
 from cargolens.functions.sql_text import derive
-from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.ordering import first_per_key, number_rows
 from cargolens.schemas import COORDINATES, READINGS, WEATHER_CACHE
 
@@ -108,7 +108,7 @@ def coverage(places: DataFrame, answers: DataFrame) -> DataFrame:
     )
     market_total = F.sum("shipments").over(Window.partitionBy("market"))
     return (
-        attach(places, Lookup(answers, COORDINATES))
+        attach(places, Lookup(measured(answers), COORDINATES))
         .groupBy("market", outcome.alias("outcome"))
         .agg(F.sum("shipments").alias("shipments"), F.count_if(located).alias("coordinates"))
         .withColumn("share", F.col("shipments") / market_total)
@@ -149,7 +149,7 @@ def weather_at_ship_date(cleaned: DataFrame, responses: DataFrame) -> DataFrame:
         .where(F.col("reading").isNull() & F.col("latest").isNotNull())
         .select(*place_day, "latest")
     )
-    return attach(shipments, Lookup(known, place_day)).select(
+    return attach(shipments, Lookup(measured(known), place_day)).select(
         "row_id",
         F.col("day").alias("shipping_date_parsed"),
         *[F.col("latest")[name].alias(name) for name in ("response_id", *READINGS)],

@@ -71,7 +71,8 @@ def store_kpi_cube(workspace: Workspace, report: DataFrame) -> DataFrame:
 
 
 def _reporting_star(workspace: Workspace) -> Star:
-    return read_star(workspace.warehouse, [MARKET.name, SHIPPING.name, CUSTOMER.name], optional=True)
+    dimensions = [MARKET.name, SHIPPING.name, CUSTOMER.name]
+    return read_star(workspace.warehouse, dimensions, optional=True)
 
 
 def _reporting_table(star: Star) -> DataFrame:

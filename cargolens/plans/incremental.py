@@ -93,7 +93,9 @@ def _extend_cleaned(workspace: Workspace, raw: DataFrame) -> DataFrame:
     return extended
 
 
-def _extend_enriched(workspace: Workspace, cleaned: DataFrame, service: WeatherService) -> DataFrame:
+def _extend_enriched(
+    workspace: Workspace, cleaned: DataFrame, service: WeatherService
+) -> DataFrame:
     draft = workspace.enriched.revise()
     added = cleaned.where(_beyond(draft.read("enriched")))
     if not added.isEmpty():

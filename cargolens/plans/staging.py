@@ -67,13 +67,13 @@ def clean(workspace: Workspace, raw: DataFrame) -> DataFrame:
         raise MissingDataError("the raw table is empty")
     fences = cleaning.measure_fences(raw)
     verdicts = Observation()
-    judged = cleaning.judge_order_lines(raw, fences).observe(
+    assessed = cleaning.assess_order_lines(raw, fences).observe(
         verdicts,
         (rows_in - F.count("*")).alias("duplicate"),
         *[F.count_if(F.col("reason") == rule).alias(rule) for rule in cleaning.RULE_REASONS],
     )
     draft = workspace.cleaned.rebuild()
-    cleaned = draft.write("cleaned", cleaning.survivors(cleaning.conform(judged)))
+    cleaned = draft.write("cleaned", cleaning.survivors(cleaning.conform(assessed)))
     log.info("cleaning %d rows removed %s", rows_in, verdicts.get)
     draft.publish(rows_in=rows_in, removed=verdicts.get, fences=asdict(fences))
     return cleaned

@@ -102,7 +102,8 @@ def _oversampled(matrix: DataFrame, seed: int) -> DataFrame:
 
 
 def _evaluate(model: DelayModel, split: DataFrame, search: Search) -> TrainingReport:
-    outcomes = materialize(model.outcomes(validation.held_out_rows(split)).select("score", "actual"))
+    scored = model.outcomes(validation.held_out_rows(split))
+    outcomes = materialize(scored.select("score", "actual"))
     training_size, metrics, area = concurrently(
         split.sparkSession,
         [

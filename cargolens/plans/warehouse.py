@@ -131,7 +131,10 @@ def reset(workspace: Workspace) -> None:
     tables += [(star, name, declared_schema(name)) for name in STAR_TABLES]
     concurrently(
         spark,
-        [partial(draft.write, name, small_table(spark, [], schema)) for draft, name, schema in tables],
+        [
+            partial(draft.write, name, small_table(spark, [], schema))
+            for draft, name, schema in tables
+        ],
     )
     for draft in (raw, star):
         draft.dataset.namespace.create()

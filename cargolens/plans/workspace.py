@@ -1,7 +1,7 @@
 """Where the jobs keep their results."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Any, Self
 
@@ -42,6 +42,16 @@ class Workspace:
         """The backup of 'enriched' or 'warehouse', or None if this workspace keeps no backups."""
         return Dataset(self.spark, f"{self.backup_root}/{name}") if self.backup_root else None
 
+    def datasets(self, below: str = ".") -> Iterator[Dataset]:
+        """Every dataset that has a release. They lie at most two folders below the root."""
+        folder = Folder(self.spark, f"{self.root}/{below}")
+        for name in folder.names() if folder.exists() else ():
+            dataset = self.dataset(f"{below}/{name}")
+            if dataset.latest():
+                yield dataset
+            elif below == ".":
+                yield from self.datasets(name)
+
     @property
     def staging(self) -> Namespace:
         return self._namespace("staging")

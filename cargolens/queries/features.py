@@ -43,7 +43,9 @@ def prepare_ml_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced training dataset, as read back from its CSV export."""
     workspace = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir))
     release = dataset.prepare_dataset(workspace, warehouse.read_star(workspace.warehouse))
-    return dataset.read_export(release) if release else small_table(spark, [], dataset.FOLDED_EXPORT)
+    if release is None:
+        return small_table(spark, [], dataset.FOLDED_EXPORT)
+    return dataset.read_export(release)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.operators import cleaning, features, ingestion, weather
+from cargolens.operators.lookups import measured
 from cargolens.operators.model import QUICK_SETTINGS, BoostingSettings, DelayModel
 from cargolens.operators.star import star_inputs
 from cargolens.plans import training, warehouse
@@ -30,7 +31,7 @@ def weather_service(spark: SparkSession, data_dir: str) -> RecordedWeather:
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched layer as a plan."""
-    answers = weather_service(spark, data_dir).first_answers()
+    answers = measured(weather_service(spark, data_dir).first_answers())
     return weather.add_weather(cleaned_rows(spark, data_dir), answers)
 
 

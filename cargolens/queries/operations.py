@@ -26,7 +26,8 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables of a refresh that stopped during the load, and which attempt wrote each."""
     workspace = Workspace.temporary(spark)
-    folder, service = inputs.landed_exports(spark, data_dir), inputs.weather_service(spark, data_dir)
+    folder = inputs.landed_exports(spark, data_dir)
+    service = inputs.weather_service(spark, data_dir)
     drills.interrupt_refresh(workspace, folder, service, run_id="drill")
     refresh.refresh(workspace, folder, service, run_id="drill")
     return refresh.inventory(workspace)
@@ -35,7 +36,8 @@ def resume_refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per market as a reader sees them after a reload failed: those of the earlier load."""
     workspace = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir))
-    folder, service = inputs.landed_exports(spark, data_dir), inputs.weather_service(spark, data_dir)
+    folder = inputs.landed_exports(spark, data_dir)
+    service = inputs.weather_service(spark, data_dir)
     drills.interrupt_refresh(workspace, folder, service, run_id="drill")
     facts = warehouse.read_star(workspace.warehouse).facts("market", "customer_id")
     return facts.groupBy("market_key", "market").agg(
@@ -46,7 +48,7 @@ def rollback_failed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def restore_warehouse_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A comparison of a loaded star with the one restored from its backup into an empty workspace."""
+    """How a loaded star compares with its backup, once restored into an empty workspace."""
     original = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir), with_backup=True)
     restored = warehouse.restore(Workspace.temporary(spark), original.backup("warehouse"))
     return warehouse.compare_stars(warehouse.read_star(original.warehouse), restored)

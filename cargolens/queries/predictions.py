@@ -16,7 +16,8 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, the delayed class's precision, recall and F1, and the probability error."""
     metrics = evaluation.classification_metrics(_outcomes(spark, data_dir), _PER_VERSION)
-    return metrics.select(*_PER_VERSION, "row_count", "accuracy", "precision", "recall", "f1", "rmse")
+    measures = ("accuracy", "precision", "recall", "f1", "rmse")
+    return metrics.select(*_PER_VERSION, "row_count", *measures)
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales and profit values counted in 20 bins of equal width."""
     measures = ["sales", "profit_per_order"]
-    return reporting.histogram(materialize(_opening_view(spark, data_dir).select(measures)), measures)
+    values = materialize(_opening_view(spark, data_dir).select(measures))
+    return reporting.histogram(values, measures)
 
 
 def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:

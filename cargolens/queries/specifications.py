@@ -33,5 +33,6 @@ def _with_parts(name: str) -> dict[str, str]:
         for part in used.split(", "):
             parts |= _with_parts(part)
     for part, stand_ins in re.findall(r"^-- reruns: (\w+) with (.+)$", text, re.MULTILINE):
-        parts[f"{part}_rerun"] = specification(part, **dict(re.findall(r"(\w+) = (\w+)", stand_ins)))
+        replaced = dict(re.findall(r"(\w+) = (\w+)", stand_ins))
+        parts[f"{part}_rerun"] = specification(part, **replaced)
     return parts | {name: text}

@@ -1,4 +1,4 @@
--- uses: judged_rows
+-- uses: assessed_rows
 SELECT
     count(*) AS rows_in,
     count(*) FILTER (reason = 'duplicate') AS duplicates,
@@ -15,5 +15,5 @@ SELECT
     count(*) FILTER (reason IS NULL) AS rows_out
 FROM (
     SELECT *, reason IS NULL OR reason IN ('unparsed_date', 'shipped_before_order') AS dated
-    FROM judged_rows
+    FROM assessed_rows
 )

@@ -26,5 +26,7 @@ END
 UNION ALL
 SELECT row_id, column_name, 'missing'
 FROM (SELECT row_id, COLUMNS(* EXCLUDE (row_id)) IS NULL FROM finite_raw)
-UNPIVOT (absent FOR column_name IN (customer_id, product_card_id, market, payment_type, shipping_mode))
+UNPIVOT (
+    absent FOR column_name IN (customer_id, product_card_id, market, payment_type, shipping_mode)
+)
 WHERE absent

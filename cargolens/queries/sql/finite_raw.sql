@@ -12,9 +12,11 @@ SELECT * REPLACE (
     if(isfinite(order_id), order_id, NULL) AS order_id,
     if(isfinite(order_item_cardprod_id), order_item_cardprod_id, NULL) AS order_item_cardprod_id,
     if(isfinite(order_item_discount), order_item_discount, NULL) AS order_item_discount,
-    if(isfinite(order_item_discount_rate), order_item_discount_rate, NULL) AS order_item_discount_rate,
+    if(isfinite(order_item_discount_rate), order_item_discount_rate, NULL)
+        AS order_item_discount_rate,
     if(isfinite(order_item_id), order_item_id, NULL) AS order_item_id,
-    if(isfinite(order_item_product_price), order_item_product_price, NULL) AS order_item_product_price,
+    if(isfinite(order_item_product_price), order_item_product_price, NULL)
+        AS order_item_product_price,
     if(isfinite(order_item_profit_ratio), order_item_profit_ratio, NULL) AS order_item_profit_ratio,
     if(isfinite(order_item_quantity), order_item_quantity, NULL) AS order_item_quantity,
     if(isfinite(sales), sales, NULL) AS sales,

@@ -7,7 +7,9 @@ WITH encoded AS (
         ) AS position,
         name || '_' || value AS indicator
     FROM ml_features
-    UNPIVOT (value FOR name IN (customer_segment, department_name, shipping_mode, market, order_region))
+    UNPIVOT (
+        value FOR name IN (customer_segment, department_name, shipping_mode, market, order_region)
+    )
     QUALIFY value > min(value) OVER (PARTITION BY name)
 )
 SELECT

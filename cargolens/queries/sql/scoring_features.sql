@@ -27,7 +27,8 @@ inputs AS (
         discount_percent / 100 AS order_item_discount_rate,
         coalesce(month(ship_date), 1)::DOUBLE AS order_month,
         sales,
-        coalesce(profit_per_order / nullif(profit_per_quantity + 1e-5, 0), 0) AS profit_over_quantity,
+        coalesce(profit_per_order / nullif(profit_per_quantity + 1e-5, 0), 0)
+            AS profit_over_quantity,
         effective_discount / (order_item_discount_rate + 1e-5) AS discount_ratio
     FROM checked
     WHERE problem IS NULL

@@ -5,7 +5,8 @@ WITH accepted_rows AS (
         file_name,
         order_id IS NOT NULL AND customer_id IS NOT NULL AND product_card_id IS NOT NULL
             AND order_date IS NOT NULL AND shipping_date IS NOT NULL AND sales IS NOT NULL
-            AND order_item_product_price IS NOT NULL AND profit_per_order IS NOT NULL AS is_complete,
+            AND order_item_product_price IS NOT NULL AND profit_per_order IS NOT NULL
+            AS is_complete,
         margin AND order_date_format AND shipping_date_format AND date_order
             AND rules.payment_type AS is_valid
     FROM export_rows

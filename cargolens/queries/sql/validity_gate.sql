@@ -1,12 +1,12 @@
 -- uses: rule_verdicts
 SELECT
     rule_name,
-    count(obeyed) AS checked,
-    count(*) FILTER (obeyed) AS valid,
+    counts[1] AS checked,
+    counts[2] AS valid,
     valid / nullif(checked, 0) AS share,
     coalesce(share >= 0.98, false) AS passed
-FROM rule_verdicts
-UNPIVOT INCLUDE NULLS (
-    obeyed FOR rule_name IN (margin, order_date_format, shipping_date_format, date_order, payment_type)
+FROM (
+    SELECT [count(COLUMNS(*)), count(nullif(COLUMNS(*), false))]
+    FROM (SELECT * EXCLUDE (row_id) FROM rule_verdicts)
 )
-GROUP BY rule_name
+UNPIVOT (counts FOR rule_name IN (COLUMNS(*)))

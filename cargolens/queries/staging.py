@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.operators import cleaning
+from cargolens.operators import cleaning, ingestion
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.plans import incremental, staging
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs
 from cargolens.sources.scratch import materialize
+from cargolens.sources.tables import read_table
 
 
 def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +17,11 @@ def ingest_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.ingest(Workspace.temporary(spark), inputs.landed_exports(spark, data_dir))
 
 
+def rejected_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export lines that ingestion sets aside, each with the fault for its sender to correct."""
+    return ingestion.explain_rejections(read_table(spark, data_dir, "export_lines"))
+
+
 def append_export_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after the exports were delivered twice, which must add their rows once."""
     workspace = Workspace.temporary(spark)
@@ -55,9 +61,9 @@ def profit_fences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profit_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlier bounds from sketched quartiles, with exact counts of the profits outside them."""
-    population = cleaning.profit_population(inputs.raw_rows(spark, data_dir))
-    stored = materialize(population)
-    return cleaning.fence_report(stored, cleaning.estimated_fences(stored)).drop("bad_margin", "kept")
+    population = materialize(cleaning.profit_population(inputs.raw_rows(spark, data_dir)))
+    report = cleaning.fence_report(population, cleaning.estimated_fences(population))
+    return report.drop("bad_margin", "kept")
 
 
 def rejected_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +88,7 @@ def upsert_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned row's outcome after those that arrived with the exports were filled in."""
     workspace = Workspace.temporary(spark)
-    staging.clean(workspace, inputs.raw_rows(spark, data_dir))
+    workspace.cleaned.store("cleaned", inputs.cleaned_rows(spark, data_dir))
     filled = incremental.backfill_outcomes(workspace, inputs.export_rows(spark, data_dir))
     rows = attach(workspace.cleaned.read("cleaned"), Lookup(filled, ["row_id"]))
     backfilled = F.col("late_label").isNotNull().alias("backfilled")

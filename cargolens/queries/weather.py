@@ -15,7 +15,7 @@ from cargolens.sources.tables import read_table
 def enrich_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored enriched layer: every cleaned row with the weather at its coordinates."""
     workspace = Workspace.temporary(spark, with_backup=True)
-    cleaned = staging.clean(workspace, inputs.raw_rows(spark, data_dir))
+    cleaned = workspace.cleaned.store("cleaned", inputs.cleaned_rows(spark, data_dir))
     return staging.enrich(workspace, cleaned, inputs.weather_service(spark, data_dir))
 
 

@@ -37,7 +37,8 @@ class Namespace:
         if exists:
             self.drop(table)
         columns = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION {literal(location)}")
+        files = f"USING parquet LOCATION {literal(location)}"
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) {files}")
 
     def drop(self, table: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")

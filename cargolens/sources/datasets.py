@@ -9,7 +9,9 @@ nothing that a reader can see, and no published file is ever overwritten or dele
 """
 
 import copy
+import datetime
 import json
+import re
 import time
 import uuid
 from collections.abc import Mapping
@@ -26,6 +28,8 @@ from cargolens.session import concurrently
 from cargolens.sources.catalog import Namespace
 from cargolens.sources.files import Folder
 
+_DRAFT_NAME = re.compile(r"\d{8}T\d{12}-[0-9a-f]{8}")
+
 
 @dataclass(frozen=True)
 class Release:
@@ -151,8 +155,10 @@ class Dataset:
     def latest(self) -> Release | None:
         """The current release, or None if nothing has been published."""
         number = self._latest_number()
-        if not number:
-            return None
+        return self.release(number) if number else None
+
+    def release(self, number: int) -> Release:
+        """A release by its number, counted from 1."""
         return Release(self, number, **json.loads(self.folder.read_text(_release_file(number))))
 
     def current(self) -> Release:
@@ -191,8 +197,22 @@ class Dataset:
             for table in release.schemas:
                 self.namespace.expose(table, release.schema(table), release.location(table))
 
+    def obsolete_folders(self, keep: int = 2) -> list[str]:
+        """The folders that none of the last `keep` releases uses, failed drafts included.
+
+        A folder newer than all used ones may belong to a running job, and is not listed.
+        """
+        last = self._latest_number()
+        kept = map(self.release, range(max(0, last - max(1, keep)) + 1, last + 1))
+        used = {name for release in kept for names in release.folders.values() for name in names}
+        if not used:
+            return []
+        unused = set(filter(_DRAFT_NAME.fullmatch, self.folder.names())) - used
+        newest = max(map(_started_at, used))
+        return [f"{self.path}/{name}" for name in sorted(unused) if _started_at(name) < newest]
+
     def _latest_number(self) -> int:
-        """Releases are numbered without gaps, so a doubling search finds the last without a list."""
+        """Releases are numbered without gaps, so a doubling search can replace a listing."""
         number, step = 0, 1
         while step:
             if self.folder.exists(_release_file(number + step)):
@@ -207,4 +227,8 @@ def _release_file(number: int) -> str:
 
 
 def _draft_name() -> str:
-    return f"{time.strftime('%Y%m%d-%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    return f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _started_at(draft_name: str) -> str:
+    return draft_name.partition("-")[0]

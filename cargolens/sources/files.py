@@ -20,6 +20,11 @@ class Folder:
         """Whether an entry of this folder, or by default the folder itself, exists."""
         return self._file_system.exists(self._entry(name))
 
+    def names(self) -> list[str]:
+        """The names of this folder's entries."""
+        entries = self._file_system.listStatus(self._entry("."))
+        return [entry.getPath().getName() for entry in entries]
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))
         try:

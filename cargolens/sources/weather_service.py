@@ -50,8 +50,8 @@ class RecordedWeather(WeatherService):
         return weather.parse_responses(self._earliest(1))
 
     def _earliest(self, count: int) -> DataFrame:
-        logged = null_non_finite(self.responses.select(*COORDINATES, "response_id", "status", "body"))
-        located = logged.dropna(subset=list(COORDINATES))
+        logged = self.responses.select(*COORDINATES, "response_id", "status", "body")
+        located = null_non_finite(logged).dropna(subset=list(COORDINATES))
         return top_per_key(located, COORDINATES, ["response_id"], count, "attempt")
 
 
@@ -91,7 +91,8 @@ class LiveWeather(WeatherService):
         slices = max(1, math.ceil(pairs.count() / self.slice_size))
         for index in range(slices):
             share = pairs.where(F.pmod(F.xxhash64(*COORDINATES), F.lit(slices)) == index)
-            responses = share.repartition(self.connections, *COORDINATES).mapInPandas(caller, schema)
+            per_connection = share.repartition(self.connections, *COORDINATES)
+            responses = per_connection.mapInPandas(caller, schema)
             responses.write.mode("append").parquet(path)
         return spark.read.schema(schema).parquet(path)
 

@@ -1,7 +1,7 @@
 """The two sinks that all streaming jobs use, both exactly-once across restarts.
 
 The jobs set no watermark, because a row counts however late it arrives. State that grows with the
-number of keys is kept in RocksDB, off the heap.
+number of keys is kept in RocksDB, off the heap, unless the session names another state store.
 """
 
 from collections.abc import Callable, Mapping
@@ -28,7 +28,7 @@ class StreamJob:
     spark: SparkSession
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
-    settings: Mapping[str, str]
+    defaults: Mapping[str, str]
 
     def start(self, interval: str = "1 minute") -> StreamingQuery:
         """Keep running, and take up new input at the given interval."""
@@ -40,7 +40,8 @@ class StreamJob:
         return self.read()
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        with session_settings(self.spark, self.settings):
+        unset = {k: v for k, v in self.defaults.items() if self.spark.conf.get(k, None) is None}
+        with session_settings(self.spark, unset):
             return self.writer.trigger(**trigger).start()
 
 

@@ -60,8 +60,8 @@ def clean_and_enrich(
     """
 
     def enrich(batch: DataFrame) -> DataFrame:
-        judged = cleaning.conform(cleaning.judge_order_lines(batch, fences))
-        return weather.add_weather(judged, answers)
+        assessed = cleaning.conform(cleaning.assess_order_lines(batch, fences))
+        return weather.add_weather(assessed, answers)
 
     table = KeyedTable(workspace.dataset("streams/enriched"), ORDER_LINE_KEY, precedence=["row_id"])
     job = upserting(raw, table, per_batch=enrich)
@@ -79,7 +79,7 @@ def seed_weather_cache(workspace: Workspace, cache: DataFrame) -> None:
 
 
 def update_weather_cache(workspace: Workspace, responses: DataFrame) -> StreamJob:
-    """Keep each coordinate's newest reading with a temperature. A late older one changes nothing."""
+    """Keep each coordinate's newest reading with a temperature, in any order of arrival."""
 
     def newest(batch: DataFrame) -> DataFrame:
         readings = weather.good_readings(batch).where(F.col("temp").isNotNull())

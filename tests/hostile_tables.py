@@ -15,10 +15,13 @@ from cargolens.schemas import DOUBLE, SOURCE_TYPES
 from cargolens.sources.tables import INPUT_SCHEMAS
 from tests.builders import INF, NAN, csv_line, instant, request, response, weather_body
 
-ODD_TEXTS = [None, "", " ", "a,b", 'say "hi"', "back\\slash", "Ünï", "ünï", "𝒳", "ｘ", "a.b`c", "x" * 300]
+ODD_TEXTS = [
+    *[None, "", " ", "a,b", 'say "hi"', "back\\slash"],
+    *["Ünï", "ünï", "𝒳", "ｘ", "a.b`c", "x" * 300],
+]
 ODD_NUMBERS = [None, NAN, INF, -INF, 0.0, -0.0, -0.5, 12345678.9]
 ODD_DATES = ["2023-02-30", "1/2/2023 9:00", " 2022-12-31T23:59:59-11:00", "2023-1-5", "junk", ""]
-PLACES = [(1.00000049, 2.0), (1.0000004, 2.0), (-1e-8, 0.0), (95.5, -200.25), (7.25, 8.5), (3.0, 4.0)]
+PLACES = [(1.00000049, 2), (1.0000004, 2), (-1e-8, 0), (95.5, -200.25), (7.25, 8.5), (3, 4)]
 ROUNDED_PLACES = [(1.0, 2.0), (-0.0, 0.0), (95.5, -200.25), (7.25, 8.5), (None, 2.0), (NAN, NAN)]
 ODD_BODIES = [
     None,

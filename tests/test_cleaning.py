@@ -98,5 +98,6 @@ def test_without_any_profit_there_are_no_fences_and_no_survivors(spark, workspac
     raw = raw_table(spark, [shipment(1, profit_per_order=None), shipment(2, order_id=1.0)])
     population = cleaning.profit_population(raw)
     for fences in (cleaning.exact_fences(population), cleaning.estimated_fences(population)):
-        assert tuple(cleaning.fence_report(population, fences).first()) == (0, *[None] * 4, *[0] * 4)
+        report = cleaning.fence_report(population, fences).first()
+        assert tuple(report) == (0, None, None, None, None, 0, 0, 0, 0)
     assert staging.clean(workspace, raw).isEmpty()

@@ -8,7 +8,8 @@ from tests.comparison import run_sql
 @pytest.fixture
 def run(workspace):
     def run(*arguments):
-        return cli.main(["--root", workspace.root, "--catalog-prefix", workspace.catalog_prefix, *arguments])
+        place = ["--root", workspace.root, "--catalog-prefix", workspace.catalog_prefix]
+        return cli.main([*place, *arguments])
 
     return run
 
@@ -22,7 +23,8 @@ def test_stages_run_one_by_one_and_feed_the_other_commands(spark, tiny_dir, run,
     assert "roc_auc" in capsys.readouterr().out
 
     answers = str(tmp_path / "answers")
-    assert run("--output", answers, "score", "--requests", f"{tiny_dir}/scoring_requests.parquet") == 0
+    requests = f"{tiny_dir}/scoring_requests.parquet"
+    assert run("--output", answers, "score", "--requests", requests) == 0
     assert spark.read.parquet(answers).count() == len(run_sql("scoring_features", tiny_dir)[1])
 
     assert run("--catalog-prefix", "later_", "sql", "SELECT count(*) FROM later_dw.ml_view") == 0

@@ -1,4 +1,4 @@
-"""The delay model, judged on held-out rows and by the laws that its outputs must obey."""
+"""The delay model, measured on held-out rows and by the laws that its outputs must obey."""
 
 import datetime
 import math
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
-from cargolens.operators import advice, encoding, features, validation
+from cargolens.operators import encoding, features, validation
 from cargolens.operators.features import MODEL_FEATURES, SHIPPING_MODES
 from cargolens.operators.model import QUICK_SETTINGS, fit_delay_model
 from cargolens.operators.validation import QUICK_SEARCH, SEARCH_SPACE, Search
@@ -54,7 +54,8 @@ def serving(spark, fitted):
 
 def test_the_model_ranks_held_out_rows_as_well_as_the_mode_baseline(scored):
     train, test = scored
-    assert auc_of_all_pairs(test.p_delayed, test.is_delayed) >= mode_baseline_auc(train, test) - 0.01
+    area = auc_of_all_pairs(test.p_delayed, test.is_delayed)
+    assert area >= mode_baseline_auc(train, test) - 0.01
     assert test.p_delayed.between(0, 1).all()
     assert (test.predicted == (test.p_delayed > 0.5)).all()
 
@@ -149,10 +150,11 @@ def test_the_backtest_covers_each_later_month(spark, small_dir, scored):
     shipments = [dict(zip([name for name, _ in types], row)) for row in rows]
     months = {}
     for row in shipments:
-        months.setdefault(f"{row['order_year']}-{row['order_month']:02}", []).append(row["is_delayed"])
+        month = f"{row['order_year']}-{row['order_month']:02}"
+        months.setdefault(month, []).append(row["is_delayed"])
 
     result = models.backtest_delay_model(spark, small_dir).collect()
-    later = {month: (len(labels), sum(labels)) for month, labels in months.items() if month >= "2023-07"}
+    later = {m: (len(labels), sum(labels)) for m, labels in months.items() if m >= "2023-07"}
     assert {row.month: (row.row_count, row.delayed) for row in result} == later
     for row in result:
         wrong = row.fp + row.delayed - row.tp
@@ -166,7 +168,8 @@ def test_open_shipments_score_like_labelled_ones(spark, small_dir, serving, scor
     _, test = scored
     cleaned = inputs.cleaned_rows(spark, small_dir)
     unknown = cleaned.where("delivery_status_binary IS NULL").count()
-    assert training.score_open_shipments(serving, cleaned).dropna(subset="p_delayed").count() == unknown
+    at_risk = training.score_open_shipments(serving, cleaned)
+    assert at_risk.dropna(subset="p_delayed").count() == unknown
 
     all_open = cleaned.withColumn("delivery_status_binary", F.lit(None).cast("int"))
     risks = by_key(training.score_open_shipments(serving, all_open), "row_id", "p_delayed")
@@ -194,7 +197,7 @@ def test_requests_get_one_answer_each_in_batches_and_streams(spark, serving):
 
 def test_requests_encode_modes_as_training_does(spark):
     rows = [request(i, shipping_mode=mode) for i, mode in enumerate(SHIPPING_MODES)]
-    encoded = features.request_features(advice.distinct_requests(frame(spark, SCORING_REQUESTS, rows)))
+    encoded = features.request_features(frame(spark, SCORING_REQUESTS, rows))
     assert by_key(encoded, "request_id", *MODES) == {0: (1, 0), 1: (0, 1), 2: (0, 0), 3: (0, 0)}
 
 

@@ -52,7 +52,8 @@ def test_the_dashboard_and_the_model_count_outcomes_differently(spark, loaded):
     shown = by_key(reporting.market_summary(report), "market", "order_count", "delay_rate")
     assert shown == {"North": (2, 1.0), "South": (1, 0.0)}
     rates = delays.market_delay_rate(cleaned(spark, SHIPMENTS))
-    assert by_key(rates, "market", "market_delayed_rate") == {"North": 1 / 3, "South": None, None: 1}
+    modelled = by_key(rates, "market", "market_delayed_rate")
+    assert modelled == {"North": 1 / 3, "South": None, None: 1}
 
 
 @pytest.mark.parametrize(
@@ -71,7 +72,8 @@ def test_selections(loaded, selection, row_ids):
 
 def test_a_date_filter_and_the_column_list_reach_the_fact_scan(loaded):
     day = datetime.date(2022, 3, 31)
-    selected = Selection(first_day=day, last_day=day).apply(dashboard.stored_reporting_table(loaded))
+    report = dashboard.stored_reporting_table(loaded)
+    selected = Selection(first_day=day, last_day=day).apply(report)
     plan = physical_plan(reporting.delivery_kpis(selected))
     assert "GreaterThanOrEqual(date_key,20220331)" in plan
     assert "order_item_discount" not in plan
@@ -144,7 +146,8 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, small_dir):
     assert len(rows) == len(groups)
     for row in rows:
         values = groups[row.market, row.measure]
-        assert (row.value_count, row.minimum, row.maximum) == (len(values), min(values), max(values))
+        assert row.value_count == len(values)
+        assert (row.minimum, row.maximum) == (min(values), max(values))
         for name, p in reporting.QUARTILES.items():
             assert_near_quantile(row[name], values, p)
 
@@ -153,4 +156,5 @@ def test_estimated_quartiles_are_within_their_rank_error(spark, small_dir):
 def test_estimated_dimension_sizes_are_close(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     estimates = by_key(approx_dimension_sizes(spark, data_dir), "entity", "estimate")
-    assert estimates == pytest.approx(dict(run_sql("dimension_sizes", data_dir)[1]), rel=0.02, abs=1)
+    exact = dict(run_sql("dimension_sizes", data_dir)[1])
+    assert estimates == pytest.approx(exact, rel=0.02, abs=1)

@@ -35,13 +35,14 @@ def as_lists(result):
 
 def search(spark, ids, points, **options):
     vectors = pa.array(np.asarray(points, float).tolist(), pa.list_(pa.float64()))
-    table = spark.createDataFrame(pa.table({"row_id": pa.array(ids, pa.int64()), "vector": vectors}))
+    rows = pa.table({"row_id": pa.array(ids, pa.int64()), "vector": vectors})
+    table = spark.createDataFrame(rows)
     return as_lists(neighbours.nearest_neighbours(table, **options))
 
 
 def labelled(spark, on_time, delayed):
     return spark.range(on_time + delayed).selectExpr(
-        "id AS row_id", f"int(id < {delayed}) AS is_delayed", "double(id * id) AS x", "id % 2 AS tag"
+        "id AS row_id", f"int(id < {delayed}) AS is_delayed", "pow(id, 2) AS x", "id % 2 AS tag"
     )
 
 
@@ -139,7 +140,9 @@ def test_the_wide_dataset_interpolates_between_near_rows(spark, tiny_dir):
     assert np.mean([on_a_true_line(row) for row in rows[len(real) :]]) >= 0.95
 
 
-@pytest.mark.parametrize(("on_time", "delayed", "added"), [(5, 5, 0), (9, 1, 0), (9, 0, 0), (2, 99, 97)])
+@pytest.mark.parametrize(
+    ("on_time", "delayed", "added"), [(5, 5, 0), (9, 1, 0), (9, 0, 0), (2, 99, 97)]
+)
 def test_oversampling_small_classes(spark, on_time, delayed, added):
     samples = sampling.synthetic_rows(labelled(spark, on_time, delayed), ["x"], ["x"]).collect()
     assert len(samples) == added

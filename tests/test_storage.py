@@ -35,7 +35,7 @@ def test_a_write_that_fails_in_a_task_changes_nothing(spark, workspace):
     dataset = workspace.dataset("numbers")
     dataset.store("numbers", spark.range(3))
     with pytest.raises(Exception, match="broken row"):
-        dataset.store("numbers", spark.range(99).where("assert_true(id < 90, 'broken row') IS NULL"))
+        dataset.store("numbers", spark.range(9).where("assert_true(id < 8, 'broken row') IS NULL"))
     assert dataset.read("numbers").count() == 3
     assert dataset.store("numbers", spark.range(4)).count() == 4
 
@@ -67,6 +67,25 @@ def test_the_latest_of_many_releases_is_found(workspace):
         assert dataset.current().notes["count"] == dataset.current().number == count
 
 
+def test_only_old_and_unused_folders_are_obsolete(spark, workspace):
+    dataset = workspace.dataset("some/numbers")
+
+    def written(draft):
+        draft.append("numbers", spark.range(1))
+        return draft
+
+    replaced = written(dataset.rebuild())
+    replaced.publish()
+    failed = written(dataset.rebuild())
+    written(dataset.rebuild()).publish()
+    written(dataset.revise()).publish()
+    written(dataset.revise())
+
+    assert [found.path for found in workspace.datasets()] == [dataset.path]
+    assert [Path(path).name for path in dataset.obsolete_folders(1)] == [replaced.name, failed.name]
+    assert [Path(path).name for path in dataset.obsolete_folders(3)] == [failed.name]
+
+
 def test_upserts_agree_with_a_dict_through_both_kinds_of_compaction(spark, workspace):
     rng = random.Random(5)
     table = KeyedTable(workspace.dataset("pairs"), ["key"], max_change_sets=2)

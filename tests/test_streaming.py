@@ -56,7 +56,8 @@ def test_each_export_is_ingested_once_across_restarts(spark, workspace, tmp_path
 
     # The unclosed quote is deliberate.
     ingest("b.csv", [shipment(1), shipment(1), '"broken'])
-    assert_same_rows(ingest("a.csv", [shipment(2)]), [("b.csv", 1.0), ("b.csv", 1.0), ("a.csv", 2.0)])
+    stored = ingest("a.csv", [shipment(2)])
+    assert_same_rows(stored, [("b.csv", 1.0), ("b.csv", 1.0), ("a.csv", 2.0)])
     assert_same_rows(staging.rejected_export_lines(workspace), [("b.csv", '"broken')])
 
 
@@ -65,7 +66,8 @@ def test_a_crash_around_a_merge_loses_and_repeats_nothing(
     workspace, deliver, monkeypatch, merged_before_crash
 ):
     def catch_up(*rows):
-        return staging.first_order_lines(workspace, deliver(schemas.RAW_SHIPMENTS, *rows)).catch_up()
+        stream = deliver(schemas.RAW_SHIPMENTS, *rows)
+        return staging.first_order_lines(workspace, stream).catch_up()
 
     def crash(table, changes, upsert=KeyedTable.upsert):
         if merged_before_crash:
@@ -81,7 +83,8 @@ def test_a_crash_around_a_merge_loses_and_repeats_nothing(
 
 
 def test_a_late_first_row_displaces_or_removes_the_stored_one(spark, workspace, deliver):
-    fences, answers = cleaning.ProfitFences(0.0, 20.0), recorded(spark, [response(1)]).first_answers()
+    fences = cleaning.ProfitFences(0.0, 20.0)
+    answers = recorded(spark, [response(1)]).first_answers()
 
     def catch_up(*rows):
         stream = deliver(schemas.RAW_SHIPMENTS, *rows)
@@ -114,7 +117,8 @@ def test_a_prediction_counts_once_however_late_it_is_repeated(workspace, deliver
         return row | {"model_version": "v1", "label": 1}
 
     def catch_up(*rows):
-        return monitoring.model_accuracy(workspace, deliver(schemas.PREDICTION_LOG, *rows)).catch_up()
+        stream = deliver(schemas.PREDICTION_LOG, *rows)
+        return monitoring.model_accuracy(workspace, stream).catch_up()
 
     catch_up(prediction(1, "2024-01-01 23:59", 0.9), prediction(2, "2025-01-01", None))
     days = catch_up(prediction(1, "2024-01-01 23:59", 0.9), prediction(3, "2024-01-01", 0.1))
@@ -125,7 +129,7 @@ def test_a_prediction_counts_once_however_late_it_is_repeated(workspace, deliver
 
 
 def test_a_running_job_updates_its_figures_after_each_batch(workspace, deliver):
-    row = {"market": "North", "shipping_mode": "Same Day", "sales": 5.0, "delivery_status_binary": 1}
+    row = {"market": "North", "shipping_mode": "Air", "sales": 5.0, "delivery_status_binary": 1}
     job = monitoring.daily_kpis(workspace, deliver(schemas.CLEANED_SHIPMENTS, row))
     running = job.start(interval="100 milliseconds")
     try:

@@ -15,7 +15,15 @@ from cargolens.operators.star import FACT, STAR_TABLES, Star, VirtualStar
 from cargolens.plans import incremental, masking, staging, warehouse
 from cargolens.plans.workspace import Workspace
 from cargolens.sources.database import Database, embedded_url
-from tests.builders import by_key, raw_table, recorded, response, shipment, weather_body, write_export
+from tests.builders import (
+    by_key,
+    raw_table,
+    recorded,
+    response,
+    shipment,
+    weather_body,
+    write_export,
+)
 from tests.comparison import assert_same_rows
 
 # Made up for these tests.
@@ -23,9 +31,9 @@ SECRET = "not a real masking secret"
 
 HISTORY = [
     shipment(30, market=None, customer_id=None, payment_type="GOLD", order_state=None, label=None),
-    shipment(10, market="North", order_region=None, customer_city="Alder", customer_zipcode=12345.0),
+    shipment(10, market="North", customer_city="Alder", customer_zipcode=12345.0),
     shipment(20, market="", customer_segment="Business", product_card_id=6.0, latitude=3.25),
-    shipment(40, market="North", order_region="Coast", product_card_id=7.0, product_name="é" * 40_000),
+    shipment(40, order_region="Coast", product_card_id=7.0, product_name="é" * 40_000),
 ]
 
 

@@ -49,7 +49,7 @@ def call_times(folder: Path, pattern: str = "*"):
 def test_response_bodies(spark):
     cases = [
         (200, weather_body(30, 80.5, "Rain"), (True, 30.0, 80.5, "Rain")),
-        (200, '{"main": {"temp": "30", "humidity": 1e2}, "weather": []}', (True, None, 100.0, None)),
+        (200, '{"main": {"temp": "3", "humidity": 1e2}, "weather": []}', (True, None, 100.0, None)),
         (200, '{"weather": [{"main": "A"}, {"main": "B"}], "main": null}', (True, None, None, "A")),
         (200, '{"Main": {"temp": 1}, "weather": [{"main": 5}]}', (True, *NOTHING)),
         (200, '{"main": {"temp": 1e999}}', (True, *NOTHING)),
