@@ -12,6 +12,9 @@ from cargolens.sources.scratch import materialize
 HOT_KEYS_PER_PARTITION = 10
 MAX_HOT_KEYS = 20_000
 
+# A table this small is no larger than the hot keys that a shuffle join would broadcast anyway.
+ALWAYS_BROADCAST_BYTES = 32 * 1024
+
 
 class Lookup(NamedTuple):
     """A table with at most one row for each value of `keys`."""
@@ -41,7 +44,7 @@ def size_in_bytes(table: DataFrame) -> int:
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's size is within the session's `autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return size_in_bytes(table) <= limit
+    return size_in_bytes(table) <= max(limit, ALWAYS_BROADCAST_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -81,14 +84,17 @@ def _spread_join(
 ) -> DataFrame:
     """Serve hot keys from a broadcast of bounded size and all others from a salted shuffle.
 
-    Table rows and ordinary rows have salt 0. A hot row already has its values, so it takes a salt
-    that matches nothing and only decides in which partition it passes through the join.
+    An ordinary row is salted by its key, like the table row that it must meet. A constant would not
+    do, because the optimizer can fold it out of the partitioning. A hot row already has its values,
+    so its salt only decides in which partition it passes through the join.
     """
-    values = F.struct(*[name for name in table.columns if name not in keys])
-    hot = join_on(hot_keys, table.select(*keys, values.alias("_hot")), keys, "left")
+    hot_names = {name: f"_hot_{name}" for name in table.columns if name not in keys}
+    hot = join_on(hot_keys, table.withColumnsRenamed(hot_names), keys, "left")
     marked = join_on(rows, F.broadcast(hot.withColumn("_is_hot", F.lit(True))), keys, "left")
-    salt = F.when(F.col("_is_hot"), F.xxhash64(identity).bitwiseOR(1)).otherwise(0)
-    ordinary = table.select(*keys, F.lit(0).cast("bigint").alias("_salt"), values.alias("_other"))
-    joined = join_on(marked.withColumn("_salt", salt), ordinary, [*keys, "_salt"], "left")
-    resolved = joined.withColumn("_values", F.coalesce("_hot", "_other"))
-    return resolved.select(*rows.columns, "_values.*")
+
+    by_key = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    salt = F.when(F.col("_is_hot"), F.xxhash64(identity)).otherwise(by_key)
+    salted_rows, salted_table = marked.withColumn("_salt", salt), table.withColumn("_salt", by_key)
+    joined = join_on(salted_rows, salted_table, ["_salt", *keys], "left")
+    values = [F.coalesce(hot_name, name).alias(name) for name, hot_name in hot_names.items()]
+    return joined.select(*rows.columns, *values)

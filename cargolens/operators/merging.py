@@ -52,7 +52,7 @@ def clean_new_order_lines(
 ) -> DataFrame:
     """Clean the order lines that occur among the new rows of `raw`, and in none of the others."""
     candidates = materialize(cleaning.clean_shipments(raw.where(is_new), fences))
-    earlier = cleaning.standard_ids(raw.where(~is_new).select(*ORDER_LINE_KEY))
+    earlier = cleaning.standard_ids(raw.where(~is_new).select(*ORDER_LINE_KEY)).distinct()
     resent = join_on(earlier, candidates.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
     return without_keys(candidates, resent, ORDER_LINE_KEY)
 

@@ -6,6 +6,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cargolens.functions.dates import date_key
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, TIME_TYPES, Dimension
@@ -44,6 +45,23 @@ STAR_TYPES = {
     TIME: TIME_TYPES,
 }
 
+# The member attributes that the modelling view shows, and their names there.
+VIEW_ATTRIBUTES = {
+    "customer_segment": "customer_segment",
+    "category_name": "product_category",
+    "market": "market",
+    "shipping_mode": "shipping_mode",
+    "temp": "weather_temp",
+    "humidity": "weather_humidity",
+}
+VIEW_COLUMNS = (
+    "row_id",
+    "label AS target_otd",
+    "order_item_quantity",
+    "sales",
+    *(f"{attribute} AS {name}" for attribute, name in VIEW_ATTRIBUTES.items()),
+)
+
 
 def star_inputs(enriched: DataFrame) -> DataFrame:
     """Only those columns of the enriched layer that the star is built from."""
@@ -80,14 +98,23 @@ class Star:
 
     def offers(self, attribute: str) -> bool:
         """Whether the dimension that holds an attribute is present."""
-        return all(dimension.name in self.tables for dimension in _by_dimension([attribute]))
+        return all(dimension.name in self.tables for dimension in by_dimension([attribute]))
 
-    def facts(self, *attributes: str) -> DataFrame:
-        lookups = [
-            Lookup(self.tables[dimension.name].select(dimension.key, *names), [dimension.key])
-            for dimension, names in _by_dimension(attributes).items()
-        ]
-        return attach(self.fact, *lookups).select(*self.fact.columns, *attributes)
+    def facts(self, *attributes: str, resolved_only: bool = False) -> DataFrame:
+        """With `resolved_only`, a row is left out if one of the dimensions in use lacks its key."""
+        found = {}
+        for dimension, names in by_dimension(attributes).items():
+            members = self.tables[dimension.name].select(dimension.key, *names)
+            marker = f"_in_{dimension.name}"
+            found[marker] = Lookup(members.withColumn(marker, F.lit(True)), [dimension.key])
+        rows = attach(self.fact, *found.values())
+        if resolved_only and found:
+            rows = rows.where(" AND ".join(f"{marker} IS NOT NULL" for marker in found))
+        return rows.select(*self.fact.columns, *attributes)
+
+    def modelling_view(self) -> DataFrame:
+        """The raw label beside the main attributes of each shipment whose keys all resolve."""
+        return self.facts(*VIEW_ATTRIBUTES, resolved_only=True).selectExpr(*VIEW_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -103,14 +130,14 @@ class VirtualStar:
 
     def stored(self, attributes: Sequence[str], measures: Sequence[str]) -> "VirtualStar":
         """The same star over a stored copy of just the columns that the given ones depend on."""
-        keys = [name for dimension in _by_dimension(attributes) for name in dimension.natural_key]
+        keys = [name for dimension in by_dimension(attributes) for name in dimension.natural_key]
         needed = dict.fromkeys(["row_id", "shipping_date_parsed", *keys, *attributes, *measures])
         return VirtualStar(materialize(self.rows.select(*needed)))
 
     def facts(self, *attributes: str) -> DataFrame:
         described = [
             replace(dimension, attributes=wanted)
-            for dimension, names in _by_dimension(attributes).items()
+            for dimension, names in by_dimension(attributes).items()
             if (wanted := tuple(name for name in names if name in dimension.attributes))
         ]
         finders = [partial(self._lookup, dimension) for dimension in described]
@@ -128,7 +155,8 @@ class VirtualStar:
         return Lookup(measured(dimension.members(self.rows).drop("row_id")), dimension.natural_key)
 
 
-def _by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
+def by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
+    """The attributes grouped by the dimension that holds them."""
     grouped = {d: [name for name in attributes if name in d.columns] for d in DIMENSIONS}
     return {dimension: names for dimension, names in grouped.items() if names}
 

@@ -11,7 +11,16 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from cargolens.errors import ConflictError
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, time_dimension
-from cargolens.operators.star import FACT, STAR_TABLES, STAR_TYPES, Star, build_fact
+from cargolens.operators.star import (
+    FACT,
+    STAR_TABLES,
+    STAR_TYPES,
+    VIEW_ATTRIBUTES,
+    VIEW_COLUMNS,
+    Star,
+    build_fact,
+    by_dimension,
+)
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import RAW_SHIPMENTS, TEXT, schema_of
 from cargolens.session import concurrently, small_table
@@ -21,25 +30,6 @@ from cargolens.sources.datasets import Dataset, Draft
 log = logging.getLogger(__name__)
 
 MODELLING_VIEW = "ml_view"
-MODELLING_VIEW_SQL = """
-SELECT
-    fact.row_id,
-    fact.label AS target_otd,
-    fact.order_item_quantity,
-    fact.sales,
-    customer.customer_segment,
-    product.category_name AS product_category,
-    market.market,
-    shipping.shipping_mode,
-    weather.temp AS weather_temp,
-    weather.humidity AS weather_humidity
-FROM {fact_shipments} AS fact
-JOIN {dim_customer} AS customer USING (customer_key)
-JOIN {dim_product} AS product USING (product_key)
-JOIN {dim_market} AS market USING (market_key)
-JOIN {dim_shipping} AS shipping USING (shipping_key)
-JOIN {dim_weather} AS weather USING (weather_key)
-"""
 
 
 def load(workspace: Workspace, enriched: DataFrame) -> Star:
@@ -99,9 +89,11 @@ def read_star(
 
 
 def define_modelling_view(workspace: Workspace) -> None:
-    """Offer the raw label beside the main attributes of each shipment, as a view in `dw`."""
-    tables = {name: workspace.dw.qualified(name) for name in STAR_TABLES}
-    workspace.dw.define_view(MODELLING_VIEW, MODELLING_VIEW_SQL.format(**tables))
+    """Offer `Star.modelling_view` to SQL clients in other sessions, as a lasting view in `dw`."""
+    dw = workspace.dw
+    joins = [f"JOIN {dw.qualified(d.name)} USING ({d.key})" for d in by_dimension(VIEW_ATTRIBUTES)]
+    query = f"SELECT {', '.join(VIEW_COLUMNS)} FROM {dw.qualified(FACT)} {' '.join(joins)}"
+    dw.define_view(MODELLING_VIEW, query)
 
 
 def register_tables(workspace: Workspace) -> None:

@@ -66,9 +66,11 @@ def publish_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def ml_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warehouse's modelling view: the raw label beside each shipment's main attributes."""
+    """A named view over the stored star: the raw label beside each shipment's main attributes."""
     workspace = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir))
-    return workspace.dw.read(warehouse.MODELLING_VIEW)
+    name = f"{workspace.catalog_prefix}{warehouse.MODELLING_VIEW}"
+    warehouse.read_star(workspace.warehouse).modelling_view().createTempView(name)
+    return spark.table(name)
 
 
 def dim_market(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cargolens.queries.specifications import specification
 from cargolens.sources.tables import INPUT_SCHEMAS
@@ -69,3 +70,8 @@ def auc_of_all_pairs(scores: Sequence[float], actual: Sequence[int]) -> float:
     """The area under the ROC curve by its definition."""
     values, is_positive = np.asarray(scores), np.asarray(actual) == 1
     return (np.sign(np.subtract.outer(values[is_positive], values[~is_positive])).mean() + 1) / 2
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from cargolens.operators import lookups
 from cargolens.plans.workspace import Workspace
 from cargolens.session import build_session, session_settings
 from tests.hostile_tables import write_hostile_tables
@@ -49,8 +50,9 @@ def workspace(spark: SparkSession, tmp_path) -> Workspace:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small tables take the paths of large ones: no broadcast and many partitions."""
+    monkeypatch.setattr(lookups, "ALWAYS_BROADCAST_BYTES", -1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

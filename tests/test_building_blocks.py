@@ -5,7 +5,6 @@ import random
 import numpy as np
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import functions as F
 
 from cargolens.operators.lookups import Lookup, attach, without_keys
 from cargolens.operators.ordering import first_per_key, number_rows
@@ -13,12 +12,7 @@ from cargolens.operators.quantiles import exact_quantiles
 from cargolens.schemas import BIGINT, DOUBLE, TEXT, schema_of
 from cargolens.session import small_table
 from tests.builders import INF, NAN, by_key
-from tests.comparison import assert_same_rows, physical_plan
-
-
-def largest_partition_share(rows):
-    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
-    return max(sizes) / sum(sizes)
+from tests.comparison import assert_same_rows, largest_partition_share, physical_plan
 
 
 def test_first_row_keeps_its_gaps_and_null_keys_are_equal(spark):
@@ -56,10 +50,13 @@ def test_numbering_survives_failing_tasks(spark, as_if_large):
     assert by_key(number_rows(rows, ["id"], "n", 0), "id", "n") == {i: i for i in range(2000)}
 
 
+@pytest.mark.parametrize("key_type", ["int", "double", "string"])
 @pytest.mark.parametrize("hot_key", ["7", "NULL", "-1"], ids=["member", "null", "unmatched"])
-def test_a_dominant_key_is_spread_over_all_partitions(spark, as_if_large, hot_key):
-    rows = spark.range(20_000).selectExpr("id AS row_id", f"if(id % 2 = 0, {hot_key}, id) AS key")
-    table = spark.range(15_000).selectExpr("nullif(id, 0) AS key", "id + 100 AS value")
+def test_a_dominant_key_is_spread_over_all_partitions(spark, as_if_large, hot_key, key_type):
+    key = f"{key_type}(if(id % 2 = 0, {hot_key}, id))"
+    rows = spark.range(20_000).selectExpr("id AS row_id", f"{key} AS key")
+    member = "nullif(id, 0)" if key_type == "int" else f"{key_type}(nullif(id, 0))"
+    table = spark.range(15_000).selectExpr(f"{member} AS key", "id + 100 AS value")
     joined = attach(rows, Lookup(table, ["key"]))
 
     values = by_key(table, "key", "value")
@@ -67,6 +64,12 @@ def test_a_dominant_key_is_spread_over_all_partitions(spark, as_if_large, hot_ke
     assert largest_partition_share(joined) < 0.2
 
 
+def test_negative_zero_finds_zero_in_a_shuffled_lookup(spark, as_if_large):
+    rows = spark.range(1001).selectExpr("id AS row_id", "-double(ceil(id / 2)) AS key")
+    table = small_table(spark, [(0.0, "zero")], schema_of(key=DOUBLE, value=TEXT))
+    assert by_key(attach(rows, Lookup(table, ["key"])).dropna(), "row_id", "value") == {0: "zero"}
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark):
     rows = spark.range(1000).selectExpr("id AS row_id", "id AS key")
     small = spark.range(10).selectExpr("id AS key", "id AS value")

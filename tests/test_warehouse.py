@@ -24,7 +24,7 @@ from tests.builders import (
     weather_body,
     write_export,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, largest_partition_share
 
 # Made up for these tests.
 SECRET = "not a real masking secret"
@@ -82,6 +82,20 @@ def test_a_virtual_star_answers_like_the_stored_one(loaded):
     assert_same_rows(*[star.facts(*attributes).select("row_id", *attributes) for star in stars])
 
 
+def test_the_catalog_view_agrees_with_the_star(loaded):
+    star = warehouse.read_star(loaded.warehouse)
+    assert_same_rows(loaded.dw.read(warehouse.MODELLING_VIEW), star.modelling_view())
+
+
+def test_resolving_keys_drops_orphans_and_spreads_a_dominant_customer(spark, as_if_large):
+    fact = spark.range(20_000).selectExpr("id AS row_id", "if(id % 2 = 0, 1, id) AS customer_key")
+    customers = spark.range(10_000).selectExpr("id customer_key", "string(NULL) customer_segment")
+    star = Star({FACT: fact, "dim_customer": customers})
+    resolved = star.facts("customer_segment", resolved_only=True)
+    assert resolved.count() == 15_000
+    assert largest_partition_share(resolved) < 0.2
+
+
 def test_the_time_dimension_is_never_empty(spark):
     nothing = cleaning.clean_shipments(raw_table(spark, []))
     today = spark.sql("SELECT current_date()").first()[0]
