@@ -17,6 +17,7 @@ from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.ordering import first_per_key
 from cargolens.operators.quantiles import exact_quantiles
 from cargolens.schemas import ORDER_LINE_KEY
+from cargolens.session import cached
 
 REQUIRED_COLUMNS = ("order_date", "shipping_date", "sales", "order_item_product_price")
 
@@ -117,11 +118,8 @@ def estimated_fences(population: DataFrame, rank_error: float = 0.0002) -> Profi
 
 def measure_fences(raw: DataFrame) -> ProfitFences:
     """The exact fences of a raw table. Only the ids and the profit are shuffled to find them."""
-    profits = profit_population(raw).select("profit_per_order").persist()
-    try:
+    with cached(profit_population(raw).select("profit_per_order")) as profits:
         return exact_fences(profits)
-    finally:
-        profits.unpersist()
 
 
 def fence_report(population: DataFrame, fences: ProfitFences) -> DataFrame:

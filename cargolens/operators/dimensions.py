@@ -117,6 +117,7 @@ KEY_COLUMNS = {**{dimension.name: dimension.key for dimension in DIMENSIONS}, TI
 
 # 2**15 registers give distinct counts a standard error of about 0.6%.
 _SKETCH_BITS = 15
+_SKETCHES_PER_MERGE = 1000
 
 
 def observed_days(rows: DataFrame) -> DataFrame:
@@ -142,17 +143,23 @@ def estimate_sizes(raw: DataFrame) -> DataFrame:
         "weather_keys": [F.expr(cleaning.WEATHER_JOIN_KEY)],
         "coordinates": [weather.rounded_coordinate(name) for name in COORDINATES],
     }
-    estimates = [_distinct_estimate(parts).alias(entity) for entity, parts in entities.items()]
-    counted = cleaning.parse_dates(raw).agg(*estimates)
-    return counted.unpivot([], list(entities), "entity", "estimate")
+    # Sketches are merged in two steps, so that no task has to take in those of all others.
+    merge_group = F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE)
+    sketches = (
+        cleaning.parse_dates(raw)
+        .groupBy(merge_group)
+        .agg(*[_distinct_sketch(parts).alias(entity) for entity, parts in entities.items()])
+    )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in entities]
+    return sketches.agg(*estimates).unpivot([], list(entities), "entity", "estimate")
 
 
-def _distinct_estimate(parts: list[Column]) -> Column:
-    """The approximate number of distinct combinations in which no part is null."""
+def _distinct_sketch(parts: list[Column]) -> Column:
+    """A sketch of the distinct combinations in which no part is null."""
     fingerprint = F.xxhash64(*parts)
     for part in parts:
         fingerprint = F.when(part.isNotNull(), fingerprint)
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, _SKETCH_BITS))
+    return F.hll_sketch_agg(fingerprint, _SKETCH_BITS)
 
 
 def _calendar(days: DataFrame) -> DataFrame:

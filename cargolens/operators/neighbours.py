@@ -67,15 +67,20 @@ def _depth(size: int, cell_points: int) -> int:
 
 
 def _learn_cells(vectors: DataFrame, size: int, depth: int) -> Broadcast:
-    """Grow the tree a few levels per pass, so that no task sees more than a small sample."""
+    """Grow the tree a few levels per pass, cutting each cell by a sample of its own.
+
+    Whatever the row count, such a sample has about SAMPLE_PER_CELL * 2**LEVELS_PER_PASS points.
+    """
     context = vectors.sparkSession.sparkContext
     draw = random_fraction(F.col("row_id"), DEFAULT_SEED, "cells")
     cuts, cells = [], context.broadcast(cut_table([], 0))
     for done in range(0, depth, LEVELS_PER_PASS):
         reached = min(depth, done + LEVELS_PER_PASS)
         sample = vectors.where(draw < SAMPLE_PER_CELL * 2**reached / size)
-        placed = _place(sample, cells) if done else sample.withColumn("cell", F.lit(1))
-        cuts += _cut_cells(placed, reached - done).collect()
+        if done:
+            cuts += _cut_cells(_place(sample, cells), reached - done).collect()
+        else:
+            cuts += median_cuts(*as_points(sample.toArrow().sort_by("row_id")), reached)
         cells = context.broadcast(cut_table(cuts, reached))
     return cells
 

@@ -83,19 +83,19 @@ def delivery_kpis(rows: DataFrame, *by: Column | str) -> DataFrame:
 def kpi_cube(report: DataFrame) -> DataFrame:
     """`delivery_kpis` and exact customer counts for every subset of market, mode and month.
 
-    Rows are totalled per customer first, so the cube multiplies those totals and not the facts.
+    Rows are totalled per customer and cell, which bounds even a dominant customer, and those totals
+    are brought together by customer. All eight groupings are then formed in place, where `cube`
+    with a distinct count would shuffle each of them.
     """
     axes = (*FILTER_ATTRIBUTES, "month")
     totals = ("total_orders", "total_sales", "total_profit", "delayed")
+    sums = [F.sum(name).alias(name) for name in totals]
     monthly = report.withColumn("month", month_text("order_date"))
-    cube = (
-        delivery_kpis(monthly, *axes, "customer_key")
-        .cube(*axes)
-        .agg(
-            *[F.sum(name).alias(name) for name in totals],
-            F.count_distinct("customer_key").alias("customers"),
-        )
-    )
+    cells = delivery_kpis(monthly, *axes, "customer_key").repartition("customer_key")
+    for axis in axes:
+        cells = cells.withColumn(axis, F.expr(f"explode(array({axis}, NULL))"))
+    per_customer = cells.groupBy(*axes, "customer_key").agg(*sums)
+    cube = per_customer.groupBy(*axes).agg(*sums, F.count("*").alias("customers"))
     return cube.select(*axes, *totals, _on_time_rate().alias("on_time_rate"), "customers")
 
 

@@ -16,6 +16,7 @@ from cargolens.session import concurrently
 from cargolens.sources.scratch import materialize
 
 FACT = "fact_shipments"
+FACT_DATE = "shipping_date_parsed"
 STAR_TABLES = (FACT, *KEY_COLUMNS)
 
 MEASURES = (
@@ -70,13 +71,15 @@ def star_inputs(enriched: DataFrame) -> DataFrame:
     return enriched.select("row_id", *described, *dates, *MEASURES)
 
 
-def build_fact(enriched: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """One fact row per enriched row. `date_key` is the shipping date, not the order date."""
+def build_fact(
+    enriched: DataFrame, dimensions: Mapping[str, DataFrame], date: str = FACT_DATE
+) -> DataFrame:
+    """One fact row per enriched row. By default `date_key` is the day of shipping."""
     keys = [
         Lookup(dimensions[d.name].select(d.key, *d.natural_key), d.natural_key) for d in DIMENSIONS
     ]
     keyed = attach(enriched, *keys)
-    return keyed.select("row_id", *[d.key for d in DIMENSIONS], _shipping_date_key(), *MEASURES)
+    return keyed.select("row_id", *[d.key for d in DIMENSIONS], _date_key(date), *MEASURES)
 
 
 class Facts(Protocol):
@@ -131,7 +134,7 @@ class VirtualStar:
     def stored(self, attributes: Sequence[str], measures: Sequence[str]) -> "VirtualStar":
         """The same star over a stored copy of just the columns that the given ones depend on."""
         keys = [name for dimension in by_dimension(attributes) for name in dimension.natural_key]
-        needed = dict.fromkeys(["row_id", "shipping_date_parsed", *keys, *attributes, *measures])
+        needed = dict.fromkeys(["row_id", FACT_DATE, *keys, *attributes, *measures])
         return VirtualStar(materialize(self.rows.select(*needed)))
 
     def facts(self, *attributes: str) -> DataFrame:
@@ -147,7 +150,7 @@ class VirtualStar:
         keyed = [d for d in DIMENSIONS if present.issuperset(d.natural_key)]
         measures = [name for name in MEASURES if name in present]
         natural_keys = [name for dimension in keyed for name in dimension.natural_key]
-        own = self.rows.select("row_id", *natural_keys, _shipping_date_key(), *measures)
+        own = self.rows.select("row_id", *natural_keys, _date_key(FACT_DATE), *measures)
         keys = [f"struct({', '.join(d.natural_key)}) AS {d.key}" for d in keyed]
         return attach(own, *lookups).selectExpr("row_id", *keys, "date_key", *measures, *attributes)
 
@@ -161,5 +164,5 @@ def by_dimension(attributes: Sequence[str]) -> dict[Dimension, list[str]]:
     return {dimension: names for dimension, names in grouped.items() if names}
 
 
-def _shipping_date_key() -> Column:
-    return date_key("shipping_date_parsed").alias("date_key")
+def _date_key(date: str) -> Column:
+    return date_key(date).alias("date_key")

@@ -16,6 +16,7 @@ from cargolens.operators.star import FACT, Star
 from cargolens.plans import staging, warehouse
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import COORDINATES, ORDER_LINE_KEY, SOURCE_COLUMNS
+from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.keyed_tables import KeyedTable
 from cargolens.sources.weather_service import WeatherService
 
@@ -103,7 +104,7 @@ def _extend_enriched(
         unasked = without_keys(wanted, draft.read("weather_answers"), COORDINATES)
         answers = draft.append("weather_answers", service.look_up(unasked))
         draft.append("enriched", weather.add_weather(added, answers))
-        draft.publish_with_copy(workspace.backup("enriched"))
+        publish_with_backup(draft, workspace.backup("enriched"))
     return draft.read("enriched")
 
 

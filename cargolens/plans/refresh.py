@@ -55,12 +55,13 @@ def refresh(
     stamp = {"run_id": run_id, "attempt": _start_attempt(workspace, run_id)}
     workspace.staging.create()
     workspace.dw.create()
+    if stamp["attempt"] > 1:
+        warehouse.register_tables(workspace)
 
     upstream = None
     for name, stage in stages(replace(workspace, stamp=stamp), export_folder, service).items():
         if finished := _finished(stage, run_id, upstream):
             log.info("%s was finished by attempt %d", name, finished.notes["attempt"])
-            stage.output.expose(finished)
         else:
             log.info("starting %s", name)
             stage.run()

@@ -15,6 +15,7 @@ from cargolens.plans.workspace import Workspace
 from cargolens.schemas import COORDINATES, READINGS
 from cargolens.session import concurrently
 from cargolens.sources import exports
+from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.datasets import Dataset, Draft
 from cargolens.sources.weather_service import WeatherService
 
@@ -97,7 +98,7 @@ def enrich(workspace: Workspace, cleaned: DataFrame, service: WeatherService) ->
     draft = workspace.enriched.rebuild()
     answers = draft.write("weather_answers", service.look_up(weather.wanted_coordinates(cleaned)))
     enriched = draft.write("enriched", weather.add_weather(cleaned, answers))
-    draft.publish_with_copy(workspace.backup("enriched"))
+    publish_with_backup(draft, workspace.backup("enriched"))
     return enriched
 
 

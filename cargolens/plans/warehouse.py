@@ -24,6 +24,7 @@ from cargolens.operators.star import (
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import RAW_SHIPMENTS, TEXT, schema_of
 from cargolens.session import concurrently, small_table
+from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.database import Database
 from cargolens.sources.datasets import Dataset, Draft
 
@@ -59,7 +60,7 @@ def add_to_star(
     dimensions = dict(zip(new_members, stored))
     # Sorted files let a date filter skip most of their pages.
     fact = draft.append(FACT, build_fact(enriched, dimensions).sortWithinPartitions("date_key"))
-    draft.publish_with_copy(workspace.backup("warehouse"))
+    publish_with_backup(draft, workspace.backup("warehouse"))
     define_modelling_view(workspace)
     return Star({FACT: fact, **dimensions})
 

@@ -1,7 +1,8 @@
 """CSV exports in a landing folder.
 
 An export is either one file, or a folder `file_name=<name>` whose numbered parts hold its lines in
-order. The second form lets a very large export be written in parallel.
+order. The second form lets a very large export be written in parallel. An export must be complete
+by the time a job looks at the folder.
 """
 
 import re

@@ -1,7 +1,6 @@
 """Sources of weather answers: a table of recorded responses, or a live service."""
 
 import logging
-import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.numbers import null_non_finite
 from cargolens.operators import weather
-from cargolens.operators.ordering import top_per_key
+from cargolens.operators.ordering import number_rows, top_per_key
 from cargolens.schemas import COORDINATES
 from cargolens.sources.scratch import materialize, scratch_path
 
@@ -59,7 +58,7 @@ class RecordedWeather(WeatherService):
 class LiveWeather(WeatherService):
     """Calls `fetch(latitude, longitude)`, which returns an HTTP status and body, from executors.
 
-    `connections` tasks share the overall rate limit. Pairs are asked for in slices of about
+    `connections` tasks share the overall rate limit. Pairs are asked for in slices of
     `slice_size`, and each slice's responses are stored at once: no later action repeats a call,
     and a lost executor repeats only its share of one slice. Failed pairs are asked for again
     after a pause that doubles with each attempt.
@@ -88,10 +87,10 @@ class LiveWeather(WeatherService):
         schema = "latitude double, longitude double, status int, body string"
         caller = _paced_caller(self.fetch, self.connections / self.lookups_per_second)
         path = scratch_path(spark, "weather")
-        slices = max(1, math.ceil(pairs.count() / self.slice_size))
-        for index in range(slices):
-            share = pairs.where(F.pmod(F.xxhash64(*COORDINATES), F.lit(slices)) == index)
-            per_connection = share.repartition(self.connections, *COORDINATES)
+        queue = number_rows(pairs, COORDINATES, "turn", start=0)
+        for first in range(0, max(1, queue.count()), self.slice_size):
+            share = queue.where(F.col("turn").between(first, first + self.slice_size - 1))
+            per_connection = share.drop("turn").repartition(self.connections)
             responses = per_connection.mapInPandas(caller, schema)
             responses.write.mode("append").parquet(path)
         return spark.read.schema(schema).parquet(path)

@@ -67,7 +67,7 @@ def upserting(
         .option("checkpointLocation", f"{table.dataset.path}/checkpoint")
         .foreachBatch(lambda batch, _: table.upsert(per_batch(batch)))
     )
-    return StreamJob(spark, writer, read, LARGE_STATE if large_state else {})
+    return StreamJob(spark, writer, read, _state_defaults(spark, large_state))
 
 
 def appending(
@@ -84,4 +84,12 @@ def appending(
     def read() -> DataFrame:
         return spark.read.schema(stream.schema).parquet(table)
 
-    return StreamJob(spark, writer, read, LARGE_STATE if large_state else {})
+    return StreamJob(spark, writer, read, _state_defaults(spark, large_state))
+
+
+def _state_defaults(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """State partitions are never merged, so one machine gets one per core and not Spark's 200."""
+    defaults = dict(LARGE_STATE) if large_state else {}
+    if spark.sparkContext.master.startswith("local"):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return defaults

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cargolens.errors import ConfigurationError, ConflictError, MissingDataError
 from cargolens.schemas import INT, schema_of
 from cargolens.session import concurrently, session_settings, small_table
+from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.keyed_tables import KeyedTable
 from cargolens.sources.scratch import materialize, shared_folder
 from tests.builders import by_key
@@ -67,6 +68,26 @@ def test_the_latest_of_many_releases_is_found(workspace):
         assert dataset.current().notes["count"] == dataset.current().number == count
 
 
+def test_a_backup_copies_only_new_rows_and_recovers_from_a_failed_publication(spark, workspace):
+    dataset, backup = workspace.dataset("numbers"), workspace.backup("numbers")
+
+    def appended(*bounds):
+        draft = dataset.revise()
+        draft.append("numbers", spark.range(*bounds))
+        return draft
+
+    publish_with_backup(appended(0, 2), backup)
+    first_copy = backup.current().folders["numbers"]
+    winner, loser = appended(2, 4), appended(50, 60)
+    publish_with_backup(winner, backup)
+    assert backup.current().folders["numbers"][:-1] == first_copy
+
+    with pytest.raises(ConflictError):
+        publish_with_backup(loser, backup)
+    publish_with_backup(appended(4, 6), backup)
+    assert sorted(by_key(backup.read("numbers"), "id")) == list(range(6))
+
+
 def test_only_old_and_unused_folders_are_obsolete(spark, workspace):
     dataset = workspace.dataset("some/numbers")
 
