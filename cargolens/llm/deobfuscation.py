@@ -19,7 +19,7 @@ _LOOK_ALIKES = dict(
     )
 )
 # Everything but ASCII and the accented letters of Latin-1, which disguise nothing.
-_UNUSUAL = re.compile("[^\x00-\x7f\xc0-\xff]")
+_UNUSUAL = re.compile(r"[^\x00-\x7f\xc0-\xff]")
 
 # The digits 0 to 9 in English, German, French and Spanish.
 _DIGIT_NAMES = (
@@ -43,6 +43,11 @@ _NUMBER_WORD = re.compile(rf"(plus) |({_NAME})(?:[ -](?={_NAME}))?", re.IGNORECA
 _BARE_AT = rf" at (?=[a-z0-9.-]{{1,253}}+(?:{_DOT})[a-z0-9])| @ "
 _SEPARATOR = re.compile(rf"({_BRACKETED % 'at|@'}|{_BARE_AT})|{_DOT}", re.IGNORECASE)
 
+_ANY_NAME = f"(?:{'|'.join(_DIGITS)})"
+_TWO_NAMES = f"{_ANY_NAME}[ ().-]{{1,3}}{_ANY_NAME}"
+# In a text without a digit, an `@` or a match of this, no transducer changes anything.
+DISGUISE_HINT = f"{_UNUSUAL.pattern}|(?i:{_DOT}|{_BRACKETED % 'at'}|{_TWO_NAMES})"
+
 
 class Edit(NamedTuple):
     """Characters `start` to `end` of a text, and what a transducer writes in their place."""

@@ -2,7 +2,8 @@
 
 The detectors read a text twice: as written, and with its disguises undone. Spans of the second
 reading are mapped back, so all offsets count code points of the original text. Time is linear in
-the text's length, and nothing is shuffled.
+the text's length, and nothing is shuffled. One vectorised search first sets aside the texts that
+have nothing to make an identifier from.
 """
 
 import re
@@ -12,11 +13,12 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cargolens.llm.batches import apply_kernel, as_text
-from cargolens.llm.deobfuscation import PlainText
+from cargolens.llm.deobfuscation import DISGUISE_HINT, PlainText
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -53,7 +55,7 @@ def personal_spans(text: Column | str) -> Column:
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        return pa.array([find_spans(value) for value in texts.to_pylist()], _SPANS_ARROW)
+        return pa.array([spans for _, spans in _with_spans(texts)], _SPANS_ARROW)
 
     return apply_kernel(kernel, as_text(text), _SPANS_SQL)
 
@@ -65,12 +67,17 @@ def redact(text: Column | str) -> Column:
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        return pa.array([value and _masked(value, find_spans(value)) for value in values], "string")
+        masked = [_masked(value, spans) if spans else value for value, spans in _with_spans(texts)]
+        return pa.array(masked, pa.string())
 
     return apply_kernel(kernel, F.make_valid_utf8(text), "string")
 
 
+def may_identify(texts: pa.Array) -> list[bool | None]:
+    """Whether each text has a digit or an `@`, or might have one in disguise."""
+    return pc.match_substring_regex(texts, f"[0-9@]|{DISGUISE_HINT}").to_pylist()
+
+
 def find_spans(text: str) -> list[Span]:
     """The spans of one text, as `personal_spans` describes them."""
     plain, spans = PlainText(text), []
@@ -85,6 +92,11 @@ def find_spans(text: str) -> list[Span]:
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _with_spans(texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
+    for text, is_suspect in zip(texts.to_pylist(), may_identify(texts)):
+        yield text, find_spans(text) if is_suspect else []
+
+
 def _masked(text: str, spans: Iterable[Span]) -> str:
     parts, covered = [], 0
     for span in spans:

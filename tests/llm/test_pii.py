@@ -4,11 +4,13 @@ import hashlib
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from cargolens.llm import pii, queries
+from cargolens.llm.deobfuscation import PlainText
 from tests.builders import by_key
 from tests.comparison import assert_same_rows
 from tests.llm import corpus
@@ -53,6 +55,12 @@ def test_plain_spans_follow_the_definitions(text):
     assert all(0 <= span.start < span.end <= len(text) for span in spans)
 
 
+@given(st.lists(st.sampled_from("a|AT|dot|Un|FÜNF|plus|é|ſ| | |.|-|(|)".split("|"))).map("".join))
+@settings(deadline=None, database=None, max_examples=2000)
+def test_texts_that_are_set_aside_have_no_disguise(text):
+    assert pii.may_identify(pa.array([text])) == [True] or PlainText(text).text == text
+
+
 @pytest.mark.parametrize(
     "kind, disguise",
     [
@@ -76,6 +84,7 @@ def test_a_disguise_maps_back_to_its_own_characters(kind, disguise):
     before, after = "😀 ﬁrst​, one two three; x [at] y: ", ", and so on"
     span = (kind, len(before), len(before + disguise), True)
     assert pii.find_spans(before + disguise + after) == [span]
+    assert pii.may_identify(pa.array([disguise, "plain words"])) == [True, False]
 
 
 @pytest.mark.parametrize(
