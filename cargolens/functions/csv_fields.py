@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cargolens.functions.sql_text import one_of
+from cargolens.functions.sql_text import literal, one_of, quoted
 
 # The words that an export uses for a missing value, besides the empty field.
 NULL_WORDS = ("NA", "N/A", "NULL", "null", "NaN", "nan", "None")
@@ -42,7 +42,23 @@ def is_record(line: Column, numeric: Sequence[bool]) -> Column:
 
 def parse_record(line: Column, schema: StructType) -> Column:
     """The fields of a line that `is_record`, as a struct. Fields left out are null."""
-    return F.from_csv(line, schema.simpleString(), {"escape": '"'})
+    # Spark's parser takes these two characters for marks of its own, and would cut the line.
+    misread = line.contains("\x00") | line.contains("\uffff")
+    parsed = F.from_csv(line, schema.simpleString(), {"escape": '"'})
+    return F.when(misread, _match_record(line, schema)).otherwise(parsed)
+
+
+def _match_record(line: Column, schema: StructType) -> Column:
+    """Split a line by the pattern that has checked it, which is exact but slower."""
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit("," * len(schema))), F.lit(f"({_ANY_FIELD}),"))
+    names = F.expr(f"array({', '.join(map(literal, schema.names))})")
+    named = F.map_from_arrays(names, F.transform(F.slice(fields, 1, len(schema)), unquoted))
+    texts = ", ".join(f"{quoted(name)} string" for name in schema.names)
+    return F.from_json(F.to_json(named), texts).try_cast(schema)
 
 
 def without_null_words(text: str) -> Column:

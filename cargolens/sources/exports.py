@@ -1,11 +1,12 @@
 """CSV exports in a landing folder.
 
 An export is either one file, or a folder `file_name=<name>` whose numbered parts hold its lines in
-order. The second form lets a very large export be written in parallel. An export must be complete
-by the time a job looks at the folder.
+order. The second form lets a very large export be written in parallel. An export's `file_name` is
+its path below the landing folder. It must be complete by the time a job looks at the folder.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from pyspark.sql import functions as F
 from cargolens.errors import MissingDataError
 from cargolens.operators import ingestion
 from cargolens.operators.ordering import number_runs
-from cargolens.sources.files import Folder
+from cargolens.sources.files import FILE_STREAM_OPTIONS, Folder
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
-_PART_PATH = r"/file_name=([^/]*)/[^/]*\z"
+_PART = r"file_name=([^/]*)/[^/]*\z"
+_FILE_SYSTEM = r"^[^:]+:(?://[^/]*)?"
 _GLOB_CHARACTER = r"[\\*?\[\]{}]"
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,23 +43,27 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     if not Folder(spark, folder).exists():
         raise MissingDataError(f"there is no export at {folder}")
     files = spark.read.format("binaryFile").options(**_READ_OPTIONS).load(folder)
-    return files.select("path", _export_name().alias("file_name"))
+    return files.select("path", _export_name(spark, folder).alias("file_name"))
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The exports' lines. `split` tells which stretch of which part a line was read from."""
-    part = F.col("_metadata.file_name")
+def read_lines(spark: SparkSession, folder: str, paths: Sequence[str] = ()) -> DataFrame:
+    """The lines of a folder's exports, or of the given files in it.
+
+    `split` tells which stretch of which file a line was read from.
+    """
+    path = F.col("_metadata.file_path")
     # Ordering by length first keeps part 100000 after part 99999.
-    split = F.struct(F.length(part).alias("length"), part, F.col("_metadata.file_block_start"))
-    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", path) for path in paths]
+    split = F.struct(F.length(path).alias("length"), path, F.col("_metadata.file_block_start"))
+    literal_paths = [re.sub(_GLOB_CHARACTER, r"\\\g<0>", name) for name in paths or [folder]]
     text = spark.read.format("text").options(**_READ_OPTIONS).load(literal_paths)
-    return text.select(*_line_columns(), split.alias("split"))
+    return text.select(*_line_columns(spark, folder), split.alias("split"))
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The lines of the exports in a folder, as a stream that takes up new files as they land."""
-    options = {**_READ_OPTIONS, "maxFilesPerTrigger": str(files_per_batch)}
-    return spark.readStream.format("text").options(**options).load(folder).select(*_line_columns())
+    options = {**_READ_OPTIONS, **FILE_STREAM_OPTIONS, "maxFilesPerTrigger": str(files_per_batch)}
+    text = spark.readStream.format("text").options(**options).load(folder)
+    return text.select(*_line_columns(spark, folder))
 
 
 def numbered_rows(lines: DataFrame, first_row_id: int = 1) -> tuple[DataFrame, DataFrame]:
@@ -77,19 +83,22 @@ def numbered_rows(lines: DataFrame, first_row_id: int = 1) -> tuple[DataFrame, D
     return rows, numbered.where("rejected").select("file_name", "line_text")
 
 
-def _line_columns() -> list[Column]:
+def _line_columns(spark: SparkSession, folder: str) -> list[Column]:
     line = F.col("value")
     unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return [_export_name().alias("file_name"), unterminated.alias("line_text")]
+    return [_export_name(spark, folder).alias("file_name"), unterminated.alias("line_text")]
 
 
-def _export_name() -> Column:
-    path = F.col("_metadata.file_path")
+def _export_name(spark: SparkSession, folder: str) -> Column:
+    """The export's path below the folder, or its own name if the "folder" is that export."""
+    depth = re.sub(_FILE_SYSTEM, "", Folder(spark, folder).path).rstrip("/").count("/")
+    landing = f"{_FILE_SYSTEM}(?:/(?!{_PART})[^/]+){{0,{depth}}}/"
+    below = F.regexp_replace("_metadata.file_path", landing, "")
+    part = f"^(.*/)?{_PART}"
     # The path is a URI, and within it a partition value is escaped once more.
-    folder_name = _unescape(_unescape(F.regexp_extract(path, _PART_PATH, 1)))
-    own_name = _unescape(F.substring_index(path, "/", -1))
-    is_part = path.rlike(_PART_PATH)
-    return F.when(is_part, F.replace(folder_name, F.lit(_EMPTY_NAME))).otherwise(own_name)
+    parents, name = (_unescape(F.regexp_extract(below, part, group)) for group in (1, 2))
+    of_parts = F.concat(parents, F.replace(_unescape(name), F.lit(_EMPTY_NAME)))
+    return F.when(below.rlike(part), of_parts).otherwise(_unescape(below))
 
 
 def _unescape(text: Column) -> Column:

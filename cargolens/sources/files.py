@@ -1,4 +1,4 @@
-"""Small text files on any file system that the session can reach."""
+"""Folders and small text files on any file system that the session can reach."""
 
 import uuid
 
@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 from cargolens.errors import ConflictError
 
+# By default a file stream overlooks files that are a week older than the newest one, as a moved or
+# restored file may well be.
+FILE_STREAM_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "1000000d"}
+
 
 class Folder:
     """A folder in shared storage, addressed through the session's Hadoop configuration."""
@@ -25,6 +29,10 @@ class Folder:
         entries = self._file_system.listStatus(self._entry("."))
         return [entry.getPath().getName() for entry in entries]
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._file_system.getContentSummary(self._entry(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._entry(name))
         try:

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.sources.files import FILE_STREAM_OPTIONS
 from cargolens.sources.scratch import scratch_path
 
 DEFAULT_BATCHES = 3
@@ -16,9 +17,8 @@ def replay(rows: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     delivery = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(batches))
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder)
 
-    options = {"recursiveFileLookup": "true"}
-    files = spark.read.schema(rows.schema).options(**options).parquet(folder).inputFiles()
-    options["maxFilesPerTrigger"] = str(files_per_batch(len(files), batches))
+    files = spark.read.format("binaryFile").load(folder).count()
+    options = {**FILE_STREAM_OPTIONS, "maxFilesPerTrigger": str(files_per_batch(files, batches))}
     return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
 
 

@@ -1,4 +1,5 @@
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -71,6 +72,25 @@ def test_each_export_is_appended_once_and_after_all_earlier_rows(workspace, tmp_
         assert orders_in_load_order(workspace.staging.read("raw")) == [1, 2, 3, 1]
 
 
+def test_exports_of_one_name_in_two_folders_are_both_loaded(workspace, tmp_path):
+    folder = str(tmp_path / "in box")
+    for month, first in (("jan", 1), ("feb", 3)):
+        write_export(Path(folder, month), "export.csv", [shipment(first), shipment(first + 1)])
+        appended = staging.append_exports(workspace, folder)
+    assert orders_in_load_order(appended) == [1, 2, 3, 4]
+    assert orders_in_load_order(staging.ingest(workspace, folder)) == [3, 4, 1, 2]
+    assert_same_rows(workspace.raw.read("loaded_files"), [["feb/export.csv"], ["jan/export.csv"]])
+
+
+def test_nul_and_noncharacters_survive(workspace, tmp_path):
+    names = ["a\uffffb", 'a\x00,"b"', "\uffff", "\x00"]
+    rows = [shipment(1, category_name=name, category_id="NA", label="2e0") for name in names]
+    raw = staging.ingest(workspace, write_export(tmp_path / "in", "a.csv", [*rows, "x\uffff,1.5"]))
+    found = raw.select("payment_type", "profit_per_order", "category_id", "category_name", "label")
+    expected = [("CASH", 10.0, None, name, 2.0) for name in names]
+    assert_same_rows(found, [*expected, ("x\uffff", 1.5, None, None, None)])
+
+
 def test_inferred_types_show_drift(spark):
     rows = [shipment(1, label="1", category_id="3"), shipment(2, label="-1", sales="$9")]
     lines = small_table(spark, [(1, "a.csv", csv_line(row)) for row in rows], EXPORT_LINES)
