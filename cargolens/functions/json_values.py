@@ -1,43 +1,56 @@
-"""Strict reading of untrusted JSON: no text is taken for a number, and no input raises."""
+"""Strict reading of untrusted JSON: no text is taken for a number, and no input raises.
+
+Values are read as text, one level at a time, so no session setting has a say. To tell the string
+"5" from the number 5 even so, every string first gets a mark in front. Of repeated keys, the last
+one holds.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.numbers import finite
-from cargolens.functions.sql_text import literal
+from cargolens.functions.sql_text import literal, quoted
+
+_MARK = "s"
+_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add a text as a variant column if it is exactly one well-formed JSON object, else null.
+    """Add a text as a document if it is exactly one well-formed JSON object, else null.
 
     Spark's parser stops at the end of the first value and overlooks anything after it. So the
     text is parsed inside a list that ends with the text's own hash: that hash is the list's
-    second element only if the object took up the whole text. An object that repeats a key is
-    accepted only under `spark.sql.variant.allowDuplicateKeys`.
+    second element only if the object took up the whole text.
     """
-    seal = f"xxhash64({text})"
+    seal = f"string(xxhash64({text}))"
     is_object = f"{text} RLIKE " + literal(r"^\s*\{")
-    sealed = f"try_parse_json(if({is_object}, concat('[', {text}, ',', string({seal}), ']'), NULL))"
-    is_whole = f"{_value_at(name, '$[1]', 'bigint')} = {seal}"
+    marked = f"""regexp_replace({text}, {literal(_STRING)}, '"{_MARK}$1')"""
+    sealed = f"if({is_object}, concat('[', {marked}, ',', {seal}, ']'), NULL)"
     # No expression is pushed through a generator, so later filters cannot repeat the parsing.
-    parsed = rows.withColumn(name, F.expr(f"explode(array({sealed}))"))
-    return parsed.withColumn(name, F.expr(f"if({is_whole}, {_value_at(name, '$[0]')}, NULL)"))
-
-
-def json_number(document: str, path: str) -> Column:
-    """The JSON number at a path, as a double; null for a value of any other type."""
-    is_number = _type_at(document, path).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, finite(_value_at(document, path, "double")))
+    parsed = F.expr(f"explode(array(from_json({sealed}, 'array<string>', {_STRICT})))")
+    whole = F.expr(f"if(get({name}, 1) = {seal}, get({name}, 0), NULL)")
+    return rows.withColumn(name, parsed).withColumn(name, whole)
 
 
-def json_string(document: str, path: str) -> Column:
-    """The JSON string at a path; null for a value of any other type."""
-    return F.when(_type_at(document, path) == "STRING", F.expr(_value_at(document, path, "string")))
+def json_number(document: str, *path: str | int) -> Column:
+    """The number at a path of keys and list positions, as a double; null for any other type."""
+    return finite(f"try_cast({_value_at(document, path)} AS DOUBLE)")
 
 
-def _value_at(document: str, path: str, data_type: str = "variant") -> str:
-    return f"try_variant_get({document}, {literal(path)}, {literal(data_type)})"
+def json_string(document: str, *path: str | int) -> Column:
+    """The string at a path of keys and list positions; null for a value of any other type."""
+    value = _value_at(document, path)
+    return F.expr(f"if(startswith({value}, '{_MARK}'), substr({value}, 2), NULL)")
 
 
-def _type_at(document: str, path: str) -> Column:
-    return F.expr(f"schema_of_variant({_value_at(document, path)})")
+def _value_at(value: str, path: Sequence[str | int]) -> str:
+    for step in path:
+        if isinstance(step, int):
+            value = f"get(from_json({value}, 'array<string>'), {step})"
+        else:
+            key = quoted(_MARK + step)
+            value = f"from_json({value}, {literal(f'{key} string')}).{key}"
+    return value

@@ -17,10 +17,14 @@ ALWAYS_BROADCAST_BYTES = 32 * 1024
 
 
 class Lookup(NamedTuple):
-    """A table with at most one row for each value of `keys`."""
+    """A table with at most one row for each value of `keys`.
+
+    `frequent` holds a bounded number of keys that dominate the rows, if those are known already.
+    """
 
     table: DataFrame
     keys: Sequence[str]
+    frequent: DataFrame | None = None
 
 
 def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -60,18 +64,19 @@ def attach(rows: DataFrame, *lookups: Lookup, identity: str = "row_id") -> DataF
 
     A table is broadcast only if it is within the session's size threshold. Otherwise it is joined
     by shuffle, with the rows of the most frequent keys spread evenly by `identity`, a column that
-    differs from row to row. Finding those keys takes one more pass over the key columns.
+    differs from row to row. Unless they are known, that takes one more pass over the key columns.
     """
     result = rows
-    for table, keys in lookups:
+    for table, keys, frequent in lookups:
         if fits_broadcast(table):
             result = join_on(result, F.broadcast(table), keys, "left")
         else:
-            result = _spread_join(result, table, keys, _hot_keys(rows, keys), identity)
+            hot_keys = frequent_keys(rows, keys) if frequent is None else frequent
+            result = _spread_join(result, table, keys, hot_keys, identity)
     return result
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The n most frequent keys. Every other key holds less than 1/n of the rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_frequency"))

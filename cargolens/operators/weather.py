@@ -50,9 +50,9 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     return derive(
         with_json_object(responses, f"if(status = {HTTP_OK}, body, NULL)", "document"),
         ok="document IS NOT NULL",
-        temp=json_number("document", "$.main.temp"),
-        humidity=json_number("document", "$.main.humidity"),
-        weather=json_string("document", "$.weather[0].main"),
+        temp=json_number("document", "main", "temp"),
+        humidity=json_number("document", "main", "humidity"),
+        weather=json_string("document", "weather", 0, "main"),
     ).drop("document", "status", "body")
 
 
@@ -77,10 +77,15 @@ def first_success(coordinates: DataFrame, attempts: DataFrame, max_attempts: int
     )
 
 
-def add_weather(cleaned: DataFrame, answers: DataFrame) -> DataFrame:
-    """The enriched layer: rounded coordinates and the readings that `answers` has for them."""
+def add_weather(
+    cleaned: DataFrame, answers: DataFrame, busy_places: DataFrame | None = None
+) -> DataFrame:
+    """The enriched layer: rounded coordinates and the readings that `answers` has for them.
+
+    Knowing the `busy_places` spares a large join its own pass over `cleaned` to find them.
+    """
     readings = answers.select(*COORDINATES, *READINGS)
-    return attach(round_coordinates(cleaned), Lookup(readings, COORDINATES))
+    return attach(round_coordinates(cleaned), Lookup(readings, COORDINATES, busy_places))
 
 
 def without_weather(cleaned: DataFrame) -> DataFrame:
