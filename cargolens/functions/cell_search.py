@@ -4,6 +4,7 @@ import math
 import sys
 from collections.abc import Iterator
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MIN_LEAF_POINTS = 48
 
 
+class CellSearch(NamedTuple):
+    """The number of neighbours, the allowed slack, and how many components are category codes."""
+
+    k: int
+    slack: float
+    codes: int
+
+
 def as_points(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The `vector` column as a matrix, and the `row_id` column."""
     ids = np.asarray(rows["row_id"])
@@ -27,11 +36,11 @@ def as_points(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 class Cell:
     """The points that reside in one cell, divided into small leaves so that few are compared."""
 
-    def __init__(self, residents: pa.Table, k: int):
-        self._k = k
+    def __init__(self, residents: pa.Table, search: CellSearch):
+        self._k, self._slack, self._codes = search
         self.rows = residents.sort_by("row_id")
         self.points, self.ids = as_points(self.rows)
-        depth = max(0, math.floor(math.log2(len(self.ids) / max(MIN_LEAF_POINTS, k + 1))))
+        depth = max(0, math.floor(math.log2(len(self.ids) / max(MIN_LEAF_POINTS, self._k + 1))))
         self._tree = KdTree(cut_table(median_cuts(self.points, self.ids, depth), depth))
         self._leaves = dict(_group(self._tree.leaf_of(self.points, self.ids)))
 
@@ -40,18 +49,18 @@ class Cell:
         radius = np.full(len(self.ids), np.inf)
         for members in self._leaves.values():
             leaf = self.points[members]
-            radius[members] = self._enough_within(_distances(leaf, leaf))
+            radius[members] = self._enough_within(_distances(leaf, leaf, self._codes))
         return radius
 
-    def nearest(self, visitors: pa.RecordBatch, slack: float) -> pa.RecordBatch:
+    def nearest(self, visitors: pa.RecordBatch) -> pa.RecordBatch:
         """Each visitor's k nearest residents within its `radius`, itself aside."""
         points, ids = as_points(visitors)
         radius = np.array(visitors["radius"])
-        visitor, leaf = self._tree.leaves_near(points, ids, radius / (1 + slack))
+        visitor, leaf = self._tree.leaves_near(points, ids, radius / (1 + self._slack))
         found = []
         for node, pairs in _group(leaf):
             who, members = visitor[pairs], self._leaves[node]
-            distances = _distances(points[who], self.points[members])
+            distances = _distances(points[who], self.points[members], self._codes)
             radius[who] = np.minimum(radius[who], self._enough_within(distances))
             row, column = np.nonzero(distances <= radius[who, None])
             found.append((ids[who[row]], self.ids[members[column]], distances[row, column]))
@@ -72,17 +81,16 @@ class Cell:
         return np.partition(distances, self._k, axis=1)[:, self._k]
 
 
-def answer_visits(
-    visits: Iterator[pa.RecordBatch], k: int, slack: float
-) -> Iterator[pa.RecordBatch]:
-    """Answer visits that arrive ordered by `cell`, each cell's `resident` ones first."""
+def answer_visits(visits: Iterator[pa.RecordBatch], search: CellSearch) -> Iterator[pa.RecordBatch]:
+    """Answer the `asking` visits, which arrive ordered by `cell`, each cell's `resident` ones first."""
     home, cell = None, None
     for (number, are_residents), run in groupby(_uniform_slices(visits), _cell_and_role):
         batches = list(run) if are_residents else run
         if are_residents:
-            home, cell = number, Cell(pa.Table.from_batches(batches), k)
+            home, cell = number, Cell(pa.Table.from_batches(batches), search)
         if number == home:
-            yield from (cell.nearest(batch, slack) for batch in batches)
+            askers = (batch.filter(batch["asking"]) for batch in batches)
+            yield from (cell.nearest(batch) for batch in askers if len(batch))
 
 
 def _uniform_slices(visits: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,12 +104,19 @@ def _cell_and_role(visits: pa.RecordBatch) -> tuple[int, bool]:
     return visits["cell"][0].as_py(), visits["resident"][0].as_py()
 
 
-def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Euclidean distances. Squares are added in column order, so that ties are exact."""
+def _distances(left: np.ndarray, right: np.ndarray, codes: int) -> np.ndarray:
+    """Euclidean distances. Squares are added in column order, so that ties are exact.
+
+    Unequal codes differ in as many indicators as they set. That is never less than their plain
+    difference, so a tree over the plain values rules out no neighbour.
+    """
     total = np.zeros((len(left), len(right)))
-    for a, b in zip(left.T, right.T):
-        difference = np.subtract.outer(a, b)
-        total += np.square(difference, out=difference)
+    for axis, (a, b) in enumerate(zip(left.T, right.T)):
+        if axis >= left.shape[1] - codes:
+            total += np.not_equal.outer(a, b) * np.add.outer(np.sign(a), np.sign(b))
+        else:
+            difference = np.subtract.outer(a, b)
+            total += np.square(difference, out=difference)
     return np.sqrt(total, out=total)
 
 

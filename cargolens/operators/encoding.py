@@ -1,20 +1,20 @@
 """One-hot encoding with a vocabulary that can be stored and applied to other rows.
 
-A row's encoding is the list of its indicators that are 1, which works for a vocabulary of any
-size. It is only spread into one column per indicator where a file format calls for that.
+A row's encoding names only its indicators that are 1, so neither rows nor plans grow with the
+vocabulary. The zeros are spelled out only in the text of a CSV line.
 """
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.errors import ConfigurationError
-from cargolens.functions.sql_text import literal
 from cargolens.operators.lookups import Lookup, attach
+from cargolens.operators.ordering import number_rows
 from cargolens.sources.scratch import materialize
 
-MAX_INDICATOR_COLUMNS = 10_000
+_ORDER = ("column_position", "value")
 
 
 def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -32,37 +32,64 @@ def learn_vocabulary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def with_positions(vocabulary: DataFrame) -> DataFrame:
+    """Add each indicator's `position` among the `indicator_names`, counted from 1."""
+    return number_rows(vocabulary, _ORDER, "position")
+
+
 def encode(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
     """Add `indicators`, in column order. Null, baseline and unseen values set none."""
-    matches = {column: f"_{column}_indicator" for column in columns}
+    found = _look_up(rows, columns, vocabulary, "indicator", "indicators")
+    return found.withColumn("indicators", F.array_compact("indicators"))
+
+
+def encode_positions(rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame) -> DataFrame:
+    """Add `positions`: for each column the position of its indicator, or 0 if it sets none."""
+    found = _look_up(rows, columns, vocabulary, "position", "positions")
+    return found.withColumn("positions", F.expr("transform(positions, p -> int(coalesce(p, 0)))"))
+
+
+def indicator_names(vocabulary: DataFrame) -> list[str]:
+    """The vocabulary as the names of a CSV header, in order."""
+    return [name for *_, name in sorted(vocabulary.select(*_ORDER, "indicator").collect())]
+
+
+def flag_fields(positions: str, count: int) -> Column:
+    """The text `,0,1,0...` of `count` CSV fields, which are 1 at the given positions."""
+    return F.expr(f"""
+        aggregate(
+            array_remove({positions}, 0),
+            struct('' AS text, 0 AS done),
+            (line, p) -> struct(line.text || repeat(',0', p - line.done - 1) || ',1' AS text, p AS done),
+            line -> line.text || repeat(',0', {count} - line.done))
+    """)
+
+
+def flagged_names(fields: str, names: Sequence[str]) -> Column:
+    """The inverse of `flag_fields`: the names of the fields that are 1."""
+    positions = F.expr(f"""
+        aggregate(
+            split({fields}, '1'),
+            array(0),
+            (found, gap) -> found || array(element_at(found, -1) + int(length(gap) div 2) + 1),
+            found -> slice(found, 2, size(found) - 2))
+    """)
+    listed = F.from_json(F.lit(json.dumps(list(names))), "array<string>")
+    return F.transform(positions, lambda position: F.element_at(listed, position))
+
+
+def _look_up(
+    rows: DataFrame, columns: Sequence[str], vocabulary: DataFrame, entry: str, name: str
+) -> DataFrame:
+    """Add a list with the vocabulary's `entry` for each column's value, or null."""
+    matches = {column: f"_{column}_{entry}" for column in columns}
     lookups = [
         Lookup(
             vocabulary.where(F.col("column_name") == column).select(
-                F.col("value").alias(column), F.col("indicator").alias(match)
+                F.col("value").alias(column), F.col(entry).alias(match)
             ),
             [column],
         )
         for column, match in matches.items()
     ]
-    indicators = F.array_compact(F.array(*matches.values()))
-    return attach(rows, *lookups).select(*rows.columns, indicators.alias("indicators"))
-
-
-def indicator_names(vocabulary: DataFrame) -> list[str]:
-    """The vocabulary as column names, in order. Fails if there are too many for a table."""
-    ordered = vocabulary.orderBy("column_position", "value").select("indicator")
-    names = [name for (name,) in ordered.take(MAX_INDICATOR_COLUMNS + 1)]
-    if len(names) > MAX_INDICATOR_COLUMNS:
-        raise ConfigurationError(f"over {MAX_INDICATOR_COLUMNS} indicators cannot become columns")
-    return names
-
-
-def indicator_flags(names: Sequence[str]) -> list[Column]:
-    """One 0/1 value per name, from a row's `indicators`."""
-    return [F.expr(f"int(array_contains(indicators, {literal(name)}))") for name in names]
-
-
-def indicator_list(names: Sequence[str], flags: Iterable[str]) -> Column:
-    """The inverse of `indicator_flags`, from the named 0/1 columns."""
-    chosen = [F.expr(f"if({flag} = 1, {literal(name)}, NULL)") for name, flag in zip(names, flags)]
-    return F.array_compact(F.array(*chosen).cast("array<string>"))
+    return attach(rows, *lookups).select(*rows.columns, F.array(*matches.values()).alias(name))

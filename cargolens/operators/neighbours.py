@@ -13,13 +13,14 @@ The sample only balances the cells. It has no influence on an exact result.
 import math
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.functions.cell_search import Cell, answer_visits, as_points
-from cargolens.functions.draws import DEFAULT_SEED, random_fraction
+from cargolens.functions.cell_search import Cell, CellSearch, answer_visits, as_points
+from cargolens.functions.draws import DEFAULT_SEED, random_choice, random_fraction
 from cargolens.functions.kdtree import KdTree, cut_table, median_cuts
 from cargolens.operators.lookups import Lookup, attach, measured
 from cargolens.operators.ordering import top_per_key
@@ -28,30 +29,43 @@ from cargolens.sources.scratch import materialize
 CELL_POINTS = 32_768
 MIN_CELLS = 16
 MIN_CELL_POINTS = 256
-# Bounds the broadcast tree at 2**20 cuts of 20 bytes. Beyond that, cells grow instead.
+# Bounds the broadcast tree at 2**20 cuts of 20 bytes. Beyond that, each leaf is hashed into cells.
 MAX_DEPTH = 20
 LEVELS_PER_PASS = 8
 SAMPLE_PER_CELL = 64
 
-_CELL_ROWS = "row_id bigint, vector array<double>, cell bigint"
+_CELL_ROWS = "row_id bigint, vector array<double>, asking boolean, cell bigint"
 _SAME_VECTOR = ("fingerprint", "vector")
 
 
 def nearest_neighbours(
-    points: DataFrame, k: int = 5, slack: float = 0.0, cell_points: int = CELL_POINTS
+    points: DataFrame,
+    k: int = 5,
+    slack: float = 0.0,
+    cell_points: int = CELL_POINTS,
+    codes: int = 0,
+    asking: Column | bool = True,
 ) -> DataFrame:
     """The k nearest other rows of each (`row_id`, `vector`), by Euclidean distance, then row id.
 
     With a `slack` above 0 the search is approximate and visits fewer cells: the neighbour at each
     rank is then at most 1 + slack times as far away as the true one.
+
+    A vector's last `codes` components each stand for a group of 0/1 indicators: 0 if none is set,
+    and otherwise a fraction up to 1 that tells which. Rows that are not `asking` can be neighbours,
+    but need not be answered themselves.
     """
-    keyed = points.select("row_id", "vector", F.xxhash64("vector").alias("fingerprint"))
+    fingerprint = F.xxhash64("vector").alias("fingerprint")
+    keyed = points.select("row_id", "vector", F.lit(asking).alias("asking"), fingerprint)
     searched = materialize(top_per_key(keyed, _SAME_VECTOR, ["row_id"], k + 1, "copy"))
     size, last_copies = searched.agg(F.count("*"), F.count_if(F.col("copy") > k)).first()
 
-    vectors = searched.select("row_id", "vector")
-    cells = _learn_cells(vectors, size, _depth(size, cell_points))
-    candidates = _answer_visits(_plan_visits(_place(vectors, cells), cells, k, slack), k, slack)
+    vectors = searched.selectExpr("row_id", "vector", f"asking OR copy > {k} AS asking")
+    depth = _depth(size, cell_points)
+    cells, per_leaf = _learn_cells(vectors, size, depth), math.ceil(size / cell_points / 2**depth)
+    search = CellSearch(k, slack, codes)
+    visits = _plan_visits(_place(vectors, cells, per_leaf), cells, per_leaf, search)
+    candidates = _answer_visits(visits, search)
     nearest = top_per_key(
         candidates, ["row_id"], ["distance", "neighbour_row_id"], k, "neighbour_rank"
     ).select("row_id", "neighbour_rank", "neighbour_row_id", "distance")
@@ -95,7 +109,7 @@ def _cut_cells(sample: DataFrame, levels: int) -> DataFrame:
     return sample.groupBy("cell").applyInArrow(cut, "node long, axis int, value double, id long")
 
 
-def _place(vectors: DataFrame, cells: Broadcast) -> DataFrame:
+def _place(vectors: DataFrame, cells: Broadcast, per_leaf: int = 1) -> DataFrame:
     """Add the `cell` that each row resides in."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,35 +117,41 @@ def _place(vectors: DataFrame, cells: Broadcast) -> DataFrame:
         for batch in batches:
             yield batch.append_column("cell", pa.array(tree.leaf_of(*as_points(batch))))
 
-    return vectors.mapInArrow(place, _CELL_ROWS)
+    within_leaf = random_choice(F.col("row_id"), DEFAULT_SEED, "leaf", max(1, per_leaf))
+    in_leaves = vectors.mapInArrow(place, _CELL_ROWS)
+    return in_leaves.withColumn("cell", F.col("cell") * per_leaf + within_leaf)
 
 
-def _plan_visits(placed: DataFrame, cells: Broadcast, k: int, slack: float) -> DataFrame:
-    """One row for each point and each cell that may hold its neighbours, its own included."""
+def _plan_visits(placed: DataFrame, cells: Broadcast, per_leaf: int, search: CellSearch) -> DataFrame:
+    """Each point in its own cell and, if it is asking, in the others that may hold its neighbours."""
 
     def plan(residents: pa.Table) -> pa.Table:
-        home = Cell(residents, k)
-        radius = home.radii()
-        who, cell = KdTree(cells.value).leaves_near(home.points, home.ids, radius / (1 + slack))
-        return pa.table(
-            {
-                "row_id": home.ids[who],
-                "vector": home.rows["vector"].take(who),
-                "cell": cell,
-                "radius": radius[who],
-                "resident": cell == residents["cell"][0].as_py(),
-            }
-        )
-
-    visits = f"{_CELL_ROWS}, radius double, resident boolean"
-    return placed.groupBy("cell").applyInArrow(plan, visits)
-
-
-def _answer_visits(visits: DataFrame, k: int, slack: float) -> DataFrame:
+        home = Cell(residents, search)
+        asking = np.asarray(home.rows["asking"])
+        radius = np.where(asking, home.radii(), 0)
+        reach = radius / (1 + search.slack)
+        who, leaf = KdTree(cells.value).leaves_near(home.points, home.ids, reach)
+        who, cell = who.repeat(per_leaf), (leaf[:, None] * per_leaf + np.arange(per_leaf)).ravel()
+        resident = cell == residents["cell"][0].as_py()
+        visits = {
+            "row_id": home.ids[who],
+            "vector": home.rows["vector"].take(who),
+            "asking": asking[who],
+            "cell": cell,
+            "radius": radius[who],
+            "resident": resident,
+        }
+        return pa.table(visits).filter(resident | asking[who])
+
+    schema = f"{_CELL_ROWS}, radius double, resident boolean"
+    return placed.groupBy("cell").applyInArrow(plan, schema)
+
+
+def _answer_visits(visits: DataFrame, search: CellSearch) -> DataFrame:
     """A task holds only a cell's residents. Its visitors stream past, however many there are."""
     residents_first = visits.repartition("cell").sortWithinPartitions("cell", F.desc("resident"))
     answers = "row_id bigint, neighbour_row_id bigint, distance double"
-    return residents_first.mapInArrow(lambda batches: answer_visits(batches, k, slack), answers)
+    return residents_first.mapInArrow(lambda batches: answer_visits(batches, search), answers)
 
 
 def _for_later_copies(points: DataFrame, last_copies: DataFrame, nearest: DataFrame) -> DataFrame:

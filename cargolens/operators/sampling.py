@@ -18,7 +18,6 @@ from cargolens.operators.features import TARGET
 from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.neighbours import nearest_neighbours
 from cargolens.operators.ordering import number_rows
-from cargolens.session import concurrently
 from cargolens.sources.scratch import materialize
 
 TEST_SHARE = Fraction(3, 10)
@@ -124,13 +123,15 @@ def synthetic_rows(
     k: int = NEIGHBOURS,
     seed: int = DEFAULT_SEED,
     slack: float = APPROXIMATE_SLACK,
+    codes: int = 0,
 ) -> DataFrame:
     """The rows that SMOTE (Chawla et al., 2002) adds to make both classes equally large.
 
     Each lies a random `gap` of the way from a minority row to one of its k neighbours in `space`.
     Columns that are not `interpolated`, such as indicators, are the parent's. Minority rows take
     turns as parents in a shuffled order. A class of under two rows has no line to draw on, and
-    gets nothing. `rows` is read several times, so it should be stored.
+    gets nothing. Only the parents' neighbours are searched, with `slack` and `codes` as in
+    `nearest_neighbours`. `rows` is read several times, so it should be stored.
     """
     spark, sizes = rows.sparkSession, ClassSizes.of(rows)
     size = sizes[sizes.minority]
@@ -138,13 +139,9 @@ def synthetic_rows(
     minority = rows.where((F.col(TARGET) == sizes.minority) & F.lit(wanted > 0))
 
     shuffled = [random_order(F.col("row_id"), seed, "parents"), "row_id"]
-    parents, neighbours = concurrently(
-        spark,
-        [
-            lambda: number_rows(minority.select("row_id"), shuffled, "turn", start=0),
-            lambda: materialize(nearest_neighbours(_points(minority, space), k, slack)),
-        ],
-    )
+    queue = number_rows(_points(minority, space), shuffled, "turn", start=0)
+    is_parent = F.col("turn") < wanted
+    neighbours = materialize(nearest_neighbours(queue, k, slack, codes=codes, asking=is_parent))
     sample_no = F.col("id")
     choices = max(1, min(k, size - 1))
     draws = spark.range(1, wanted + 1).select(
@@ -153,7 +150,7 @@ def synthetic_rows(
         (random_choice(sample_no, seed, "neighbour", choices) + 1).alias("neighbour_rank"),
         random_fraction(sample_no, seed, "gap").alias("gap"),
     )
-    pairs = draws.join(parents.where(F.col("turn") < wanted), "turn").join(
+    pairs = draws.join(queue.where(is_parent).drop("vector"), "turn").join(
         neighbours, ["row_id", "neighbour_rank"]
     )
     far_ends = minority.select(

@@ -19,7 +19,7 @@ from cargolens.operators.star import Star
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, schema_of
 from cargolens.session import concurrently
-from cargolens.sources.csv_tables import read_csv, write_csv
+from cargolens.sources import csv_tables
 from cargolens.sources.datasets import Release
 from cargolens.sources.scratch import materialize
 
@@ -52,45 +52,48 @@ def prepare_dataset(workspace: Workspace, star: Star) -> Release | None:
 
     draft = workspace.training_data.rebuild()
     base_features = features.encode_modes(rows).select("row_id", TARGET, *BASE_FEATURES)
-    vocabulary, _ = concurrently(
+    vocabulary, real, _ = concurrently(
         workspace.spark,
         [
-            lambda: draft.write("vocabulary", encoding.learn_vocabulary(rows, CATEGORY_FEATURES)),
+            lambda: draft.write("vocabulary", _vocabulary(rows)),
+            lambda: number_rows(rows, ["row_id"], "dataset_row"),
             lambda: draft.write(TRAINING_ROWS, base_features),
         ],
     )
     names = encoding.indicator_names(vocabulary)
-    balanced = _balance(encoding.encode(rows, CATEGORY_FEATURES, vocabulary), names, sizes.total)
-    wide = balanced.select(*EXPORT_TYPES, *encoding.indicator_flags(names))
-    write_csv(wide, draft.reserve("export"), header=[*EXPORT_TYPES, *names])
+    encoded = encoding.encode_positions(real, CATEGORY_FEATURES, vocabulary)
+    balanced = _balance(encoded, len(names), sizes.total)
+    line = F.concat(F.to_csv(F.struct(*EXPORT_TYPES)), encoding.flag_fields("positions", len(names)))
+    csv_tables.write_lines(balanced.select(line), draft.reserve("export"), [*EXPORT_TYPES, *names])
     return draft.publish(unlabelled_rows=unlabelled, delayed_share=delayed_share)
 
 
 def read_export(release: Release) -> DataFrame:
     """The CSV export as read back, with its indicator columns folded into the list `indicators`."""
     names = encoding.indicator_names(release.read("vocabulary"))
-    flags = {f"indicator_{index}": INT for index in range(len(names))}
-    rows = read_csv(
-        release.dataset.spark,
-        release.location("export"),
-        schema_of(**EXPORT_TYPES, **flags),
-        multi_line=any("\n" in name or "\r" in name for name in names),
+    folder, header = release.location("export"), [*EXPORT_TYPES, *names]
+    lines, flag_chars = csv_tables.read_lines(release.dataset.spark, folder, header), 2 * len(names)
+    leading = F.expr(f"left(line, length(line) - {flag_chars})")
+    return lines.select(
+        F.inline(F.array(F.from_csv(leading, schema_of(**EXPORT_TYPES).simpleString()))),
+        encoding.flagged_names(f"right(line, {flag_chars})", names).alias("indicators"),
     )
-    indicators = encoding.indicator_list(names, flags)
-    return rows.select(*EXPORT_TYPES, indicators.alias("indicators"))
 
 
-def _balance(encoded: DataFrame, names: list[str], real_rows: int) -> DataFrame:
-    """The real rows numbered by `row_id`, followed by the synthetic ones."""
+def _vocabulary(rows: DataFrame) -> DataFrame:
+    return encoding.with_positions(encoding.learn_vocabulary(rows, CATEGORY_FEATURES))
+
+
+def _balance(encoded: DataFrame, indicators: int, real_rows: int) -> DataFrame:
+    """The real rows, followed by the synthetic ones."""
     numbers = [f"double({name}) AS {name}" for name in NUMERIC_FEATURES]
-    examples = encoded.selectExpr("row_id", TARGET, *numbers, "indicators")
-    real = number_rows(examples, ["row_id"], "dataset_row")
-    space = [*NUMERIC_FEATURES, *encoding.indicator_flags(names)]
-    added = synthetic_rows(real.drop("dataset_row"), space, NUMERIC_FEATURES).select(
-        (F.col("sample_no") + real_rows).alias("dataset_row"),
-        TARGET,
-        *NUMERIC_FEATURES,
-        "indicators",
+    real = encoded.selectExpr("dataset_row", "row_id", TARGET, *numbers, "positions")
+    codes = [F.col("positions")[at] / max(1, indicators) for at in range(len(CATEGORY_FEATURES))]
+    samples = synthetic_rows(
+        real.drop("dataset_row"), [*NUMERIC_FEATURES, *codes], NUMERIC_FEATURES, codes=len(codes)
+    )
+    added = samples.select(
+        (F.col("sample_no") + real_rows).alias("dataset_row"), TARGET, *NUMERIC_FEATURES, "positions"
     )
     both = real.unionByName(added, allowMissingColumns=True)
     return both.withColumn("synthetic", F.col("row_id").isNull())

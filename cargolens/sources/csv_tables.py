@@ -1,13 +1,15 @@
 """Ordinary CSV tables with a header, for exchanging data with other tools."""
 
+import csv
+import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cargolens.errors import MissingDataError
 from cargolens.functions.numbers import null_non_finite
-from cargolens.session import session_settings
 from cargolens.sources.files import Folder
 
 _DIALECT = {
@@ -16,12 +18,28 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# With these, the CSV writer passes finished lines through if they have no control character.
+_VERBATIM = {**_DIALECT, "sep": "\x01", "quote": "\x02", "escape": "\x03", "lineSep": "\n"}
 
 
-def write_csv(rows: DataFrame, path: str, header: Sequence[str] | None = None) -> None:
-    """Write part files that each start with the header. Its names may differ only by case."""
-    with session_settings(rows.sparkSession, {"spark.sql.caseSensitive": "true"}):
-        rows.toDF(*(header or rows.columns)).write.options(**_DIALECT).csv(path)
+def write_lines(lines: DataFrame, path: str, names: Sequence[str]) -> None:
+    """Write a column of finished CSV lines of numbers, as parts that each start with the header.
+
+    Spark sees one column, so there may be any number of names, and they may differ only by case.
+    """
+    header = _header(names)
+    if header.isprintable():
+        lines.toDF(header).write.options(**_VERBATIM).csv(path)
+        return
+    is_first = F.monotonically_increasing_id() % 2**33 == 0
+    headed = lines.toDF("line").select(F.concat_ws("\n", F.when(is_first, header), "line"))
+    headed.write.option("maxRecordsPerFile", 0).text(path, lineSep="\n")
+
+
+def read_lines(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Each `line` that `write_lines` was given."""
+    lines = spark.read.text(path, lineSep="\n").toDF("line")
+    return lines.where(~F.col("line").isin(_header(names).split("\n")))
 
 
 def read_csv(
@@ -35,3 +53,9 @@ def read_csv(
         raise MissingDataError(f"there is no CSV table at {path}")
     reader = spark.read.options(**_DIALECT)
     return null_non_finite(reader.csv(path, schema, inferSchema=not schema, multiLine=multi_line))
+
+
+def _header(names: Sequence[str]) -> str:
+    text = io.StringIO()
+    csv.writer(text).writerow(names)
+    return text.getvalue().removesuffix("\r\n")

@@ -6,6 +6,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cargolens.operators import neighbours, sampling
 from cargolens.operators.features import MODE_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
@@ -65,6 +66,28 @@ def test_the_search_is_exact_across_hundreds_of_cells(spark, shape):
     assert search(spark, ids, points, cell_points=6) == brute_force(ids, points)
 
 
+def test_cells_stay_small_and_exact_beyond_the_depth_of_the_tree(spark, monkeypatch):
+    def plan_visits(placed, *others, plan=neighbours._plan_visits):
+        sizes.extend(size for _, size in placed.groupBy("cell").count().collect())
+        return plan(placed, *others)
+
+    monkeypatch.setattr(neighbours, "MAX_DEPTH", 1)
+    monkeypatch.setattr(neighbours, "_plan_visits", plan_visits)
+    sizes, points = [], np.random.default_rng(3).normal(size=(600, 3))
+    assert search(spark, range(600), points, cell_points=50) == brute_force(range(600), points)
+    assert max(sizes) < 100
+
+
+def test_category_codes_measure_like_their_indicators(spark):
+    rng = np.random.default_rng(4)
+    numbers, codes = rng.integers(0, 4, (900, 2)), rng.integers(0, 9, (900, 2))
+    indicators = np.eye(9)[codes][:, :, 1:].reshape(900, -1)
+    expected = brute_force(range(900), np.hstack([numbers, indicators]))
+    options = {"codes": 2, "cell_points": 40, "asking": F.col("row_id") < 300}
+    found = search(spark, range(900), np.hstack([numbers, codes / 8]), **options)
+    assert found == {row_id: expected[row_id] for row_id in range(300)}
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 6, 40])
 def test_small_classes_of_equal_rows(spark, size):
     ids, points = list(range(size)), [[1.0, 2.0]] * size
