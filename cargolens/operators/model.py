@@ -2,16 +2,16 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
-from cargolens.functions.draws import DEFAULT_SEED
+from cargolens.functions.draws import DEFAULT_SEED, random_fraction
 from cargolens.operators.evaluation import predicted_class
 from cargolens.operators.features import MODEL_FEATURES, TARGET
 from cargolens.operators.sampling import ClassSizes
@@ -21,6 +21,8 @@ from cargolens.sources.scratch import shared_folder
 _MIN_PARTITION_ROWS = 12_000
 _MAX_PARTITION_ROWS = 1_000_000
 _PREFERRED_PARTITIONS = 32
+# In deeper trees each row remembers its node, instead of walking down from the root at each level.
+_SHALLOW_DEPTH = 8
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,16 @@ class DelayModel:
             }
         )
 
+    def first_trees(self, count: int) -> "DelayModel":
+        """The model that the same fit would have given, had it stopped after `count` trees."""
+        if count == self.settings.trees:
+            return self
+        jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
+        parts = [jvm.scala.Array.copyOf(part, count) for part in (whole.trees(), whole.treeWeights())]
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), *parts)
+        ensemble = _with_model_columns(GBTClassificationModel(shorter)._resetUid(whole.uid()))
+        return DelayModel(ensemble, self.features, replace(self.settings, trees=count))
+
     def outcomes(self, labelled: DataFrame) -> DataFrame:
         """Labelled rows in the form that the evaluation operators take."""
         return self.score(labelled).withColumnsRenamed({"p_delayed": "score", TARGET: "actual"})
@@ -81,43 +93,68 @@ class DelayModel:
         return [deviance / 2 for deviance in self.ensemble.evaluateEachIteration(examples)]
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled rows as weighted vectors. Cache `examples` to fit several models to them."""
+
+    examples: DataFrame
+    features: Sequence[str]
+
+    @classmethod
+    def of(
+        cls, labelled: DataFrame, features: Sequence[str] = MODEL_FEATURES, max_rows: int | None = None
+    ) -> "TrainingSet":
+        """Weight the rows so that both classes count equally. `max_rows` keeps about that many.
+
+        MLlib samples by partition. The rows are therefore laid out by `row_id`, which makes a model
+        depend on the data and the seed alone.
+        """
+        sizes = ClassSizes.of(labelled)
+        if not sizes.total:
+            raise MissingDataError("there are no labelled rows to train on")
+        if max_rows and sizes.total > max_rows:
+            draw = random_fraction(F.col("row_id"), DEFAULT_SEED, "training sample")
+            return cls.of(labelled.where(draw < max_rows / sizes.total), features)
+        laid_out = (
+            labelled.select("row_id", TARGET, *features)
+            .repartition(_partitions(sizes.total), "row_id")
+            .sortWithinPartitions("row_id", TARGET, *features)
+        )
+        weight = sizes.weight().alias("_weight")
+        return cls(_assemble(laid_out, features).select("_features", TARGET, weight), tuple(features))
+
+    def fit(self, settings: BoostingSettings) -> DelayModel:
+        # MLlib cuts the lineage of a long ensemble only if a checkpoint folder is set.
+        shared_folder(self.examples.sparkSession)
+        classifier = GBTClassifier(
+            labelCol=TARGET,
+            weightCol="_weight",
+            lossType="logistic",
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.subsample,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            minInstancesPerNode=settings.min_leaf_rows,
+            cacheNodeIds=settings.max_depth > _SHALLOW_DEPTH,
+            seed=settings.seed,
+        )
+        return DelayModel(_with_model_columns(classifier).fit(self.examples), self.features, settings)
+
+
 def fit_delay_model(
     labelled: DataFrame,
     settings: BoostingSettings = BoostingSettings(),
     features: Sequence[str] = MODEL_FEATURES,
+    max_rows: int | None = None,
 ) -> DelayModel:
-    """Fit the classifier to all the rows, weighted so that both classes count equally.
-
-    MLlib samples by partition. The rows are therefore laid out by `row_id` first, which makes the
-    model depend on the data and the seed alone.
-    """
-    sizes = ClassSizes.of(labelled)
-    if not sizes.total:
-        raise MissingDataError("there are no labelled rows to train on")
-    # MLlib cuts the lineage of a long ensemble only if a checkpoint folder is set.
-    shared_folder(labelled.sparkSession)
-
-    laid_out = (
-        labelled.select("row_id", TARGET, *features)
-        .repartition(_partitions(sizes.total), "row_id")
-        .sortWithinPartitions("row_id", TARGET, *features)
-    )
-    classifier = GBTClassifier(
-        featuresCol="_features",
-        labelCol=TARGET,
-        weightCol="_weight",
-        lossType="logistic",
-        maxIter=settings.trees,
-        maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
-        subsamplingRate=settings.subsample,
-        featureSubsetStrategy=str(float(settings.feature_share)),
-        minInstancesPerNode=settings.min_leaf_rows,
-        seed=settings.seed,
-    )
-    classifier.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
-    ensemble = classifier.fit(_assemble(laid_out, features).withColumn("_weight", sizes.weight()))
-    return DelayModel(ensemble, tuple(features), settings)
+    """Fit the classifier to a `TrainingSet` of the rows: by default, to all of them."""
+    return TrainingSet.of(labelled, features, max_rows).fit(settings)
+
+
+def _with_model_columns(stage: GBTClassifier | GBTClassificationModel):
+    named = stage.setFeaturesCol("_features").setProbabilityCol("_probability")
+    return named.setRawPredictionCol("").setPredictionCol("")
 
 
 def _partitions(rows: int) -> int:

@@ -4,8 +4,10 @@ import datetime
 import itertools
 import random
 import statistics
+from collections import ChainMap, defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from contextlib import ExitStack
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,10 @@ from pyspark.sql import functions as F
 from cargolens.functions.dates import month_text
 from cargolens.functions.draws import DEFAULT_SEED
 from cargolens.operators.evaluation import classification_metrics, roc_auc
-from cargolens.operators.model import BoostingSettings, DelayModel, fit_delay_model
+from cargolens.operators.model import BoostingSettings, DelayModel, TrainingSet, fit_delay_model
 from cargolens.operators.sampling import FOLDS, ClassSizes
 from cargolens.schemas import BOOLEAN, DOUBLE, INT, schema_of
-from cargolens.session import concurrently, small_table
+from cargolens.session import cached, concurrently, small_table
 from cargolens.sources.scratch import materialize
 
 # The values that the parameter search chooses from.
@@ -27,6 +29,7 @@ SEARCH_SPACE = {
     "learning_rate": (0.01, 0.03, 0.05),
     "subsample": (0.5, 0.6, 0.7),
     "feature_share": (0.3, 0.4),
+    "min_leaf_rows": (1, 3),
 }
 REPORTED_SETTINGS = {
     "trees": INT,
@@ -39,13 +42,17 @@ REPORTED_SETTINGS = {
 
 @dataclass(frozen=True)
 class Search:
-    """A seeded random search. `parallelism` is the number of fits that share the cluster."""
+    """A seeded random search. `parallelism` is the number of fits that share the cluster.
+
+    With `max_rows`, each fit uses a sample of about that many rows. Scores always use all rows.
+    """
 
     space: Mapping[str, Sequence[float]] = field(default_factory=lambda: SEARCH_SPACE)
     candidates: int = 50
     folds: int = FOLDS
     seed: int = DEFAULT_SEED
     parallelism: int = 4
+    max_rows: int | None = None
 
     def draw(self) -> list[BoostingSettings]:
         """Distinct candidates from the space."""
@@ -81,17 +88,34 @@ def held_out_rows(split: DataFrame) -> DataFrame:
 
 
 def cross_validate(training: DataFrame, search: Search) -> list[Trial]:
-    """Score every candidate on every `fold` of the rows, after fitting it to the other folds."""
+    """Score every candidate on every `fold` of the rows, after fitting it to the other folds.
+
+    Each fold is laid out once. Candidates that differ only in their number of trees share the fit
+    of the longest.
+    """
+    spark, folds, candidates = training.sparkSession, range(search.folds), search.draw()
+    families = defaultdict(list)
+    for candidate in sorted(candidates, key=lambda settings: -settings.trees):
+        families[replace(candidate, trees=0)].append(candidate)
+
+    def lay_out(fold: int) -> TrainingSet:
+        return TrainingSet.of(training.where(F.col("fold") != fold), max_rows=search.max_rows)
 
-    def fold_f1(settings: BoostingSettings, fold: int) -> float:
-        model = fit_delay_model(training.where(F.col("fold") != fold), settings)
+    def f1(model: DelayModel, fold: int) -> float:
         outcomes = model.outcomes(training.where(F.col("fold") == fold))
         return classification_metrics(outcomes, by=[]).first()["f1"] or 0.0
 
-    candidates = search.draw()
-    fits = [partial(fold_f1, c, fold) for c in candidates for fold in range(search.folds)]
-    scores = iter(concurrently(training.sparkSession, fits, search.parallelism))
-    return [Trial(c, list(itertools.islice(scores, search.folds))) for c in candidates]
+    def score(family: Sequence[BoostingSettings], fold: int) -> dict[tuple, float]:
+        longest = others[fold].fit(family[0])
+        return {(settings, fold): f1(longest.first_trees(settings.trees), fold) for settings in family}
+
+    others = concurrently(spark, [partial(lay_out, fold) for fold in folds])
+    with ExitStack() as caches:
+        for training_set in others:
+            caches.enter_context(cached(training_set.examples))
+        fits = [partial(score, family, fold) for fold in folds for family in families.values()]
+        scores = ChainMap(*concurrently(spark, fits, search.parallelism))
+    return [Trial(c, [scores[c, fold] for fold in folds]) for c in candidates]
 
 
 def best_trial(trials: Sequence[Trial]) -> Trial:

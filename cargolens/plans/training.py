@@ -64,7 +64,8 @@ def train_on(workspace: Workspace, rows: DataFrame, search: Search = Search()) -
             lambda: _oversampled(training.select(*matrix.columns), search.seed),
         ],
     )
-    model = fit_delay_model(balanced, validation.best_trial(trials).settings)
+    best = validation.best_trial(trials).settings
+    model = fit_delay_model(balanced, best, max_rows=search.max_rows)
     report = _evaluate(model, split, search)
     save_model(workspace.model, model, report.text())
     return report

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
 from cargolens.operators import encoding, features, validation
+from cargolens.operators.evaluation import classification_metrics
 from cargolens.operators.features import MODEL_FEATURES, SHIPPING_MODES
-from cargolens.operators.model import QUICK_SETTINGS, fit_delay_model
+from cargolens.operators.model import QUICK_SETTINGS, TrainingSet, fit_delay_model
 from cargolens.operators.validation import QUICK_SEARCH, SEARCH_SPACE, Search
 from cargolens.plans import training
+from cargolens.plans.dataset import TRAINING_ROWS
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs, models
 from cargolens.schemas import BIGINT, SCORING_REQUESTS, TEXT, schema_of
@@ -77,9 +79,25 @@ def test_a_stored_model_predicts_exactly_the_same(fitted, serving):
 
 
 def test_failed_training_names_the_missing_feature_and_keeps_the_model(fitted, serving):
+    stored = serving.training_data.store(TRAINING_ROWS, fitted[1].drop("sales", "order_day"))
     with pytest.raises(MissingDataError, match="order_day, sales"):
-        training.train_on(serving, fitted[1].drop("sales", "order_day"), QUICK_SEARCH)
-    assert serving.model.current().number == 1
+        training.train(serving, QUICK_SEARCH)
+    assert serving.model.current().number == serving.training_data.current().number == 1
+    assert serving.training_data.read(TRAINING_ROWS).count() == stored.count() == fitted[1].count()
+
+
+def test_candidates_that_share_a_fit_score_like_their_own(fitted):
+    rows = validation.training_rows(fitted[1])
+    search = Search({"trees": (1, 4), "max_depth": (2,), "learning_rate": (0.5,)}, folds=1)
+    trials = validation.cross_validate(rows, search)
+    for trial in trials:
+        own = fit_delay_model(rows.where("fold != 0"), trial.settings).outcomes(rows.where("fold = 0"))
+        assert trial.f1_by_fold == [classification_metrics(own, by=[]).first().f1]
+    assert trials[0].f1_by_fold != trials[1].f1_by_fold
+
+
+def test_the_rows_of_a_fit_can_be_bounded(fitted):
+    assert TrainingSet.of(fitted[1], max_rows=1000).examples.count() == pytest.approx(1000, rel=0.1)
 
 
 def test_training_and_scoring_need_their_inputs(spark, workspace, fitted):
