@@ -1,15 +1,17 @@
 """Masking of customer data for use outside production.
 
-Identifiers become keyed pseudonyms, the same in every table, so joins and counts still work.
-Locations are coarsened to an area. Columns keep their types, so all jobs run on a masked copy.
-Masking works row by row and needs no shuffle.
+Identifiers become keyed pseudonyms, the same in every table, so joins and counts still work. Ids
+are permuted rather than hashed, so no two ever share a pseudonym. Locations are coarsened to an
+area. Columns keep their types, so all jobs run on a masked copy. Masking needs no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.errors import ConfigurationError
-from cargolens.functions.numbers import integer_text, round_half_even, whole_number
+from cargolens.functions.numbers import round_half_even, whole_number
+from cargolens.schemas import TEXT, schema_of
+from cargolens.session import small_table
 
 MIN_SECRET_LENGTH = 16
 
@@ -26,30 +28,50 @@ MASKING_RULES = {
     "longitude": "whole_degrees",
 }
 
+_FEISTEL_ROUNDS = 6
+_HALF = 2**26
+
 
 def mask(rows: DataFrame, secret: str) -> DataFrame:
-    """Mask those sensitive columns that the rows have. Missing values stay missing."""
+    """Mask those sensitive columns that the rows have. Missing values stay missing.
+
+    The secret enters as a row of data and not as a literal, so plans and event logs lack it.
+    """
     if len(secret) < MIN_SECRET_LENGTH:
         raise ConfigurationError(f"the masking secret needs {MIN_SECRET_LENGTH} or more characters")
     maskers = {
-        "id_pseudonym": lambda name: _id_pseudonym(name, secret),
-        "name_pseudonym": lambda name: F.concat(F.lit("place-"), _digest(F.col(name), secret, 16)),
+        "id_pseudonym": lambda name: _id_pseudonym(whole_number(f"double({name})")),
+        "name_pseudonym": lambda name: F.concat(F.lit("place-"), _digest(F.col(name), 32)),
         "postal_area": lambda name: whole_number(f"{name} / 1000") * 1000.0,
         "whole_degrees": lambda name: round_half_even(name, 0),
     }
-    return rows.withColumns(
-        {
-            name: maskers[MASKING_RULES[name]](name).cast(data_type)
-            for name, data_type in rows.dtypes
-            if name in MASKING_RULES
-        }
-    )
+    masked = {
+        name: maskers[MASKING_RULES[name]](name).cast(data_type)
+        for name, data_type in rows.dtypes
+        if name in MASKING_RULES
+    }
+    key = small_table(rows.sparkSession, [[f"{secret}:"]], schema_of(key=TEXT)).scalar()
+    return rows.withColumn("_key", key).withColumns(masked).drop("_key")
+
+
+def _id_pseudonym(identifier: Column) -> Column:
+    """Permute the 52 lowest bits that a double can hold of the id, with a Feistel network."""
+    bits = F.length(F.bin(F.greatest(identifier, F.bitwise_not(identifier))))
+    unit = F.pow(2, F.greatest(bits - 53, F.lit(0))).cast("long")
+    low = F.pmod(_quotient(identifier, unit), F.lit(_HALF**2))
+
+    def next_round(block: Column, number: Column) -> Column:
+        left, right = _quotient(block, F.lit(_HALF)), block % _HALF
+        noise = F.conv(_digest((number * _HALF + right).cast("string"), 7), 16, 10).cast("long")
+        return right * _HALF + (left + noise) % _HALF
+
+    permuted = F.aggregate(F.sequence(F.lit(1), F.lit(_FEISTEL_ROUNDS)), low, next_round)
+    return identifier + (permuted - low) * unit
 
 
-def _id_pseudonym(name: str, secret: str) -> Column:
-    """A 52-bit number, which a double holds exactly. 10.7 and '10' are the same id."""
-    return F.conv(_digest(integer_text(f"double({name})"), secret, 13), 16, 10)
+def _quotient(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
 
-def _digest(text: Column, secret: str, hex_digits: int) -> Column:
-    return F.substring(F.sha2(F.concat(F.lit(f"{secret}:"), text), 256), 1, hex_digits)
+def _digest(text: Column, hex_digits: int) -> Column:
+    return F.substring(F.sha2(F.concat("_key", text), 256), 1, hex_digits)
