@@ -5,6 +5,7 @@ import datetime
 import logging
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,11 +15,22 @@ from cargolens.errors import CargolensError, ConfigurationError
 from cargolens.operators import cleaning, quality
 from cargolens.operators.reporting import Selection
 from cargolens.operators.validation import QUICK_SEARCH, Search
-from cargolens.plans import dashboard, incremental, masking, refresh, staging, training, warehouse
+from cargolens.plans import (
+    audit,
+    dashboard,
+    incremental,
+    masking,
+    refresh,
+    runs,
+    staging,
+    training,
+    warehouse,
+)
 from cargolens.plans.workspace import Workspace
 from cargolens.session import build_session
 from cargolens.sources import exports
 from cargolens.sources.database import Database
+from cargolens.sources.files import FILE_STREAM_OPTIONS
 from cargolens.sources.weather_service import (
     LiveWeather,
     RecordedWeather,
@@ -28,6 +40,7 @@ from cargolens.sources.weather_service import (
 from cargolens.streaming import monitoring, scoring
 from cargolens.streaming import staging as streamed
 from cargolens.streaming.jobs import StreamJob
+from cargolens.streaming.warehouse import load_star
 
 log = logging.getLogger(__name__)
 
@@ -41,12 +54,14 @@ STREAMS = (
     "export-quality",
     "order-lines",
     "enrich",
+    "warehouse",
     "daily-kpis",
     "weather-cache",
     "answers",
     "model-accuracy",
 )
-SHOWN_ROWS = 500
+# What the terminal shows of a result. `--output` takes all of it.
+PREVIEW_ROWS = 500
 
 Arguments = argparse.Namespace
 Command = Callable[[Workspace, Arguments], DataFrame | None]
@@ -68,7 +83,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
-        result.show(SHOWN_ROWS, truncate=False)
+        result.show(PREVIEW_ROWS, truncate=False)
     return 0
 
 
@@ -83,14 +98,31 @@ def _refresh(workspace: Workspace, args: Arguments) -> None:
     if args.stage in (None, "ingest") and not args.exports:
         raise ConfigurationError("name the landing folder with --exports")
     if args.stage:
-        refresh.stages(workspace, args.exports, service)[args.stage].run()
+        refresh.stages(workspace, args.exports, service, _lookup_policy(args))[args.stage].run()
     else:
-        refresh.refresh(workspace, args.exports, service, args.run_id)
+        refresh.refresh(workspace, args.exports, service, args.run_id, _lookup_policy(args))
 
 
 def _add_exports(workspace: Workspace, args: Arguments) -> None:
     """Add the exports that are new in the landing folder, keeping all existing keys."""
-    incremental.add_exports(workspace, args.exports, _weather_service(workspace, args))
+    service = _weather_service(workspace, args)
+    incremental.add_exports(workspace, args.exports, service, _lookup_policy(args))
+
+
+def _load_streamed(workspace: Workspace, _: Arguments) -> None:
+    """Replace the enriched layer and the star by what `stream enrich` has stored so far."""
+    enriched = workspace.enriched.store("enriched", streamed.enriched_rows(workspace))
+    warehouse.load(workspace, enriched)
+
+
+def _runs(workspace: Workspace, args: Arguments) -> DataFrame:
+    """Show the quality verdicts or the stage log of all refreshes."""
+    return (runs.stored_verdicts if args.record == "verdicts" else runs.stage_log)(workspace)
+
+
+def _audit(workspace: Workspace, _: Arguments) -> DataFrame:
+    """Add what the last load changed to the audit trail."""
+    return audit.audit_last_load(workspace)
 
 
 def _merge_lines(workspace: Workspace, args: Arguments) -> None:
@@ -138,16 +170,21 @@ def _sql(workspace: Workspace, args: Arguments) -> DataFrame:
 
 def _train(workspace: Workspace, args: Arguments) -> DataFrame:
     """Tune, fit, evaluate and publish the delay model."""
-    report = training.train(workspace, QUICK_SEARCH if args.quick else Search())
-    return report.table(workspace.spark)
+    search = replace(QUICK_SEARCH if args.quick else Search(), max_rows=args.max_rows)
+    return training.train(workspace, search).table(workspace.spark)
 
 
 def _score(workspace: Workspace, args: Arguments) -> DataFrame:
-    """Score what-if requests or, without any, the shipments whose outcome is still unknown."""
-    if not args.requests:
-        return training.score_open_shipments(workspace, workspace.cleaned.read("cleaned"))
-    requests = workspace.spark.read.schema(schemas.SCORING_REQUESTS).parquet(args.requests)
-    return training.score_requests(workspace, requests)
+    """Store answers to what-if requests or, without any, the risks of the open shipments."""
+    draft = workspace.predictions.revise()
+    if args.requests:
+        requests = workspace.spark.read.schema(schemas.SCORING_REQUESTS).parquet(args.requests)
+        stored = draft.write("request_answers", training.score_requests(workspace, requests))
+    else:
+        risks = training.score_open_shipments(workspace, workspace.cleaned.read("cleaned"))
+        stored = draft.write("shipment_risks", risks)
+    draft.publish()
+    return stored
 
 
 def _publish(workspace: Workspace, args: Arguments) -> None:
@@ -178,31 +215,30 @@ def _obsolete(workspace: Workspace, args: Arguments) -> None:
 
 def _stream(workspace: Workspace, args: Arguments) -> DataFrame | None:
     """Run a streaming job over the files that land in a folder."""
-    job = _stream_job(workspace, args.job, args.source)
+    job = _stream_job(workspace, args)
     if args.once:
         return job.catch_up()
     job.start(args.interval).awaitTermination()
     return None
 
 
-def _stream_job(workspace: Workspace, name: str, folder: str) -> StreamJob:
-    spark = workspace.spark
+def _stream_job(workspace: Workspace, args: Arguments) -> StreamJob:
+    spark, folder = workspace.spark, args.source
 
     def rows(schema: StructType) -> DataFrame:
-        return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
+        return spark.readStream.schema(schema).options(**FILE_STREAM_OPTIONS).parquet(folder)
 
-    match name:
+    match args.job:
         case "ingest":
             return streamed.ingest_exports(workspace, exports.stream_lines(spark, folder))
         case "export-quality":
             return monitoring.export_quality(workspace, exports.stream_lines(spark, folder))
         case "order-lines":
             return streamed.first_order_lines(workspace, rows(schemas.RAW_SHIPMENTS))
-        case "enrich":
-            fences = cleaning.ProfitFences(**workspace.cleaned.current().notes["fences"])
-            answers = workspace.enriched.read("weather_answers")
-            raw = rows(schemas.RAW_SHIPMENTS)
-            return streamed.clean_and_enrich(workspace, raw, fences, answers)
+        case "enrich" | "warehouse":
+            job = streamed.clean_and_enrich if args.job == "enrich" else load_star
+            fences, service = _fences(workspace, args), _weather_service(workspace, args)
+            return job(workspace, rows(schemas.RAW_SHIPMENTS), fences, service)
         case "daily-kpis":
             return monitoring.daily_kpis(workspace, rows(schemas.CLEANED_SHIPMENTS))
         case "weather-cache":
@@ -213,6 +249,18 @@ def _stream_job(workspace: Workspace, name: str, folder: str) -> StreamJob:
             return monitoring.model_accuracy(workspace, rows(schemas.PREDICTION_LOG))
 
 
+def _fences(workspace: Workspace, args: Arguments) -> cleaning.ProfitFences:
+    if args.profit_quartiles:
+        return cleaning.ProfitFences(*args.profit_quartiles)
+    if cleaned := workspace.cleaned.latest():
+        return cleaning.ProfitFences(**cleaned.notes["fences"])
+    raise ConfigurationError("pass --profit-quartiles, or clean a raw table first")
+
+
+def _lookup_policy(args: Arguments) -> staging.LookupPolicy:
+    return staging.LookupPolicy(args.weather_attempts, args.weather_cache)
+
+
 def _weather_service(workspace: Workspace, args: Arguments) -> WeatherService:
     if args.weather_log:
         reader = workspace.spark.read.schema(schemas.WEATHER_RESPONSES)
@@ -244,13 +292,16 @@ def _parser() -> argparse.ArgumentParser:
     full.add_argument("--run-id", help="repeat an interrupted run's id to resume it")
     full.add_argument("--stage", choices=refresh.STAGE_NAMES)
     for job in (full, increment):
-        job.add_argument("--weather-log", help="recorded responses to use instead of the service")
+        job.add_argument("--weather-attempts", type=int, default=1, help="tries per coordinate")
+        job.add_argument("--weather-cache", action="store_true", help="reuse earlier runs' answers")
     merges = command("merge-lines", _merge_lines), command("backfill", _backfill)
     for job in (full, increment, *merges):
         job.add_argument("--exports", required=job is not full, help="the folder of CSV exports")
 
     command("gate", _gate).add_argument("gate", choices=["completeness", "validity", "consistency"])
     command("quarantine", _quarantine)
+    command("runs", _runs).add_argument("record", choices=["verdicts", "stages"])
+    command("audit", _audit)
 
     figures = command("dashboard", _dashboard)
     for option in ("--market", "--mode"):
@@ -260,7 +311,9 @@ def _parser() -> argparse.ArgumentParser:
     command("cube", _cube)
     command("sql", _sql).add_argument("statement")
 
-    command("train", _train).add_argument("--quick", action="store_true", help="a small search")
+    train = command("train", _train)
+    train.add_argument("--quick", action="store_true", help="a small search")
+    train.add_argument("--max-rows", type=int, help="fit on a sample of about this many rows")
     command("score", _score).add_argument("--requests", help="a Parquet table of requests")
 
     database = command("publish", _publish)
@@ -278,4 +331,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--source", required=True, help="CSV for the first two jobs, else Parquet")
     stream.add_argument("--interval", default="1 minute")
     stream.add_argument("--once", action="store_true", help="stop after catching up")
+    stream.add_argument("--profit-quartiles", type=float, nargs=2, metavar=("Q1", "Q3"))
+    command("load-streamed", _load_streamed)
+    for job in (full, increment, stream):
+        job.add_argument("--weather-log", help="recorded responses to use instead of the service")
     return parser

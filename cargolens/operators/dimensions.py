@@ -57,6 +57,23 @@ class Dimension:
         unseen = without_keys(self.members(rows), table, self.natural_key)
         return self._with_keys(unseen, first_key=(table.agg(F.max(self.key)).first()[0] or 0) + 1)
 
+    def merge(self, table: DataFrame | None, seen: DataFrame, is_complete: bool) -> DataFrame:
+        """The table after `members` of more rows were seen, for rows that arrive in any order.
+
+        A member keeps its key and `created_at`, and takes the attributes of its `first_row_id`. If
+        `seen` covers all current rows, it overrules the table, and other members stay without one.
+        """
+        both = seen.withColumn(self.key, F.lit(None).cast(BIGINT))
+        if table is not None:
+            known = table.withColumn("row_id", F.when(F.lit(not is_complete), F.col("first_row_id")))
+            both = both.unionByName(known.drop("first_row_id"))
+        first = F.min(F.struct(F.isnull("row_id"), "row_id", *self.attributes)).alias("first")
+        kept = [F.min(name).alias(name) for name in (self.key, "created_at")]
+        members = both.groupBy(*self.natural_key).agg(first, *kept).select("*", "first.*")
+        # Keys have no gaps, so numbering the old members first gives each its key again.
+        numbered = number_rows(members, [F.asc_nulls_last(self.key), "row_id"], self.key)
+        return numbered.selectExpr(self.key, *self.columns, "created_at", "row_id AS first_row_id")
+
     def _with_keys(self, members: DataFrame, first_key: int) -> DataFrame:
         return number_rows(members, ["row_id"], self.key, first_key).select(self.key, *self.columns)
 

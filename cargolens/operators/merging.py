@@ -10,16 +10,15 @@ from cargolens.schemas import ORDER_LINE_KEY, SOURCE_COLUMNS
 from cargolens.sources.scratch import materialize
 
 
-def changed_order_lines(current: DataFrame, export: DataFrame) -> DataFrame:
-    """The export's last row of each order line that it adds or alters, with that `outcome`.
+def latest_order_lines(export: DataFrame) -> DataFrame:
+    """The export's last row of each order line, stored."""
+    return materialize(_last_per_order_line(export).select(*SOURCE_COLUMNS))
 
-    `current` has one row per order line. It is narrowed to the export's lines before values are
-    compared, so a small export never shuffles it.
-    """
+
+def changed_order_lines(current: DataFrame, latest: DataFrame) -> DataFrame:
+    """The `latest_order_lines` that add to or alter their `current` rows, with that `outcome`."""
     values = F.struct(*[name for name in SOURCE_COLUMNS if name not in ORDER_LINE_KEY])
-    latest = materialize(_last_per_order_line(export).select(*SOURCE_COLUMNS))
-    touched = join_on(current, latest.select(*ORDER_LINE_KEY), ORDER_LINE_KEY, "left_semi")
-    before = touched.select(*ORDER_LINE_KEY, values.alias("before"))
+    before = current.select(*ORDER_LINE_KEY, values.alias("before"))
     stored = F.col("before")
     outcome = F.when(stored.isNull(), "inserted").when(stored != values, "updated")
     return (

@@ -11,13 +11,15 @@ from cargolens.functions.numbers import finite, is_true, null_non_finite
 from cargolens.operators import cleaning, ingestion
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, Dimension
 from cargolens.operators.star import Star
-from cargolens.schemas import ORDER_LINE_KEY, SOURCE_TYPES, TEXT
+from cargolens.schemas import BIGINT, INT, ORDER_LINE_KEY, SOURCE_TYPES, TEXT, schema_of
+from cargolens.session import small_table
 
 # The least share of rows that must pass each gate, by the data governance policy.
 MIN_COMPLETENESS = 0.95
 MIN_VALIDITY = 0.98
 MIN_CONSISTENCY = 0.99
 
+GATES = ("completeness", "validity", "consistency")
 CRITICAL_COLUMNS = (*ORDER_LINE_KEY, *cleaning.REQUIRED_COLUMNS, "profit_per_order")
 
 # The limits that the relational staging and warehouse tables declare: text lengths in code
@@ -68,14 +70,18 @@ def validity(raw: DataFrame, minimum: float = MIN_VALIDITY) -> DataFrame:
 
 
 def consistency(star: Star, enriched: DataFrame, minimum: float = MIN_CONSISTENCY) -> DataFrame:
-    """Per dimension: whether its keys are unique and the fact's keys resolve.
+    """`key_consistency`, with a measure of what keeping only a member's first row hides.
 
-    `agreeing` counts the enriched rows whose own attributes equal their member's. It shows what
-    keeping only a member's first row hides, and does not affect the verdict.
+    `agreeing` counts the enriched rows whose own attributes equal their member's. It does not
+    affect the verdict.
     """
-    usage = [_key_usage(star, name, key) for name, key in KEY_COLUMNS.items()]
+    return key_consistency(star, minimum).join(_agreement(star, enriched).fillna(0), "dimension")
+
+
+def key_consistency(star: Star, minimum: float = MIN_CONSISTENCY) -> DataFrame:
+    """Per dimension: whether its keys are unique and the fact's keys resolve."""
     keys = (
-        reduce(DataFrame.unionByName, usage)
+        _key_usage(star)
         .groupBy("dimension", "key")
         .agg(F.sum("members").alias("members"), F.sum("facts").alias("facts"))
     )
@@ -86,10 +92,18 @@ def consistency(star: Star, enriched: DataFrame, minimum: float = MIN_CONSISTENC
         F.sum("facts").alias("fact_rows"),
         F.sum(F.when(exists, F.col("facts"))).alias("resolved"),
     )
-    counts = _agreement(star, enriched).join(resolution, "dimension", "left").fillna(0)
-    verdict = _verdict(counts, "resolved", "fact_rows", minimum)
-    passed = F.col("passed") & (F.col("repeated_keys") == 0)
-    return verdict.select(*resolution.columns, "share", passed.alias("passed"), "agreeing")
+    verdict = _verdict(resolution, "resolved", "fact_rows", minimum)
+    return verdict.withColumn("passed", F.col("passed") & (F.col("repeated_keys") == 0))
+
+
+def raw_verdicts(raw: DataFrame) -> DataFrame:
+    """The two gates on the raw layer, as `gate`, `item`, `checked`, `good`, `share`, `passed`."""
+    return _as_verdicts("completeness", completeness(raw)).union(_as_verdicts("validity", validity(raw)))
+
+
+def star_verdicts(star: Star) -> DataFrame:
+    """The consistency gate, in the form of `raw_verdicts`."""
+    return _as_verdicts("consistency", key_consistency(star).drop("members", "repeated_keys"))
 
 
 def export_verdicts(lines: DataFrame) -> DataFrame:
@@ -182,18 +196,19 @@ def _verdict(counts: DataFrame, good: str, total: str, minimum: float) -> DataFr
     return counts.withColumns({"share": share, "passed": is_true(share >= minimum)})
 
 
-def _key_usage(star: Star, name: str, key: str) -> DataFrame:
-    """Every use of a dimension's key, as a member or in a fact row, ready to be summed."""
+def _as_verdicts(gate: str, report: DataFrame) -> DataFrame:
+    named = report.toDF("item", "checked", "good", "share", "passed")
+    return named.select(F.lit(gate).alias("gate"), "*")
 
-    def uses(table: DataFrame, members: int, facts: int) -> DataFrame:
-        return table.select(
-            F.lit(name).alias("dimension"),
-            F.col(key).cast("bigint").alias("key"),
-            F.lit(members).alias("members"),
-            F.lit(facts).alias("facts"),
-        )
 
-    return uses(star.tables[name], 1, 0).unionByName(uses(star.fact, 0, 1))
+def _key_usage(star: Star) -> DataFrame:
+    """Every use of a key, as a member or in a fact row, ready to be summed. The fact is read once."""
+    keys = {name: f"'{name}', bigint({key})" for name, key in KEY_COLUMNS.items()}
+    in_facts = star.fact.selectExpr(f"stack({len(keys)}, {', '.join(keys.values())})", "0", "1")
+    as_members = [star.tables[name].selectExpr(f"stack(1, {keys[name]})", "1", "0") for name in keys]
+    schema = schema_of(dimension=TEXT, key=BIGINT, members=INT, facts=INT)
+    unused = small_table(star.fact.sparkSession, [(name, None, 0, 0) for name in keys], schema)
+    return reduce(DataFrame.union, [unused, in_facts, *as_members])
 
 
 def _agreement(star: Star, enriched: DataFrame) -> DataFrame:

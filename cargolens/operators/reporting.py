@@ -34,15 +34,21 @@ class Selection:
     first_day: datetime.date | None = None
     last_day: datetime.date | None = None
 
+    @property
+    def date_keys(self) -> tuple[int, int] | None:
+        """The keys of the first and the last day, if both are given."""
+        if self.first_day and self.last_day:
+            return date_key_of(self.first_day), date_key_of(self.last_day)
+        return None
+
     def apply(self, report: DataFrame) -> DataFrame:
         """The selected rows. Dates are tested on the stored key, so the test reaches the scan."""
         if self.markets:
             report = report.where(F.col("market").isin(*self.markets))
         if self.shipping_modes:
             report = report.where(F.col("shipping_mode").isin(*self.shipping_modes))
-        if self.first_day and self.last_day:
-            first, last = date_key_of(self.first_day), date_key_of(self.last_day)
-            report = report.where(F.col("date_key").between(first, last))
+        if self.date_keys:
+            report = report.where(F.col("date_key").between(*self.date_keys))
         return report
 
 

@@ -1,7 +1,7 @@
 """The shipment fact table, and two ways of reading it together with dimension attributes."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Protocol
 
@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.dates import date_key
 from cargolens.operators.dimensions import DIMENSIONS, KEY_COLUMNS, TIME, TIME_TYPES, Dimension
-from cargolens.operators.lookups import Lookup, attach, measured
-from cargolens.schemas import BIGINT, ENRICHED_TYPES, INT
-from cargolens.session import concurrently
+from cargolens.operators.lookups import Lookup, attach, fits_broadcast, measured
+from cargolens.schemas import BIGINT, ENRICHED_TYPES, INT, schema_of
+from cargolens.session import concurrently, small_table
 from cargolens.sources.scratch import materialize
 
 FACT = "fact_shipments"
 FACT_DATE = "shipping_date_parsed"
 STAR_TABLES = (FACT, *KEY_COLUMNS)
 
+# A member is dominant if it has more than one in this many fact rows.
+DOMINANCE = 1000
+
 MEASURES = (
     "order_item_quantity",
     "order_item_discount",
@@ -82,6 +85,20 @@ def build_fact(
     return keyed.select("row_id", *[d.key for d in DIMENSIONS], _date_key(date), *MEASURES)
 
 
+def dominant_members(
+    fact: DataFrame, dimensions: Mapping[str, DataFrame]
+) -> dict[str, list[tuple[int, int]]]:
+    """For each dimension too large to broadcast, its dominant keys with their thousandths of rows."""
+    large = [d.key for d in DIMENSIONS if not fits_broadcast(dimensions[d.name])]
+    found = {key: [] for key in large}
+    if large:
+        counts = fact.unpivot([], large, "column", "key").groupBy("column", "key").count()
+        shares = F.ceil(F.col("count") * DOMINANCE / max(1, fact.count()))
+        for column, key, share in counts.where(shares > 1).select("column", "key", shares).collect():
+            found[column].append((key, share))
+    return found
+
+
 class Facts(Protocol):
     """Anything that reports and models can read fact rows from."""
 
@@ -91,9 +108,10 @@ class Facts(Protocol):
 
 @dataclass(frozen=True)
 class Star:
-    """The tables of one warehouse load, by name."""
+    """The tables of one warehouse load by name, and its `dominant_members` as far as known."""
 
     tables: Mapping[str, DataFrame]
+    dominant: Mapping[str, Sequence[tuple[int, int]]] = field(default_factory=dict)
 
     @property
     def fact(self) -> DataFrame:
@@ -109,7 +127,7 @@ class Star:
         for dimension, names in by_dimension(attributes).items():
             members = self.tables[dimension.name].select(dimension.key, *names)
             marker = f"_in_{dimension.name}"
-            found[marker] = Lookup(members.withColumn(marker, F.lit(True)), [dimension.key])
+            found[marker] = self._lookup(members.withColumn(marker, F.lit(True)), dimension.key)
         rows = attach(self.fact, *found.values())
         if resolved_only and found:
             rows = rows.where(" AND ".join(f"{marker} IS NOT NULL" for marker in found))
@@ -119,6 +137,13 @@ class Star:
         """The raw label beside the main attributes of each shipment whose keys all resolve."""
         return self.facts(*VIEW_ATTRIBUTES, resolved_only=True).selectExpr(*VIEW_COLUMNS)
 
+    def _lookup(self, members: DataFrame, key: str) -> Lookup:
+        if key not in self.dominant:
+            return Lookup(members, [key])
+        keys = [[value] for value, _ in self.dominant[key]]
+        frequent = small_table(members.sparkSession, keys, schema_of(**{key: BIGINT}))
+        return Lookup(members, [key], frequent)
+
 
 @dataclass(frozen=True)
 class VirtualStar:

@@ -12,7 +12,7 @@ from cargolens.errors import MissingDataError
 from cargolens.operators import reporting
 from cargolens.operators.dimensions import CUSTOMER, MARKET, SHIPPING
 from cargolens.operators.reporting import DESCRIBED_MEASURES, REPORT_ATTRIBUTES, Selection
-from cargolens.operators.star import Star
+from cargolens.operators.star import FACT
 from cargolens.plans.warehouse import read_star
 from cargolens.plans.workspace import Workspace
 from cargolens.sources.scratch import materialize
@@ -38,26 +38,28 @@ PANELS = {
 }
 
 
-def stored_reporting_table(workspace: Workspace) -> DataFrame:
-    """The reporting table of the stored star, less the attributes of any missing dimension."""
-    return _reporting_table(_reporting_star(workspace))
+def stored_reporting_table(workspace: Workspace, selection: Selection = Selection()) -> DataFrame:
+    """The selected rows of the stored star, less the attributes of any missing dimension."""
+    dimensions = [MARKET.name, SHIPPING.name, CUSTOMER.name]
+    star = read_star(workspace.warehouse, dimensions, optional=True, date_keys=selection.date_keys)
+    attributes = list(filter(star.offers, REPORT_ATTRIBUTES))
+    return selection.apply(reporting.reporting_table(star, attributes))
 
 
 def dashboard_figures(workspace: Workspace, selection: Selection = Selection()) -> DataFrame:
     """Every figure as a row of `panel`, `item`, `metric` and `value`.
 
-    The fact is joined and filtered once, and all panels read that narrow result.
+    The fact is filtered and joined once, and all panels read that narrow result.
     """
-    star = _reporting_star(workspace)
-    if star.fact.isEmpty():
+    if workspace.warehouse.read(FACT).isEmpty():
         raise MissingDataError("the fact table is empty")
-    selected = selection.apply(reporting.opening_view(_reporting_table(star)))
+    selected = reporting.opening_view(stored_reporting_table(workspace, selection))
     used = (*REPORT_ATTRIBUTES, *DESCRIBED_MEASURES, "delivery_status_binary", "order_date")
     report = materialize(selected.select(*[name for name in used if name in selected.columns]))
 
     figures = []
     for name, panel in PANELS.items():
-        if panel.needs and not star.offers(panel.needs):
+        if panel.needs and panel.needs not in report.columns:
             log.warning("skipping %s, because %s is not available", name, panel.needs)
         else:
             figures.append(_as_figures(name, panel.compute(report), panel.item))
@@ -70,15 +72,6 @@ def store_kpi_cube(workspace: Workspace, report: DataFrame) -> DataFrame:
     return workspace.kpi_cube.store("kpi_cube", cube)
 
 
-def _reporting_star(workspace: Workspace) -> Star:
-    dimensions = [MARKET.name, SHIPPING.name, CUSTOMER.name]
-    return read_star(workspace.warehouse, dimensions, optional=True)
-
-
-def _reporting_table(star: Star) -> DataFrame:
-    return reporting.reporting_table(star, list(filter(star.offers, REPORT_ATTRIBUTES)))
-
-
 def _as_figures(panel: str, table: DataFrame, item: str | None) -> DataFrame:
     metrics = [name for name in table.columns if name != item]
     return table.select(

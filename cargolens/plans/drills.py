@@ -45,4 +45,5 @@ class _InterruptedDataset(Dataset):
 class _InterruptedWorkspace(Workspace):
     @property
     def warehouse(self) -> Dataset:
-        return _InterruptedDataset(self.spark, super().warehouse.path, self.dw, self.stamp)
+        sound = super().warehouse
+        return _InterruptedDataset(self.spark, sound.path, self.dw, self.stamp, sound.partitioning)

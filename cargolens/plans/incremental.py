@@ -14,6 +14,7 @@ from cargolens.operators.lookups import without_keys
 from cargolens.operators.ordering import first_per_key, last_row_id
 from cargolens.operators.star import FACT, Star
 from cargolens.plans import staging, warehouse
+from cargolens.plans.staging import LookupPolicy
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import COORDINATES, ORDER_LINE_KEY, SOURCE_COLUMNS
 from cargolens.sources.backups import publish_with_backup
@@ -23,7 +24,12 @@ from cargolens.sources.weather_service import WeatherService
 log = logging.getLogger(__name__)
 
 
-def add_exports(workspace: Workspace, export_folder: str, service: WeatherService) -> Star:
+def add_exports(
+    workspace: Workspace,
+    export_folder: str,
+    service: WeatherService,
+    policy: LookupPolicy = LookupPolicy(),
+) -> Star:
     """Carry the folder's new exports through all layers. Stored rows and keys never change.
 
     Each layer takes up the rows of the one before that lie beyond its own last `row_id`. Running
@@ -34,7 +40,7 @@ def add_exports(workspace: Workspace, export_folder: str, service: WeatherServic
         if not derived.follows(source):
             raise ConflictError(f"{derived.dataset.path} is out of date; finish the full refresh")
     raw = staging.append_exports(workspace, export_folder)
-    enriched = _extend_enriched(workspace, _extend_cleaned(workspace, raw), service)
+    enriched = _extend_enriched(workspace, _extend_cleaned(workspace, raw), service, policy)
     return _extend_star(workspace, enriched)
 
 
@@ -55,23 +61,24 @@ def merge_order_lines(workspace: Workspace, export: DataFrame) -> DataFrame:
 
     `outcome` tells whether the last merge to affect a line 'inserted' or 'updated' it.
     """
-    table = current_order_lines(workspace)
-    table.upsert(merging.changed_order_lines(table.read(), export))
+    table, latest = current_order_lines(workspace), merging.latest_order_lines(export)
+    table.upsert(merging.changed_order_lines(table.matching(latest), latest))
     return table.read()
 
 
 def backfill_outcomes(workspace: Workspace, export: DataFrame) -> DataFrame:
     """Give cleaned rows with an unknown outcome the one that an export reports for them.
 
-    Returns the `row_id` and `late_label` of the rows that this call filled.
+    Only the partition of those rows is read and rewritten. Returns the `row_id` and `late_label`
+    of the rows that this call filled.
     """
     draft = workspace.cleaned.revise()
-    cleaned = draft.read("cleaned")
-    outcomes = draft.write("late_outcomes", merging.late_outcomes(cleaned, export))
+    waiting = draft.read("cleaned", partitions="is_open = 1")
+    outcomes = draft.write("late_outcomes", merging.late_outcomes(waiting, export))
     if outcomes.isEmpty():
         log.info("the export has no outcome that was still unknown")
     else:
-        draft.write("cleaned", merging.fill_outcomes(cleaned, outcomes))
+        draft.append("cleaned", merging.fill_outcomes(waiting, outcomes), replacing=[1])
         draft.publish()
     return outcomes
 
@@ -86,23 +93,24 @@ def _extend_cleaned(workspace: Workspace, raw: DataFrame) -> DataFrame:
     draft = workspace.cleaned.revise()
     cleaned = draft.read("cleaned")
     fences = cleaning.ProfitFences(**draft.notes["fences"])
-    added = merging.clean_new_order_lines(raw, _beyond(cleaned), fences)
-    extended = draft.append("cleaned", added)
-    if extended.where(draft.wrote_row()).isEmpty():
+    is_new = _beyond(cleaned)
+    extended = draft.append("cleaned", merging.clean_new_order_lines(raw, is_new, fences))
+    if extended.where(is_new).isEmpty():
         return cleaned
     draft.publish()
     return extended
 
 
 def _extend_enriched(
-    workspace: Workspace, cleaned: DataFrame, service: WeatherService
+    workspace: Workspace, cleaned: DataFrame, service: WeatherService, policy: LookupPolicy
 ) -> DataFrame:
     draft = workspace.enriched.revise()
     added = cleaned.where(_beyond(draft.read("enriched")))
     if not added.isEmpty():
         wanted = weather.wanted_coordinates(added)
         unasked = without_keys(wanted, draft.read("weather_answers"), COORDINATES)
-        answers = draft.append("weather_answers", service.look_up(unasked))
+        found = staging.look_up_weather(workspace, unasked, service, policy)
+        answers = draft.append("weather_answers", found)
         draft.append("enriched", weather.add_weather(added, answers))
         publish_with_backup(draft, workspace.backup("enriched"))
     return draft.read("enriched")

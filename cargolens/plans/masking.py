@@ -35,7 +35,7 @@ def copy_masked(source: Workspace, target: Workspace, secret: str) -> None:
     ]
     concurrently(source.spark, copies)
     for release, draft in drafts:
-        draft.publish(**release.notes)
+        draft.publish(**release.notes | {"enriched_release": None})
     if target.warehouse.latest():
         define_modelling_view(target)
 

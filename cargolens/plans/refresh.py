@@ -4,15 +4,19 @@ import logging
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cargolens.operators import quality
 from cargolens.operators.star import FACT, STAR_TABLES
 from cargolens.plans import dataset, staging, warehouse
+from cargolens.plans.runs import Run
+from cargolens.plans.staging import LookupPolicy
 from cargolens.plans.workspace import Workspace
+from cargolens.session import concurrently
 from cargolens.sources.datasets import Dataset, Release
 from cargolens.sources.weather_service import WeatherService
 
@@ -22,53 +26,82 @@ STAGE_NAMES = ("ingest", "clean", "enrich", "load", "prepare")
 
 
 class Stage(NamedTuple):
-    """A step that reads what the previous one published, and publishes to `output`."""
+    """A step that reads what the previous one published, and publishes to `output`.
+
+    `gates` gives the quality verdicts on such a release.
+    """
 
     output: Dataset
     run: Callable[[], object]
+    gates: Callable[[Release], DataFrame] | None = None
+
 
+def stages(
+    workspace: Workspace,
+    source: str | DataFrame,
+    service: WeatherService,
+    policy: LookupPolicy = LookupPolicy(),
+) -> dict[str, Stage]:
+    """The stages of a refresh in order. They share only stored data, so each can run alone.
 
-def stages(workspace: Workspace, export_folder: str, service: WeatherService) -> dict[str, Stage]:
-    """The stages of a refresh in order. They share only stored data, so each can run alone."""
+    The `source` is a landing folder of CSV exports, or raw rows that already have a `row_id`.
+    """
     raw, cleaned, enriched = workspace.raw, workspace.cleaned, workspace.enriched
     star, prepared = workspace.warehouse, workspace.training_data
+    take_in = staging.ingest if isinstance(source, str) else staging.import_raw
     in_order = [
-        Stage(raw, lambda: staging.ingest(workspace, export_folder)),
+        Stage(raw, lambda: take_in(workspace, source), _raw_gates),
         Stage(cleaned, lambda: staging.clean(workspace, raw.read("raw"))),
-        Stage(enriched, lambda: staging.enrich(workspace, cleaned.read("cleaned"), service)),
-        Stage(star, lambda: warehouse.load(workspace, enriched.read("enriched"))),
+        Stage(enriched, lambda: staging.enrich(workspace, cleaned.read("cleaned"), service, policy)),
+        Stage(star, lambda: warehouse.load(workspace, enriched.read("enriched")), _star_gates),
         Stage(prepared, lambda: dataset.prepare_dataset(workspace, warehouse.read_star(star))),
     ]
     return dict(zip(STAGE_NAMES, in_order, strict=True))
 
 
 def refresh(
-    workspace: Workspace, export_folder: str, service: WeatherService, run_id: str | None = None
+    workspace: Workspace,
+    source: str | DataFrame,
+    service: WeatherService,
+    run_id: str | None = None,
+    policy: LookupPolicy = LookupPolicy(),
+    last_stage: str = STAGE_NAMES[-1],
 ) -> None:
-    """Run all stages in order. A failure stops the later ones and is raised.
+    """Run the stages in order, with the quality gates on what they store.
+
+    A failure stops the later stages and is raised; a failed verdict stops nothing, so the gates are
+    measured while the next stage runs. `plans.runs` keeps the verdicts and a log of the stages.
 
     Calling again with the same `run_id`, such as the business date, resumes that run. A stage
     counts as finished only through its published release, so partial output is never trusted.
     A stage that has nothing to publish ends the run and leaves the later tables as they were.
     """
-    run_id = run_id or uuid.uuid4().hex
-    stamp = {"run_id": run_id, "attempt": _start_attempt(workspace, run_id)}
+    run = Run.start(workspace, run_id or uuid.uuid4().hex)
     workspace.staging.create()
     workspace.dw.create()
-    if stamp["attempt"] > 1:
+    if run.attempt > 1:
         warehouse.register_tables(workspace)
 
-    upstream = None
-    for name, stage in stages(replace(workspace, stamp=stamp), export_folder, service).items():
-        if finished := _finished(stage, run_id, upstream):
-            log.info("%s was finished by attempt %d", name, finished.notes["attempt"])
-        else:
-            log.info("starting %s", name)
+    def perform(name: str, stage: Stage) -> None:
+        with run.stage(name):
             stage.run()
-        upstream = finished or _finished(stage, run_id, upstream)
+
+    def measure(stage: Stage, release: Release) -> None:
+        run.store_verdicts(stage.gates(release), release)
+
+    upstream, gates = None, []
+    for name, stage in stages(replace(workspace, stamp=run.stamp), source, service, policy).items():
+        if finished := _finished(stage, run.run_id, upstream):
+            log.info("%s was finished by attempt %d", name, finished.notes["attempt"])
+        concurrently(workspace.spark, gates if finished else [partial(perform, name, stage), *gates])
+        upstream = finished or _finished(stage, run.run_id, upstream)
         if not upstream:
             log.warning("%s had nothing to publish, so the run ends here", name)
             return
+        gates = [partial(measure, stage, upstream)] if stage.gates else []
+        if name == last_stage:
+            break
+    concurrently(workspace.spark, gates)
 
 
 def inventory(workspace: Workspace) -> DataFrame:
@@ -96,12 +129,12 @@ def inventory(workspace: Workspace) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _start_attempt(workspace: Workspace, run_id: str) -> int:
-    """Record that a run starts, and return how many times in a row it has now done so."""
-    draft = workspace.dataset("runs").revise()
-    attempt = draft.notes["attempt"] + 1 if draft.notes.get("run_id") == run_id else 1
-    draft.publish(run_id=run_id, attempt=attempt)
-    return attempt
+def _raw_gates(release: Release) -> DataFrame:
+    return quality.raw_verdicts(release.read("raw"))
+
+
+def _star_gates(release: Release) -> DataFrame:
+    return quality.star_verdicts(warehouse.read_star(release))
 
 
 def _finished(stage: Stage, run_id: str, upstream: Release | None) -> Release | None:

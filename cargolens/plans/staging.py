@@ -1,7 +1,7 @@
 """Jobs that fill the three staging layers: raw, cleaned and enriched."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -12,16 +12,25 @@ from cargolens.operators import cleaning, weather
 from cargolens.operators.lookups import without_keys
 from cargolens.operators.ordering import last_row_id
 from cargolens.plans.workspace import Workspace
-from cargolens.schemas import COORDINATES, READINGS
-from cargolens.session import concurrently
+from cargolens.schemas import COORDINATES, READINGS, WEATHER_CACHE
+from cargolens.session import concurrently, small_table
 from cargolens.sources import exports
 from cargolens.sources.backups import publish_with_backup
-from cargolens.sources.datasets import Dataset, Draft
+from cargolens.sources.datasets import Draft
+from cargolens.sources.scratch import materialize
 from cargolens.sources.weather_service import WeatherService
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class LookupPolicy:
+    """How often a coordinate's weather is asked for, and whether earlier runs' answers are used."""
+
+    max_attempts: int = 1
+    use_cache: bool = False
+
+
 def ingest(workspace: Workspace, export_folder: str) -> DataFrame:
     """Replace the raw table by the exports in a folder, and return it.
 
@@ -48,7 +57,7 @@ def append_exports(workspace: Workspace, export_folder: str) -> DataFrame:
         log.info("no new export in %s", export_folder)
         return draft.read("raw")
     last = last_row_id(draft.read("raw")) if "raw" in draft.folders else None
-    lines = exports.read_lines(workspace.spark, *new_paths)
+    lines = exports.read_lines(workspace.spark, export_folder, new_paths)
     return _add_lines(draft, files, lines, first_row_id=(last or 0) + 1)
 
 
@@ -86,7 +95,12 @@ def quarantine(workspace: Workspace, raw: DataFrame) -> DataFrame:
     return workspace.quarantine.store("rejected_shipments", rejected)
 
 
-def enrich(workspace: Workspace, cleaned: DataFrame, service: WeatherService) -> DataFrame:
+def enrich(
+    workspace: Workspace,
+    cleaned: DataFrame,
+    service: WeatherService,
+    policy: LookupPolicy = LookupPolicy(),
+) -> DataFrame:
     """Replace the enriched table and return it. With no cleaned rows, nothing is published.
 
     Each distinct coordinate is looked up once. The answers, failures included, are stored as
@@ -96,26 +110,52 @@ def enrich(workspace: Workspace, cleaned: DataFrame, service: WeatherService) ->
         log.warning("there are no cleaned rows to enrich")
         return weather.without_weather(cleaned)
     draft = workspace.enriched.rebuild()
-    answers = draft.write("weather_answers", service.look_up(weather.wanted_coordinates(cleaned)))
+    found = look_up_weather(workspace, weather.wanted_coordinates(cleaned), service, policy)
+    answers = draft.write("weather_answers", found)
     enriched = draft.write("enriched", weather.add_weather(cleaned, answers))
     publish_with_backup(draft, workspace.backup("enriched"))
     return enriched
 
 
-def extend_weather_cache(cache: Dataset, cleaned: DataFrame, service: WeatherService) -> DataFrame:
-    """Look up the shipments' coordinates that a cache lacks, and add the answers to it.
+def look_up_weather(
+    workspace: Workspace, wanted: DataFrame, service: WeatherService, policy: LookupPolicy
+) -> DataFrame:
+    """Each pair's readings, this call's `attempts`, and its `source`: cache, fetched or failed.
 
-    Failures are cached like any answer, so no pair is asked for twice. Returns the whole cache,
-    with `source` telling the entries that were in the 'cache' from those just 'fetched'.
+    Failures are cached like any answer, so with the cache no pair is looked up twice.
     """
-    draft = cache.revise()
-    wanted = weather.wanted_coordinates(cleaned)
-    if "weather_cache" in draft.folders:
-        wanted = without_keys(wanted, draft.read("weather_cache"), COORDINATES)
-    entries = draft.append("weather_cache", service.look_up(wanted).select(*COORDINATES, *READINGS))
+
+    def fetch(pairs: DataFrame) -> DataFrame:
+        answers = service.look_up(pairs, policy.max_attempts)
+        source = "if(succeeded, 'fetched', 'failed') AS source"
+        return answers.selectExpr(*COORDINATES, *READINGS, source, "attempts")
+
+    if not policy.use_cache:
+        return fetch(wanted)
+    draft, pairs = workspace.weather_cache.revise(), materialize(wanted.select(*COORDINATES))
+    if draft.has("weather_cache"):
+        known = draft.read("weather_cache")
+    else:
+        known = small_table(workspace.spark, [], WEATHER_CACHE)
+    fetched = materialize(fetch(pairs.join(known, list(COORDINATES), "anti")))
+    draft.append("weather_cache", fetched.select(*COORDINATES, *READINGS))
     draft.publish()
-    source = F.when(draft.wrote_row(), "fetched").otherwise("cache")
-    return entries.withColumn("source", source)
+    reused = known.join(pairs, list(COORDINATES), "semi")
+    return fetched.unionByName(reused.selectExpr("*", "'cache' AS source", "0 AS attempts"))
+
+
+def extend_weather_cache(
+    workspace: Workspace, cleaned: DataFrame, service: WeatherService
+) -> DataFrame:
+    """Look up the shipments' coordinates that the cache lacks, ahead of an enrichment.
+
+    Returns the whole cache, with `source` telling what was in the 'cache' from what was 'fetched'.
+    """
+    policy = LookupPolicy(use_cache=True)
+    answers = look_up_weather(workspace, weather.wanted_coordinates(cleaned), service, policy)
+    fetched = answers.where("source != 'cache'").selectExpr(*COORDINATES, "'fetched' AS source")
+    entries = workspace.weather_cache.read("weather_cache")
+    return entries.join(fetched, list(COORDINATES), "left").fillna({"source": "cache"})
 
 
 def _add_lines(draft: Draft, files: DataFrame, lines: DataFrame, first_row_id: int) -> DataFrame:

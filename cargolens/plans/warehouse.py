@@ -2,6 +2,7 @@
 
 import datetime
 import logging
+import time
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
@@ -20,13 +21,14 @@ from cargolens.operators.star import (
     Star,
     build_fact,
     by_dimension,
+    dominant_members,
 )
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import RAW_SHIPMENTS, TEXT, schema_of
 from cargolens.session import concurrently, small_table
 from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.database import Database
-from cargolens.sources.datasets import Dataset, Draft
+from cargolens.sources.datasets import Dataset, Draft, Release
 
 log = logging.getLogger(__name__)
 
@@ -50,19 +52,30 @@ def add_to_star(
     new_members: Mapping[str, Callable[[], DataFrame]],
     enriched: DataFrame,
 ) -> Star:
-    """Add members to the dimensions, then the rows' facts, and publish all eight tables at once."""
+    """Add members to the dimensions, then the rows' facts, and publish all eight tables at once.
+
+    The load notes the release of the enriched layer that was current, so that it can be audited.
+    """
     loaded_at = datetime.datetime.now(datetime.UTC)
+    if source := workspace.enriched.latest():
+        draft.notes["enriched_release"] = source.number
 
     def add_members(name: str) -> DataFrame:
         return draft.append(name, with_load_time(new_members[name](), loaded_at))
 
     stored = concurrently(workspace.spark, [partial(add_members, name) for name in new_members])
     dimensions = dict(zip(new_members, stored))
-    # Sorted files let a date filter skip most of their pages.
-    fact = draft.append(FACT, build_fact(enriched, dimensions).sortWithinPartitions("date_key"))
+    fact = draft.append(FACT, build_fact(enriched, dimensions))
+    return publish_star(workspace, draft, {FACT: fact, **dimensions})
+
+
+def publish_star(workspace: Workspace, draft: Draft, tables: Mapping[str, DataFrame]) -> Star:
+    """Publish a draft's eight tables. Dominant members are counted if the fact was written anew."""
+    if len(draft.folders[FACT]) == 1:
+        draft.notes["dominant_members"] = dominant_members(tables[FACT], tables)
     publish_with_backup(draft, workspace.backup("warehouse"))
     define_modelling_view(workspace)
-    return Star({FACT: fact, **dimensions})
+    return Star(tables, draft.notes.get("dominant_members", {}))
 
 
 def with_load_time(members: DataFrame, loaded_at: datetime.datetime | None = None) -> DataFrame:
@@ -73,36 +86,65 @@ def with_load_time(members: DataFrame, loaded_at: datetime.datetime | None = Non
 
 
 def read_star(
-    warehouse: Dataset, dimensions: Sequence[str] = tuple(KEY_COLUMNS), optional: bool = False
+    warehouse: Dataset | Release,
+    dimensions: Sequence[str] = tuple(KEY_COLUMNS),
+    optional: bool = False,
+    date_keys: tuple[int, int] | None = None,
 ) -> Star:
     """The fact and the named dimensions, all of the same load even if another is published.
 
     The fact must exist. A missing dimension is an error too, or only a warning if `optional`.
+    Given a first and a last of `date_keys`, the facts of other months are not opened.
     """
-    release = warehouse.current()
-    tables = {FACT: release.read(FACT)}
+    release = warehouse if isinstance(warehouse, Release) else warehouse.current()
+    months = "ship_month BETWEEN {} div 100 AND {} div 100".format(*date_keys) if date_keys else "true"
+    tables = {FACT: release.read(FACT, months)}
     for name in dimensions:
         if optional and not release.has(name):
             log.warning("%s is missing; going on without it", name)
         else:
             tables[name] = release.read(name)
-    return Star(tables)
+    return Star(tables, release.notes.get("dominant_members", {}))
 
 
 def define_modelling_view(workspace: Workspace) -> None:
     """Offer `Star.modelling_view` to SQL clients in other sessions, as a lasting view in `dw`."""
-    dw = workspace.dw
-    joins = [f"JOIN {dw.qualified(d.name)} USING ({d.key})" for d in by_dimension(VIEW_ATTRIBUTES)]
-    query = f"SELECT {', '.join(VIEW_COLUMNS)} FROM {dw.qualified(FACT)} {' '.join(joins)}"
+    dw, dominant = workspace.dw, workspace.warehouse.current().notes.get("dominant_members", {})
+    joins = [
+        _join_clause(dw.qualified(d.name), d.key, dominant.get(d.key))
+        for d in reversed(by_dimension(VIEW_ATTRIBUTES))
+    ]
+    query = f"SELECT {', '.join(VIEW_COLUMNS)} FROM {dw.qualified(FACT)} fact {' '.join(joins)}"
     dw.define_view(MODELLING_VIEW, query)
 
 
+def _join_clause(table: str, key: str, dominant: Sequence[tuple[int, int]] | None) -> str:
+    """Join a dimension. A dominant member gets a copy for each thousandth of the fact that it has.
+
+    Every fact row meets exactly one copy, so the rows are right whichever load the keys came from.
+    """
+    if not dominant:
+        return f"JOIN {table} USING ({key})"
+    shares = f"map({', '.join(f'{member}L, {share}' for member, share in dominant)})"
+    members = ", ".join(str(member) for member, _ in dominant)
+
+    def copies(column: str) -> str:
+        return f"if({column} IN ({members}), {shares}[{column}], 1)"
+
+    return f"""
+        JOIN (SELECT *, explode(sequence(0L, {copies(key)} - 1)) AS copy FROM {table}) by_{key}
+        ON by_{key}.{key} = fact.{key}
+        AND by_{key}.copy = pmod(xxhash64(row_id), {copies(f"fact.{key}")})
+    """
+
+
 def register_tables(workspace: Workspace) -> None:
     """Give a new session's catalog the names of what is already published."""
     staging = (workspace.raw, workspace.cleaned, workspace.quarantine, workspace.enriched)
-    for dataset in (*staging, workspace.warehouse, workspace.kpi_cube):
+    for dataset in (*staging, workspace.warehouse, workspace.kpi_cube, workspace.predictions):
         if release := dataset.latest():
-            dataset.expose(release)
+            dataset.switch_to(release)
+            dataset.name_tables(release)
     if workspace.warehouse.latest():
         define_modelling_view(workspace)
 
@@ -118,25 +160,25 @@ def reset(workspace: Workspace) -> None:
 
     The record of loaded exports is cleared with the raw rows. Other tables and backups stay.
     """
-    spark = workspace.spark
-    raw, star = workspace.raw.rebuild(), workspace.warehouse.rebuild()
-    tables = [(raw, "raw", RAW_SHIPMENTS), (raw, "loaded_files", schema_of(file_name=TEXT))]
-    tables += [(star, name, declared_schema(name)) for name in STAR_TABLES]
-    concurrently(
-        spark,
-        [
-            partial(draft.write, name, small_table(spark, [], schema))
-            for draft, name, schema in tables
-        ],
-    )
-    for draft in (raw, star):
-        draft.dataset.namespace.create()
-        for name in draft.schemas:
-            draft.dataset.namespace.drop(name)
-        draft.publish()
+    raw = workspace.raw.revise()
+    _write_empty(raw, {"raw": RAW_SHIPMENTS, "loaded_files": schema_of(file_name=TEXT)})
+    raw.publish(rebuilt_at=time.time(), run_id=None)
+    publish_empty_star(workspace)
+
+
+def publish_empty_star(workspace: Workspace) -> None:
+    draft = workspace.warehouse.rebuild()
+    _write_empty(draft, {name: declared_schema(name) for name in STAR_TABLES})
+    draft.publish()
     define_modelling_view(workspace)
 
 
+def _write_empty(draft: Draft, schemas: Mapping[str, StructType]) -> None:
+    spark = draft.dataset.spark
+    empty = {name: small_table(spark, [], schema) for name, schema in schemas.items()}
+    concurrently(spark, [partial(draft.write, *table) for table in empty.items()])
+
+
 def restore(workspace: Workspace, backup: Dataset) -> Star:
     """Replace the star by a copy of a backup, after checking that the copy has the same rows."""
     saved = read_star(backup)
@@ -145,7 +187,8 @@ def restore(workspace: Workspace, backup: Dataset) -> Star:
     restored = Star(dict(zip(saved.tables, concurrently(workspace.spark, copies))))
     if _checksums(saved) != _checksums(restored):
         raise ConflictError(f"the restored tables differ from the backup in {backup.path}")
-    draft.publish(**backup.current().notes)
+    notes = backup.current().notes
+    draft.publish(**notes if workspace.enriched.latest() else notes | {"enriched_release": None})
     define_modelling_view(workspace)
     return restored
 

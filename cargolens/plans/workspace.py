@@ -7,11 +7,19 @@ from typing import Any, Self
 
 from pyspark.sql import SparkSession
 
+from cargolens.operators.star import FACT
 from cargolens.sources.catalog import Namespace
-from cargolens.sources.datasets import Dataset
+from cargolens.sources.datasets import Dataset, Partitioning
 from cargolens.sources.files import Folder
 from cargolens.sources.scratch import scratch_path
 
+# Reports on some days open only those months' facts, and late outcomes rewrite only the cleaned
+# rows that are still waiting for theirs.
+PARTITIONING = {
+    FACT: Partitioning("ship_month", "date_key div 100", sorted_by="date_key"),
+    "cleaned": Partitioning("is_open", "delivery_status_binary IS NULL"),
+}
+
 
 @dataclass(frozen=True)
 class Workspace:
@@ -36,11 +44,13 @@ class Workspace:
         return cls(spark, root, f"scratch_{uuid.uuid4().hex[:12]}_", backup_root)
 
     def dataset(self, path: str, namespace: Namespace | None = None) -> Dataset:
-        return Dataset(self.spark, f"{self.root}/{path}", namespace, self.stamp)
+        return Dataset(self.spark, f"{self.root}/{path}", namespace, self.stamp, PARTITIONING)
 
     def backup(self, name: str) -> Dataset | None:
         """The backup of 'enriched' or 'warehouse', or None if this workspace keeps no backups."""
-        return Dataset(self.spark, f"{self.backup_root}/{name}") if self.backup_root else None
+        if not self.backup_root:
+            return None
+        return Dataset(self.spark, f"{self.backup_root}/{name}", partitioning=PARTITIONING)
 
     def datasets(self, below: str = ".") -> Iterator[Dataset]:
         """Every dataset that has a release. They lie at most two folders below the root."""
@@ -76,6 +86,10 @@ class Workspace:
     def enriched(self) -> Dataset:
         return self.dataset("staging/enriched", self.staging)
 
+    @property
+    def weather_cache(self) -> Dataset:
+        return self.dataset("staging/weather_cache")
+
     @property
     def warehouse(self) -> Dataset:
         return self.dataset("warehouse", self.dw)
@@ -92,6 +106,10 @@ class Workspace:
     def model(self) -> Dataset:
         return self.dataset("ml/model")
 
+    @property
+    def predictions(self) -> Dataset:
+        return self.dataset("ml/predictions", self.dw)
+
     def _namespace(self, layer: str) -> Namespace:
         """Its folder holds no published table, so dropping the database cannot remove one."""
         folder = Folder(self.spark, f"{self.root}/catalog/{layer}")

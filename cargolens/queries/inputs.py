@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.functions.numbers import null_non_finite
 from cargolens.operators import cleaning, features, ingestion, weather
-from cargolens.operators.lookups import measured
+from cargolens.operators.lookups import frequent_keys, measured
 from cargolens.operators.model import QUICK_SETTINGS, BoostingSettings, DelayModel
 from cargolens.operators.star import star_inputs
 from cargolens.plans import training, warehouse
 from cargolens.plans.workspace import Workspace
+from cargolens.schemas import COORDINATES
 from cargolens.sources import exports
 from cargolens.sources.models import save_model
 from cargolens.sources.scratch import materialize, scratch_path
@@ -30,9 +32,10 @@ def weather_service(spark: SparkSession, data_dir: str) -> RecordedWeather:
 
 
 def enriched_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched layer as a plan."""
+    """The enriched layer as a plan. Busy places are found in the raw rows, so it cleans once."""
     answers = measured(weather_service(spark, data_dir).first_answers())
-    return weather.add_weather(cleaned_rows(spark, data_dir), answers)
+    busy_places = frequent_keys(weather.round_coordinates(raw_rows(spark, data_dir)), COORDINATES)
+    return weather.add_weather(cleaned_rows(spark, data_dir), answers, busy_places)
 
 
 def labelled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +64,14 @@ def loaded_workspace(enriched: DataFrame, with_backup: bool = False) -> Workspac
     return workspace
 
 
+def workspace_with_cache(spark: SparkSession, data_dir: str) -> Workspace:
+    """A temporary workspace whose weather cache holds the lookups of earlier runs."""
+    workspace = Workspace.temporary(spark)
+    entries = null_non_finite(read_table(spark, data_dir, "weather_cache"))
+    workspace.weather_cache.store("weather_cache", entries)
+    return workspace
+
+
 def fitted_model(
     spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
 ) -> tuple[DelayModel, DataFrame]:
@@ -68,10 +79,10 @@ def fitted_model(
     return training.split_and_fit(labelled_features(spark, data_dir), settings)
 
 
-def workspace_with_model(cleaned: DataFrame) -> Workspace:
-    """A temporary workspace in which a quick model of the cleaned rows is published."""
+def workspace_with_model(cleaned: DataFrame, settings: BoostingSettings) -> Workspace:
+    """A temporary workspace in which a model of the cleaned rows is published."""
     workspace = Workspace.temporary(cleaned.sparkSession)
     matrix = features.feature_matrix(features.shipment_features(cleaned))
-    model, _ = training.split_and_fit(matrix, QUICK_SETTINGS)
+    model, _ = training.split_and_fit(matrix, settings)
     save_model(workspace.model, model)
     return workspace

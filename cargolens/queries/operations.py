@@ -61,7 +61,7 @@ def mask_for_non_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     source, target = Workspace.temporary(spark), Workspace.temporary(spark)
     cleaned = staging.clean(source, staging.import_raw(source, inputs.raw_rows(spark, data_dir)))
-    warehouse.load(source, weather.without_weather(cleaned))
+    warehouse.load(source, source.enriched.store("enriched", weather.without_weather(cleaned)))
     masking.copy_masked(source, target, secrets.token_hex(32))
     return masking.masking_report(target)
 

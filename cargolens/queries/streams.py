@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import cleaning
+from cargolens.operators.dimensions import KEY_COLUMNS
+from cargolens.operators.model import QUICK_SETTINGS, BoostingSettings
+from cargolens.plans.warehouse import read_star
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs
 from cargolens.schemas import COORDINATES, ORDER_LINE_KEY, READINGS
 from cargolens.sources import exports
-from cargolens.sources.scratch import materialize
 from cargolens.sources.tables import read_table
-from cargolens.streaming import monitoring, scoring, staging
+from cargolens.streaming import monitoring, scoring, staging, warehouse
 from cargolens.streaming.replay import files_per_batch, replay
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of all exports, taken up a few files at a time from the landing folder."""
     folder = inputs.landed_exports(spark, data_dir)
-    files = exports.list_exports(spark, folder).inputFiles()
-    lines = exports.stream_lines(spark, folder, files_per_batch(len(files)))
+    files = exports.list_exports(spark, folder).count()
+    lines = exports.stream_lines(spark, folder, files_per_batch(files))
     return staging.ingest_exports(Workspace.temporary(spark), lines).catch_up()
 
 
@@ -31,9 +33,8 @@ def stream_dedup_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of an enriched layer that was kept current while the raw rows arrived."""
     raw = inputs.raw_rows(spark, data_dir)
-    fences = cleaning.measure_fences(raw)
-    answers = materialize(inputs.weather_service(spark, data_dir).first_answers())
-    job = staging.clean_and_enrich(Workspace.temporary(spark), replay(raw), fences, answers)
+    fences, service = cleaning.measure_fences(raw), inputs.weather_service(spark, data_dir)
+    job = staging.clean_and_enrich(Workspace.temporary(spark), replay(raw), fences, service)
     return job.catch_up().select(
         "row_id",
         *ORDER_LINE_KEY,
@@ -50,6 +51,28 @@ def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts, with their main attributes, of a star that was kept current batch by batch."""
+    workspace, raw = Workspace.temporary(spark), inputs.raw_rows(spark, data_dir)
+    fences, service = cleaning.measure_fences(raw), inputs.weather_service(spark, data_dir)
+    warehouse.load_star(workspace, replay(raw), fences, service).catch_up()
+    measures = ["sales", "profit_per_order", "delivery_status_binary"]
+    attributes = [
+        "customer_id",
+        "customer_segment",
+        "product_card_id",
+        "product_price",
+        "market",
+        "order_region",
+        "payment_type",
+        "shipping_mode",
+        "order_country",
+        "temp",
+    ]
+    facts = read_star(workspace.warehouse).facts(*attributes)
+    return facts.select("row_id", *KEY_COLUMNS.values(), *measures, *attributes)
+
+
 def stream_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures per shipping day and market, kept current from cleaned rows."""
     cleaned = inputs.cleaned_rows(spark, data_dir).select(
@@ -77,9 +100,11 @@ def stream_weather_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.update_weather_cache(workspace, responses).catch_up().drop("requested_at")
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = QUICK_SETTINGS
+) -> DataFrame:
     """One stored answer per what-if request, however often and late it was sent."""
-    workspace = inputs.workspace_with_model(inputs.cleaned_rows(spark, data_dir))
+    workspace = inputs.workspace_with_model(inputs.cleaned_rows(spark, data_dir), settings)
     requests = replay(read_table(spark, data_dir, "scoring_requests"))
     return scoring.answer_requests(workspace, requests).catch_up().drop("p_on_time", "confidence")
 

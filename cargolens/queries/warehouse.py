@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import dimensions, weather
+from cargolens.operators.lookups import Lookup, attach
 from cargolens.operators.star import FACT
-from cargolens.plans import incremental, refresh, staging, warehouse
+from cargolens.plans import audit, incremental, refresh, runs, staging, warehouse
 from cargolens.plans.workspace import Workspace
 from cargolens.queries import inputs
+from cargolens.schemas import COORDINATES, READINGS
 from cargolens.session import concurrently
 from cargolens.sources.database import Database, embedded_url
 
@@ -32,6 +34,42 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.select("row_id", *dimensions.KEY_COLUMNS.values(), *measures, *attributes)
 
 
+def monitored_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored quality verdicts of two runs: one from the raw table, then one from the exports."""
+    workspace, service = Workspace.temporary(spark), inputs.weather_service(spark, data_dir)
+    for source in (inputs.raw_rows(spark, data_dir), inputs.landed_exports(spark, data_dir)):
+        refresh.refresh(workspace, source, service, last_stage="load")
+    return runs.stored_verdicts(workspace)
+
+
+def refresh_with_weather_recovery(
+    spark: SparkSession, data_dir: str, max_attempts: int = 3
+) -> DataFrame:
+    """Each fact's weather and its origin, after a refresh that used the cache and retried."""
+    workspace = inputs.workspace_with_cache(spark, data_dir)
+    folder, service = inputs.landed_exports(spark, data_dir), inputs.weather_service(spark, data_dir)
+    policy = staging.LookupPolicy(max_attempts, use_cache=True)
+    refresh.refresh(workspace, folder, service, policy=policy, last_stage="load")
+
+    layer = workspace.enriched.current()
+    origins = Lookup(layer.read("weather_answers").drop(*READINGS), COORDINATES)
+    rows = attach(layer.read("enriched"), origins).fillna({"source": "no_coordinate", "attempts": 0})
+    of_member = {name: f"member_{name}" for name in READINGS}
+    facts = warehouse.read_star(workspace.warehouse).facts(*READINGS).withColumnsRenamed(of_member)
+    return facts.join(rows, "row_id").select(
+        "row_id", "weather_key", *COORDINATES, "source", "attempts", *READINGS, *of_member.values()
+    )
+
+
+def warehouse_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changes in the star when a reload from the exports replaces that of the raw table."""
+    workspace, service = Workspace.temporary(spark), inputs.weather_service(spark, data_dir)
+    enriched = workspace.enriched.store("enriched", inputs.enriched_rows(spark, data_dir))
+    warehouse.load(workspace, enriched)
+    refresh.refresh(workspace, inputs.landed_exports(spark, data_dir), service, last_stage="load")
+    return audit.audit_last_load(workspace).drop("natural_key", "old_load", "new_load")
+
+
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table as published by a load from the enriched staging table."""
     workspace = Workspace.temporary(spark)
@@ -68,9 +106,7 @@ def publish_warehouse_to_database(spark: SparkSession, data_dir: str) -> DataFra
 def ml_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """A named view over the stored star: the raw label beside each shipment's main attributes."""
     workspace = inputs.loaded_workspace(inputs.enriched_rows(spark, data_dir))
-    name = f"{workspace.catalog_prefix}{warehouse.MODELLING_VIEW}"
-    warehouse.read_star(workspace.warehouse).modelling_view().createTempView(name)
-    return spark.table(name)
+    return workspace.dw.read(warehouse.MODELLING_VIEW)
 
 
 def dim_market(spark: SparkSession, data_dir: str) -> DataFrame:

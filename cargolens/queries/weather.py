@@ -32,10 +32,9 @@ def parse_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_cache_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather cache after asking for only those coordinates that it lacked."""
-    cache = Workspace.temporary(spark).dataset("staging/weather_cache")
-    cache.store("weather_cache", null_non_finite(read_table(spark, data_dir, "weather_cache")))
+    workspace = inputs.workspace_with_cache(spark, data_dir)
     service = inputs.weather_service(spark, data_dir)
-    return staging.extend_weather_cache(cache, inputs.cleaned_rows(spark, data_dir), service)
+    return staging.extend_weather_cache(workspace, inputs.cleaned_rows(spark, data_dir), service)
 
 
 def weather_retry_lookup(spark: SparkSession, data_dir: str, max_attempts: int = 3) -> DataFrame:

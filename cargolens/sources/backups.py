@@ -6,25 +6,30 @@ from functools import partial
 from cargolens.session import concurrently
 from cargolens.sources.datasets import Dataset, Draft, Release
 
-# The note in which a backup records the source folders that it has copied, per table.
-_COPIED = "copied_folders"
+# The notes in which a backup records the source folders and partitions that it has copied.
+_COPIED, _COPIED_PARTITIONS = "copied_folders", "copied_partitions"
 
 
 def publish_with_backup(draft: Draft, backup: Dataset | None) -> Release:
-    """Publish a draft, but only after its tables are safe in the backup, if there is one.
+    """Publish a draft, but only after its tables have been copied to the backup, if there is one.
 
-    Of a table that has merely been appended to since the last backup, only the new rows are copied.
+    The copy counts as the backup only once the draft is published, so a refused load is never
+    restored. Of a table that has merely been appended to, only the new rows are copied.
     """
-    if backup is not None:
-        copy = backup.revise()
-        concurrently(backup.spark, [partial(_copy, draft, copy, table) for table in draft.schemas])
-        copy.publish(**draft.notes | {_COPIED: draft.folders})
-    return draft.publish()
+    if backup is None:
+        return draft.publish()
+    copy = backup.revise()
+    concurrently(backup.spark, [partial(_copy, draft, copy, table) for table in draft.schemas])
+    release = draft.publish()
+    copy.notes.clear()
+    copy.publish(**draft.notes | {_COPIED: draft.folders, _COPIED_PARTITIONS: draft.partitions})
+    return release
 
 
 def _copy(source: Draft, copy: Draft, table: str) -> None:
     folders, copied = source.folders[table], copy.notes.get(_COPIED, {}).get(table)
-    if not copied or folders[: len(copied)] != copied:
+    lost_rows = source.partitions.get(table) != copy.notes.get(_COPIED_PARTITIONS, {}).get(table)
+    if not copied or lost_rows or folders[: len(copied)] != copied:
         copy.write(table, source.read(table))
     elif added := folders[len(copied) :]:
         copy.append(table, replace(source, folders={table: added}).read(table))

@@ -1,6 +1,14 @@
-"""Names in the Spark catalog for stored tables, so that SQL clients can query them."""
+"""Names in the Spark catalog for stored tables, so that SQL clients can query them.
 
+A catalog changes one entry at a time, but the tables of a dataset must change together. Their names
+are therefore fixed views onto a single *switch*: a view that unites the dataset's current folders,
+with one struct column per table. The optimizer drops the other tables' branches from a query.
+"""
+
+import hashlib
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,9 +16,18 @@ from pyspark.sql.types import StructType
 from cargolens.functions.sql_text import literal, quoted
 
 
+class Part(NamedTuple):
+    """Parquet files that hold rows of a table: those in the partitions that meet `condition`."""
+
+    location: str
+    schema: StructType
+    partition_column: str | None = None
+    condition: str = "true"
+
+
 @dataclass(frozen=True)
 class Namespace:
-    """A catalog database of external tables. Dropping or redirecting one never deletes a file."""
+    """A catalog database of views and external tables. No change to it deletes a file."""
 
     spark: SparkSession
     name: str
@@ -27,21 +44,59 @@ class Namespace:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.qualified(table))
 
-    def expose(self, table: str, schema: StructType, location: str) -> None:
-        """Point a table at Parquet files, recreating it only if its columns have changed."""
-        name = self.qualified(table)
-        exists = self.spark.catalog.tableExists(name)
-        if exists and self.read(table).schema.simpleString() == schema.simpleString():
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(location)}")
-            return
-        if exists:
-            self.drop(table)
-        columns = ", ".join(f"{quoted(c.name)} {c.dataType.simpleString()}" for c in schema)
-        files = f"USING parquet LOCATION {literal(location)}"
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) {files}")
-
-    def drop(self, table: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(table)}")
-
     def define_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(view)} AS {query}")
+        """Create a view, or change it without a moment in which it is missing."""
+        verb = "ALTER" if self._list("VIEWS", view) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(view)} AS {query}")
+
+    def throw_switch(self, switch: str, tables: Mapping[str, Sequence[Part]]) -> None:
+        """Point a switch at other files. Readers notice nothing before the last statement."""
+        self.create()
+        self._drop_unused_parts(switch)
+        branches = [
+            self._branch(table, list(tables), self._register(switch, part), part)
+            for table, parts in tables.items()
+            for part in parts
+        ]
+        self.define_view(switch, " UNION ALL ".join(branches))
+
+    def name_tables(self, switch: str, tables: Sequence[str]) -> None:
+        """Give a name to each of a switch's tables that has none yet."""
+        for table in set(tables) - self._list("VIEWS", "*"):
+            self.spark.sql(
+                f"CREATE VIEW {self.qualified(table)} WITH SCHEMA EVOLUTION AS "
+                f"SELECT {quoted(table)}.* FROM {self.qualified(switch)} "
+                f"WHERE _table = {literal(table)}"
+            )
+
+    def _register(self, switch: str, part: Part) -> str:
+        name = self.qualified(f"{switch}__{hashlib.sha256(part.location.encode()).hexdigest()[:16]}")
+        layout = f"PARTITIONED BY ({part.partition_column} INT)" if part.partition_column else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({column_list(part.schema)}) "
+            f"USING parquet {layout} LOCATION {literal(part.location)}"
+        )
+        if layout:
+            self.spark.catalog.recoverPartitions(name)
+        return name
+
+    def _branch(self, table: str, tables: Sequence[str], source: str, part: Part) -> str:
+        row = f"struct({', '.join(map(quoted, part.schema.names))})"
+        columns = ", ".join(f"{row if t == table else 'NULL'} AS {quoted(t)}" for t in tables)
+        return f"SELECT {literal(table)} AS _table, {columns} FROM {source} WHERE {part.condition}"
+
+    def _drop_unused_parts(self, switch: str) -> None:
+        if self._list("VIEWS", switch):
+            [(definition,)] = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(switch)}").collect()
+            for name in self._list("TABLES", f"{switch}__*"):
+                if name not in definition:
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def _list(self, kind: str, pattern: str) -> set[str]:
+        listed = self.spark.sql(f"SHOW {kind} IN {quoted(self.name)} LIKE {literal(pattern)}")
+        return {name for _, name, is_temporary in listed.collect() if not is_temporary}
+
+
+def column_list(schema: StructType) -> str:
+    """The columns as a CREATE TABLE statement lists them."""
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)

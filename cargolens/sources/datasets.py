@@ -14,30 +14,48 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from cargolens.errors import MissingDataError
-from cargolens.sources.catalog import Namespace
+from cargolens.sources.catalog import Namespace, Part
 from cargolens.sources.files import Folder
 
+MAX_FOLDERS = 16
+
 _DRAFT_NAME = re.compile(r"\d{8}T\d{12}-[0-9a-f]{8}")
 
 
+class Partitioning(NamedTuple):
+    """Subfolders of a table by an integer `column`, which follows from the rows by a SQL `rule`.
+
+    With `sorted_by`, each partition's rows are also gathered into few files and sorted there.
+    """
+
+    column: str
+    rule: str
+    sorted_by: str | None = None
+
+
 @dataclass(frozen=True)
 class Release:
-    """One state of a dataset. It stays readable, and the same, whatever is published later."""
+    """One state of a dataset. It stays readable, and the same, whatever is published later.
+
+    `partitions` has each partitioned table's `column`, and per folder the values `replaced` since.
+    """
 
     dataset: "Dataset"
     number: int
     folders: dict[str, list[str]]
     schemas: dict[str, dict]
     notes: dict[str, Any]
+    partitions: dict[str, dict] = field(default_factory=dict)
 
     def has(self, name: str) -> bool:
         """Whether the entry belongs to this release and its files are in place."""
@@ -46,9 +64,7 @@ class Release:
 
     def location(self, name: str) -> str:
         """The entry's folder, or a glob of its folders if it was appended to."""
-        if not self.has(name):
-            raise MissingDataError(f"{name} is missing from {self.dataset.path}")
-        drafts = self.folders[name]
+        drafts = self._drafts(name)
         either = drafts[0] if len(drafts) == 1 else "{" + ",".join(drafts) + "}"
         return f"{self.dataset.path}/{either}/{name}"
 
@@ -59,55 +75,119 @@ class Release:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.schemas[table])
 
-    def read(self, table: str) -> DataFrame:
-        location = self.location(table)
-        return self.dataset.spark.read.schema(self.schema(table)).parquet(location)
+    def parts(self, table: str) -> list[Part]:
+        if not (layout := self.partitions.get(table)):
+            return [Part(self.location(table), self.schema(table))]
+        column, parts = layout["column"], []
+        for draft in self._drafts(table):
+            live = ["true", *(f"{column} != {value}" for value in layout["replaced"].get(draft, ()))]
+            folder = f"{self.dataset.path}/{draft}/{table}"
+            parts.append(Part(folder, self.schema(table), column, " AND ".join(live)))
+        return parts
+
+    def read(self, table: str, partitions: str = "true") -> DataFrame:
+        """The table. If it is partitioned, a SQL condition on that column can skip subfolders."""
+
+        def rows(part: Part) -> DataFrame:
+            reader = self.dataset.spark.read
+            if not part.partition_column:
+                return reader.schema(part.schema).parquet(part.location)
+            stored = StructType([*part.schema]).add(part.partition_column, IntegerType())
+            found = reader.schema(stored).parquet(part.location)
+            return found.where(f"{part.condition} AND ({partitions})").drop(part.partition_column)
+
+        return reduce(DataFrame.union, map(rows, self.parts(table)))
+
+    def _drafts(self, name: str) -> list[str]:
+        if not self.has(name):
+            raise MissingDataError(f"{name} is missing from {self.dataset.path}")
+        return self.folders[name]
 
 
 @dataclass(frozen=True)
 class Draft(Release):
     """The next release while it is being written. Different entries may be written in parallel."""
 
-    name: str
+    name: str = field(default_factory=lambda: _draft_name())
 
-    def reserve(self, name: str) -> str:
-        """The folder for an entry that is not a Parquet table, such as a model or a CSV export."""
+    def reserve(self, name: str, schema: StructType | None = None) -> str:
+        """The folder for an entry that the caller writes. Only a Parquet table has a schema."""
         self.folders[name] = [self.name]
+        if schema:
+            self.schemas[name] = schema.jsonValue()
         return f"{self.dataset.path}/{self.name}/{name}"
 
     def write(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace a table's schema and rows, and return it as stored."""
-        rows.write.parquet(self.reserve(table), compression="snappy")
-        self.schemas[table] = rows.schema.jsonValue()
-        return self.read(table)
+        self.partitions.pop(table, None)
+        if layout := self.dataset.partitioning.get(table):
+            self.partitions[table] = {"column": layout.column, "replaced": {}}
+        return self._add_folder(table, rows, earlier=[])
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
-        """Add rows to a table without rewriting it, creating it if absent. Returns all of it."""
-        earlier = self.folders.get(table, [])
-        self.write(table, rows.select(*self.schema(table).names) if earlier else rows)
-        self.folders[table] = [*earlier, self.name]
-        return self.read(table)
+    def append(self, table: str, rows: DataFrame, replacing: Collection[int] = ()) -> DataFrame:
+        """Add rows to a table without rewriting it, creating it if absent. Returns all of it.
 
-    def wrote_row(self) -> Column:
-        """For a table as this draft returned it: whether a row was written by this draft."""
-        return F.col("_metadata.file_path").contains(f"/{self.name}/")
+        The rows take the place of the partitions that they are `replacing`. A table that has
+        reached `MAX_FOLDERS` has its newer, smaller ones rewritten along with the rows.
+        """
+        earlier = self.folders.get(table)
+        if not earlier or replacing and table not in self.partitions:
+            return self.write(table, rows)
+        if replacing:
+            replaced = self.partitions[table]["replaced"]
+            self.partitions[table]["replaced"] = {
+                draft: sorted({*replaced.get(draft, ()), *replacing}) for draft in earlier
+            }
+        rows, kept = rows.select(*self.schema(table).names), self._folders_to_keep(table)
+        if folded := earlier[kept:]:
+            rows = replace(self, folders={table: folded}).read(table).union(rows)
+        return self._add_folder(table, rows, earlier[:kept])
 
     def omit(self, table: str) -> None:
         """Leave a table of the previous release out of this one."""
         del self.folders[table], self.schemas[table]
 
     def publish(self, **notes: Any) -> Release:
-        """Make everything visible in one step. Fails if another job has published meanwhile."""
+        """Make everything visible in one step. Fails if another job has published meanwhile.
+
+        If the catalog cannot follow, the release is withdrawn, so that all readers go on agreeing.
+        """
         content = {
             "folders": self.folders,
             "schemas": self.schemas,
+            "partitions": self.partitions,
             "notes": {**self.notes, **self.dataset.stamp, **notes},
         }
         self.dataset.folder.create_text(_release_file(self.number), json.dumps(content, indent=1))
         release = Release(self.dataset, self.number, **content)
-        self.dataset.expose(release)
+        try:
+            self.dataset.switch_to(release)
+        except Exception as failure:
+            self.dataset.folder.create_text(_withdrawal_file(self.number), type(failure).__name__)
+            raise
+        self.dataset.name_tables(release)
         return release
 
+    def _add_folder(self, table: str, rows: DataFrame, earlier: list[str]) -> DataFrame:
+        folder, by = self.reserve(table, rows.schema), None
+        if table in self.partitions:
+            by, rule, sorted_by = self.dataset.partitioning[table]
+            rows = rows.withColumn(by, F.expr(rule).cast("int"))
+            if sorted_by:
+                rows = rows.hint("rebalance", by).sortWithinPartitions(by, sorted_by)
+        rows.write.parquet(folder, partitionBy=by, compression="snappy")
+        self.folders[table] = [*earlier, self.name]
+        return self.read(table)
+
+    def _folders_to_keep(self, table: str) -> int:
+        """Folders stay while each outweighs all later ones, so a row is rewritten only rarely."""
+        drafts = self.folders[table]
+        if len(drafts) < MAX_FOLDERS:
+            return len(drafts)
+        sizes = [self.dataset.folder.size(f"{draft}/{table}") for draft in drafts]
+        outweighed = (at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))
+        return min(next(outweighed, len(drafts)), MAX_FOLDERS // 2)
+
 
 class Dataset:
     """Tables that change together. `stamp` is added to the notes of every release."""
@@ -118,17 +198,26 @@ class Dataset:
         path: str,
         namespace: Namespace | None = None,
         stamp: Mapping[str, Any] | None = None,
+        partitioning: Mapping[str, Partitioning] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.path = self.folder.path
         self.namespace = namespace
         self.stamp = stamp or {}
+        self.partitioning = partitioning or {}
+        self._switch = f"_{self.path.rpartition('/')[2]}"
 
     def latest(self) -> Release | None:
         """The current release, or None if nothing has been published."""
-        number = self._latest_number()
-        return self.release(number) if number else None
+        return self.before(self._latest_number() + 1)
+
+    def before(self, number: int) -> Release | None:
+        """The release that was current before the one of this number."""
+        for earlier in reversed(range(1, number)):
+            if not self.folder.exists(_withdrawal_file(earlier)):
+                return self.release(earlier)
+        return None
 
     def release(self, number: int) -> Release:
         """A release by its number, counted from 1."""
@@ -143,6 +232,11 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.current().read(table)
 
+    def history(self, notes: str) -> DataFrame:
+        """The given notes, declared like columns, of every release."""
+        reader = self.spark.read.schema(f"notes struct<{notes}>").option("pathGlobFilter", "*.json")
+        return reader.json(f"{self.path}/releases", multiLine=True).select("notes.*")
+
     def store(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish a release of just one table, and return that table as stored."""
         draft = self.rebuild()
@@ -152,32 +246,37 @@ class Dataset:
 
     def rebuild(self) -> Draft:
         """Start a release from nothing. Its notes record when, as `rebuilt_at`."""
-        notes = {"rebuilt_at": time.time()}
-        return Draft(self, self._latest_number() + 1, {}, {}, notes, _draft_name())
+        return Draft(self, self._latest_number() + 1, {}, {}, {"rebuilt_at": time.time()})
 
     def revise(self) -> Draft:
         """Start a release that keeps the current one's tables and notes."""
-        base = self.latest()
-        if not base:
-            return self.rebuild()
-        kept = copy.deepcopy((base.folders, base.schemas, base.notes))
-        return Draft(self, base.number + 1, *kept, _draft_name())
-
-    def expose(self, release: Release) -> None:
-        """Point the catalog's names at a release, if the dataset has a namespace."""
-        if self.namespace:
-            self.namespace.create()
-            for table in release.schemas:
-                self.namespace.expose(table, release.schema(table), release.location(table))
+        draft = self.rebuild()
+        if not (base := self.before(draft.number)):
+            return draft
+        kept = copy.deepcopy((base.folders, base.schemas, base.notes, base.partitions))
+        return Draft(self, draft.number, *kept)
+
+    def switch_to(self, release: Release) -> None:
+        """Point all of the catalog's names at a release, if the dataset has a namespace."""
+        if self.namespace and release.schemas:
+            parts = {table: release.parts(table) for table in release.schemas}
+            self.namespace.throw_switch(self._switch, parts)
+
+    def name_tables(self, release: Release) -> None:
+        """Add the names of the release's tables that the catalog lacks."""
+        if self.namespace and release.schemas:
+            self.namespace.name_tables(self._switch, list(release.schemas))
 
     def obsolete_folders(self, keep: int = 2) -> list[str]:
         """The folders that none of the last `keep` releases uses, failed drafts included.
 
         A folder newer than all used ones may belong to a running job, and is not listed.
         """
-        last = self._latest_number()
-        kept = map(self.release, range(max(0, last - max(1, keep)) + 1, last + 1))
-        used = {name for release in kept for names in release.folders.values() for name in names}
+        used, release = set(), self.latest()
+        for _ in range(max(1, keep)):
+            if release:
+                used.update(*release.folders.values())
+                release = self.before(release.number)
         if not used:
             return []
         unused = set(filter(_DRAFT_NAME.fullmatch, self.folder.names())) - used
@@ -199,6 +298,10 @@ def _release_file(number: int) -> str:
     return f"releases/{number}.json"
 
 
+def _withdrawal_file(number: int) -> str:
+    return f"releases/{number}.withdrawn"
+
+
 def _draft_name() -> str:
     return f"{datetime.datetime.now(datetime.UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 

@@ -1,15 +1,22 @@
 """A stored table with one row per key, into which changes are merged without rewriting it."""
 
-from collections.abc import Sequence
+import math
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cargolens.operators.lookups import fits_broadcast, join_on, size_in_bytes
+from cargolens.functions.sql_text import literal
+from cargolens.operators.lookups import fits_broadcast, size_in_bytes
 from cargolens.operators.ordering import Ordering, first_per_key
+from cargolens.sources.catalog import column_list
 from cargolens.sources.datasets import Dataset, Draft, Release
 
+BUCKET_BYTES = 2**27
+
 _BASE, _CHANGES = "base", "changes"
 
 
@@ -17,9 +24,10 @@ _BASE, _CHANGES = "base", "changes"
 class KeyedTable:
     """Of several rows for one key, the first by `precedence` holds, and then the latest written.
 
-    An upsert stores only its own rows, and reading lays them over the base. Once there are
-    `max_change_sets` of them they are combined, and the base is rewritten only when the changes
-    have reached a quarter of its size. Repeating an upsert changes no value.
+    An upsert stores only its own rows, and reading lays them over the base. The base is bucketed by
+    key, so only the changes and the rows that they touch are ever shuffled. Once there are
+    `max_change_sets` of changes they are combined, and the base is rewritten only when they have
+    reached a quarter of its size. Repeating an upsert changes no value.
     """
 
     dataset: Dataset
@@ -30,18 +38,30 @@ class KeyedTable:
     def replace(self, rows: DataFrame) -> None:
         """Start over from rows that have one row per key."""
         draft = self.dataset.rebuild()
-        draft.write(_BASE, _versioned(rows, draft))
+        self._write_base(draft, self._tagged(rows, draft))
         draft.publish()
 
     def upsert(self, changes: DataFrame) -> None:
         """Merge rows that have one row per key. Readers see all of them or none."""
         draft = self.dataset.revise()
-        draft.append(_CHANGES if _BASE in draft.folders else _BASE, _versioned(changes, draft))
+        if _BASE in draft.folders:
+            draft.append(_CHANGES, self._tagged(changes, draft))
+        else:
+            self._write_base(draft, self._tagged(changes, draft))
         if len(draft.publish().folders.get(_CHANGES, ())) >= self.max_change_sets:
             self._compact()
 
     def read(self) -> DataFrame:
-        return self._merged(self.dataset.current()).drop("_version")
+        return self._merged(self.dataset.current()).drop("_key", "_version")
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The current rows for the keys of some stored rows, at the cost of one scan."""
+        release, wanted = self.dataset.current(), self._with_key(keys).select("_key")
+        parts = [self._read_base(release, wanted)]
+        parts += [release.read(_CHANGES)] if _CHANGES in release.folders else []
+        first, *others = [part.join(wanted, "_key", "semi").select(part.columns) for part in parts]
+        found = self._winners(first.unionByName(*others)) if others else first
+        return found.drop("_key", "_version")
 
     def _compact(self) -> None:
         draft = self.dataset.revise()
@@ -49,26 +69,59 @@ class KeyedTable:
         if 4 * size_in_bytes(changes) < size_in_bytes(draft.read(_BASE)):
             draft.write(_CHANGES, self._winners(changes))
         else:
-            draft.write(_BASE, self._merged(draft))
+            self._write_base(draft, self._merged(draft))
             draft.omit(_CHANGES)
         draft.publish()
 
     def _merged(self, release: Release) -> DataFrame:
-        """While the changed keys are few, only the base rows that they touch are shuffled."""
         base = release.read(_BASE)
         if _CHANGES not in release.folders:
             return base
         changes = release.read(_CHANGES)
-        changed_keys = changes.select(*self.keys)
-        if fits_broadcast(base) or not fits_broadcast(changed_keys):
+        if fits_broadcast(base):
             return self._winners(base.unionByName(changes))
-        touched = join_on(base, F.broadcast(changed_keys), self.keys, "left_semi")
-        untouched = join_on(base, F.broadcast(changed_keys), self.keys, "left_anti")
+        changed = changes.select("_key")
+        base = self._read_base(release, changed)
+        touched, untouched = (base.join(changed, "_key", how) for how in ("semi", "anti"))
         return untouched.unionByName(self._winners(touched.unionByName(changes)))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [*self.precedence, F.desc("_version")])
-
-
-def _versioned(rows: DataFrame, draft: Draft) -> DataFrame:
-    return rows.withColumn("_version", F.lit(draft.number))
+        return first_per_key(rows, ["_key"], [*self.precedence, F.desc("_version")])
+
+    def _tagged(self, rows: DataFrame, draft: Draft) -> DataFrame:
+        return self._with_key(rows).withColumn("_version", F.lit(draft.number))
+
+    def _with_key(self, rows: DataFrame) -> DataFrame:
+        """Add the key as one text. Unlike nullable columns or doubles, that joins bucket by bucket."""
+        types = dict(rows.dtypes)
+        parts = [f"{key} + 0D AS {key}" if types[key] == "double" else key for key in self.keys]
+        return rows.withColumn("_key", F.expr(f"to_json(struct({', '.join(parts)}))"))
+
+    def _write_base(self, draft: Draft, rows: DataFrame) -> None:
+        most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(1, min(most, math.ceil(size_in_bytes(rows) / BUCKET_BYTES)))
+        writer = rows.repartition(buckets, "_key").write.bucketBy(buckets, "_key")
+        with self._catalog_entry() as name:
+            writer.saveAsTable(name, "parquet", path=draft.reserve(_BASE, rows.schema))
+        draft.notes["buckets"] = buckets
+
+    def _read_base(self, release: Release, keys: DataFrame) -> DataFrame:
+        """The base for a join with `keys`: with its buckets, unless those can be broadcast."""
+        if fits_broadcast(keys):
+            return release.read(_BASE)
+        with self._catalog_entry() as name:
+            self.dataset.spark.sql(
+                f"CREATE TABLE {name} ({column_list(release.schema(_BASE))}) USING parquet "
+                f"CLUSTERED BY (_key) INTO {release.notes['buckets']} BUCKETS "
+                f"LOCATION {literal(release.location(_BASE))}"
+            )
+            return self.dataset.spark.table(name)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A passing name for an external table, since Spark knows buckets only by the catalog."""
+        name = f"cargolens_buckets_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.dataset.spark.sql(f"DROP TABLE IF EXISTS {name}")

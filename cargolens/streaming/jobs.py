@@ -1,4 +1,4 @@
-"""The two sinks that all streaming jobs use, both exactly-once across restarts.
+"""The sinks that the streaming jobs use, all exactly-once across restarts.
 
 The jobs set no watermark, because a row counts however late it arrives. State that grows with the
 number of keys is kept in RocksDB, off the heap, unless the session names another state store.
@@ -62,11 +62,23 @@ def upserting(
             return table.read()
         return per_batch(small_table(spark, [], stream.schema))
 
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.dataset.path}/checkpoint")
-        .foreachBatch(lambda batch, _: table.upsert(per_batch(batch)))
-    )
+    def merge(batch: DataFrame, _: int) -> None:
+        table.upsert(per_batch(batch))
+
+    return for_each_batch(stream, merge, table.dataset.path, read, large_state)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    take_in: Callable[[DataFrame, int], None],
+    folder: str,
+    read: Callable[[], DataFrame],
+    large_state: bool = False,
+) -> StreamJob:
+    """Hand every batch and its number to a function, which must bear getting the last one again."""
+    spark = stream.sparkSession
+    writer = stream.writeStream.outputMode("update").foreachBatch(take_in)
+    writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     return StreamJob(spark, writer, read, _state_defaults(spark, large_state))
 
 

@@ -1,6 +1,7 @@
 """Keeping the staging tables current as exports, raw rows and weather responses arrive."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +9,14 @@ from pyspark.sql import functions as F
 from cargolens.functions.numbers import null_non_finite
 from cargolens.functions.sql_text import derive
 from cargolens.operators import cleaning, ingestion, weather
+from cargolens.operators.lookups import measured
 from cargolens.operators.ordering import first_per_key
+from cargolens.plans.staging import LookupPolicy, look_up_weather
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import BOOLEAN, COORDINATES, ORDER_LINE_KEY, READINGS, TEXT, schema_of
 from cargolens.sources.keyed_tables import KeyedTable
+from cargolens.sources.scratch import materialize
+from cargolens.sources.weather_service import WeatherService
 from cargolens.streaming.jobs import StreamJob, appending, upserting
 
 _EXPORT_LINES = "streams/export_lines"
@@ -51,21 +56,34 @@ def first_order_lines(workspace: Workspace, raw: DataFrame) -> StreamJob:
 
 
 def clean_and_enrich(
-    workspace: Workspace, raw: DataFrame, fences: cleaning.ProfitFences, answers: DataFrame
+    workspace: Workspace, raw: DataFrame, fences: cleaning.ProfitFences, service: WeatherService
 ) -> StreamJob:
-    """Keep the enriched layer current, given fixed fences and stored weather answers.
+    """Keep the `enriched_rows` current, given fixed fences.
 
     The table holds the earliest row seen of every order line, also if it broke a rule: that row
     must go on hiding its later copies. The table is thus the job's only state.
     """
+    enrich = partial(enrich_batch, workspace, fences=fences, service=service)
+    job = upserting(raw, _enriched_lines(workspace), per_batch=enrich)
+    return replace(job, read=lambda: cleaning.survivors(job.read()))
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        assessed = cleaning.conform(cleaning.assess_order_lines(batch, fences))
-        return weather.add_weather(assessed, answers)
 
-    table = KeyedTable(workspace.dataset("streams/enriched"), ORDER_LINE_KEY, precedence=["row_id"])
-    job = upserting(raw, table, per_batch=enrich)
-    return replace(job, read=lambda: cleaning.survivors(job.read()))
+def enriched_rows(workspace: Workspace) -> DataFrame:
+    """What `clean_and_enrich` has stored so far, in the form that a warehouse load takes."""
+    return cleaning.survivors(_enriched_lines(workspace).read())
+
+
+def enrich_batch(
+    workspace: Workspace, batch: DataFrame, fences: cleaning.ProfitFences, service: WeatherService
+) -> DataFrame:
+    """A batch's first row of each order line, with its weather and any `reason` to reject it.
+
+    The service is asked only for the coordinates of sound rows that the weather cache lacks.
+    """
+    assessed = materialize(cleaning.conform(cleaning.assess_order_lines(batch, fences)))
+    wanted = weather.wanted_coordinates(cleaning.survivors(assessed))
+    answers = look_up_weather(workspace, wanted, service, LookupPolicy(use_cache=True))
+    return weather.add_weather(assessed, measured(answers))
 
 
 def seed_weather_cache(workspace: Workspace, cache: DataFrame) -> None:
@@ -88,6 +106,10 @@ def update_weather_cache(workspace: Workspace, responses: DataFrame) -> StreamJo
     return upserting(responses, _weather_cache(workspace), per_batch=newest)
 
 
+def _enriched_lines(workspace: Workspace) -> KeyedTable:
+    return KeyedTable(workspace.dataset("streams/enriched"), ORDER_LINE_KEY, precedence=["row_id"])
+
+
 def _weather_cache(workspace: Workspace) -> KeyedTable:
     dataset = workspace.dataset("streams/weather_cache")
     return KeyedTable(dataset, COORDINATES, precedence=weather.newest_first())

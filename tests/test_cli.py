@@ -1,8 +1,19 @@
+import re
+
 import pytest
 
 from cargolens import cli
 from cargolens.queries import inputs
-from tests.comparison import run_sql
+from tests.builders import (
+    by_key,
+    raw_table,
+    recorded,
+    response,
+    shipment,
+    weather_body,
+    write_export,
+)
+from tests.comparison import assert_same_rows, run_sql
 
 
 @pytest.fixture
@@ -14,7 +25,9 @@ def run(workspace):
     return run
 
 
-def test_stages_run_one_by_one_and_feed_the_other_commands(spark, tiny_dir, run, tmp_path, capsys):
+def test_stages_run_one_by_one_and_feed_the_other_commands(
+    spark, tiny_dir, workspace, run, tmp_path, capsys
+):
     sources = ["--exports", inputs.landed_exports(spark, tiny_dir)]
     sources += ["--weather-log", f"{tiny_dir}/weather_responses.parquet"]
     for stage in ("ingest", "clean", "enrich", "load", "prepare"):
@@ -26,12 +39,42 @@ def test_stages_run_one_by_one_and_feed_the_other_commands(spark, tiny_dir, run,
     requests = f"{tiny_dir}/scoring_requests.parquet"
     assert run("--output", answers, "score", "--requests", requests) == 0
     assert spark.read.parquet(answers).count() == len(run_sql("scoring_features", tiny_dir)[1])
+    assert_same_rows(workspace.dw.read("request_answers"), spark.read.parquet(answers))
 
     assert run("--catalog-prefix", "later_", "sql", "SELECT count(*) FROM later_dw.ml_view") == 0
     assert f"|{len(run_sql('daily_warehouse_refresh', tiny_dir)[1])} " in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("command", ["dashboard", "train", "restore", "refresh"])
+def test_a_refresh_retries_and_caches_and_a_stream_goes_on_from_there(
+    spark, workspace, run, tmp_path, capsys
+):
+    def weather_log(name, responses):
+        recorded(spark, responses).responses.write.parquet(str(tmp_path / name))
+        return "--weather-log", str(tmp_path / name)
+
+    def origins():
+        return by_key(workspace.enriched.read("weather_answers"), "latitude", "source", "temp")
+
+    options = ["--exports", write_export(tmp_path / "in", "a.csv", [shipment(1, label=None)])]
+    options += ["--weather-attempts", "2", "--weather-cache"]
+    flaky = weather_log("flaky", [response(1, status=500), response(2)])
+    assert run("refresh", *options, *flaky) == 0 and origins() == {1.0: ("fetched", 20.0)}
+    assert run("runs", "verdicts") == 0
+    assert len(re.findall("completeness|validity|consistency", capsys.readouterr().out)) == 20
+
+    hot = weather_body(temp=35)
+    later = weather_log("later", [response(1, body=hot), response(2, latitude=8.0, body=hot)])
+    assert run("refresh", "--stage", "enrich", *options, *later) == 0
+    assert origins() == {1.0: ("cache", 20.0)}
+
+    arrivals = [shipment(5), shipment(6, latitude=8.0, order_state="Cedar")]
+    raw_table(spark, arrivals).write.parquet(str(tmp_path / "raw"))
+    assert run("stream", "enrich", "--source", str(tmp_path / "raw"), "--once", *later) == 0
+    assert run("load-streamed") == 0
+    assert by_key(workspace.dw.read("ml_view"), "row_id", "weather_temp") == {5: 20.0, 6: 35.0}
+
+
+@pytest.mark.parametrize("command", ["dashboard", "train", "restore", "refresh", "audit"])
 def test_a_job_without_its_input_exits_with_an_error(run, command, caplog):
     assert run(command) == 1
     assert f"{command} failed" in caplog.text

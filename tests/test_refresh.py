@@ -1,15 +1,21 @@
 """The daily refresh, and the training dataset that it ends with."""
 
 import csv
+import itertools
+from os.path import getsize
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
+from cargolens.functions.sql_text import derive
+from cargolens.operators import cleaning, weather
 from cargolens.operators.features import NUMERIC_FEATURES
-from cargolens.plans import dataset, drills, refresh
+from cargolens.plans import audit, dataset, drills, refresh, runs, warehouse
+from cargolens.sources.scratch import materialize
 from cargolens.sources.weather_service import WeatherService
-from tests.builders import by_key, recorded, shipment, write_export
+from tests.builders import by_key, raw_table, recorded, shipment, write_export
 from tests.comparison import assert_same_rows
 
 MARKETS = [" ", "North", "north", ' a,"b" ', None, "é.`x`"]
@@ -53,7 +59,9 @@ def test_the_exported_dataset_is_balanced_and_names_its_indicators(spark, worksp
     assert (release.notes["unlabelled_rows"], release.notes["delayed_share"]) == (1, 0.3)
     assert release.read(dataset.TRAINING_ROWS).count() == 10
 
-    for part in Path(release.location("export").removeprefix("file:")).glob("*.csv"):
+    parts = list(Path(release.location("export").removeprefix("file:")).glob("*.csv"))
+    assert parts
+    for part in parts:
         header = next(csv.reader(part.read_text().splitlines()))
         assert header[4:26] == list(NUMERIC_FEATURES)
         assert header[26:] == ['market_ a,"b" ', "market_North", "market_north", "market_é.`x`"]
@@ -66,10 +74,63 @@ def test_the_exported_dataset_is_balanced_and_names_its_indicators(spark, worksp
         assert row.indicators in ([], ["market_North"], ["market_north"])
 
 
+@pytest.mark.parametrize("departments, odd_name", [(10_050, "last"), (3, "line\n1,2\tbreak")])
+def test_any_vocabulary_is_exported_and_read_back(spark, workspace, departments, odd_name):
+    one = weather.without_weather(cleaning.clean_shipments(raw_table(spark, [shipment(1)])))
+    names = [f"d{at:05}" for at in range(departments)] + [odd_name]
+    rows = derive(
+        materialize(one).withColumn("row_id", F.expr(f"explode(sequence(0L, {departments}L))")),
+        product_card_id="string(row_id)",
+        department_name=F.when(F.col("row_id") == departments, odd_name).otherwise(
+            F.format_string("d%05d", "row_id")
+        ),
+        delivery_status_binary=f"int(row_id < {max(1, departments // 2 - 5)})",
+    )
+    release = dataset.prepare_dataset(workspace, warehouse.load(workspace, materialize(rows)))
+
+    exported = dataset.read_export(release)
+    indicators = [f"department_name_{name}" for name in names[1:]]
+    expected = {0: []} | {at: [name] for at, name in enumerate(indicators, start=1)}
+    assert by_key(exported.where("NOT synthetic"), "row_id", "indicators") == expected
+    part = max(Path(release.location("export").removeprefix("file:")).glob("part-*"), key=getsize)
+    with part.open(newline="") as text:
+        header, record = itertools.islice(csv.reader(text), 2)
+    assert header[26:] == indicators and len(record) == len(header)
+
+
+def test_runs_keep_their_verdicts_and_log_and_are_audited(spark, workspace):
+    def run(rows):
+        refresh.refresh(workspace, raw_table(spark, rows), recorded(spark, []), last_stage="load")
+
+    run([shipment(1, market="South"), shipment(2), shipment(3), shipment(4)])
+    renumbered = [shipment(1, order_id=2.0), shipment(2, order_id=1.0, market="South")]
+    altered = shipment(3, market="West", sales=7e3, label=None)
+    run([renumbered[0] | {"order_region": "Coast"}, renumbered[1], altered, shipment(5, sales=None)])
+
+    verdicts = runs.stored_verdicts(workspace)
+    assert_same_rows(verdicts.groupBy("run", "run_passed").count(), [(1, True, 20), (2, False, 20)])
+    assert_same_rows(verdicts.where("NOT passed").select("run", "item", "share"), [(2, "sales", 0.75)])
+    logged = [(number, stage, True) for number in (1, 2) for stage in refresh.STAGE_NAMES[:4]]
+    assert_same_rows(runs.stage_log(workspace).select("run", "stage", "succeeded"), logged)
+
+    expected = [
+        ("fact_shipments", 3, 3, "changed", ["delivery_status_binary", "label", "market_key", "sales"]),
+        ("fact_shipments", 4, None, "removed", []),
+        ("dim_market", 2, 1, "changed", ["order_region"]),
+        ("dim_market", None, 3, "added", []),
+    ]
+    for _ in range(2):
+        trail = audit.audit_last_load(workspace)
+        assert_same_rows(trail.drop("natural_key"), [(*row, 1, 2) for row in expected])
+    assert trail.where("change = 'added'").first().natural_key == '{"market":"West"}'
+
+
 def test_a_failed_stage_stops_the_later_ones(spark, workspace, tmp_path):
     with pytest.raises(MissingDataError, match="empty"):
         refresh.refresh(workspace, write_export(tmp_path / "in", "a.csv", []), recorded(spark, []))
     assert workspace.raw.latest() and not workspace.enriched.latest()
+    assert by_key(runs.stage_log(workspace), "stage", "succeeded") == {"ingest": True, "clean": False}
+    assert [row.run_passed for row in runs.stored_verdicts(workspace).collect()] == [False] * 13
 
 
 def test_without_labels_the_warehouse_is_loaded_but_no_dataset_written(spark, workspace, tmp_path):

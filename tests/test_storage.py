@@ -1,6 +1,7 @@
 """Publishing datasets, merging into keyed tables, and scratch space."""
 
 import random
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cargolens.errors import ConfigurationError, ConflictError, MissingDataError
 from cargolens.schemas import INT, schema_of
 from cargolens.session import concurrently, session_settings, small_table
+from cargolens.sources import datasets, keyed_tables
 from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.keyed_tables import KeyedTable
 from cargolens.sources.scratch import materialize, shared_folder
@@ -84,10 +86,24 @@ def test_a_backup_copies_only_new_rows_and_recovers_from_a_failed_publication(sp
 
     with pytest.raises(ConflictError):
         publish_with_backup(loser, backup)
+    assert sorted(by_key(backup.read("numbers"), "id")) == list(range(4))
     publish_with_backup(appended(4, 6), backup)
     assert sorted(by_key(backup.read("numbers"), "id")) == list(range(6))
 
 
+def test_appended_folders_are_compacted_without_rewriting_a_large_one(spark, workspace, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
+    dataset = workspace.dataset("numbers")
+    dataset.store("numbers", spark.range(-10_000, 0))
+    [large] = dataset.current().folders["numbers"]
+    for number in range(8):
+        draft = dataset.revise()
+        draft.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        folders = draft.publish().folders["numbers"]
+        assert folders[0] == large and len(folders) <= 4
+    assert sorted(by_key(dataset.read("numbers"), "id")) == list(range(-10_000, 8))
+
+
 def test_only_old_and_unused_folders_are_obsolete(spark, workspace):
     dataset = workspace.dataset("some/numbers")
 
@@ -135,6 +151,21 @@ def test_few_changes_leave_a_large_base_unshuffled(spark, workspace):
         assert by_key(merged, "key", "value") == dict.fromkeys(range(50_000), 5) | {1: 9, None: 1}
 
 
+def test_changes_too_large_to_broadcast_leave_the_base_unshuffled(
+    spark, workspace, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(keyed_tables, "BUCKET_BYTES", 100_000)
+    table = KeyedTable(workspace.dataset("pairs"), ["key"])
+    table.replace(spark.range(10_000).selectExpr("double(id) AS key", "5 AS value"))
+    changes = spark.sql("SELECT * FROM VALUES (-0D, 9), (NULL, 1) AS changes(key, value)")
+    table.upsert(changes)
+    merged = table.read()
+    assert physical_plan(merged).count("Bucketed: true") == 2
+    assert "Bucketed: true" in physical_plan(table.matching(changes))
+    assert not re.search(r"Exchange.*\n(.*Filter.*\n)?.*Bucketed: true", physical_plan(merged))
+    assert by_key(merged, "key", "value") == dict.fromkeys(range(10_000), 5) | {0: 9, None: 1}
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     for file in materialize(spark.range(3)).inputFiles():
         assert Path(shared_folder(spark).removeprefix("file:")).parent.as_posix() in file

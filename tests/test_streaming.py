@@ -1,17 +1,21 @@
 """Streaming jobs across stops, crashes and late arrivals."""
 
 import datetime
+import os
+import time
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cargolens import schemas
 from cargolens.operators import cleaning
+from cargolens.plans.warehouse import read_star
 from cargolens.sources import exports
 from cargolens.sources.keyed_tables import KeyedTable
 from cargolens.streaming import monitoring, staging
 from cargolens.streaming.jobs import upserting
 from cargolens.streaming.replay import replay
+from cargolens.streaming.warehouse import load_star
 from tests.builders import (
     by_key,
     frame,
@@ -61,6 +65,21 @@ def test_each_export_is_ingested_once_across_restarts(spark, workspace, tmp_path
     assert_same_rows(staging.rejected_export_lines(workspace), [("b.csv", '"broken')])
 
 
+def test_a_month_old_export_that_lands_late_is_ingested_once(spark, workspace, tmp_path):
+    def ingest():
+        lines = exports.stream_lines(spark, str(tmp_path / "in"))
+        return staging.ingest_exports(workspace, lines).catch_up()
+
+    write_export(tmp_path / "in", "b.csv", [shipment(2)])
+    ingest()
+    for name, order in (("a.csv", 1), ("c.csv", 3)):
+        write_export(tmp_path / "in", name, [shipment(order)])
+    last_month = time.time() - 31 * 86_400
+    os.utime(tmp_path / "in" / "a.csv", (last_month, last_month))
+    for _ in range(2):
+        assert by_key(ingest(), "file_name", "order_id") == {"a.csv": 1, "b.csv": 2, "c.csv": 3}
+
+
 @pytest.mark.parametrize("merged_before_crash", [False, True])
 def test_a_crash_around_a_merge_loses_and_repeats_nothing(
     workspace, deliver, monkeypatch, merged_before_crash
@@ -84,11 +103,11 @@ def test_a_crash_around_a_merge_loses_and_repeats_nothing(
 
 def test_a_late_first_row_displaces_or_removes_the_stored_one(spark, workspace, deliver):
     fences = cleaning.ProfitFences(0.0, 20.0)
-    answers = recorded(spark, [response(1)]).first_answers()
+    service = recorded(spark, [response(1)])
 
     def catch_up(*rows):
         stream = deliver(schemas.RAW_SHIPMENTS, *rows)
-        enriched = staging.clean_and_enrich(workspace, stream, fences, answers).catch_up()
+        enriched = staging.clean_and_enrich(workspace, stream, fences, service).catch_up()
         return by_key(enriched, "order_id", "row_id")
 
     assert catch_up(shipment(10), shipment(20), shipment(30, sales=None)) == {"10": 10, "20": 20}
@@ -97,6 +116,34 @@ def test_a_late_first_row_displaces_or_removes_the_stored_one(spark, workspace,
     assert catch_up(shipment(3, order_id=30.0), shipment(4, order_id=20.0)) == {"10": 1, "30": 3}
 
 
+def test_a_streamed_star_keeps_its_keys_through_late_rows_and_a_crash(
+    spark, workspace, deliver, monkeypatch
+):
+    def catch_up(*rows):
+        stream, fences = deliver(schemas.RAW_SHIPMENTS, *rows), cleaning.ProfitFences(0.0, 20.0)
+        load_star(workspace, stream, fences, recorded(spark, [response(1)])).catch_up()
+
+    def crash(*_):
+        raise OSError("crashed")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        patch.setattr(KeyedTable, "upsert", crash)
+        catch_up(
+            shipment(10, order_region="Coast"),
+            shipment(20, order_region="Hills", shipping_date="2022-04-01"),
+            shipment(30, market="South", order_region="Plain"),
+        )
+    late = [shipment(1, order_id=10.0, sales=None), shipment(2, market="West")]
+    catch_up(*late, shipment(3, market="South"), shipment(40, order_id=20.0))
+
+    expected = {2: (3, None, 20), 3: (2, None, 20), 20: (1, "Hills", 20), 30: (2, None, 20)}
+    for dataset in (workspace.warehouse, workspace.backup("warehouse")):
+        facts = read_star(dataset).facts("order_region", "temp")
+        assert by_key(facts, "row_id", "market_key", "order_region", "temp") == expected
+    assert by_key(workspace.dw.read("ml_view"), "row_id").keys() == expected.keys()
+    assert workspace.warehouse.current().number == 2
+
+
 def test_an_older_reading_never_replaces_a_newer_one(spark, workspace, deliver):
     entries = [{"latitude": latitude, "longitude": 2.0, "temp": 0.0} for latitude in (1.0, 5.0)]
     staging.seed_weather_cache(workspace, frame(spark, schemas.WEATHER_CACHE, entries))

@@ -1,20 +1,29 @@
 """Loading, extending, resetting, restoring, publishing and masking the star."""
 
 import datetime
+import itertools
+import re
 import shutil
 from dataclasses import replace
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cargolens.errors import ConfigurationError, ConflictError, MissingDataError
+from cargolens.functions.sql_text import derive
 from cargolens.operators import cleaning, quality, weather
 from cargolens.operators.dimensions import time_dimension
 from cargolens.operators.masking import mask
+from cargolens.operators.reporting import Selection
 from cargolens.operators.star import FACT, STAR_TABLES, Star, VirtualStar
-from cargolens.plans import incremental, masking, staging, warehouse
+from cargolens.plans import dashboard, incremental, masking, staging, warehouse
 from cargolens.plans.workspace import Workspace
+from cargolens.queries import operations
 from cargolens.sources.database import Database, embedded_url
+from cargolens.sources.scratch import materialize
 from tests.builders import (
     by_key,
     raw_table,
@@ -24,7 +33,7 @@ from tests.builders import (
     weather_body,
     write_export,
 )
-from tests.comparison import assert_same_rows, largest_partition_share
+from tests.comparison import assert_same_rows, largest_partition_share, physical_plan, run_sql
 
 # Made up for these tests.
 SECRET = "not a real masking secret"
@@ -96,6 +105,55 @@ def test_resolving_keys_drops_orphans_and_spreads_a_dominant_customer(spark, as_
     assert largest_partition_share(resolved) < 0.2
 
 
+def test_a_large_star_prunes_months_and_spreads_a_dominant_customer(spark, workspace, as_if_large):
+    one = weather.without_weather(cleaning.clean_shipments(raw_table(spark, HISTORY[1:2])))
+    rows = derive(
+        materialize(one).withColumn("row_id", F.explode(F.expr("sequence(1L, 4000L)"))),
+        customer_id="string(if(row_id % 2 = 0, 0, row_id))",
+        shipping_date_parsed="date_add(DATE '2022-03-01', int(row_id % 90))",
+    )
+    warehouse.load(workspace, materialize(rows))
+    view = workspace.dw.read(warehouse.MODELLING_VIEW)
+    assert view.count() == 4000 and largest_partition_share(view) < 0.2
+
+    day = datetime.date(2022, 4, 1)
+    report = dashboard.stored_reporting_table(workspace, Selection(first_day=day, last_day=day))
+    [scan] = re.findall(r"FileScan parquet \[.*customer_key.*market_key.*", physical_plan(report))
+    assert re.search(r"PartitionFilters: \[.*ship_month#\d+ >= 202204.*<= 202204", scan)
+    assert physical_plan(report).count("ship_month") == scan.count("ship_month")
+    assert report.count() == 45
+
+
+def test_all_readers_see_one_load_wherever_the_catalog_fails(spark, workspace, loaded, monkeypatch):
+    def markets():
+        by_name = workspace.dw.read(FACT).join(workspace.dw.read("dim_market"), "market_key")
+        star = warehouse.read_star(workspace.warehouse, ["dim_market"])
+        readers = by_name, workspace.dw.read("ml_view"), star.facts("market")
+        return reduce(DataFrame.union, [rows.select("row_id", "market") for rows in readers])
+
+    old = warehouse.restore(workspace, loaded.backup("warehouse"))
+    draft = workspace.warehouse.revise()
+    draft.write(FACT, derive(old.fact, row_id="row_id + 1"))
+    draft.write("dim_market", derive(old.tables["dim_market"], market="'East'"))
+
+    sql, before = spark.sql, [(row["row_id"], row["market"]) for row in HISTORY]
+    for allowed in range(len(STAR_TABLES) + 1):
+        changes = itertools.count()
+
+        def failing(statement):
+            if statement.startswith(("CREATE TABLE", "ALTER")) and next(changes) == allowed:
+                raise OSError("the catalog is away")
+            return sql(statement)
+
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(spark, "sql", failing)
+            draft.publish()
+        assert_same_rows(markets(), before * 3)
+        draft = replace(draft, number=draft.number + 1)
+    draft.publish()
+    assert_same_rows(markets(), [(row_id + 1, "East") for row_id, _ in before] * 3)
+
+
 def test_the_time_dimension_is_never_empty(spark):
     nothing = cleaning.clean_shipments(raw_table(spark, []))
     today = spark.sql("SELECT current_date()").first()[0]
@@ -181,7 +239,10 @@ def test_late_outcomes_fill_only_unknown_ones(spark, workspace):
         HISTORY[0] | {"row_id": 3, "label": 2.0},
         HISTORY[1] | {"label": 1.0},
     ]
+    settled = {file for file in workspace.cleaned.read("cleaned").inputFiles() if "open=0" in file}
     assert_same_rows(incremental.backfill_outcomes(workspace, raw_table(spark, late)), [(30, -1.0)])
+    assert settled and settled < set(workspace.cleaned.read("cleaned").inputFiles())
+    assert spark.read.parquet(workspace.cleaned.current().parts("cleaned")[-1].location).count() == 1
     assert incremental.backfill_outcomes(workspace, raw_table(spark, late)).isEmpty()
     cleaned = by_key(workspace.staging.read("cleaned"), "row_id", "delivery_status_binary", "sales")
     assert cleaned == {10: (0, 100.0), 20: (0, 100.0), 30: (-1, 100.0), 40: (0, 100.0)}
@@ -204,6 +265,14 @@ def test_reset_works_on_empty_storage_and_twice(workspace):
         assert workspace.dw.read("dim_time").schema == warehouse.declared_schema("dim_time")
 
 
+def test_reset_keeps_the_rejected_lines(workspace, tmp_path):
+    # The unclosed quote is deliberate.
+    staging.ingest(workspace, write_export(tmp_path / "in", "a.csv", [shipment(1), '"broken']))
+    warehouse.reset(workspace)
+    for rows in (workspace.raw.read("rejected_lines"), workspace.staging.read("rejected_lines")):
+        assert_same_rows(rows, [("a.csv", '"broken')])
+
+
 def test_an_incomplete_backup_is_not_restored(loaded, workspace):
     source = loaded.backup_root.removeprefix("file:")
     shutil.copytree(source, workspace.backup_root, ignore=shutil.ignore_patterns("dim_product"))
@@ -260,6 +329,25 @@ def test_a_masked_copy_hides_customers_but_still_joins(spark, loaded, workspace)
     assert counts["customer_id"] == (3, 1, 3) and counts["latitude"] == (4, 2, 1)
 
 
+def test_pseudonyms_never_collide_and_the_secret_stays_out_of_plans(spark, capsys):
+    extremes = "array(-pow(2, 63), pow(2, 63) - 1024, pow(2, 53), pow(2, 53) + 2, pow(2, 52))"
+    ids = spark.sql(f"SELECT explode({extremes}) AS id").union(spark.range(-5000, 5000))
+    masked = mask(ids.selectExpr("id AS order_id", "string(bigint(id)) AS customer_id"), SECRET)
+    pseudonyms = by_key(masked, "order_id", "customer_id")
+    assert len(pseudonyms) == 10_005
+    assert all(int(number) == int(text) for number, text in pseudonyms.items())
+    masked.explain(extended=True)
+    assert SECRET not in capsys.readouterr().out
+
+
+def test_the_masking_query_covers_every_layer(spark, hostile_dir):
+    report = operations.mask_for_non_production(spark, hostile_dir).collect()
+    customers = {r.table_name: r.distinct_values for r in report if r.column_name == "customer_id"}
+    members = sum(row[1] is not None for row in run_sql("dim_customer", hostile_dir)[1])
+    assert customers.pop("raw") >= members
+    assert customers == dict.fromkeys(["cleaned", "enriched", "dim_customer"], members)
+
+
 def test_masking_depends_on_the_secret_and_refuses_unsafe_use(spark, loaded):
     rows = raw_table(spark, [shipment(1)])
     assert mask(rows, SECRET).first().customer_id != mask(rows, SECRET + "!").first().customer_id

@@ -4,10 +4,13 @@ import uuid
 from pathlib import Path
 from urllib.error import HTTPError
 
+import pytest
+
 from cargolens.operators import cleaning, weather
 from cargolens.plans import staging
+from cargolens.queries import inputs
 from cargolens.schemas import DOUBLE, READINGS, schema_of
-from cargolens.session import small_table
+from cargolens.session import session_settings, small_table
 from cargolens.sources import weather_service
 from cargolens.sources.weather_service import LiveWeather
 from tests.builders import by_key, instant, raw_table, recorded, response, shipment, weather_body
@@ -46,8 +49,15 @@ def call_times(folder: Path, pattern: str = "*"):
     return sorted(float(path.read_text()) for path in folder.glob(pattern))
 
 
-def test_response_bodies(spark):
+@pytest.mark.parametrize("variant_repeats", ["true", "false"])
+def test_response_bodies(spark, variant_repeats):
     cases = [
+        (200, '{"id": 1, "id": 2, "main": {"temp": 4, "temp": 5}}', (True, 5.0, None, None)),
+        (200, '{"main": {"temp": 4}, "main": {"humidity": 6}}', (True, None, 6.0, None)),
+        (200, r'{"main": "{\"temp\": 4}", "weather": {"main": "A"}}', (True, *NOTHING)),
+        (200, r'{"main": [{"temp": 4}], "we\u0061ther": [{"main": "\""}]}', (True, None, None, '"')),
+        (200, '{"other": [1, 2,], "main": {"temp": 4}}', (False, *NOTHING)),
+        (200, '{"main": {"temp": 4}, "cut": "off}', (False, *NOTHING)),
         (200, weather_body(30, 80.5, "Rain"), (True, 30.0, 80.5, "Rain")),
         (200, '{"main": {"temp": "3", "humidity": 1e2}, "weather": []}', (True, None, 100.0, None)),
         (200, '{"weather": [{"main": "A"}, {"main": "B"}], "main": null}', (True, None, None, "A")),
@@ -64,14 +74,16 @@ def test_response_bodies(spark):
         (None, weather_body(), (False, *NOTHING)),
     ]
     responses = [response(i, status=status, body=body) for i, (status, body, _) in enumerate(cases)]
-    parsed = weather.parse_responses(recorded(spark, responses).responses)
     expected = {i: readings for i, (_, _, readings) in enumerate(cases)}
-    assert by_key(parsed, "response_id", "ok", *READINGS) == expected
+    with session_settings(spark, {"spark.sql.variant.allowDuplicateKeys": variant_repeats}):
+        parsed = weather.parse_responses(recorded(spark, responses).responses)
+        assert by_key(parsed, "response_id", "ok", *READINGS) == expected
 
 
-def test_a_body_is_parsed_once_however_it_is_filtered(spark, tiny_dir):
+def test_a_body_is_validated_once_however_it_is_filtered(spark, tiny_dir):
     responses = spark.read.parquet(f"{tiny_dir}/weather_responses.parquet")
-    assert physical_plan(weather.good_readings(responses).where("temp > 0")).count("parseJson") == 1
+    plan = physical_plan(weather.good_readings(responses).where("temp > 0"))
+    assert plan.count("regexp_replace") == 1
 
 
 def test_enrichment_uses_the_first_response_even_if_it_failed(spark, workspace):
@@ -112,15 +124,19 @@ def test_weather_at_ship_date_takes_the_latest_reading_up_to_that_utc_day(spark)
 def test_a_cache_asks_a_live_service_once_per_pair(spark, workspace, tmp_path):
     calls = tmp_path / "calls"
     service = LiveWeather(logging_fetch(calls, {3.0: 1}), lookups_per_second=1000, slice_size=2)
-    cache = workspace.dataset("cache")
 
-    first = staging.extend_weather_cache(cache, cleaned_at(spark, 1.0, 1.0, 2.0, 3.0), service)
+    first = staging.extend_weather_cache(workspace, cleaned_at(spark, 1.0, 1.0, 2.0, 3.0), service)
     assert by_key(first, "latitude", "temp") == {1.0: 20.0, 2.0: 20.0, 3.0: None}
-    second = staging.extend_weather_cache(cache, cleaned_at(spark, 3.0, 4.0), service)
+    second = staging.extend_weather_cache(workspace, cleaned_at(spark, 3.0, 4.0), service)
     sources = {1.0: "cache", 2.0: "cache", 3.0: "cache", 4.0: "fetched"}
     assert by_key(second, "latitude", "source") == sources
-    assert staging.extend_weather_cache(cache, cleaned_at(spark, 3.0, 4.0), service).count() == 4
-    assert len(call_times(calls)) == 4
+    third = staging.extend_weather_cache(workspace, cleaned_at(spark, 3.0, 4.0), service)
+    assert third.count() == len(call_times(calls)) == 4
+
+
+def test_a_large_enrichment_cleans_its_rows_once(spark, tiny_dir, as_if_large):
+    plan = physical_plan(inputs.enriched_rows(spark, tiny_dir))
+    assert "_salt" in plan and plan.count("Exchange hashpartitioning(order_id") == 1
 
 
 def test_live_retries_stop_at_success_and_pause_ever_longer(spark, tmp_path):
