@@ -33,6 +33,7 @@ from cargolens.sources.scratch import materialize
 BLOCK_RUNS = 2**17
 _RUNS_PER_SET = 256
 PIVOTS = 8
+_COPIES_PER_STEP = 1024
 
 
 class JaccardJoin:
@@ -171,37 +172,42 @@ def _relabel(rows: DataFrame, name: str, stars: DataFrame) -> DataFrame:
     return rooted.withColumn(name, F.coalesce("root", name)).drop("root")
 
 
-_SET = "struct(label, size, ranks, weights)"
-_ONE_BLOCK = "int(pmod(xxhash64(anchor, id), {}))"
-_EVERY_BLOCK = "explode(sequence(0, {} - 1))"
+def _in_own_block(rows: DataFrame, name: str, count: str) -> DataFrame:
+    return rows.withColumn(name, F.expr(f"int(pmod(xxhash64(anchor, id), {count}))"))
+
+
+def _in_every_block(rows: DataFrame, name: str, count: str) -> DataFrame:
+    """Copy rows in two steps, so that no task makes all copies of a row for a giant group."""
+    firsts = F.expr(f"explode(sequence(0, {count} - 1, {_COPIES_PER_STEP}))")
+    spread = rows.withColumn(name, firsts).repartition("anchor", "id", name)
+    last = f"least({name} + {_COPIES_PER_STEP}, {count}) - 1"
+    return spread.withColumn(name, F.expr(f"explode(sequence({name}, {last}))"))
+
+
+def _collect_sets(name: str, condition: str = "true") -> Column:
+    one = F.struct("label", "size", "ranks", "weights")
+    return F.collect_list(F.when(F.expr(condition), one)).alias(name)
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """Tiles of each block against itself. A group's least peculiar sets are in all its blocks."""
     central_first = [F.expr("rest / size").desc(), F.col("ranks")[0].desc(), "id"]
     pivots = top_per_key(members.where("blocks > 1"), ["anchor"], central_first, PIVOTS, "place")
-    placed = members.selectExpr("anchor", f"{_ONE_BLOCK.format('blocks')} block", f"{_SET} stored")
-    shared = pivots.selectExpr("anchor", _EVERY_BLOCK.format("blocks"), _SET)
-    blocks = placed.union(shared).groupBy("anchor", "block").agg(F.collect_list("stored").alias("stored"))
+    shared = _in_every_block(pivots.drop("place"), "block", "blocks")
+    placed = _in_own_block(members, "block", "blocks").unionByName(shared)
+    blocks = placed.groupBy("anchor", "block").agg(_collect_sets("stored"))
     return blocks.where("size(stored) > 1").selectExpr("stored", "stored AS probes")
 
 
 def _tiles(stored: DataFrame, probes: DataFrame) -> DataFrame:
     """Tiles of every block of a group's stored sets with every block of its probes."""
-    rows = stored.selectExpr(
-        "anchor",
-        f"{_ONE_BLOCK.format('blocks')} AS block",
-        f"{_EVERY_BLOCK.format('probe_blocks')} AS probe_block",
-        f"{_SET} AS stored",
-    )
-    columns = probes.selectExpr(
-        "anchor",
-        f"{_EVERY_BLOCK.format('blocks')} AS block",
-        f"{_ONE_BLOCK.format('probe_blocks')} AS probe_block",
-        f"{_SET} AS probes",
+    rows, columns = ("block", "blocks"), ("probe_block", "probe_blocks")
+    stored = _in_own_block(stored.withColumn("is_probe", F.lit(False)), *rows)
+    probes = _in_own_block(probes.withColumn("is_probe", F.lit(True)), *columns)
+    both = _in_every_block(stored, *columns).unionByName(_in_every_block(probes, *rows))
+    tiles = both.groupBy("anchor", "block", "probe_block").agg(
+        _collect_sets("stored", "NOT is_probe"), _collect_sets("probes", "is_probe")
     )
-    met = rows.unionByName(columns, allowMissingColumns=True).groupBy("anchor", "block", "probe_block")
-    tiles = met.agg(*[F.collect_list(side).alias(side) for side in ("stored", "probes")])
     return tiles.where("size(stored) > 0 AND size(probes) > 0").select("stored", "probes")
 
 

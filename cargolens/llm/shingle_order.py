@@ -63,10 +63,12 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
     arrived = sent.repartitionById(tasks, "bucket").groupBy("bucket")
     counted = materialize(arrived.applyInArrow(_count, from_arrow_schema(_COUNTED)))
 
-    parts = counted.where("run IS NOT NULL").select("run.*")
-    runs = parts.groupBy(*_COHORT, "rank", "anchor").agg(F.sum("weight").cast("int").alias("weight"))
+    parts = counted.where("run IS NOT NULL").select("run.*").groupBy(*_COHORT, "rank", "anchor")
+    runs = parts.agg(F.sum("weight").cast("int").alias("weight"))
     documents = counted.where("document IS NOT NULL").select("document.*")
-    held = documents.select("id", "size", F.inline_outer("cohorts")).join(runs, [*_COHORT], "left")
+    members = documents.select("id", "size", F.inline_outer("cohorts"))
+    # A document without words has no cohort. Leading its own keeps such documents apart.
+    held = members.withColumn("leader", F.coalesce("leader", "id")).join(runs, [*_COHORT], "left")
     run = F.when(F.col("rank").isNotNull(), F.struct(*_RUN))
     return held.groupBy("id", "size").agg(F.sort_array(F.collect_list(run)).alias("runs"))
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cargolens.llm import shingle_order
+from cargolens.llm import jaccard_join, shingle_order
 from cargolens.llm.components import connected_components, local_stars
 from cargolens.llm.jaccard_join import JaccardJoin
 from cargolens.llm.set_trie import Sets, SetTrie
@@ -95,6 +95,7 @@ def test_a_long_chain_is_one_component(spark):
 @pytest.mark.parametrize("block_runs", [2**20, 2**12])
 def test_the_join_equals_a_comparison_of_all_pairs(spark, monkeypatch, block_runs):
     monkeypatch.setattr(shingle_order, "TEXT_BYTES_PER_SLICE", 8000)
+    monkeypatch.setattr(jaccard_join, "_COPIES_PER_STEP", 3)
     texts = tangled_texts()
     sets = list(map(shingles_of, texts))
     links = all_links(sets)
