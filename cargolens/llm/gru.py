@@ -42,7 +42,7 @@ def label_positions(weights: Weights, windows: np.ndarray) -> np.ndarray:
 def gradient(
     weights: Weights, windows: np.ndarray, labels: np.ndarray, counted: np.ndarray
 ) -> Weights:
-    """The gradient of the counted positions' mean cross-entropy, by backpropagation through time."""
+    """Backpropagate the counted positions' mean cross-entropy through time."""
     passes = [list(_steps(weights, side, windows)) for side in (0, 1)]
     errors = _probabilities(weights, windows, passes)
     errors[:, labels, np.arange(len(labels))] -= 1
@@ -63,7 +63,8 @@ def gradient(
             d_state = d_state * step.update + (d_carried @ weights.recurrent[side].mT).sum(axis=0)
         symbols, d_inputs = windows[order][::-1].ravel(), np.concatenate(d_inputs, axis=1)
         for gate, unit in np.ndindex(3, d_inputs.shape[2]):
-            total.embedding[side, gate, :, unit] = np.bincount(symbols, d_inputs[gate, :, unit], 256)
+            by_byte = np.bincount(symbols, d_inputs[gate, :, unit], minlength=256)
+            total.embedding[side, gate, :, unit] = by_byte
     return total
 
 

@@ -74,10 +74,9 @@ class JaccardJoin:
     def pairs(self) -> DataFrame:
         """Every link between representatives: `left_id` < `right_id`, and their `jaccard`."""
         members = self._group_members().withColumn("probe_blocks", F.col("blocks"))
-        links = _tiles(members, members).mapInArrow(
-            partial(_list_links, percent=self._percent), "left_id long, right_id long, jaccard double"
-        )
-        return links.distinct()
+        links = partial(_list_links, percent=self._percent)
+        schema = "left_id long, right_id long, jaccard double"
+        return _tiles(members, members).mapInArrow(links, schema).distinct()
 
     def components(self) -> DataFrame:
         """Each `doc_id` with its `n_shingles` and the least id that it reaches: `component_id`.
@@ -103,7 +102,7 @@ class JaccardJoin:
     def _with_representatives(self, sets: DataFrame) -> DataFrame:
         """Store the sets, with runs only for representatives that share enough to have a link."""
         shared = F.expr(_weight("runs"))
-        content = F.struct(F.get("runs", 0)["anchor"].alias("anchor"), F.xxhash64("runs").alias("hash"))
+        content = F.expr("struct(get(runs, 0).anchor AS anchor, xxhash64(runs) AS hash)")
         sets = materialize(
             sets.select(
                 "id",
@@ -114,11 +113,8 @@ class JaccardJoin:
         )
         least = sets.where("content IS NOT NULL").groupBy("content").agg(F.min("id").alias("least"))
         classed = attach(sets, Lookup(materialize(least), ["content"]), identity="id")
-        return materialize(
-            classed.selectExpr(
-                "id", "size", "coalesce(least, id) representative", "if(least < id, NULL, runs) runs"
-            )
-        )
+        representative, runs = "coalesce(least, id) AS representative", "if(least < id, NULL, runs)"
+        return materialize(classed.selectExpr("id", "size", representative, f"{runs} AS runs"))
 
     def _group_members(self) -> DataFrame:
         """Each set once for every group that it joins, with that group's number of `blocks`."""
@@ -212,7 +208,7 @@ def _tiles(stored: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def _links(tiles: Iterator[pa.RecordBatch], percent: int) -> Iterator[list[np.ndarray]]:
-    """For each tile with links: the stored sets' labels, the probes' labels and the similarities."""
+    """For each tile's links: the stored sets' labels, the probes' labels and the similarities."""
     for stored_rows, probe_rows in (tile for batch in tiles for tile in zip(*batch.columns)):
         (labels, stored), (probe_labels, probes) = _read_sets(stored_rows), _read_sets(probe_rows)
         links = [

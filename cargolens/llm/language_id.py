@@ -79,9 +79,9 @@ def fit_language_model(
     neither partitioning nor copies change the model. Rows without a label or a letter are ignored;
     if no others exist, no language is learned. Many languages need more `units` and `steps`.
     """
-    labelled = docs.select(
-        as_text(column(text_column)).alias("text"), column(label_column).cast("string").alias("lang")
-    ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    text, lang = as_text(column(text_column)), column(label_column).cast("string")
+    rows = docs.select(text.alias("text"), lang.alias("lang"))
+    labelled = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sample = _sample(labelled, sample_size, excerpt_chars, seed)
     languages = tuple(sorted({row.lang for row in sample}))
     random = np.random.default_rng(seed)

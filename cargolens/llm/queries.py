@@ -35,12 +35,12 @@ def statement(name: str) -> str:
 def shard_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
     """Each document's shard and slot, for shards of nearly equal bytes.
 
-    The tree's dimensions are the text's size and checksum, so that equal texts lie together.
+    The tree's dimensions are the text's size and checksum, so that equal texts lie together. A
+    null text has no bytes.
     """
+    docs = read_table(spark, sf_dir, "documents").fillna({"text": ""})
     described = materialize(
-        read_table(spark, sf_dir, "documents").selectExpr(
-            "doc_id", "coalesce(octet_length(text), 0) + 1L size", "crc32(binary(text)) text_crc32"
-        )
+        docs.selectExpr("doc_id", "octet_length(text) + 1L size", "crc32(binary(text)) text_crc32")
     )
     tree = fit_kd_tree(described, ["size", "text_crc32"], F.col("size"), shards=shards)
     return number_slots(tree.assign(described)).selectExpr(

@@ -59,7 +59,7 @@ class SetTrie:
                 pending.append((siblings[-1].children, members[len(ending) :], depth + len(path)))
 
     def search(self, probes: Sets, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Stored sets, each with the probes of at least this Jaccard percentage and the overlaps."""
+        """Stored sets, each with the probes of this Jaccard percentage, and the overlaps."""
         count, stride = len(probes.sizes), len(self._ranks) + 1
         owners = np.repeat(np.arange(count), np.diff(probes.offsets))
         reached = np.searchsorted(self._ranks, probes.ranks, side="right")
@@ -77,7 +77,8 @@ class SetTrie:
         while pending:
             node, live, overlaps = pending.pop()
             rests = totals[live] - passed[places.searchsorted(live * stride + node.tokens[0] + 1)]
-            hopeful = suffices(overlaps + np.minimum(rests, node.longest_rest), live, node.least_size)
+            at_best = overlaps + np.minimum(rests, node.longest_rest)
+            hopeful = suffices(at_best, live, node.least_size)
             if not hopeful.any():
                 continue
             live = live[hopeful]

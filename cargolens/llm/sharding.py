@@ -94,12 +94,14 @@ def _points(
 ) -> DataFrame:
     values = [(column(d) if isinstance(d, str) else d).try_cast("double") for d in dimensions]
     coordinates = [F.when(F.abs(value) < math.inf, value) for value in values]
+    identity = F.xxhash64(column(id_column))
     return pack(
         rows,
         point=F.array(*coordinates),
         place=F.xxhash64(*coordinates),
-        identity=F.xxhash64(column(id_column)),
-        shard=F.lit(0),
+        identity=identity,
+        # The optimizer would fold a literal 0 away, and leave the root's lookup without a key.
+        shard=(identity % 1).cast("int"),
         **more,
     )
 
@@ -126,7 +128,7 @@ def _along_widest(points: DataFrame, spans: Sequence[float]) -> DataFrame:
 
 
 def _median_cuts(ranges: DataFrame) -> DataFrame:
-    """Per node, the `axis`, the `pivot` key at the median, and the side on which the pivot stays."""
+    """Per node, the `axis`, the `pivot` key at the median, and the side that gets the pivot."""
     sums = ranges.groupBy("shard", "leaves", "range").agg(F.sum("weight").alias("weight"))
     left_weight = F.expr("sum(weight) OVER (PARTITION BY shard) / leaves * (leaves div 2)")
     middle = _reaching(sums.withColumn("wanted", left_weight), "range")

@@ -33,7 +33,9 @@ _SIGNATURE_BITS = 55
 
 # A cohort is named by one member, its leader, and by the sum for the others.
 _COHORT = {"leader": pa.int64(), "others": pa.int64()}
-_DOCUMENT = pa.struct({"id": pa.int64(), "size": pa.int64(), "cohorts": pa.list_(pa.struct(_COHORT))})
+_DOCUMENT = pa.struct(
+    {"id": pa.int64(), "size": pa.int64(), "cohorts": pa.list_(pa.struct(_COHORT))}
+)
 # Cohorts, each with its number of members and its length of the hashes.
 _POSTINGS = _COHORT | {"members": pa.int32(), "length": pa.int32(), "hash": pa.int64()}
 _SENT = pa.schema(
@@ -53,8 +55,8 @@ def ordered_sets(texts: DataFrame, text_bytes: int, width: int) -> DataFrame:
     Runs ascend by `rank`. Each has a `weight` in shingles, and an `anchor` that stands for one of
     the documents holding it. `text_bytes` sets the number of buckets.
     """
-    spark = texts.sparkSession
-    buckets = max(math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET), spark.sparkContext.defaultParallelism)
+    spark, needed = texts.sparkSession, math.ceil(text_bytes / TEXT_BYTES_PER_BUCKET)
+    buckets = max(needed, spark.sparkContext.defaultParallelism)
     tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # Sorting makes a retried task form the same cohorts.
     sent = texts.sortWithinPartitions("id").mapInArrow(
@@ -157,11 +159,11 @@ def _count(bucket: pa.Table) -> pa.Table:
             "anchor": np.repeat(np.minimum.reduceat(marks, starts), entries),
         }
     )
-    runs = shingles.group_by(shingles.column_names, use_threads=False).aggregate([([], "count_all")])
-    runs = runs.rename_columns({"count_all": "weight"})
+    alike = shingles.group_by(shingles.column_names, use_threads=False)
+    runs = alike.aggregate([([], "count_all")]).rename_columns({"count_all": "weight"})
     parts = _structs(**{name: runs[name].to_numpy() for name in _COHORT | _RUN})
-    documents = bucket["document"].drop_null().combine_chunks()
-    return pa.Table.from_batches([_batch(_COUNTED, document=documents), _batch(_COUNTED, run=parts)])
+    documents = _batch(_COUNTED, document=bucket["document"].drop_null().combine_chunks())
+    return pa.Table.from_batches([documents, _batch(_COUNTED, run=parts)])
 
 
 def _structs(**fields: pa.Array | np.ndarray) -> pa.StructArray:

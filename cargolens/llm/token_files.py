@@ -70,7 +70,8 @@ def count_tokens(
             "file string, offset long, ends array<long>, file_tokens long",
         )
     )
-    earlier = Window.partitionBy("file").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    in_file = Window.partitionBy("file").orderBy("offset")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select(
         "file",
         "offset",
@@ -140,7 +141,7 @@ def write_token_files(
                 written += len(rows)
         storage.move(pending, f"{path}/{name}")
 
-    rows = docs.select(column(id_column).alias("doc_id"), as_text(column(text_column)).alias("text"))
+    rows = docs.select(column(id_column), as_text(column(text_column))).toDF("doc_id", "text")
     schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, file string, ordinal long"
     return materialize(rows.sortWithinPartitions("doc_id", "text").mapInArrow(write, schema))
 

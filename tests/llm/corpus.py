@@ -55,7 +55,8 @@ def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
 
 
 def stored_documents(data_dir: str) -> dict[int, dict]:
-    return {row["doc_id"]: row for row in pq.read_table(f"{data_dir}/documents.parquet").to_pylist()}
+    rows = pq.read_table(f"{data_dir}/documents.parquet").to_pylist()
+    return {row["doc_id"]: row for row in rows}
 
 
 def assert_matches_statement(spark: SparkSession, name: str, data_dir: str) -> None:

@@ -69,7 +69,7 @@ SMALL_SETS = st.lists(st.sets(st.integers(1, 7), min_size=1), min_size=1, max_si
 @settings(deadline=None, database=None, max_examples=300)
 def test_the_trie_prunes_no_similar_pair(stored, probes, unshared, percent):
     hits = SetTrie(weighted(stored, unshared)).search(weighted(probes, 0), percent)
-    found = [(i, j, overlap) for i, linked, overlaps in hits for j, overlap in zip(linked, overlaps)]
+    found = [(i, *hit) for i, linked, overlaps in hits for hit in zip(linked, overlaps)]
     assert sorted(found) == [
         (i, j, sum(a & b))
         for i, a in enumerate(stored)
@@ -116,8 +116,10 @@ def test_exactly_eighty_percent_is_a_link(spark, as_if_large):
 
 
 def test_survivors_among_repeated_rows_missing_ids_and_clashing_names(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (3, "z"), (3, "c"), (None, "a b"), (4, None), (5, "")]
-    docs = corpus.with_extras(corpus.table(spark, "doc_id long, text string", rows), "id size _rank")
+    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (3, "z"), (3, "c")]
+    rows += [(None, "a b"), (4, None), (5, "")]
+    docs = corpus.table(spark, "doc_id long, text string", rows)
+    docs = corpus.with_extras(docs, "id size _rank")
     kept = JaccardJoin(docs).survivors()
     assert kept.columns == docs.columns
     expected = [(1, "a b"), (3, "c"), (None, "a b"), (4, None), (5, "")]

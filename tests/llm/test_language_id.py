@@ -34,7 +34,8 @@ def test_backpropagation_agrees_with_finite_differences():
 
     for name, slope in gru.gradient(weights, windows, labels, counted)._asdict().items():
         step = 1e-6 * random.normal(size=slope.shape)
-        assert loss(name, step) - loss(name, -step) == pytest.approx(2 * (slope * step).sum(), rel=1e-5)
+        change = loss(name, step) - loss(name, -step)
+        assert change == pytest.approx(2 * (slope * step).sum(), rel=1e-5)
 
 
 def test_odd_texts(spark, model):
@@ -52,7 +53,8 @@ def test_every_part_of_a_long_text_counts(model):
 
 
 def test_filtering_keeps_rows_unchanged(spark, model):
-    docs = corpus.with_extras(documents(spark, [UP * 9, DOWN * 9, UP * 9 + DOWN * 9, None]), "score")
+    texts = [UP * 9, DOWN * 9, UP * 9 + DOWN * 9, None]
+    docs = corpus.with_extras(documents(spark, texts), "score")
     assert keep_identified(docs, model, min_score=0.8).collect() == docs.collect()[:2]
     assert keep_identified(docs, model, ["up"], min_score=0.8).collect() == docs.collect()[:1]
 
@@ -75,7 +77,9 @@ def test_copies_and_partitioning_do_not_change_the_model(spark, tiny_dir):
 def test_held_out_accuracy_without_sight_of_held_out_labels(spark, small_dir, tmp_path):
     docs = corpus.stored_documents(small_dir)
     held_out = {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 4 == 2}
-    rows = [(at, row["text"], "leak" if at in held_out else row["lang"]) for at, row in docs.items()]
-    found = queries.identify_languages(spark, corpus.write_tables(tmp_path, documents=rows)).collect()
-    assert {row.doc_id for row in found if row.held_out} == held_out
-    assert np.mean([row.lang_pred == docs[row.doc_id]["lang"] for row in found if row.held_out]) > 0.97
+    labels = {doc_id: row["lang"] for doc_id, row in docs.items()}
+    rows = [(at, docs[at]["text"], "leak" if at in held_out else labels[at]) for at in docs]
+    folder = corpus.write_tables(tmp_path, documents=rows)
+    found = by_key(queries.identify_languages(spark, folder).where("held_out"), "doc_id")
+    assert found.keys() == held_out
+    assert np.mean([found[doc_id].lang_pred == labels[doc_id] for doc_id in held_out]) > 0.97

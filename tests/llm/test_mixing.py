@@ -16,7 +16,8 @@ def targets(spark, sizes, weights, **options):
 
 
 def test_the_excess_of_full_sources_is_shared_again(spark):
-    found = targets(spark, {"a": 10, "b": 100, "c": 500, None: 390}, zip([*"abc", None], [4, 2, 1, 2]))
+    sizes = {"a": 10, "b": 100, "c": 500, None: 390}
+    found = targets(spark, sizes, zip(sizes, [4, 2, 1, 2]))
     assert found == pytest.approx({"a": 30, "b": 300, "c": 670 / 3, None: 1340 / 3})
 
 
@@ -27,7 +28,7 @@ def test_odd_weights_and_a_budget_beyond_reach(spark):
 
 
 def test_copies_follow_the_rate_under_any_partitioning(spark, as_if_large):
-    source = "CASE WHEN id < 8000 THEN NULL WHEN id < 9000 THEN 'b' WHEN id < 9500 THEN 'c' ELSE 'd' END"
+    source = "CASE WHEN id >= 9500 THEN 'd' WHEN id >= 9000 THEN 'c' WHEN id >= 8000 THEN 'b' END"
     docs = spark.range(10_000).selectExpr("id AS doc_id", f"{source} AS source")
     docs = corpus.with_extras(docs, "rate draw copy _salt")
     rates = corpus.table(spark, "source string, rate double", [(None, 0.25), ("b", 2.5), ("c", 3)])

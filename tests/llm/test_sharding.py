@@ -1,3 +1,4 @@
+import re
 import zlib
 
 import pytest
@@ -7,7 +8,7 @@ from cargolens.errors import ConfigurationError
 from cargolens.llm import queries
 from cargolens.llm.sharding import DIVISIBLE_SHARE, fit_kd_tree, number_slots
 from tests.builders import INF, NAN, by_key
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm import corpus
 
 
@@ -16,6 +17,7 @@ def test_a_grid_is_cut_into_quadrants(spark):
     tree = fit_kd_tree(grid, ["x", "y"], F.lit(10), target_bytes=1000)
     expected = {at: 2 * (at % 20 >= 10) + (at >= 200) for at in range(400)}
     assert by_key(tree.assign(grid), "doc_id", "shard") == expected
+    assert not re.search("NestedLoop|Python|hashpartitioning", physical_plan(tree.assign(grid)))
 
     unseen = corpus.table(spark, "doc_id long, x long, y long", [(1, -5, 10**6), (2, 99, None)])
     assert by_key(tree.assign(unseen), "doc_id", "shard") == {1: 1, 2: 2}
@@ -35,7 +37,8 @@ def test_a_dominant_point_is_parted_and_small_groups_are_not(spark, as_if_large)
 
 
 def test_odd_values_repeated_rows_and_clashing_names(spark):
-    rows = [(None, None, None), (1, NAN, -3), (2, -INF, 0), (3, 1e308, 1), (3, 1e308, 1), (4, -1e308, 1)]
+    rows = [(None, None, None), (1, NAN, -3), (2, -INF, 0)]
+    rows += [(3, 1e308, 1), (3, 1e308, 1), (4, -1e308, 1)]
     docs = corpus.table(spark, "doc_id long, x double, size long", rows)
     docs = corpus.with_extras(docs, "point weight shard slot _place")
     placed = number_slots(fit_kd_tree(docs, ["x"], F.col("size"), shards=2).assign(docs))
@@ -51,11 +54,12 @@ def test_one_positive_goal_is_needed(spark, goal):
 
 
 def test_the_query_balances_bytes(spark, small_dir, tmp_path):
-    texts = [row["text"] for row in corpus.stored_documents(small_dir).values()] + corpus.ODD_TEXTS[:-1]
+    texts = [row["text"] for row in corpus.stored_documents(small_dir).values()]
+    texts += corpus.ODD_TEXTS[:-1]
     folder = corpus.write_tables(tmp_path, documents=enumerate(texts))
     result = queries.shard_documents(spark, folder)
     assert by_key(result, "doc_id", "size", "text_crc32") == {
-        at: (1, None) if text is None else (len(text.encode()) + 1, zlib.crc32(text.encode()))
+        at: (1, 0) if text is None else (len(text.encode()) + 1, zlib.crc32(text.encode()))
         for at, text in enumerate(texts)
     }
     rows = result.toPandas()

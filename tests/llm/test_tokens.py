@@ -24,8 +24,8 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encode_whole(ranks):
-    whole = tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return whole.encode_ordinary
+    vocabulary = {"mergeable_ranks": ranks, "special_tokens": {}}
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, **vocabulary).encode_ordinary
 
 
 def test_cutting_at_safe_boundaries_changes_no_id(ranks, encode_whole):
@@ -54,8 +54,8 @@ def test_encoding_and_decoding_odd_texts(spark, ranks, encode_whole):
     docs = corpus.with_extras(documents(spark, texts), "ids decoded")
     encoded = docs.withColumn("ids", tokenizer.encode("text"))
     result = encoded.select("doc_id", "ids", tokenizer.decode("ids"))
-    plain = [text or "" for text in texts]
-    assert_same_rows(result, zip(range(len(plain)), map(encode_whole, plain), map(str.encode, plain)))
+    plain = enumerate(text or "" for text in texts)
+    assert_same_rows(result, [(at, encode_whole(text), text.encode()) for at, text in plain])
 
 
 def test_decoding_gives_raw_bytes_or_null(spark, ranks):
@@ -82,7 +82,8 @@ def test_the_query_digests_ids_and_bytes(spark, tmp_path, encode_whole):
 
     folder = corpus.write_tables(tmp_path, documents=enumerate(ODD_TEXTS))
     result = queries.tokenize_documents(spark, folder)
-    assert physical_plan(result).count("EvalPython") == 1 and "Exchange" not in physical_plan(result)
+    plan = physical_plan(result)
+    assert plan.count("EvalPython") == 1 and "Exchange" not in plan
     assert_same_rows(result, [(at, *digests(text or "")) for at, text in enumerate(ODD_TEXTS)])
 
 

@@ -36,7 +36,8 @@ def test_tiles_and_merges_keep_the_order_of_ties(spark, monkeypatch, block_compo
 
 
 def test_odd_rows_and_scores_beyond_doubles(spark):
-    usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, []), (4, [-1]), (4, [-1]), (5, [0, 1, 9])]
+    usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2])]
+    usable += [(3, []), (4, [-1]), (4, [-1]), (5, [0, 1, 9])]
     rows = vectors(spark, [*usable, (6, None), (7, [1, None]), (None, [1, 1])])
     rows = corpus.with_extras(rows, "id vector shard block score")
     assert_same_rows(search.top_k(rows, rows, 9), by_definition(usable, usable, 9))
@@ -54,10 +55,11 @@ def test_doubles_and_an_empty_side(spark):
     found = search.top_k(rows, rows, 1, skip_own=False)
     assert_same_rows(found, by_definition(usable, usable, 1, skip_own=False))
     nothing = vectors(spark, [], "double")
-    assert search.top_k(rows, nothing, 1).collect() == search.top_k(nothing, rows, 1).collect() == []
+    assert search.top_k(rows, nothing, 1).isEmpty() and search.top_k(nothing, rows, 1).isEmpty()
 
 
 def test_the_query_matches_its_statement(spark, small_dir, tmp_path):
-    odd = [(0, [-0.001, 0.5]), (50, None), (100, [NAN, 1]), (-50, [1, 1]), (1, [INF, 1]), (2, [None, 1])]
+    odd = [(0, [-0.001, 0.5]), (50, None), (100, [NAN, 1])]
+    odd += [(-50, [1, 1]), (1, [INF, 1]), (2, [None, 1])]
     for folder in (small_dir, corpus.write_tables(tmp_path, embeddings=odd)):
         corpus.assert_matches_statement(spark, "nearest_embeddings", folder)

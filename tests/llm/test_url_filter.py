@@ -53,7 +53,8 @@ def test_missing_and_malformed_rules(spark):
 
 
 def test_the_query_matches_its_statement(spark, small_dir, tmp_path):
-    hosts = ["", "net", "X.Example.NET", "myexample.net", "example.com", "a.org", "a.net:80", "İ.net."]
+    hosts = ["", "net", "X.Example.NET", "myexample.net", "example.com"]
+    hosts += ["a.org", "a.net:80", "İ.net."]
     paths = ["", "/", "/en", "/en/", "/EN/", "/de/1?x=/", "?u=http://a.net/", "/fr/#/", "//fr/\n"]
     urls = [None, *map("".join, product(["http://", "://", "//"], hosts, paths))]
     for folder in (small_dir, corpus.write_tables(tmp_path, pages=enumerate(urls))):
