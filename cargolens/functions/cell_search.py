@@ -82,7 +82,7 @@ class Cell:
 
 
 def answer_visits(visits: Iterator[pa.RecordBatch], search: CellSearch) -> Iterator[pa.RecordBatch]:
-    """Answer the `asking` visits, which arrive ordered by `cell`, each cell's `resident` ones first."""
+    """Answer the `asking` visits, which arrive by `cell`, each cell's `resident` ones first."""
     home, cell = None, None
     for (number, are_residents), run in groupby(_uniform_slices(visits), _cell_and_role):
         batches = list(run) if are_residents else run

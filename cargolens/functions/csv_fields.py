@@ -54,7 +54,8 @@ def _match_record(line: Column, schema: StructType) -> Column:
     def unquoted(field: Column) -> Column:
         return F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit("," * len(schema))), F.lit(f"({_ANY_FIELD}),"))
+    padded = F.concat(line, F.lit("," * len(schema)))
+    fields = F.regexp_extract_all(padded, F.lit(f"({_ANY_FIELD}),"))
     names = F.expr(f"array({', '.join(map(literal, schema.names))})")
     named = F.map_from_arrays(names, F.transform(F.slice(fields, 1, len(schema)), unquoted))
     texts = ", ".join(f"{quoted(name)} string" for name in schema.names)

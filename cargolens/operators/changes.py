@@ -42,7 +42,8 @@ def _comparable_tables(load: Load) -> dict[str, DataFrame]:
     lines = load.enriched.selectExpr("row_id", f"struct({', '.join(ORDER_LINE_KEY)}) AS line")
     members = {d.key: f"struct({', '.join(d.natural_key)})" for d in DIMENSIONS}
     values = members | _plain(["date_key", *MEASURES])
-    return comparable | {FACT: _comparable(facts.join(lines, "row_id"), "row_id", ["line.*"], values)}
+    comparable[FACT] = _comparable(facts.join(lines, "row_id"), "row_id", ["line.*"], values)
+    return comparable
 
 
 def _plain(columns: Sequence[str]) -> dict[str, str]:

@@ -65,8 +65,8 @@ class Dimension:
         """
         both = seen.withColumn(self.key, F.lit(None).cast(BIGINT))
         if table is not None:
-            known = table.withColumn("row_id", F.when(F.lit(not is_complete), F.col("first_row_id")))
-            both = both.unionByName(known.drop("first_row_id"))
+            first_row = F.lit(None).cast(BIGINT) if is_complete else F.col("first_row_id")
+            both = both.unionByName(table.withColumn("row_id", first_row).drop("first_row_id"))
         first = F.min(F.struct(F.isnull("row_id"), "row_id", *self.attributes)).alias("first")
         kept = [F.min(name).alias(name) for name in (self.key, "created_at")]
         members = both.groupBy(*self.natural_key).agg(first, *kept).select("*", "first.*")

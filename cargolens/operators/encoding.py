@@ -60,7 +60,8 @@ def flag_fields(positions: str, count: int) -> Column:
         aggregate(
             array_remove({positions}, 0),
             struct('' AS text, 0 AS done),
-            (line, p) -> struct(line.text || repeat(',0', p - line.done - 1) || ',1' AS text, p AS done),
+            (line, p) -> struct(
+                line.text || repeat(',0', p - line.done - 1) || ',1' AS text, p AS done),
             line -> line.text || repeat(',0', {count} - line.done))
     """)
 

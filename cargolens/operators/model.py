@@ -72,8 +72,10 @@ class DelayModel:
         if count == self.settings.trees:
             return self
         jvm, whole = SparkSession.active()._jvm, self.ensemble._java_obj
-        parts = [jvm.scala.Array.copyOf(part, count) for part in (whole.trees(), whole.treeWeights())]
-        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(whole.uid(), *parts)
+        first = jvm.scala.Array.copyOf
+        shorter = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+            whole.uid(), first(whole.trees(), count), first(whole.treeWeights(), count)
+        )
         ensemble = _with_model_columns(GBTClassificationModel(shorter)._resetUid(whole.uid()))
         return DelayModel(ensemble, self.features, replace(self.settings, trees=count))
 
@@ -102,7 +104,10 @@ class TrainingSet:
 
     @classmethod
     def of(
-        cls, labelled: DataFrame, features: Sequence[str] = MODEL_FEATURES, max_rows: int | None = None
+        cls,
+        labelled: DataFrame,
+        features: Sequence[str] = MODEL_FEATURES,
+        max_rows: int | None = None,
     ) -> "TrainingSet":
         """Weight the rows so that both classes count equally. `max_rows` keeps about that many.
 
@@ -120,8 +125,8 @@ class TrainingSet:
             .repartition(_partitions(sizes.total), "row_id")
             .sortWithinPartitions("row_id", TARGET, *features)
         )
-        weight = sizes.weight().alias("_weight")
-        return cls(_assemble(laid_out, features).select("_features", TARGET, weight), tuple(features))
+        weighted = _assemble(laid_out, features).withColumn("_weight", sizes.weight())
+        return cls(weighted.select("_features", TARGET, "_weight"), tuple(features))
 
     def fit(self, settings: BoostingSettings) -> DelayModel:
         # MLlib cuts the lineage of a long ensemble only if a checkpoint folder is set.
@@ -139,7 +144,8 @@ class TrainingSet:
             cacheNodeIds=settings.max_depth > _SHALLOW_DEPTH,
             seed=settings.seed,
         )
-        return DelayModel(_with_model_columns(classifier).fit(self.examples), self.features, settings)
+        ensemble = _with_model_columns(classifier).fit(self.examples)
+        return DelayModel(ensemble, self.features, settings)
 
 
 def fit_delay_model(

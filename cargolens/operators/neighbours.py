@@ -122,8 +122,10 @@ def _place(vectors: DataFrame, cells: Broadcast, per_leaf: int = 1) -> DataFrame
     return in_leaves.withColumn("cell", F.col("cell") * per_leaf + within_leaf)
 
 
-def _plan_visits(placed: DataFrame, cells: Broadcast, per_leaf: int, search: CellSearch) -> DataFrame:
-    """Each point in its own cell and, if it is asking, in the others that may hold its neighbours."""
+def _plan_visits(
+    placed: DataFrame, cells: Broadcast, per_leaf: int, search: CellSearch
+) -> DataFrame:
+    """Each point in its own cell and, if it is asking, in all that may hold its neighbours."""
 
     def plan(residents: pa.Table) -> pa.Table:
         home = Cell(residents, search)

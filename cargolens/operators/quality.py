@@ -90,7 +90,7 @@ def key_consistency(star: Star, minimum: float = MIN_CONSISTENCY) -> DataFrame:
         F.sum("members").alias("members"),
         (F.sum("members") - F.count_if(exists)).alias("repeated_keys"),
         F.sum("facts").alias("fact_rows"),
-        F.sum(F.when(exists, F.col("facts"))).alias("resolved"),
+        F.sum(F.when(exists, F.col("facts")).otherwise(0)).alias("resolved"),
     )
     verdict = _verdict(resolution, "resolved", "fact_rows", minimum)
     return verdict.withColumn("passed", F.col("passed") & (F.col("repeated_keys") == 0))
@@ -98,7 +98,8 @@ def key_consistency(star: Star, minimum: float = MIN_CONSISTENCY) -> DataFrame:
 
 def raw_verdicts(raw: DataFrame) -> DataFrame:
     """The two gates on the raw layer, as `gate`, `item`, `checked`, `good`, `share`, `passed`."""
-    return _as_verdicts("completeness", completeness(raw)).union(_as_verdicts("validity", validity(raw)))
+    filled = _as_verdicts("completeness", completeness(raw))
+    return filled.union(_as_verdicts("validity", validity(raw)))
 
 
 def star_verdicts(star: Star) -> DataFrame:
@@ -202,10 +203,10 @@ def _as_verdicts(gate: str, report: DataFrame) -> DataFrame:
 
 
 def _key_usage(star: Star) -> DataFrame:
-    """Every use of a key, as a member or in a fact row, ready to be summed. The fact is read once."""
+    """Every use of a key, as a member or in a fact row, from one scan of each table."""
     keys = {name: f"'{name}', bigint({key})" for name, key in KEY_COLUMNS.items()}
     in_facts = star.fact.selectExpr(f"stack({len(keys)}, {', '.join(keys.values())})", "0", "1")
-    as_members = [star.tables[name].selectExpr(f"stack(1, {keys[name]})", "1", "0") for name in keys]
+    as_members = [star.tables[d].selectExpr(f"stack(1, {keys[d]})", "1", "0") for d in keys]
     schema = schema_of(dimension=TEXT, key=BIGINT, members=INT, facts=INT)
     unused = small_table(star.fact.sparkSession, [(name, None, 0, 0) for name in keys], schema)
     return reduce(DataFrame.union, [unused, in_facts, *as_members])

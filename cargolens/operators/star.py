@@ -88,13 +88,13 @@ def build_fact(
 def dominant_members(
     fact: DataFrame, dimensions: Mapping[str, DataFrame]
 ) -> dict[str, list[tuple[int, int]]]:
-    """For each dimension too large to broadcast, its dominant keys with their thousandths of rows."""
+    """Per dimension too large to broadcast, its dominant keys with their thousandths of rows."""
     large = [d.key for d in DIMENSIONS if not fits_broadcast(dimensions[d.name])]
     found = {key: [] for key in large}
     if large:
         counts = fact.unpivot([], large, "column", "key").groupBy("column", "key").count()
         shares = F.ceil(F.col("count") * DOMINANCE / max(1, fact.count()))
-        for column, key, share in counts.where(shares > 1).select("column", "key", shares).collect():
+        for column, key, _, share in counts.select("*", shares).where(shares > 1).collect():
             found[column].append((key, share))
     return found
 

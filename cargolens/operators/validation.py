@@ -107,7 +107,7 @@ def cross_validate(training: DataFrame, search: Search) -> list[Trial]:
 
     def score(family: Sequence[BoostingSettings], fold: int) -> dict[tuple, float]:
         longest = others[fold].fit(family[0])
-        return {(settings, fold): f1(longest.first_trees(settings.trees), fold) for settings in family}
+        return {(one, fold): f1(longest.first_trees(one.trees), fold) for one in family}
 
     others = concurrently(spark, [partial(lay_out, fold) for fold in folds])
     with ExitStack() as caches:

@@ -63,8 +63,9 @@ def prepare_dataset(workspace: Workspace, star: Star) -> Release | None:
     names = encoding.indicator_names(vocabulary)
     encoded = encoding.encode_positions(real, CATEGORY_FEATURES, vocabulary)
     balanced = _balance(encoded, len(names), sizes.total)
-    line = F.concat(F.to_csv(F.struct(*EXPORT_TYPES)), encoding.flag_fields("positions", len(names)))
-    csv_tables.write_lines(balanced.select(line), draft.reserve("export"), [*EXPORT_TYPES, *names])
+    flags = encoding.flag_fields("positions", len(names))
+    lines = balanced.select(F.concat(F.to_csv(F.struct(*EXPORT_TYPES)), flags).alias("line"))
+    csv_tables.write_lines(lines, draft.reserve("export"), [*EXPORT_TYPES, *names])
     return draft.publish(unlabelled_rows=unlabelled, delayed_share=delayed_share)
 
 
@@ -92,8 +93,7 @@ def _balance(encoded: DataFrame, indicators: int, real_rows: int) -> DataFrame:
     samples = synthetic_rows(
         real.drop("dataset_row"), [*NUMERIC_FEATURES, *codes], NUMERIC_FEATURES, codes=len(codes)
     )
-    added = samples.select(
-        (F.col("sample_no") + real_rows).alias("dataset_row"), TARGET, *NUMERIC_FEATURES, "positions"
-    )
+    number = (F.col("sample_no") + real_rows).alias("dataset_row")
+    added = samples.select(number, TARGET, *NUMERIC_FEATURES, "positions")
     both = real.unionByName(added, allowMissingColumns=True)
     return both.withColumn("synthetic", F.col("row_id").isNull())

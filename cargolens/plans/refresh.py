@@ -49,10 +49,11 @@ def stages(
     raw, cleaned, enriched = workspace.raw, workspace.cleaned, workspace.enriched
     star, prepared = workspace.warehouse, workspace.training_data
     take_in = staging.ingest if isinstance(source, str) else staging.import_raw
+    enrich = partial(staging.enrich, workspace, service=service, policy=policy)
     in_order = [
         Stage(raw, lambda: take_in(workspace, source), _raw_gates),
         Stage(cleaned, lambda: staging.clean(workspace, raw.read("raw"))),
-        Stage(enriched, lambda: staging.enrich(workspace, cleaned.read("cleaned"), service, policy)),
+        Stage(enriched, lambda: enrich(cleaned.read("cleaned"))),
         Stage(star, lambda: warehouse.load(workspace, enriched.read("enriched")), _star_gates),
         Stage(prepared, lambda: dataset.prepare_dataset(workspace, warehouse.read_star(star))),
     ]
@@ -93,7 +94,8 @@ def refresh(
     for name, stage in stages(replace(workspace, stamp=run.stamp), source, service, policy).items():
         if finished := _finished(stage, run.run_id, upstream):
             log.info("%s was finished by attempt %d", name, finished.notes["attempt"])
-        concurrently(workspace.spark, gates if finished else [partial(perform, name, stage), *gates])
+        work = [] if finished else [partial(perform, name, stage)]
+        concurrently(workspace.spark, work + gates)
         upstream = finished or _finished(stage, run.run_id, upstream)
         if not upstream:
             log.warning("%s had nothing to publish, so the run ends here", name)

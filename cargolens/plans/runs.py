@@ -16,8 +16,6 @@ from cargolens.sources.datasets import Dataset, Release
 
 log = logging.getLogger(__name__)
 
-_STAGE_NOTES = "run int, run_id string, attempt int, stage string, succeeded boolean, seconds double"
-
 
 @dataclass(frozen=True)
 class Run:
@@ -64,7 +62,8 @@ class Run:
 
 def stage_log(workspace: Workspace) -> DataFrame:
     """One row for every stage that any attempt ran."""
-    return _journal(workspace).history(_STAGE_NOTES).where("stage IS NOT NULL")
+    notes = "run int, run_id string, attempt int, stage string, succeeded boolean, seconds double"
+    return _journal(workspace).history(notes).where("stage IS NOT NULL")
 
 
 def stored_verdicts(workspace: Workspace) -> DataFrame:

@@ -97,8 +97,8 @@ def read_star(
     Given a first and a last of `date_keys`, the facts of other months are not opened.
     """
     release = warehouse if isinstance(warehouse, Release) else warehouse.current()
-    months = "ship_month BETWEEN {} div 100 AND {} div 100".format(*date_keys) if date_keys else "true"
-    tables = {FACT: release.read(FACT, months)}
+    months = date_keys and f"ship_month BETWEEN {date_keys[0] // 100} AND {date_keys[1] // 100}"
+    tables = {FACT: release.read(FACT, months or "true")}
     for name in dimensions:
         if optional and not release.has(name):
             log.warning("%s is missing; going on without it", name)

@@ -11,7 +11,8 @@ WITH answers AS (
         weather
     FROM weather_cache
     UNION ALL
-    SELECT latitude, longitude, if(succeeded, 'fetched', 'failed'), attempts, temp, humidity, weather
+    SELECT
+        latitude, longitude, if(succeeded, 'fetched', 'failed'), attempts, temp, humidity, weather
     FROM weather_retry_lookup
     ANTI JOIN weather_cache USING (latitude, longitude)
 ),

@@ -35,7 +35,7 @@ def daily_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitored_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored quality verdicts of two runs: one from the raw table, then one from the exports."""
+    """The stored quality verdicts of a run from the raw table, and of one from the exports."""
     workspace, service = Workspace.temporary(spark), inputs.weather_service(spark, data_dir)
     for source in (inputs.raw_rows(spark, data_dir), inputs.landed_exports(spark, data_dir)):
         refresh.refresh(workspace, source, service, last_stage="load")
@@ -47,13 +47,15 @@ def refresh_with_weather_recovery(
 ) -> DataFrame:
     """Each fact's weather and its origin, after a refresh that used the cache and retried."""
     workspace = inputs.workspace_with_cache(spark, data_dir)
-    folder, service = inputs.landed_exports(spark, data_dir), inputs.weather_service(spark, data_dir)
+    folder = inputs.landed_exports(spark, data_dir)
+    service = inputs.weather_service(spark, data_dir)
     policy = staging.LookupPolicy(max_attempts, use_cache=True)
     refresh.refresh(workspace, folder, service, policy=policy, last_stage="load")
 
     layer = workspace.enriched.current()
     origins = Lookup(layer.read("weather_answers").drop(*READINGS), COORDINATES)
-    rows = attach(layer.read("enriched"), origins).fillna({"source": "no_coordinate", "attempts": 0})
+    unasked = {"source": "no_coordinate", "attempts": 0}
+    rows = attach(layer.read("enriched"), origins).fillna(unasked)
     of_member = {name: f"member_{name}" for name in READINGS}
     facts = warehouse.read_star(workspace.warehouse).facts(*READINGS).withColumnsRenamed(of_member)
     return facts.join(rows, "row_id").select(

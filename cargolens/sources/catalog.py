@@ -70,7 +70,8 @@ class Namespace:
             )
 
     def _register(self, switch: str, part: Part) -> str:
-        name = self.qualified(f"{switch}__{hashlib.sha256(part.location.encode()).hexdigest()[:16]}")
+        digest = hashlib.sha256(part.location.encode()).hexdigest()
+        name = self.qualified(f"{switch}__{digest[:16]}")
         layout = f"PARTITIONED BY ({part.partition_column} INT)" if part.partition_column else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} ({column_list(part.schema)}) "
@@ -87,7 +88,7 @@ class Namespace:
 
     def _drop_unused_parts(self, switch: str) -> None:
         if self._list("VIEWS", switch):
-            [(definition,)] = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(switch)}").collect()
+            (definition,) = self.spark.sql(f"SHOW CREATE TABLE {self.qualified(switch)}").first()
             for name in self._list("TABLES", f"{switch}__*"):
                 if name not in definition:
                     self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")

@@ -80,9 +80,9 @@ class Release:
             return [Part(self.location(table), self.schema(table))]
         column, parts = layout["column"], []
         for draft in self._drafts(table):
-            live = ["true", *(f"{column} != {value}" for value in layout["replaced"].get(draft, ()))]
+            live = [f"{column} != {value}" for value in layout["replaced"].get(draft, ())]
             folder = f"{self.dataset.path}/{draft}/{table}"
-            parts.append(Part(folder, self.schema(table), column, " AND ".join(live)))
+            parts.append(Part(folder, self.schema(table), column, " AND ".join(live) or "true"))
         return parts
 
     def read(self, table: str, partitions: str = "true") -> DataFrame:

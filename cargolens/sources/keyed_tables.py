@@ -92,7 +92,7 @@ class KeyedTable:
         return self._with_key(rows).withColumn("_version", F.lit(draft.number))
 
     def _with_key(self, rows: DataFrame) -> DataFrame:
-        """Add the key as one text. Unlike nullable columns or doubles, that joins bucket by bucket."""
+        """Add the key as one text, since nullable columns and doubles do not join by bucket."""
         types = dict(rows.dtypes)
         parts = [f"{key} + 0D AS {key}" if types[key] == "double" else key for key in self.keys]
         return rows.withColumn("_key", F.expr(f"to_json(struct({', '.join(parts)}))"))

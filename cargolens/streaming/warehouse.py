@@ -33,12 +33,13 @@ def load_star(
     merging twice does no harm. A restart at any moment therefore applies it exactly once. The job
     needs the warehouse to itself, and refuses one that another job has loaded.
     """
-    lines = KeyedTable(workspace.dataset("streams/warehouse"), ORDER_LINE_KEY, precedence=["row_id"])
+    state = workspace.dataset("streams/warehouse")
+    lines = KeyedTable(state, ORDER_LINE_KEY, precedence=["row_id"])
 
     def take_in(batch: DataFrame, number: int) -> None:
         draft = workspace.warehouse.revise()
         if "stream_batch" not in draft.notes:
-            if lines.dataset.latest() or draft.has(FACT) and not draft.read(FACT).isEmpty():
+            if state.latest() or draft.has(FACT) and not draft.read(FACT).isEmpty():
                 raise ConflictError(f"{draft.dataset.path} was written by another job")
             draft = workspace.warehouse.rebuild()
         arrived = materialize(enrich_batch(workspace, batch, fences, service))
@@ -52,7 +53,7 @@ def load_star(
             publish_empty_star(workspace)
         return workspace.warehouse.read(FACT)
 
-    return for_each_batch(raw, take_in, lines.dataset.path, read_fact)
+    return for_each_batch(raw, take_in, state.path, read_fact)
 
 
 def _apply(draft: Draft, lines: KeyedTable, arrived: DataFrame) -> dict[str, DataFrame]:

@@ -46,6 +46,7 @@ _COLUMNS = {
     "order_city": ["Alder", "Alder", "Cedar", "Alder"],
     "product_card_id": [7.0, 7.0, 6.0, 5.0],
     "product_name": ["Rake", "Ignored", "Hoe", "Saw"],
+    "department_name": ["Tools"] * 4,
     "category_id": [3.9, 4.0, None, 2.0],
     "latitude": [1.0, 1.0000004, 3.0, 4.0],
     "sales": [100.0, 200.0, 300.0, 400.0],
@@ -54,7 +55,7 @@ _COLUMNS = {
     "label": [1.0, -1.0, 1.0, None],
 }
 SHIPMENTS = [
-    shipment(row_id, order_date="2020-12-31", department_name="Tools", **dict(zip(_COLUMNS, values)))
+    shipment(row_id, order_date="2020-12-31", **dict(zip(_COLUMNS, values)))
     for row_id, values in enumerate(zip(*_COLUMNS.values()), start=1)
 ]
 RESPONSES = [
@@ -122,7 +123,8 @@ def test_summaries_and_a_tie_in_volume(report):
         [("sales", 4, 250.0, (50_000 / 3) ** 0.5, 100.0, 175.0, 250.0, 325.0, 400.0)],
     )
     days = datetime.date(2021, 1, 1), datetime.date(2021, 11, 30)
-    assert reporting.filter_domains(report).first() == (["North", "South"], [SECOND, STANDARD], *days)
+    choices = ["North", "South"], [SECOND, STANDARD]
+    assert reporting.filter_domains(report).first() == (*choices, *days)
 
 
 def test_the_cube_counts_each_customer_once(report):
@@ -168,7 +170,8 @@ def test_weather_bands_include_their_limits(spark, enriched):
 
 def test_features_of_a_zero_quantity_and_a_weekend(enriched):
     extract = materialize(features.modelling_extract(VirtualStar(enriched)))
-    assert by_key(extract, "row_id", "sales_per_quantity", "profit_per_quantity", "is_peak_month") == {
+    ratios = ("sales_per_quantity", "profit_per_quantity")
+    assert by_key(extract, "row_id", *ratios, "is_peak_month") == {
         1: (50, 5, 0),
         2: (None, None, 0),
         3: (75, -7.5, 0),
@@ -251,7 +254,8 @@ def test_the_quality_of_an_export(spark, workspace):
     faults = {'"open': "bad_quote", "," * 41: "too_many_fields", "a,two": "text_in_number_field"}
     rows = [shipment(1)] * 18 + [shipment(2, sales=None), shipment(3, payment_type="GOLD")]
     texts = [ingestion.HEADER, "", *faults, *map(csv_line, rows)]
-    lines = small_table(spark, [(at, "a.csv", t) for at, t in enumerate(texts)], schemas.EXPORT_LINES)
+    numbered = [(at, "a.csv", text) for at, text in enumerate(texts)]
+    lines = small_table(spark, numbered, schemas.EXPORT_LINES)
     assert by_key(ingestion.explain_rejections(lines), "line_text", "fault") == faults
     verdict = monitoring.export_quality(workspace, replay(lines, batches=1)).catch_up()
     assert_same_rows(verdict, [("a.csv", 20, 3, 19, 18, 0.95, 18 / 19, True, False)])

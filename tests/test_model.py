@@ -91,7 +91,8 @@ def test_candidates_that_share_a_fit_score_like_their_own(fitted):
     search = Search({"trees": (1, 4), "max_depth": (2,), "learning_rate": (0.5,)}, folds=1)
     trials = validation.cross_validate(rows, search)
     for trial in trials:
-        own = fit_delay_model(rows.where("fold != 0"), trial.settings).outcomes(rows.where("fold = 0"))
+        model = fit_delay_model(rows.where("fold != 0"), trial.settings)
+        own = model.outcomes(rows.where("fold = 0"))
         assert trial.f1_by_fold == [classification_metrics(own, by=[]).first().f1]
     assert trials[0].f1_by_fold != trials[1].f1_by_fold
 

@@ -103,18 +103,19 @@ def test_runs_keep_their_verdicts_and_log_and_are_audited(spark, workspace):
         refresh.refresh(workspace, raw_table(spark, rows), recorded(spark, []), last_stage="load")
 
     run([shipment(1, market="South"), shipment(2), shipment(3), shipment(4)])
-    renumbered = [shipment(1, order_id=2.0), shipment(2, order_id=1.0, market="South")]
-    altered = shipment(3, market="West", sales=7e3, label=None)
-    run([renumbered[0] | {"order_region": "Coast"}, renumbered[1], altered, shipment(5, sales=None)])
+    renumbered = [shipment(1, order_id=2.0, order_region="Coast")]
+    renumbered += [shipment(2, order_id=1.0, market="South")]
+    run([*renumbered, shipment(3, market="West", sales=7e3, label=None), shipment(5, sales=None)])
 
     verdicts = runs.stored_verdicts(workspace)
     assert_same_rows(verdicts.groupBy("run", "run_passed").count(), [(1, True, 20), (2, False, 20)])
-    assert_same_rows(verdicts.where("NOT passed").select("run", "item", "share"), [(2, "sales", 0.75)])
+    assert by_key(verdicts.where("NOT passed"), "run", "item", "share") == {2: ("sales", 0.75)}
     logged = [(number, stage, True) for number in (1, 2) for stage in refresh.STAGE_NAMES[:4]]
     assert_same_rows(runs.stage_log(workspace).select("run", "stage", "succeeded"), logged)
 
+    altered = ["delivery_status_binary", "label", "market_key", "sales"]
     expected = [
-        ("fact_shipments", 3, 3, "changed", ["delivery_status_binary", "label", "market_key", "sales"]),
+        ("fact_shipments", 3, 3, "changed", altered),
         ("fact_shipments", 4, None, "removed", []),
         ("dim_market", 2, 1, "changed", ["order_region"]),
         ("dim_market", None, 3, "added", []),
@@ -129,7 +130,8 @@ def test_a_failed_stage_stops_the_later_ones(spark, workspace, tmp_path):
     with pytest.raises(MissingDataError, match="empty"):
         refresh.refresh(workspace, write_export(tmp_path / "in", "a.csv", []), recorded(spark, []))
     assert workspace.raw.latest() and not workspace.enriched.latest()
-    assert by_key(runs.stage_log(workspace), "stage", "succeeded") == {"ingest": True, "clean": False}
+    logged = by_key(runs.stage_log(workspace), "stage", "succeeded")
+    assert logged == {"ingest": True, "clean": False}
     assert [row.run_passed for row in runs.stored_verdicts(workspace).collect()] == [False] * 13
 
 

@@ -91,7 +91,7 @@ def test_a_backup_copies_only_new_rows_and_recovers_from_a_failed_publication(sp
     assert sorted(by_key(backup.read("numbers"), "id")) == list(range(6))
 
 
-def test_appended_folders_are_compacted_without_rewriting_a_large_one(spark, workspace, monkeypatch):
+def test_appended_folders_are_compacted_but_a_large_one_stays(spark, workspace, monkeypatch):
     monkeypatch.setattr(datasets, "MAX_FOLDERS", 4)
     dataset = workspace.dataset("numbers")
     dataset.store("numbers", spark.range(-10_000, 0))

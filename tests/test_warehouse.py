@@ -242,7 +242,8 @@ def test_late_outcomes_fill_only_unknown_ones(spark, workspace):
     settled = {file for file in workspace.cleaned.read("cleaned").inputFiles() if "open=0" in file}
     assert_same_rows(incremental.backfill_outcomes(workspace, raw_table(spark, late)), [(30, -1.0)])
     assert settled and settled < set(workspace.cleaned.read("cleaned").inputFiles())
-    assert spark.read.parquet(workspace.cleaned.current().parts("cleaned")[-1].location).count() == 1
+    rewritten = workspace.cleaned.current().parts("cleaned")[-1]
+    assert spark.read.parquet(rewritten.location).count() == 1
     assert incremental.backfill_outcomes(workspace, raw_table(spark, late)).isEmpty()
     cleaned = by_key(workspace.staging.read("cleaned"), "row_id", "delivery_status_binary", "sales")
     assert cleaned == {10: (0, 100.0), 20: (0, 100.0), 30: (-1, 100.0), 40: (0, 100.0)}

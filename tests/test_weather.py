@@ -55,7 +55,8 @@ def test_response_bodies(spark, variant_repeats):
         (200, '{"id": 1, "id": 2, "main": {"temp": 4, "temp": 5}}', (True, 5.0, None, None)),
         (200, '{"main": {"temp": 4}, "main": {"humidity": 6}}', (True, None, 6.0, None)),
         (200, r'{"main": "{\"temp\": 4}", "weather": {"main": "A"}}', (True, *NOTHING)),
-        (200, r'{"main": [{"temp": 4}], "we\u0061ther": [{"main": "\""}]}', (True, None, None, '"')),
+        (200, '{"main": [{"temp": 4}]}', (True, *NOTHING)),
+        (200, r'{"we\u0061ther": [{"main": "\""}]}', (True, None, None, '"')),
         (200, '{"other": [1, 2,], "main": {"temp": 4}}', (False, *NOTHING)),
         (200, '{"main": {"temp": 4}, "cut": "off}', (False, *NOTHING)),
         (200, weather_body(30, 80.5, "Rain"), (True, 30.0, 80.5, "Rain")),
