@@ -67,6 +67,27 @@ def _size_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> floa
         level = raised
 
 
+def with_closest_draws(
+    docs: DataFrame,
+    rates: DataFrame,
+    size: Column,
+    draws: int = 16,
+    id_column: str = "doc_id",
+    source_column: str = "source",
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Add to the rates which of several seeded draws, `draw_number`, lands nearest each target.
+
+    Chance alone can leave a source of fifty documents a third off its target. Sources of many
+    thousands do not need this extra pass.
+    """
+    rated = _with_rates(docs, rates.select("source", "rate"), id_column, source_column, size=size)
+    taken = [F.sum(F.col("size") * _copies(F.lit(number), seed)) for number in range(draws)]
+    misses = F.array(*[F.abs(total - F.sum("size") * F.max("rate")) for total in taken])
+    number = (F.array_position(misses, F.array_min(misses)) - 1).cast("int").alias("draw_number")
+    return materialize(join_on(rates, rated.groupBy("source").agg(number), ["source"], "left"))
+
+
 def mix(
     docs: DataFrame,
     rates: DataFrame,
@@ -76,13 +97,23 @@ def mix(
 ) -> DataFrame:
     """The documents, unchanged in their columns, each as often as its source's `rate` decides.
 
-    The draw depends only on the seed and the id, so reruns and retried tasks agree, and rows with
-    the same id, or with none, draw alike. A source without a rate is left out. Empty texts are
-    repeated like any other, and an empty table stays empty.
+    The draw depends only on the seed, the id and any `draw_number` in the rates. Reruns and retried
+    tasks therefore agree, and rows with the same id, or with none, draw alike. A source without a
+    rate is left out. Empty texts are repeated like any other, and an empty table stays empty.
     """
-    identity = column(id_column)
-    rows = pack(docs, source=column(source_column), draw=random_fraction(identity, seed, "mix"))
-    rates_by_source = Lookup(measured(rates.select("source", "rate")), ["source"])
-    rated = attach(rows, rates_by_source, identity="draw")
-    copies = F.expr("int(floor(rate)) + int(draw < rate - floor(rate))")
-    return unpack(rated.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies))))
+    number = "draw_number" if "draw_number" in rates.columns else "int(NULL) AS draw_number"
+    rated = _with_rates(docs, rates.selectExpr("source", "rate", number), id_column, source_column)
+    copies = F.array_repeat(F.lit(True), _copies(F.col("draw_number"), seed))
+    return unpack(rated.withColumn("copy", F.explode(copies)))
+
+
+def _with_rates(
+    docs: DataFrame, rates: DataFrame, id_column: str, source_column: str, **more: Column
+) -> DataFrame:
+    rows = pack(docs, id=column(id_column), source=column(source_column), **more)
+    return attach(rows, Lookup(measured(rates), ["source"]), identity="id")
+
+
+def _copies(draw_number: Column, seed: int) -> Column:
+    draw = random_fraction(F.struct("id", draw_number), seed, "mix")
+    return F.floor("rate").cast("int") + (draw < F.col("rate") % 1).cast("int")

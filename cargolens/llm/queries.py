@@ -16,7 +16,7 @@ from cargolens.llm.successors import with_next
 from cargolens.llm.tables import read_table
 from cargolens.llm.top_k import quantize, top_k
 from cargolens.llm.url_filter import ALLOW, BLOCK, judge_urls
-from cargolens.operators.lookups import Lookup, attach, measured
+from cargolens.operators.lookups import Lookup, attach
 from cargolens.sources.scratch import materialize
 
 URL_RULES = (
@@ -76,7 +76,8 @@ def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
         )
     )
     sizes = mixing.source_sizes(docs, F.col("size"))
-    rates = measured(mixing.source_rates(sizes, mixing.cyclic_weights(sizes)))
+    rates = mixing.source_rates(sizes, mixing.cyclic_weights(sizes))
+    rates = mixing.with_closest_draws(docs, rates, F.col("size"))
     taken = mixing.mix(docs, rates).groupBy("row_id").agg(F.sum("size").alias("taken"))
     accounts = attach(docs, Lookup(rates, ["source"])).join(taken, "row_id", "left")
     return accounts.selectExpr(

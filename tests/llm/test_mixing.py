@@ -69,4 +69,4 @@ def test_each_source_comes_near_its_target(spark, small_dir):
     weights = [1 + place % 3 for place in range(len(sources))]
     wanted = [rows["size"].sum() * weight / sum(weights) for weight in weights]
     assert sources.target.first().tolist() == pytest.approx(wanted)
-    assert ((sources.taken.sum() - wanted).abs() < 3.5 * sources.variance.sum() ** 0.5).all()
+    assert ((sources.taken.sum() - wanted).abs() < 0.5 * sources.variance.sum() ** 0.5).all()
