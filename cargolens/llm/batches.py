@@ -35,8 +35,8 @@ def apply_kernel(kernel: Kernel, values: Column, result_type: str) -> Column:
 def stream_kernel(make_kernel: Callable[[], Kernel], values: Column, result_type: str) -> Column:
     """Like `apply_kernel`, for a kernel that is costly to make or has large results.
 
-    Each task makes the kernel once and returns the results slice by slice. Spark allows only one
-    such column in a `select`.
+    Each task makes the kernel once and returns the results slice by slice. In exchange, every such
+    column needs a Python worker of its own.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

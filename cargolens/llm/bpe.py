@@ -105,8 +105,9 @@ class Tokenizer:
     """Column expressions that encode and decode. They shuffle nothing and read one column.
 
     Null text is empty text and has no ids. Texts of any length are encoded whole, equal texts get
-    equal ids, and the names of special tokens are ordinary text. The vocabulary is broadcast, so
-    executors need no rank file.
+    equal ids, and the names of special tokens are ordinary text. Every row gets its own value,
+    repeated or not, so an empty table gives none; other columns play no part, whatever their names.
+    The vocabulary is broadcast, so executors need no rank file.
     """
 
     def __init__(

@@ -22,7 +22,8 @@ class BottomK:
     """Column expressions on sketches, which are ascending arrays of signed 64-bit hashes.
 
     Only `sketch` runs Python. Texts are read whole, and equal texts have equal sketches. A text
-    that is null or has no words has the empty sketch, which is like itself and no other.
+    that is null or has no words has the empty sketch, which is like itself and no other. Repeated
+    rows each get their sketch, an empty table gives none, and other columns play no part.
     """
 
     k: int = 128

@@ -39,7 +39,8 @@ class LanguageModel:
         """The text's most probable `lang`, and its pooled probability as `score`.
 
         A tie goes to the language that sorts first. A text that is null or has no letter is `und`
-        with score 0, and so is every text if no language was learned.
+        with score 0, and so is every text if no language was learned. Long texts are read whole.
+        Repeated rows each get their answer, an empty table gives none, and no other column is read.
         """
         return apply_kernel(self._predict, as_text(text), "lang string, score double")
 

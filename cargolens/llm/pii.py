@@ -51,7 +51,8 @@ def personal_spans(text: Column | str) -> Column:
 
     Of each kind, the leftmost matches that do not overlap are tested, and one that fails its test
     is dropped whole. Spans of different kinds may overlap. A span is `disguised` if only the second
-    reading found it. Null and empty texts have no spans; long ones are read whole.
+    reading found it. Null and empty texts have no spans; long ones are read whole. Repeated rows
+    each get their spans, an empty table gives none, and other columns play no part.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:

@@ -3,7 +3,7 @@
 Every node is cut at the weighted median of its widest dimension, so a shard holds similar rows.
 All nodes of a level are cut together, with DataFrame operations only: the rows' coordinates are
 range-partitioned, the ranges' sums tell which range holds a node's median, and a running sum over
-that range alone finds it. The driver sees one row of totals.
+that range alone finds it. Only one row of totals is collected.
 """
 
 import math
@@ -35,7 +35,7 @@ class KdTree:
     levels: Sequence[DataFrame]
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add or replace `shard`. The rows need not be those that the tree was fitted on."""
+        """Add or replace `shard`, keeping all other columns. The rows may be new to the tree."""
         points = _with_pieces(_points(rows, self.dimensions, self.id_column), self.divisible)
         for cuts in self.levels:
             points = _descend(points, cuts)

@@ -118,7 +118,8 @@ def write_token_files(
     """Encode each partition into a file of a new folder, in `format_for(tokenizer)`.
 
     Returns every row's `doc_id` with its `file` and its `ordinal` there. Null text is an empty
-    document, and repeated rows are all written. A file gets its name only once it is whole, and a
+    document, long texts and repeated rows are all written, and other columns are ignored. An empty
+    table leaves the folder without tokens. A file gets its name only once it is whole, and a
     retried task writes the same file again.
     """
     target = Folder(docs.sparkSession, folder)

@@ -49,8 +49,8 @@ def judge_urls(
     the verdict is `default`.
 
     The host is what follows the first `://`, with A to Z lowered. A null URL or one without `://`
-    has an empty host and path, which no rule fits. Every row is kept, repeated or not, and columns
-    named like the four results are replaced.
+    has an empty host and path, which no rule fits. Long URLs are read whole. Every row is kept,
+    repeated or not, an empty table stays empty, and columns named like the results are replaced.
 
     No broadcast trie holds much more than `max_trie_chars` of rules. A longer list is applied in
     several passes, with the same result.

@@ -58,6 +58,12 @@ def test_encoding_and_decoding_odd_texts(spark, ranks, encode_whole):
     assert_same_rows(result, [(at, encode_whole(text), text.encode()) for at, text in plain])
 
 
+def test_two_columns_are_encoded_side_by_side(spark, ranks, encode_whole):
+    pair = corpus.table(spark, "prompt string, answer string", [("one", "and two")])
+    encoded = pair.select(*map(Tokenizer(spark, ranks).encode, pair.columns)).first()
+    assert encoded == (encode_whole("one"), encode_whole("and two"))
+
+
 def test_decoding_gives_raw_bytes_or_null(spark, ranks):
     rows = enumerate([[ranks[b"\xe8"]], None, [], [10**6], [-1], [None], [2**40]])
     ids = corpus.table(spark, "id int, ids array<long>", rows)
