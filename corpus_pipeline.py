@@ -1,7 +1,8 @@
 """From raw documents to the token ids of a training mix.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the
-input tables. All but the last return the columns of their input.
+input tables. All but the last return the columns of their input, extra ones included, whatever
+they are called. Every stage reads texts whole, and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,29 +17,46 @@ from cargolens.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that the labels name."""
+    """Drop the documents that are not mostly in one of the languages that the labels name.
+
+    Texts that are null or have no letter go. A row without a label is judged like any other, and
+    repeated rows stay or go together. If no row has a label, none stays.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near copies."""
+    """Keep the document with the least id of each group of copies and near copies.
+
+    Of rows that repeat an id, one stays. Rows without an id or without words are nobody's copy.
+    """
     return JaccardJoin(docs).survivors()
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers, plain or disguised, with marks such as `[EMAIL]`."""
+    """Replace personal identifiers, plain or disguised, with marks such as `[EMAIL]`.
+
+    Every row stays, null text stays null, and `n_chars` becomes the length of the new text.
+    """
     redacted = docs.withColumn("text", pii.redact("text"))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and thin documents until the sources' words weigh 1, 2, 3, 1, 2, 3, ..."""
+    """Repeat and thin documents until the sources' words weigh 1, 2, 3, 1, 2, 3, ...
+
+    Null is the last source, and null text has no words. Copies keep their `doc_id`, and rows with
+    the same id, or with none, draw alike.
+    """
     sizes = mixing.source_sizes(docs, mixing.word_count("text"))
     return mixing.mix(docs, mixing.source_rates(sizes, mixing.cyclic_weights(sizes)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, and whether decoding them gave its text back."""
+    """Each row's token ids, and whether decoding them gave its text back.
+
+    Null text has no ids, and every copy of a row is encoded. Extra columns are left out.
+    """
     coded = docs.withColumn("coded", Tokenizer(spark, read_ranks()).encode_checked("text"))
     return coded.selectExpr(
         "doc_id",
