@@ -8,12 +8,14 @@ with one struct column per table. The optimizer drops the other tables' branches
 import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cargolens.functions.sql_text import literal, quoted
+from cargolens.session import concurrently
 
 
 class Part(NamedTuple):
@@ -62,12 +64,13 @@ class Namespace:
 
     def name_tables(self, switch: str, tables: Sequence[str]) -> None:
         """Give a name to each of a switch's tables that has none yet."""
-        for table in set(tables) - self._list("VIEWS", "*"):
-            self.spark.sql(
-                f"CREATE VIEW {self.qualified(table)} WITH SCHEMA EVOLUTION AS "
-                f"SELECT {quoted(table)}.* FROM {self.qualified(switch)} "
-                f"WHERE _table = {literal(table)}"
-            )
+        statements = [
+            f"CREATE VIEW {self.qualified(table)} WITH SCHEMA EVOLUTION AS "
+            f"SELECT {quoted(table)}.* FROM {self.qualified(switch)} "
+            f"WHERE _table = {literal(table)}"
+            for table in set(tables) - self._list("VIEWS", "*")
+        ]
+        concurrently(self.spark, [partial(self.spark.sql, statement) for statement in statements])
 
     def _register(self, switch: str, part: Part) -> str:
         digest = hashlib.sha256(part.location.encode()).hexdigest()
