@@ -11,7 +11,7 @@ from cargolens.llm.fingerprints import BottomK
 from cargolens.llm.shingles import shingle_sets
 from cargolens.llm.successors import with_next
 from tests.builders import by_key
-from tests.comparison import assert_same_rows, largest_partition_share
+from tests.comparison import largest_partition_share
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, prose, shingles_of
 

@@ -1,7 +1,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from cargolens.llm import mixing, queries
 from tests.builders import by_key
