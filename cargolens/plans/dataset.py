@@ -52,16 +52,15 @@ def prepare_dataset(workspace: Workspace, star: Star) -> Release | None:
 
     draft = workspace.training_data.rebuild()
     base_features = features.encode_modes(rows).select("row_id", TARGET, *BASE_FEATURES)
-    vocabulary, real, _ = concurrently(
+    vocabulary, _ = concurrently(
         workspace.spark,
         [
             lambda: draft.write("vocabulary", _vocabulary(rows)),
-            lambda: number_rows(rows, ["row_id"], "dataset_row"),
             lambda: draft.write(TRAINING_ROWS, base_features),
         ],
     )
     names = encoding.indicator_names(vocabulary)
-    encoded = encoding.encode_positions(real, CATEGORY_FEATURES, vocabulary)
+    encoded = encoding.encode_positions(rows, CATEGORY_FEATURES, vocabulary)
     balanced = _balance(encoded, len(names), sizes.total)
     flags = encoding.flag_fields("positions", len(names))
     lines = balanced.select(F.concat(F.to_csv(F.struct(*EXPORT_TYPES)), flags).alias("line"))
@@ -86,9 +85,10 @@ def _vocabulary(rows: DataFrame) -> DataFrame:
 
 
 def _balance(encoded: DataFrame, indicators: int, real_rows: int) -> DataFrame:
-    """The real rows, followed by the synthetic ones."""
+    """The real rows numbered by `row_id`, followed by the synthetic ones."""
     numbers = [f"double({name}) AS {name}" for name in NUMERIC_FEATURES]
-    real = encoded.selectExpr("dataset_row", "row_id", TARGET, *numbers, "positions")
+    examples = encoded.selectExpr("row_id", TARGET, *numbers, "positions")
+    real = number_rows(examples, ["row_id"], "dataset_row")
     codes = [F.col("positions")[at] / max(1, indicators) for at in range(len(CATEGORY_FEATURES))]
     samples = synthetic_rows(
         real.drop("dataset_row"), [*NUMERIC_FEATURES, *codes], NUMERIC_FEATURES, codes=len(codes)
