@@ -55,12 +55,11 @@ def top_k(
     elements = [side.schema[vector_column].dataType.elementType for side in (queries, corpus)]
     number = "long" if all(isinstance(kind, IntegralType) for kind in elements) else "double"
     candidates = _usable(corpus, id_column, vector_column, number)
-    askers = _usable(queries, id_column, vector_column, number)
-    askers = materialize(askers.withColumn("query", F.monotonically_increasing_id()))
+    askers = _usable(queries, id_column, vector_column, number).withColumnRenamed("row", "query")
     shards, blocks = _parts(candidates, block_components), _parts(askers, block_components)
 
     by_block = _spread(askers, "block", F.xxhash64("query"), blocks, "shard", shards)
-    by_shard = _spread(candidates, "shard", F.xxhash64("id"), shards, "block", blocks)
+    by_shard = _spread(candidates, "shard", F.xxhash64("row"), shards, "block", blocks).drop("row")
     search = partial(_search_shard, k=k, skip_own=skip_own)
     lists = (
         by_block.groupBy("block", "shard")
@@ -80,11 +79,13 @@ def top_k(
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
+    """Store the rows that take part, each with a `row` number that tells even repeats apart."""
     named = rows.select(
         column(id_column).cast("long").alias("id"),
         column(vector_column).cast(f"array<{number}>").alias("vector"),
     )
-    return named.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+    finite = named.where("id IS NOT NULL AND forall(vector, x -> abs(double(x)) < double('inf'))")
+    return materialize(finite.withColumn("row", F.monotonically_increasing_id()))
 
 
 def _parts(rows: DataFrame, block_components: int) -> int:

@@ -43,6 +43,20 @@ def test_odd_rows_and_scores_beyond_doubles(spark):
     assert_same_rows(search.top_k(rows, rows, 9), by_definition(usable, usable, 9))
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark, monkeypatch):
+    search_shard = search._search_shard
+
+    def search_small_shard(block, shard, **options):
+        if len(shard) > 60:
+            raise MemoryError("the shard is too large")
+        return search_shard(block, shard, **options)
+
+    monkeypatch.setattr(search, "_search_shard", search_small_shard)
+    rows = [(at, [at % 7, 1]) for at in range(100)] + [(500, [9, 9])] * 200
+    found = search.top_k(vectors(spark, rows[:3]), vectors(spark, rows), 4, block_components=60)
+    assert_same_rows(found, by_definition(rows[:3], rows, 4))
+
+
 def test_scores_stop_at_the_limits_of_a_long(spark):
     rows = vectors(spark, [(1, [2**62]), (2, [-(2**62)])])
     found = search.top_k(rows.where("vec_id = 1"), rows, 2, skip_own=False)
