@@ -13,7 +13,7 @@ from cargolens.llm.jaccard_join import JaccardJoin
 from cargolens.llm.language_id import fit_language_model
 from cargolens.llm.sharding import fit_kd_tree, number_slots
 from cargolens.llm.successors import with_next
-from cargolens.llm.tables import read_table
+from cargolens.llm.tables import read_table, spread_over_cores
 from cargolens.llm.top_k import quantize, top_k
 from cargolens.llm.url_filter import ALLOW, BLOCK, judge_urls
 from cargolens.operators.lookups import Lookup, attach
@@ -51,7 +51,7 @@ def shard_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFr
 def tokenize_documents(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the bytes they decode to."""
     trip = Tokenizer(spark, read_ranks(rank_file)).round_trip("text")
-    coded = read_table(spark, sf_dir, "documents").select("doc_id", trip.alias("trip"))
+    coded = _documents(spark, sf_dir).select("doc_id", trip.alias("trip"))
     return coded.selectExpr(
         "doc_id",
         "length(trip.ids) div 4 AS n_tokens",
@@ -62,7 +62,7 @@ def tokenize_documents(spark: SparkSession, sf_dir: str, rank_file: str | None =
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's component, where documents link if they share 80% of their shingles."""
-    return JaccardJoin(read_table(spark, sf_dir, "documents")).components()
+    return JaccardJoin(_documents(spark, sf_dir)).components()
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def fingerprint_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def identify_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's predicted language, by a model that never saw the held-out quarter."""
     held_out = F.expr("crc32(binary(string(doc_id))) % 4 <=> 2")
-    docs = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    docs = _documents(spark, sf_dir).withColumn("held_out", held_out)
     model = fit_language_model(docs.where("NOT held_out"))
     predicted = docs.withColumn("found", model.predict("text"))
     return predicted.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
@@ -155,3 +155,7 @@ def nearest_embeddings(spark: SparkSession, sf_dir: str, k: int = 5) -> DataFram
     vectors = read_table(spark, sf_dir, "embeddings")
     vectors = vectors.withColumn("embedding", quantize("embedding", 256))
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k)
+
+
+def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return spread_over_cores(read_table(spark, sf_dir, "documents"))

@@ -2,13 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cargolens.operators.lookups import size_in_bytes
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "embeddings": "vec_id long, embedding array<float>",
     "pages": "page_id long, url string, html string",
 }
 
+MIN_TASK_BYTES = 2**20
+MAX_SPREAD_BYTES = 2**28
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def spread_over_cores(table: DataFrame) -> DataFrame:
+    """The same rows, laid out for work that costs much per byte.
+
+    One task reads a whole Parquet row group, so a small table in few files leaves most cores idle.
+    Only such a table is shuffled; one that is larger, or has a file for every core, stays as it is.
+    """
+    size, cores = size_in_bytes(table), table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    is_crowded = size <= MAX_SPREAD_BYTES and len(table.inputFiles()) < tasks
+    return table.repartition(tasks) if is_crowded else table
