@@ -170,7 +170,9 @@ def _sql(workspace: Workspace, args: Arguments) -> DataFrame:
 
 def _train(workspace: Workspace, args: Arguments) -> DataFrame:
     """Tune, fit, evaluate and publish the delay model."""
-    search = replace(QUICK_SEARCH if args.quick else Search(), max_rows=args.max_rows)
+    search = QUICK_SEARCH if args.quick else Search()
+    space = {**search.space, "trees_per_round": (args.trees_per_round,)}
+    search = replace(search, space=space, max_rows=args.max_rows)
     return training.train(workspace, search).table(workspace.spark)
 
 
@@ -314,6 +316,7 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train)
     train.add_argument("--quick", action="store_true", help="a small search")
     train.add_argument("--max-rows", type=int, help="fit on a sample of about this many rows")
+    train.add_argument("--trees-per-round", type=int, default=1, help="trees grown side by side")
     command("score", _score).add_argument("--requests", help="a Parquet table of requests")
 
     database = command("publish", _publish)

@@ -1,9 +1,9 @@
 """Finding and redacting e-mail addresses, IP addresses, card numbers and phone numbers.
 
-The detectors read a text twice: as written, and with its disguises undone. Spans of the second
-reading are mapped back, so all offsets count code points of the original text. Time is linear in
-the text's length, and nothing is shuffled. One vectorised search first sets aside the texts that
-have nothing to make an identifier from.
+The detectors read a text twice: as written, and with its disguises undone. The second reading also
+parts numbers that run into each other. Its spans are mapped back, so all offsets count code points
+of the original text. Time is linear in the text's length, and nothing is shuffled. One vectorised
+search first sets aside the texts that have nothing to make an identifier from.
 """
 
 import re
@@ -28,6 +28,13 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+# A major issuer's card as people write it: in one block, or in groups of 4-4-4-4 or 4-6-5.
+_CARD_LAYOUT = re.compile(
+    r"(?<![0-9])(?=((?:2[2-7]|[3-6][0-9])[0-9]{2}"
+    r"(?:[0-9]{9,15}|([ -])(?:[0-9]{4}\2[0-9]{4}\2[0-9]{4}|[0-9]{6}\2[0-9]{5})))(?![0-9]))"
+)
+# As many of a phone number's digits as are allowed and end before a space.
+_PHONE_START = re.compile(r"\+[0-9](?:[ ().-]{0,3}[0-9]){8,14}(?=[.)]? )")
 
 _SPANS_SQL = "array<struct<kind: string, start: int, end: int, disguised: boolean>>"
 _SPANS_ARROW = pa.list_(
@@ -50,9 +57,10 @@ def personal_spans(text: Column | str) -> Column:
     """The text's `Span`s, ordered by start and then as in `KINDS`.
 
     Of each kind, the leftmost matches that do not overlap are tested, and one that fails its test
-    is dropped whole. Spans of different kinds may overlap. A span is `disguised` if only the second
-    reading found it. Null and empty texts have no spans; long ones are read whole. Repeated rows
-    each get their spans, an empty table gives none, and other columns play no part.
+    is dropped whole. A span is `disguised` if only the second reading found it, in disguise or next
+    to another number. Such spans, and those of different kinds, may overlap. Null and empty texts
+    have no spans; long ones are read whole. Repeated rows each get their spans, an empty table
+    gives none, and other columns play no part.
     """
 
     def kernel(texts: pa.Array) -> pa.Array:
@@ -82,10 +90,12 @@ def may_identify(texts: pa.Array) -> list[bool | None]:
 def find_spans(text: str) -> list[Span]:
     """The spans of one text, as `personal_spans` describes them."""
     plain, spans = PlainText(text), []
+    adjoining = {"card": _adjoining_cards(plain.text), "phone": _adjoining_phones(plain.text)}
     for kind, detect in zip(KINDS, (_emails, _ip_addresses, _cards, _phones), strict=True):
         written = list(detect(text))
         spans += [Span(kind, start, end, False) for start, end in written]
-        for found in detect(plain.text) if plain.text != text else ():
+        uncovered = detect(plain.text) if plain.text != text else ()
+        for found in (*uncovered, *adjoining.get(kind, ())):
             start, end = plain.source_span(*found)
             before = bisect_right(written, (start, len(text)))
             if not before or written[before - 1][1] < end:
@@ -126,14 +136,35 @@ def _ip_addresses(text: str) -> Iterator[tuple[int, int]]:
 
 
 def _cards(text: str) -> Iterator[tuple[int, int]]:
-    for match in _CARD.finditer(text):
-        digits = _digits(match[0])
-        if 12 <= len(digits) <= 19 and _passes_luhn(digits):
-            yield match.span()
+    return (match.span() for match in _CARD.finditer(text) if _is_card(match[0]))
 
 
 def _phones(text: str) -> Iterator[tuple[int, int]]:
-    return (match.span() for match in _PHONE.finditer(text) if 9 <= len(_digits(match[0])) <= 15)
+    return (match.span() for match in _PHONE.finditer(text) if _is_phone(match[0]))
+
+
+def _adjoining_cards(text: str) -> Iterator[tuple[int, int]]:
+    """Cards in a run of numbers that is no card as a whole."""
+    for run in _CARD.finditer(text):
+        if not _is_card(run[0]):
+            layouts = _CARD_LAYOUT.finditer(text, *run.span())
+            yield from (layout.span(1) for layout in layouts if _is_card(layout[1]))
+
+
+def _adjoining_phones(text: str) -> Iterator[tuple[int, int]]:
+    """Phone numbers that the number after them makes too long."""
+    for run in _PHONE.finditer(text):
+        if not _is_phone(run[0]) and (start := _PHONE_START.match(text, *run.span())):
+            yield start.span()
+
+
+def _is_card(number: str) -> bool:
+    digits = _digits(number)
+    return 12 <= len(digits) <= 19 and _passes_luhn(digits)
+
+
+def _is_phone(number: str) -> bool:
+    return 9 <= len(_digits(number)) <= 15
 
 
 def _digits(text: str) -> str:

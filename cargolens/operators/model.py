@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cargolens.errors import MissingDataError
 from cargolens.functions.draws import DEFAULT_SEED, random_fraction
+from cargolens.operators.boosting import fit_in_rounds
 from cargolens.operators.evaluation import predicted_class
 from cargolens.operators.features import MODEL_FEATURES, TARGET
 from cargolens.operators.sampling import ClassSizes
@@ -27,7 +28,11 @@ _SHALLOW_DEPTH = 8
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """`subsample` is the share of rows per tree, and `feature_share` that of features per split."""
+    """`subsample` is the share of rows per tree, and `feature_share` that of features per split.
+
+    The trees of one round are fitted to the same gradients, in the passes that a single tree would
+    take. That suits low learning rates: `learning_rate * trees_per_round` should not exceed 0.5.
+    """
 
     trees: int = 1000
     max_depth: int = 8
@@ -36,6 +41,7 @@ class BoostingSettings:
     feature_share: float = 0.3
     min_leaf_rows: int = 1
     seed: int = DEFAULT_SEED
+    trees_per_round: int = 1
 
 
 # Trains in seconds. Meant for trials and interactive work.
@@ -144,7 +150,11 @@ class TrainingSet:
             cacheNodeIds=settings.max_depth > _SHALLOW_DEPTH,
             seed=settings.seed,
         )
-        ensemble = _with_model_columns(classifier).fit(self.examples)
+        classifier = _with_model_columns(classifier)
+        if settings.trees_per_round > 1:
+            ensemble = fit_in_rounds(classifier, self.examples, settings.trees_per_round)
+        else:
+            ensemble = classifier.fit(self.examples)
         return DelayModel(ensemble, self.features, settings)
 
 

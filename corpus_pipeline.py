@@ -12,7 +12,7 @@ from cargolens.llm import mixing, pii
 from cargolens.llm.bpe import Tokenizer, read_ranks
 from cargolens.llm.jaccard_join import JaccardJoin
 from cargolens.llm.language_id import fit_language_model, keep_identified
-from cargolens.llm.tables import read_table
+from cargolens.llm.tables import read_table, spread_over_cores
 from cargolens.sources.scratch import materialize
 
 
@@ -79,7 +79,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, with a Parquet table in shared storage between each two."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = spread_over_cores(read_table(spark, sf_dir, "documents"))
     *earlier, (_, last) = STAGES
     for _, stage in earlier:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -130,3 +130,19 @@ def test_the_query_on_sample_and_odd_texts(spark, small_dir, tmp_path):
     disguised = (-1, 0, 0, 0, 0, hashlib.sha256().hexdigest(), "email:0:9", 1)
     expected = [(at, *summary(text)) for at, text in enumerate(texts)]
     assert_same_rows(queries.find_personal_data(spark, folder), [*expected, disguised])
+
+
+def test_numbers_that_run_into_each_other_are_redacted(spark):
+    # The numbers are made up for the test.
+    redacted = {
+        "4111111111111111 5500000000000004": "[CARD] [CARD]",
+        "order 7536784127813051 4111-1111-1111-1111": "order 7536784127813051 [CARD]",
+        "3782 822463 10005 192.0.2.1": "[CARD] [IP]",
+        "+1 (826) 555-0181 4111111111111111": "[PHONE] [CARD]",
+        "+44 20 7946 0958. 198.51.100.7": "[PHONE]. [IP]",
+        "４111111111111111 5500000000000004": "[CARD] [CARD]",
+    }
+    harmless = [" ".join(map(str, range(1900, 2100))), "+1234567890123456789 0", "4" * 40]
+    docs = corpus.documents(spark, [*redacted, *harmless])
+    found = [text for (text,) in docs.select(pii.redact("text")).collect()]
+    assert found == [*redacted.values(), *harmless]
