@@ -79,6 +79,11 @@ def spelled_digits(text: str) -> Iterator[Edit]:
                 yield Edit(*word.span(), sign)
 
 
+def is_digit_name(text: str) -> bool:
+    """Whether a text is a single spelled digit, apart from the marks that group a number."""
+    return text.strip(" ().-").lower() in _DIGITS
+
+
 def separators(text: str) -> Iterator[Edit]:
     """Forms such as `[at]`, `(.)` and ` dot ` become the sign that they stand for."""
     if any(sign in text for sign in "[({<@") or " dot " in text.lower():

@@ -8,8 +8,8 @@ search first sets aside the texts that have nothing to make an identifier from.
 
 import re
 import string
-from bisect import bisect_right
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cargolens.llm.batches import apply_kernel, as_text
-from cargolens.llm.deobfuscation import DISGUISE_HINT, PlainText
+from cargolens.llm.deobfuscation import DISGUISE_HINT, PlainText, is_digit_name
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -97,12 +97,21 @@ def find_spans(text: str) -> list[Span]:
         uncovered = detect(plain.text) if plain.text != text else ()
         for found in (*uncovered, *adjoining.get(kind, ())):
             start, end = plain.source_span(*found)
-            before = bisect_right(written, (start, len(text)))
-            if not before or written[before - 1][1] < end:
+            if not _is_among(written, text, start, end):
                 spans.append(Span(kind, start, end, True))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
 
+def _is_among(written: Sequence[tuple[int, int]], text: str, start: int, end: int) -> bool:
+    """Whether a span adds nothing to a written one, or only an everyday word such as "one"."""
+    earlier = bisect_left(written, (end,))
+    if not earlier or written[earlier - 1][1] <= start:
+        return False
+    written_start, written_end = written[earlier - 1]
+    added = text[start:written_start], text[written_end:end]
+    return all(is_digit_name(part) for part in added if part)
+
+
 def _with_spans(texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
     for text, is_suspect in zip(texts.to_pylist(), may_identify(texts)):
         yield text, find_spans(text) if is_suspect else []
