@@ -7,6 +7,7 @@ The network is fitted on a bounded sample, and then travels with the tasks: abou
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,33 +36,46 @@ class LanguageModel:
     languages: tuple[str, ...]
     weights: gru.Weights
 
-    def predict(self, text: Column | str) -> Column:
+    def predict(self, text: Column | str, allow_mixed: bool = False) -> Column:
         """The text's most probable `lang`, and its pooled probability as `score`.
 
+        With `allow_mixed`, every window adds its own most probable language to the score, so a text
+        in several learned languages scores as high as a text in one.
+
         A tie goes to the language that sorts first. A text that is null or has no letter is `und`
         with score 0, and so is every text if no language was learned. Long texts are read whole.
         Repeated rows each get their answer, an empty table gives none, and no other column is read.
         """
-        return apply_kernel(self._predict, as_text(text), "lang string, score double")
+        kernel = partial(self._predict, allow_mixed=allow_mixed)
+        return apply_kernel(kernel, as_text(text), "lang string, score double")
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The pooled probabilities by text and language."""
+        return self._pool(texts)[0]
+
+    def _pool(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, the mean probability of each language, and that of each window's best."""
         windows, owners = _windows(_folded(texts))
-        sums = np.zeros((len(texts), len(self.languages)))
+        sums, peaks = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for start in range(0, len(windows), WINDOWS_AT_ONCE):
-            batch = np.ascontiguousarray(windows[start : start + WINDOWS_AT_ONCE].T)
+            part = slice(start, start + WINDOWS_AT_ONCE)
+            batch = np.ascontiguousarray(windows[part].T)
             labelled = gru.label_positions(self.weights, batch)
             pooled = np.einsum("plw,pw->wl", labelled, _is_letter(batch).astype(labelled.dtype))
-            np.add.at(sums, owners[start : start + WINDOWS_AT_ONCE], pooled)
-        return sums / np.maximum(sums.sum(axis=1, keepdims=True), np.finfo(float).tiny)
+            np.add.at(sums, owners[part], pooled)
+            np.add.at(peaks, owners[part], pooled.max(axis=1))
+        letters = np.maximum(sums.sum(axis=1), np.finfo(float).tiny)
+        return sums / letters[:, None], peaks / letters
 
-    def _predict(self, texts: pa.Array) -> pa.Array:
-        scores = np.zeros((len(texts), 1 + len(self.languages)))
+    def _predict(self, texts: pa.Array, allow_mixed: bool) -> pa.Array:
+        choices, scores = np.zeros(len(texts), int), np.zeros(len(texts))
         if self.languages:
-            has_letter = pc.match_substring_regex(texts, r"\pL")
-            scores[has_letter.to_numpy(False), 1:] = self.probabilities(texts.filter(has_letter))
-        names = pa.array([UNDETERMINED, *self.languages]).take(scores.argmax(axis=1))
-        return pa.StructArray.from_arrays([names, scores.max(axis=1).round(4)], ["lang", "score"])
+            has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(False)
+            shares, peaks = self._pool(texts.filter(has_letter))
+            choices[has_letter] = 1 + shares.argmax(axis=1)
+            scores[has_letter] = peaks if allow_mixed else shares.max(axis=1)
+        names = pa.array([UNDETERMINED, *self.languages]).take(choices)
+        return pa.StructArray.from_arrays([names, scores.round(4)], ["lang", "score"])
 
 
 def fit_language_model(
@@ -101,9 +115,13 @@ def keep_identified(
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
     text_column: str = "text",
+    allow_mixed: bool = False,
 ) -> DataFrame:
-    """The rows, unchanged, whose text reaches `min_score` in a wanted language: by default, any."""
-    found = model.predict(column(text_column))
+    """The rows, unchanged, whose text reaches `min_score` in a wanted language: by default, any.
+
+    With `allow_mixed`, passages in the other learned languages count towards the score.
+    """
+    found = model.predict(column(text_column), allow_mixed)
     wanted = list(model.languages if languages is None else languages)
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
 

@@ -17,12 +17,12 @@ from cargolens.sources.scratch import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are not mostly in one of the languages that the labels name.
+    """Drop the documents that are not mostly in the languages that the labels name.
 
-    Texts that are null or have no letter go. A row without a label is judged like any other, and
-    repeated rows stay or go together. If no row has a label, none stays.
+    A text may switch between them. Texts that are null or have no letter go. A row without a label
+    is judged like any other, and repeated rows stay or go together. Without any label, none stays.
     """
-    return keep_identified(docs, fit_language_model(docs))
+    return keep_identified(docs, fit_language_model(docs), allow_mixed=True)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -59,6 +59,13 @@ def test_filtering_keeps_rows_unchanged(spark, model):
     assert keep_identified(docs, model, ["up"], min_score=0.8).collect() == docs.collect()[:1]
 
 
+def test_a_text_in_two_learned_languages_can_be_kept(spark, model):
+    docs = documents(spark, [UP * 90 + DOWN * 90, UP * 9, "123", None])
+    assert keep_identified(docs, model, min_score=0.8).collect() == docs.collect()[1:2]
+    kept = keep_identified(docs, model, min_score=0.8, allow_mixed=True)
+    assert kept.collect() == docs.collect()[:2]
+
+
 @pytest.mark.parametrize("label, expected", [(None, ("und", 0.0)), ("up", ("up", 1.0))])
 def test_fewer_than_two_languages(spark, label, expected):
     docs = corpus.table(spark, "text string, lang string", [(UP, label)])
