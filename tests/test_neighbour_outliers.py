@@ -39,3 +39,17 @@ def outlier_visits(monkeypatch):
 def test_outliers_visit_few_cells_for_their_exact_neighbours(spark, points, outlier_visits):
     assert search(spark, range(ROWS), points, cell_points=50) == brute_force(range(ROWS), points)
     assert np.median(outlier_visits) <= 2
+
+
+def test_visitors_that_are_equally_far_from_a_whole_cell_need_little_memory():
+    vectors = np.random.default_rng(1).normal(size=(ROWS, 2)).tolist()
+    cell = Cell(pa.table({"row_id": range(ROWS), "vector": vectors}), CellSearch(5, 0.0, 0))
+    far = {"row_id": range(-1000, 0), "vector": [[1e30, 0.0]] * 1000, "radius": [np.inf] * 1000}
+    tracemalloc.start()
+    try:
+        answers = cell.nearest(pa.record_batch(far))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert answers["neighbour_row_id"].to_pylist() == [0, 1, 2, 3, 4] * 1000
+    assert peak < 60e6
