@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cargolens import schemas
+from cargolens.functions.sql_text import derive
 from cargolens.operators.ingestion import HEADER
 from cargolens.session import small_table
+from cargolens.sources.scratch import materialize
 from cargolens.sources.weather_service import RecordedWeather
 
 NAN = float("nan")
 INF = float("inf")
+WIDE_ROW_BYTES = 1024
 
 
 def shipment(row_id: int, **changes) -> dict:
@@ -88,6 +91,14 @@ def raw_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
     return frame(spark, schemas.RAW_SHIPMENTS, rows)
 
 
+def wide_shipments(spark: SparkSession, row_ids: range, **changes: str) -> DataFrame:
+    """Stored rows like `shipment`, with a status that does not compress and SQL `changes`."""
+    digests = [f"sha2(concat(id, '-', {part}), 512)" for part in range(WIDE_ROW_BYTES // 128)]
+    own = {"row_id": "id", "order_id": "double(id)", "order_status": " || ".join(digests)}
+    rows = spark.range(row_ids.start, row_ids.stop, 1, 2).join(raw_table(spark, [shipment(0)]))
+    return materialize(derive(rows, **own | changes).select(*schemas.RAW_SHIPMENTS.names))
+
+
 def recorded(spark: SparkSession, responses: Iterable[dict]) -> RecordedWeather:
     return RecordedWeather(frame(spark, schemas.WEATHER_RESPONSES, responses))
 

@@ -6,7 +6,8 @@ from cargolens.errors import MissingDataError
 from cargolens.operators import cleaning
 from cargolens.plans import staging
 from cargolens.schemas import CLEANED_SHIPMENTS
-from tests.builders import NAN, by_key, raw_table, shipment
+from tests.builders import NAN, WIDE_ROW_BYTES, by_key, raw_table, shipment, wide_shipments
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +75,17 @@ def test_each_removed_row_has_its_first_reason(raw):
     assert by_key(rejected, "row_id", "order_id")[2] == 1.9
 
 
+def test_sound_rows_are_not_shuffled_to_find_the_removed_ones(spark, as_if_large):
+    faults = {"order_id": "double(id % 1999)", "sales": "if(id = 7, NULL, 100D)"}
+    raw = wide_shipments(spark, range(2000), customer_id="double(NULL)", **faults)
+    rejected = cleaning.rejected_shipments(raw, cleaning.ProfitFences(0.0, 20.0))
+    assert shuffled_bytes(spark, rejected.collect) < 0.2 * 2000 * WIDE_ROW_BYTES
+    assert by_key(rejected, "row_id", "reason", "first_row_id") == {
+        7: ("missing_required", None),
+        1999: ("duplicate", 0),
+    }
+
+
 def test_the_job_reports_what_each_rule_removed(workspace, raw):
     staging.clean(workspace, raw)
     assert workspace.staging.read("cleaned").count() == 4
