@@ -5,6 +5,11 @@ are permuted rather than hashed, so no two ever share a pseudonym. Locations are
 area. Columns keep their types, so all jobs run on a masked copy. Masking needs no shuffle.
 """
 
+import hashlib
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,12 +40,16 @@ _HALF = 2**26
 def mask(rows: DataFrame, secret: str) -> DataFrame:
     """Mask those sensitive columns that the rows have. Missing values stay missing.
 
-    The secret enters as a row of data and not as a literal, so plans and event logs lack it.
+    The secret travels as data and never as a literal, so plans and event logs lack it.
     """
     if len(secret) < MIN_SECRET_LENGTH:
         raise ConfigurationError(f"the masking secret needs {MIN_SECRET_LENGTH} or more characters")
+    ids = [name for name in rows.columns if MASKING_RULES.get(name) == "id_pseudonym"]
+    if ids:
+        blocks = F.array(*[F.coalesce(_id_parts(name)[1], F.lit(0)) for name in ids])
+        rows = rows.withColumn("_permuted", _permutation(f"{secret}:")(blocks))
     maskers = {
-        "id_pseudonym": lambda name: _id_pseudonym(whole_number(f"double({name})")),
+        "id_pseudonym": lambda name: _id_pseudonym(name, F.col("_permuted")[ids.index(name)]),
         "name_pseudonym": lambda name: F.concat(F.lit("place-"), _digest(F.col(name), 32)),
         "postal_area": lambda name: whole_number(f"{name} / 1000") * 1000.0,
         "whole_degrees": lambda name: round_half_even(name, 0),
@@ -51,24 +60,45 @@ def mask(rows: DataFrame, secret: str) -> DataFrame:
         if name in MASKING_RULES
     }
     key = small_table(rows.sparkSession, [[f"{secret}:"]], schema_of(key=TEXT)).scalar()
-    return rows.withColumn("_key", key).withColumns(masked).drop("_key")
+    return rows.withColumn("_key", key).withColumns(masked).drop("_key", "_permuted")
 
 
-def _id_pseudonym(identifier: Column) -> Column:
-    """Permute the 52 lowest bits that a double can hold of the id, with a Feistel network."""
+def _id_parts(name: str) -> tuple[Column, Column, Column]:
+    """An id, the 52 lowest bits that a double can hold of it, and the value of the last bit."""
+    identifier = whole_number(f"double({name})")
     bits = F.length(F.bin(F.greatest(identifier, F.bitwise_not(identifier))))
-    unit = F.pow(2, F.greatest(bits - 53, F.lit(0))).cast("long")
-    low = F.pmod(_quotient(identifier, unit), F.lit(_HALF**2))
+    large_unit = F.pow(2, F.greatest(bits - 53, F.lit(0))).cast("long")
+    unit = F.when(F.abs(F.col(name).cast("double")) < 2.0**53, 1).otherwise(large_unit)
+    return identifier, F.pmod(_quotient(identifier, unit), F.lit(_HALF**2)), unit
 
-    def next_round(block: Column, number: Column) -> Column:
-        left, right = _quotient(block, F.lit(_HALF)), block % _HALF
-        noise = F.conv(_digest((number * _HALF + right).cast("string"), 7), 16, 10).cast("long")
-        return right * _HALF + (left + noise) % _HALF
 
-    permuted = F.aggregate(F.sequence(F.lit(1), F.lit(_FEISTEL_ROUNDS)), low, next_round)
+def _id_pseudonym(name: str, permuted: Column) -> Column:
+    identifier, low, unit = _id_parts(name)
     return identifier + (permuted - low) * unit
 
 
+def _permutation(key: str) -> Callable[[Column], Column]:
+    """A Feistel network over lists of 52-bit blocks. A batch's equal blocks are permuted once."""
+
+    def permute(blocks: pa.Array) -> pa.Array:
+        keyed = hashlib.sha256(key.encode())
+
+        def digest(number: int) -> bytes:
+            state = keyed.copy()
+            state.update(b"%d" % number)
+            return state.digest()
+
+        distinct, places = np.unique(blocks.values.to_numpy(), return_inverse=True)
+        left, right = np.divmod(distinct, _HALF)
+        for step in range(1, _FEISTEL_ROUNDS + 1):
+            digests = b"".join(map(digest, (step * _HALF + right).tolist()))
+            first_28_bits = np.frombuffer(digests, ">u4")[::8] >> 4
+            left, right = right, (left + first_28_bits) % _HALF
+        return pa.ListArray.from_arrays(blocks.offsets, (left * _HALF + right)[places])
+
+    return F.arrow_udf(permute, "array<bigint>")
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 

@@ -47,29 +47,31 @@ def masking_report(masked: Workspace) -> DataFrame:
     coarsened location shows how far it narrows a customer down.
     """
     values = [
-        release.read(table)
-        .select(*[F.col(name).cast("string") for name in sensitive])
-        .unpivot([], sensitive, "column_name", "value")
-        .withColumn("table_name", F.lit(table))
+        _value_counts(release.read(table), name).withColumn("table_name", F.lit(table))
         for release in filter(None, (layer.latest() for layer in _layers(masked)))
         for table in release.schemas
-        if (sensitive := [name for name in release.schema(table).names if name in MASKING_RULES])
+        for name in release.schema(table).names
+        if name in MASKING_RULES
     ]
     rules = F.create_map(*[F.lit(text) for rule in MASKING_RULES.items() for text in rule])
-    masked_rows = F.when(F.col("value").isNotNull(), F.col("count"))
+    masked_rows = F.when(F.col("is_value"), F.col("count"))
     return (
         reduce(DataFrame.unionByName, values)
-        .groupBy("table_name", "column_name", "value")
-        .count()
         .groupBy("table_name", "column_name", rules[F.col("column_name")].alias("rule"))
         .agg(
             F.sum("count").alias("row_count"),
             F.coalesce(F.sum(masked_rows), F.lit(0)).alias("masked_values"),
-            F.count("value").alias("distinct_values"),
+            F.count_if("is_value").alias("distinct_values"),
             F.min(masked_rows).alias("smallest_group"),
         )
     )
 
 
+def _value_counts(rows: DataFrame, name: str) -> DataFrame:
+    """How often each value of a column occurs. They are counted in their own type, not as text."""
+    counts = rows.groupBy(name).count().select("count", F.isnotnull(name).alias("is_value"))
+    return counts.withColumn("column_name", F.lit(name))
+
+
 def _layers(workspace: Workspace) -> list[Dataset]:
     return [workspace.raw, workspace.cleaned, workspace.enriched, workspace.warehouse]
