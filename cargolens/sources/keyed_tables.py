@@ -15,7 +15,8 @@ from cargolens.operators.ordering import Ordering, first_per_key
 from cargolens.sources.catalog import column_list
 from cargolens.sources.datasets import Dataset, Draft, Release
 
-BUCKET_BYTES = 2**27
+# One task sorts a whole bucket, whose rows take about ten times their stored size in memory.
+BUCKET_BYTES = 2**22
 
 _BASE, _CHANGES = "base", "changes"
 

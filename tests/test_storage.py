@@ -166,6 +166,14 @@ def test_changes_too_large_to_broadcast_leave_the_base_unshuffled(
     assert by_key(merged, "key", "value") == dict.fromkeys(range(10_000), 5) | {0: 9, None: 1}
 
 
+def test_a_base_of_some_megabytes_is_shared_among_tasks(spark, workspace):
+    table = KeyedTable(workspace.dataset("texts"), ["id"])
+    text = " || ".join(f"sha2(string(id * 8 + {part}), 512)" for part in range(8))
+    table.upsert(materialize(spark.range(16_000).selectExpr("id", f"{text} AS text")))
+    buckets = table.read().groupBy(F.input_file_name()).count()
+    assert max(size for _, size in buckets.collect()) < 6000
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     for file in materialize(spark.range(3)).inputFiles():
         assert Path(shared_folder(spark).removeprefix("file:")).parent.as_posix() in file
