@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from cargolens.errors import ConflictError
 from cargolens.operators import cleaning, merging, weather
 from cargolens.operators.dimensions import DIMENSIONS, TIME, observed_days
-from cargolens.operators.lookups import without_keys
-from cargolens.operators.ordering import first_per_key, last_row_id
+from cargolens.operators.lookups import size_in_bytes, without_keys
+from cargolens.operators.ordering import last_row_id, without_later_copies
 from cargolens.operators.star import FACT, Star
 from cargolens.plans import staging, warehouse
 from cargolens.plans.staging import LookupPolicy
@@ -51,9 +51,9 @@ def current_order_lines(workspace: Workspace) -> KeyedTable:
 
 def start_order_lines(workspace: Workspace, raw: DataFrame) -> None:
     """Fill `current_order_lines` with the first row of each order line."""
-    lines = first_per_key(cleaning.standard_ids(raw), ORDER_LINE_KEY)
+    lines = without_later_copies(cleaning.standard_ids(raw), ORDER_LINE_KEY)
     unchanged = lines.select(*SOURCE_COLUMNS, F.lit("unchanged").alias("outcome"))
-    current_order_lines(workspace).replace(unchanged)
+    current_order_lines(workspace).replace(unchanged, size_in_bytes(raw))
 
 
 def merge_order_lines(workspace: Workspace, export: DataFrame) -> DataFrame:

@@ -36,10 +36,10 @@ class KeyedTable:
     precedence: Ordering = ()
     max_change_sets: int = 16
 
-    def replace(self, rows: DataFrame) -> None:
-        """Start over from rows that have one row per key."""
+    def replace(self, rows: DataFrame, stored_bytes: int | None = None) -> None:
+        """Start over from rows that have one row per key, of about the given size if known."""
         draft = self.dataset.rebuild()
-        self._write_base(draft, self._tagged(rows, draft))
+        self._write_base(draft, self._tagged(rows, draft), stored_bytes)
         draft.publish()
 
     def upsert(self, changes: DataFrame) -> None:
@@ -98,9 +98,9 @@ class KeyedTable:
         parts = [f"{key} + 0D AS {key}" if types[key] == "double" else key for key in self.keys]
         return rows.withColumn("_key", F.expr(f"to_json(struct({', '.join(parts)}))"))
 
-    def _write_base(self, draft: Draft, rows: DataFrame) -> None:
+    def _write_base(self, draft: Draft, rows: DataFrame, stored_bytes: int | None = None) -> None:
         most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        buckets = max(1, min(most, math.ceil(size_in_bytes(rows) / BUCKET_BYTES)))
+        buckets = max(1, min(most, math.ceil((stored_bytes or size_in_bytes(rows)) / BUCKET_BYTES)))
         writer = rows.repartition(buckets, "_key").write.bucketBy(buckets, "_key")
         with self._catalog_entry() as name:
             writer.saveAsTable(name, "parquet", path=draft.reserve(_BASE, rows.schema))
