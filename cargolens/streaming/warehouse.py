@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from cargolens.errors import ConflictError
 from cargolens.operators import cleaning
 from cargolens.operators.dimensions import DIMENSIONS, TIME, Dimension, observed_days
-from cargolens.operators.lookups import without_keys
-from cargolens.operators.ordering import first_per_key
+from cargolens.operators.lookups import fits_broadcast, join_on, without_keys
 from cargolens.operators.star import FACT, FACT_DATE, build_fact
 from cargolens.plans.warehouse import publish_empty_star, publish_star, with_load_time
 from cargolens.plans.workspace import Workspace
@@ -56,12 +55,26 @@ def load_star(
     return for_each_batch(raw, take_in, state.path, read_fact)
 
 
+def _added_and_removed(lines: KeyedTable, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound rows that enter the star, and the ids and days of those that they displace.
+
+    Ids alone settle which row of an order line is first, so whole rows need not be sorted for it.
+    """
+    sound = cleaning.survivors(arrived)
+    if not lines.dataset.latest():
+        return sound, sound.limit(0)
+    stored = lines.matching(arrived).select(*ORDER_LINE_KEY, "row_id", "reason", FACT_DATE)
+    newcomers = arrived.selectExpr(*ORDER_LINE_KEY, "row_id AS new_row_id")
+    rivals = materialize(join_on(stored, newcomers, ORDER_LINE_KEY, "inner").drop(*ORDER_LINE_KEY))
+    beaten = rivals.where("new_row_id >= row_id").selectExpr("new_row_id AS row_id")
+    added = sound.join(beaten, "row_id", "anti")
+    removed = cleaning.survivors(rivals.where("new_row_id < row_id"))
+    return added if fits_broadcast(beaten) else materialize(added), removed
+
+
 def _apply(draft: Draft, lines: KeyedTable, arrived: DataFrame) -> dict[str, DataFrame]:
     """Write the star's next tables. The stored rows are read only if a late row displaces one."""
-    rivals = materialize(lines.matching(arrived)) if lines.dataset.latest() else arrived.limit(0)
-    firsts = first_per_key(arrived.unionByName(rivals), ORDER_LINE_KEY)
-    added = materialize(cleaning.survivors(firsts.join(rivals, "row_id", "anti")))
-    removed = materialize(cleaning.survivors(rivals.join(firsts, "row_id", "anti")))
+    added, removed = _added_and_removed(lines, arrived)
     ship_months = removed.select(F.year(FACT_DATE) * 100 + F.month(FACT_DATE)).distinct()
     months = [month for (month,) in ship_months.collect()]
 

@@ -17,6 +17,7 @@ from cargolens.streaming.jobs import upserting
 from cargolens.streaming.replay import replay
 from cargolens.streaming.warehouse import load_star
 from tests.builders import (
+    WIDE_ROW_BYTES,
     by_key,
     frame,
     instant,
@@ -24,9 +25,11 @@ from tests.builders import (
     response,
     shipment,
     weather_body,
+    wide_shipments,
     write_export,
 )
 from tests.comparison import assert_same_rows
+from tests.shuffles import shuffled_bytes
 
 
 @pytest.fixture
@@ -144,6 +147,14 @@ def test_a_streamed_star_keeps_its_keys_through_late_rows_and_a_crash(
     assert workspace.warehouse.current().number == 2
 
 
+def test_a_batch_is_not_shuffled_again_to_find_the_rows_that_it_adds(spark, workspace):
+    stream, fences = replay(wide_shipments(spark, range(2000)), 1), cleaning.ProfitFences(0.0, 20.0)
+    job = load_star(workspace, stream, fences, recorded(spark, [response(1)]))
+    # Once each to drop its own copies, to store its order lines and to lay out its facts by month.
+    assert shuffled_bytes(spark, job.catch_up) < 3.8 * 2000 * WIDE_ROW_BYTES
+    assert job.read().count() == 2000
+
+
 def test_an_older_reading_never_replaces_a_newer_one(spark, workspace, deliver):
     entries = [{"latitude": latitude, "longitude": 2.0, "temp": 0.0} for latitude in (1.0, 5.0)]
     staging.seed_weather_cache(workspace, frame(spark, schemas.WEATHER_CACHE, entries))
