@@ -41,6 +41,13 @@ def test_outliers_visit_few_cells_for_their_exact_neighbours(spark, points, outl
     assert np.median(outlier_visits) <= 2
 
 
+def test_outliers_with_categories_visit_few_cells(spark, points, outlier_visits):
+    points, codes = points.round(), np.arange(ROWS) % 5
+    found = search(spark, range(ROWS), np.c_[points, codes / 4], cell_points=50, codes=1)
+    assert found == brute_force(range(ROWS), np.c_[points, np.eye(5)[codes][:, 1:]])
+    assert np.median(outlier_visits) <= 2
+
+
 def test_visitors_that_are_equally_far_from_a_whole_cell_need_little_memory():
     vectors = np.random.default_rng(1).normal(size=(ROWS, 2)).tolist()
     cell = Cell(pa.table({"row_id": range(ROWS), "vector": vectors}), CellSearch(5, 0.0, 0))
