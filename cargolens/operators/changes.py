@@ -1,6 +1,7 @@
 """What differs between two loads of the star. Rows that were merely renumbered do not."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from cargolens.functions.sql_text import literal
 from cargolens.operators.dimensions import DIMENSIONS, TIME, TIME_TYPES
+from cargolens.operators.lookups import mark_candidates
 from cargolens.operators.star import FACT, MEASURES, Star
 from cargolens.schemas import ORDER_LINE_KEY
+from cargolens.sources.scratch import materialize
 
 
 class Load(NamedTuple):
@@ -25,11 +28,19 @@ def star_changes(old: Load, new: Load) -> DataFrame:
     Facts are matched by their order line and members by their natural key, which `natural_key`
     gives as JSON. A fact's key differs if it names another member. Nulls equal each other.
     """
-    before, after = _comparable_tables(old), _comparable_tables(new)
+    later_lines = _lines(new).withColumnRenamed("row_id", "new_row_id")
+    pairs = materialize(_lines(old).join(later_lines, "line").drop("line"))
+    before = _comparable_tables(old, pairs.select("row_id"))
+    after = _comparable_tables(new, pairs.selectExpr("new_row_id AS row_id"))
     return reduce(DataFrame.unionByName, [_compare(n, before[n], after[n]) for n in before])
 
 
-def _comparable_tables(load: Load) -> dict[str, DataFrame]:
+def _lines(load: Load) -> DataFrame:
+    return load.enriched.selectExpr("row_id", f"struct({', '.join(ORDER_LINE_KEY)}) AS line")
+
+
+def _comparable_tables(load: Load, paired: DataFrame) -> dict[str, DataFrame]:
+    """Only the facts that are `paired` with one of the other load need their values and members."""
     tables = load.star.tables
     comparable = {
         d.name: _comparable(tables[d.name], d.key, d.natural_key, _plain(d.attributes))
@@ -38,8 +49,12 @@ def _comparable_tables(load: Load) -> dict[str, DataFrame]:
     calendar = _plain(TIME_TYPES.keys() - {"date_key"})
     comparable[TIME] = _comparable(tables[TIME], "date_key", ["order_date"], calendar)
 
-    facts = load.star.facts(*[name for d in DIMENSIONS for name in d.natural_key])
-    lines = load.enriched.selectExpr("row_id", f"struct({', '.join(ORDER_LINE_KEY)}) AS line")
+    marked = mark_candidates(load.star.fact, paired, ["row_id"], "_paired")
+    compared = replace(load.star, tables={**tables, FACT: marked.where("_paired")})
+    facts = compared.facts(*[name for d in DIMENSIONS for name in d.natural_key]).unionByName(
+        marked.where("NOT _paired").select("row_id"), allowMissingColumns=True
+    )
+    lines = _lines(load)
     members = {d.key: f"struct({', '.join(d.natural_key)})" for d in DIMENSIONS}
     values = members | _plain(["date_key", *MEASURES])
     comparable[FACT] = _comparable(facts.join(lines, "row_id"), "row_id", ["line.*"], values)
