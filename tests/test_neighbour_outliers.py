@@ -41,6 +41,14 @@ def test_outliers_visit_few_cells_for_their_exact_neighbours(spark, points, outl
     assert np.median(outlier_visits) <= 2
 
 
+def test_outliers_visit_few_cells_for_five_near_neighbours(spark, points, outlier_visits):
+    found = search(spark, range(ROWS), points, cell_points=50, slack=0.5)
+    for row_id, truth in brute_force(range(ROWS), points).items():
+        assert all(near <= 1.5 * true for (near, _), (true, _) in zip(found[row_id], truth))
+        assert len(found[row_id]) == 5
+    assert np.median(outlier_visits) <= 2
+
+
 def test_outliers_with_categories_visit_few_cells(spark, points, outlier_visits):
     points, codes = points.round(), np.arange(ROWS) % 5
     found = search(spark, range(ROWS), np.c_[points, codes / 4], cell_points=50, codes=1)
