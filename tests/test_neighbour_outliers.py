@@ -49,6 +49,17 @@ def test_outliers_visit_few_cells_for_five_near_neighbours(spark, points, outlie
     assert np.median(outlier_visits) <= 2
 
 
+def test_outliers_visit_few_cells_to_be_oversampled(spark, outlier_visits):
+    ratio = f"if(id < {OUTLIERS}, 1e7 + id * 1e5, 0) AS y"
+    rows = spark.range(9000).selectExpr(
+        "id AS row_id", "int(id < 3000) AS is_delayed", "double(id * 617 % 3000) AS x", ratio
+    )
+    samples = sampling.synthetic_rows(rows, ["x", "y"], ["x", "y"])
+    ends = by_key(samples, "parent_row_id", "neighbour_row_id")
+    assert all(0 < abs(ends[parent] - parent) <= 5 for parent in range(OUTLIERS))
+    assert np.median(outlier_visits) <= 2
+
+
 def test_outliers_with_categories_visit_few_cells(spark, points, outlier_visits):
     points, codes = points.round(), np.arange(ROWS) % 5
     found = search(spark, range(ROWS), np.c_[points, codes / 4], cell_points=50, codes=1)
