@@ -12,7 +12,7 @@ from cargolens.schemas import COORDINATES, ORDER_LINE_KEY, READINGS
 from cargolens.sources import exports
 from cargolens.sources.tables import read_table
 from cargolens.streaming import monitoring, scoring, staging, warehouse
-from cargolens.streaming.replay import files_per_batch, replay
+from cargolens.streaming.replay import files_per_batch, replay, replay_table
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,8 @@ def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of an enriched layer that was kept current while the raw rows arrived."""
     raw = inputs.raw_rows(spark, data_dir)
     fences, service = cleaning.measure_fences(raw), inputs.weather_service(spark, data_dir)
-    job = staging.clean_and_enrich(Workspace.temporary(spark), replay(raw), fences, service)
+    arriving = replay_table(spark, data_dir, "raw_shipments")
+    job = staging.clean_and_enrich(Workspace.temporary(spark), arriving, fences, service)
     return job.catch_up().select(
         "row_id",
         *ORDER_LINE_KEY,

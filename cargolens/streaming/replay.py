@@ -2,11 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.sources.files import FILE_STREAM_OPTIONS
 from cargolens.sources.scratch import scratch_path
+from cargolens.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
 
@@ -22,5 +23,18 @@ def replay(rows: DataFrame, batches: int = DEFAULT_BATCHES) -> DataFrame:
     return spark.readStream.schema(rows.schema).options(**options).parquet(folder)
 
 
+def replay_table(
+    spark: SparkSession, data_dir: str, name: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """`replay` for an input table. It is not copied if its files give each batch one per core."""
+    rows = read_table(spark, data_dir, name)
+    files = len(rows.inputFiles())
+    if files < batches * spark.sparkContext.defaultParallelism:
+        return replay(rows, batches)
+    reader = spark.readStream.schema(rows.schema).options(**FILE_STREAM_OPTIONS)
+    paced = reader.option("maxFilesPerTrigger", files_per_batch(files, batches))
+    return paced.parquet(table_path(data_dir, name), recursiveFileLookup=False)
+
+
 def files_per_batch(files: int, batches: int = DEFAULT_BATCHES) -> int:
     return max(1, math.ceil(files / batches))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from cargolens.functions.numbers import null_non_finite
 from cargolens.functions.sql_text import derive
 from cargolens.operators import cleaning, ingestion, weather
-from cargolens.operators.lookups import measured
-from cargolens.operators.ordering import first_per_key
+from cargolens.operators.lookups import frequent_keys, measured
+from cargolens.operators.ordering import first_per_key, without_later_copies
 from cargolens.plans.staging import LookupPolicy, look_up_weather
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import BOOLEAN, COORDINATES, ORDER_LINE_KEY, READINGS, TEXT, schema_of
@@ -80,10 +80,12 @@ def enrich_batch(
 
     The service is asked only for the coordinates of sound rows that the weather cache lacks.
     """
-    assessed = materialize(cleaning.conform(cleaning.assess_order_lines(batch, fences)))
-    wanted = weather.wanted_coordinates(cleaning.survivors(assessed))
+    assessed = materialize(cleaning.conform(cleaning.assess_rows(batch, fences)))
+    firsts = without_later_copies(assessed, ORDER_LINE_KEY)
+    wanted = weather.wanted_coordinates(cleaning.survivors(firsts))
     answers = look_up_weather(workspace, wanted, service, LookupPolicy(use_cache=True))
-    return weather.add_weather(assessed, measured(answers))
+    busy_places = frequent_keys(weather.round_coordinates(assessed), COORDINATES)
+    return weather.add_weather(firsts, measured(answers), busy_places)
 
 
 def seed_weather_cache(workspace: Workspace, cache: DataFrame) -> None:
