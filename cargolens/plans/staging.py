@@ -75,9 +75,10 @@ def clean(workspace: Workspace, raw: DataFrame) -> DataFrame:
     rows_in = raw.count()
     if not rows_in:
         raise MissingDataError("the raw table is empty")
-    fences = cleaning.measure_fences(raw)
+    firsts = cleaning.first_rows(raw)
+    fences = cleaning.fences_of_first_rows(firsts)
     verdicts = Observation()
-    assessed = cleaning.assess_order_lines(raw, fences).observe(
+    assessed = cleaning.assess_rows(firsts, fences).observe(
         verdicts,
         (rows_in - F.count("*")).alias("duplicate"),
         *[F.count_if(F.col("reason") == rule).alias(rule) for rule in cleaning.RULE_REASONS],
