@@ -35,6 +35,16 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     return rows.withColumn(name, parsed).withColumn(name, whole)
 
 
+def with_json_members(rows: DataFrame, document: str, *path: str | int, **keys: str) -> DataFrame:
+    """Add members of the object at a path, each as a document, from a single pass over its text.
+
+    `keys` gives each new column's key in the object.
+    """
+    fields = literal(", ".join(f"{quoted(_MARK + key)} string" for key in keys.values()))
+    members = F.expr(f"from_json({_value_at(document, path)}, {fields})")
+    return rows.select("*", F.inline(F.array(members)).alias(*keys))
+
+
 def json_number(document: str, *path: str | int) -> Column:
     """The number at a path of keys and list positions, as a double; null for any other type."""
     return finite(f"try_cast({_value_at(document, path)} AS DOUBLE)")

@@ -4,7 +4,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.dates import utc_date
-from cargolens.functions.json_values import json_number, json_string, with_json_object
+from cargolens.functions.json_values import (
+    json_number,
+    json_string,
+    with_json_members,
+    with_json_object,
+)
 from cargolens.functions.numbers import null_non_finite, round_half_even
 from cargolens.functions.sql_text import derive
 from cargolens.operators.lookups import Lookup, attach, measured
@@ -47,13 +52,17 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     A response is ok if it has status 200 and its body is one JSON object. A field that is absent
     or of the wrong type is null on its own; a response that is not ok has no readings at all.
     """
+    rows = with_json_object(responses, f"if(status = {HTTP_OK}, body, NULL)", "document")
+    rows = with_json_members(rows, "document", _main="main", _conditions="weather")
+    rows = with_json_members(rows, "_main", _temp="temp", _humidity="humidity")
+    rows = with_json_members(rows, "_conditions", 0, _condition="main")
     return derive(
-        with_json_object(responses, f"if(status = {HTTP_OK}, body, NULL)", "document"),
+        rows,
         ok="document IS NOT NULL",
-        temp=json_number("document", "main", "temp"),
-        humidity=json_number("document", "main", "humidity"),
-        weather=json_string("document", "weather", 0, "main"),
-    ).drop("document", "status", "body")
+        temp=json_number("_temp"),
+        humidity=json_number("_humidity"),
+        weather=json_string("_condition"),
+    ).drop("status", "body", "document", "_main", "_conditions", "_temp", "_humidity", "_condition")
 
 
 def first_success(coordinates: DataFrame, attempts: DataFrame, max_attempts: int) -> DataFrame:
