@@ -13,7 +13,7 @@ from cargolens.operators.lookups import without_keys
 from cargolens.operators.ordering import last_row_id
 from cargolens.plans.workspace import Workspace
 from cargolens.schemas import COORDINATES, READINGS, WEATHER_CACHE
-from cargolens.session import concurrently, small_table
+from cargolens.session import concurrently, small_table, wide_rows
 from cargolens.sources import exports
 from cargolens.sources.backups import publish_with_backup
 from cargolens.sources.datasets import Draft
@@ -63,7 +63,8 @@ def append_exports(workspace: Workspace, export_folder: str) -> DataFrame:
 
 def import_raw(workspace: Workspace, raw: DataFrame) -> DataFrame:
     """Replace the raw table by rows that already have a `row_id`, such as another system's."""
-    return workspace.raw.store("raw", null_non_finite(raw))
+    with wide_rows(raw.sparkSession):
+        return workspace.raw.store("raw", null_non_finite(raw))
 
 
 def clean(workspace: Workspace, raw: DataFrame) -> DataFrame:
@@ -84,7 +85,8 @@ def clean(workspace: Workspace, raw: DataFrame) -> DataFrame:
         *[F.count_if(F.col("reason") == rule).alias(rule) for rule in cleaning.RULE_REASONS],
     )
     draft = workspace.cleaned.rebuild()
-    cleaned = draft.write("cleaned", cleaning.survivors(cleaning.conform(assessed)))
+    with wide_rows(raw.sparkSession):
+        cleaned = draft.write("cleaned", cleaning.survivors(cleaning.conform(assessed)))
     log.info("cleaning %d rows removed %s", rows_in, verdicts.get)
     draft.publish(rows_in=rows_in, removed=verdicts.get, fences=asdict(fences))
     return cleaned
@@ -113,7 +115,8 @@ def enrich(
     draft = workspace.enriched.rebuild()
     found = look_up_weather(workspace, weather.wanted_coordinates(cleaned), service, policy)
     answers = draft.write("weather_answers", found)
-    enriched = draft.write("enriched", weather.add_weather(cleaned, answers))
+    with wide_rows(cleaned.sparkSession):
+        enriched = draft.write("enriched", weather.add_weather(cleaned, answers))
     publish_with_backup(draft, workspace.backup("enriched"))
     return enriched
 
@@ -161,13 +164,12 @@ def extend_weather_cache(
 
 def _add_lines(draft: Draft, files: DataFrame, lines: DataFrame, first_row_id: int) -> DataFrame:
     rows, rejected = exports.numbered_rows(lines, first_row_id)
-    raw, _, _ = concurrently(
-        lines.sparkSession,
-        [
-            lambda: draft.append("raw", rows),
-            lambda: draft.append("rejected_lines", rejected),
-            lambda: draft.append("loaded_files", files.select("file_name").distinct()),
-        ],
-    )
+    writes = [
+        lambda: draft.append("raw", rows),
+        lambda: draft.append("rejected_lines", rejected),
+        lambda: draft.append("loaded_files", files.select("file_name").distinct()),
+    ]
+    with wide_rows(lines.sparkSession):
+        raw, _, _ = concurrently(lines.sparkSession, writes)
     draft.publish()
     return raw
